@@ -102,14 +102,14 @@ def _layouts(parsed: DataFrame, runs: DataFrame, prefix: str) -> DataFrame:
 
 
 def _csv_pieces(placed: DataFrame, rows_per_file: int) -> DataFrame:
-    """The CSV text of each page, cut where it crosses from one part file into the next."""
+    """The CSV text of each page, cut where it crosses into the next part file. Parts are named by the rows before them."""
     start, end = F.col("rows_before"), F.col("rows_before") + F.col("n_items")
     parts = F.sequence(floor_div(start, rows_per_file), floor_div(end - 1, rows_per_file))
     first = F.greatest(start, F.col("part") * rows_per_file)
     n_rows = F.least(end, (F.col("part") + 1) * rows_per_file) - first
     items = F.slice("items", (first - start + 1).cast("int"), n_rows.cast("int"))
     lines = F.transform(items, lambda item: format_record(F.transform("columns", lambda name: _cell(item, name))))
-    part_path = F.format_string("%s/part-%09d.csv", "snapshot", "part")
+    part_path = F.format_string("%s/part-%015d.csv", "snapshot", F.col("part") * rows_per_file)
     return placed.withColumn("part", F.explode(parts)).select(
         F.when(F.col("run_rows") > rows_per_file, part_path).otherwise(F.col("snapshot")).alias("path"),
         first.alias("position"),
@@ -126,13 +126,13 @@ def _cell(item: Column, name: Column) -> Column:
     return F.when(escaped_tags, F.to_json(F.from_json(text, "array<string>"))).otherwise(text)
 
 
-def read_collected(spark: SparkSession, folder: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+def read_collected(spark: SparkSession, folder: str) -> DataFrame:
     """The documented columns of all collected snapshots, with each row's ``run_id``, ``row_pos`` and ``file_name``."""
-    part = F.zeroifnull(F.regexp_extract("file_path", r"/part-([0-9]+)\.csv\z", 1).try_cast("bigint"))
+    rows_before = F.zeroifnull(F.regexp_extract("file_path", r"/part-([0-9]+)\.csv\z", 1).try_cast("bigint"))
     records = SnapshotSet(spark, [folder], "*.csv").records().where(~is_header())
     return records.select(
         run_in_name("snapshot").alias("run_id"),
-        (part * rows_per_file + F.col("record_no")).alias("row_pos"),
+        (rows_before + F.col("record_no")).alias("row_pos"),
         name_without_run("snapshot").alias("file_name"),
         *map(typed_cell, QUESTION_COLUMNS),
     )
