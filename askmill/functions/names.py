@@ -6,14 +6,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from askmill.functions.columns import ColumnOrName
+from askmill.functions.times import HOUR, utc_day, utc_hour
 
 _RUN_SEPARATOR = "~"
 
 
 def snapshot_name(prefix: str, n_rows: ColumnOrName, at: ColumnOrName) -> Column:
     """The name of a snapshot of ``n_rows`` rows saved at the instant ``at``, to the UTC minute."""
-    utc_clock = F.timestamp_add("SECOND", F.unix_seconds(at), F.lit("1970-01-01").cast("timestamp_ntz"))
-    return F.format_string("%s_%d_%s.csv", F.lit(prefix), n_rows, F.date_format(utc_clock, "yyyyMMdd_HHmm"))
+    seconds = F.unix_seconds(at)
+    day, minute = F.date_format(utc_day(seconds), "yyyyMMdd"), F.floor(F.pmod(seconds, HOUR) / 60)
+    return F.format_string("%s_%d_%s_%02d%02d.csv", F.lit(prefix), n_rows, day, utc_hour(seconds), minute)
 
 
 def name_stamp(name: ColumnOrName) -> Column:

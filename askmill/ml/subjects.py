@@ -50,7 +50,7 @@ def _fit_clusterings(documents: DataFrame, cluster_counts: Sequence[int]) -> lis
     vectors = scaling.transform(hashing.transform(_repeatable(documents, documents.count()))).select("features")
 
     def fit(k: int) -> PipelineModel:
-        learner = KMeans(k=k, seed=SEED, maxIter=KMEANS_ITERATIONS, tol=0.01, predictionCol="cluster_id")
+        learner = KMeans(k=k, seed=SEED, maxIter=KMEANS_ITERATIONS, tol=0.01, solver="row", predictionCol="cluster_id")
         return PipelineModel([hashing, scaling, learner.fit(vectors)])
 
     with cached(vectors), ThreadPoolExecutor(len(cluster_counts)) as pool:

@@ -28,6 +28,15 @@ def write_csv(table: DataFrame, path: str, rows_per_part: int = ROWS_PER_CSV_PAR
     writer.mode("overwrite").csv(path)
 
 
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """A CSV file or folder of parts as text columns. A part whose header differs from the others' is an error."""
+    location = storage.escape_glob(path)
+    header = spark.read.options(**_CSV_DIALECT).csv(location).schema
+    # Unless it is told which character escapes an escape, the parser takes NUL for it and drops some.
+    options = {**_CSV_DIALECT, "multiLine": True, "enforceSchema": False, "charToEscapeQuoteEscaping": '"'}
+    return spark.read.schema(header).options(**options).csv(location)
+
+
 def _check_format(file_format: str) -> None:
     if file_format not in _FORMATS:
         raise ValueError(f"the format must be one of {_FORMATS}, not {file_format!r}")
@@ -74,7 +83,7 @@ def read_stored_dataset(
     if file_format == "parquet":
         table = spark.read.parquet(storage.escape_glob(path))
     else:
-        text = spark.read.options(**_CSV_DIALECT, multiLine=True).csv(storage.escape_glob(path))
+        text = read_csv(spark, path)
         others = {} if infer_types else dict.fromkeys(text.columns, "string")
         table = coerce_types(text, others | QUESTION_TYPES)
     require_columns(table.columns, f"the dataset {path}")

@@ -1,11 +1,10 @@
 """Writing, loading, refreshing and publishing the dataset."""
 
 import csv
+from itertools import product
 
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from askmill.analytics.history import as_of, question_history
@@ -20,9 +19,9 @@ from tests.support import instant, seconds, table, tuples
 AT = instant("2026-01-02 09:00")
 
 
-@given(st.lists(st.none() | st.text('a,"\\\r\n\t #é🙂\x00', max_size=6) | st.sampled_from(["NA", "null"]), min_size=200))
-def test_any_text_survives_a_round_trip(spark, tmp_path_factory, titles):
-    path = f"{tmp_path_factory.mktemp('dataset')}/final.csv"
+def test_any_text_survives_a_round_trip(spark, tmp_path):
+    path = str(tmp_path / "final.csv")
+    titles = [None, "NA", "null", *("".join(text) for n in range(5) for text in product('a,"\\\r\n\t #é🙂\0', repeat=n))]
     rows = [(title, n, None, title) for n, title in enumerate(titles)]
     write_dataset(table(spark, "title string, question_id bigint, creation_date bigint, body string", rows), path)
     expected = [(n, title or None, title or None) for n, title in enumerate(titles)]

@@ -5,7 +5,6 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from askmill.session import setting
 from askmill.sources import storage, versioned
 from tests.support import table, tuples
 
@@ -17,9 +16,9 @@ def keyed(spark, tmp_path):
     return versioned.VersionedTable(spark, str(tmp_path / "table"), SCHEMA, ["key"])
 
 
-def test_work_folders_lie_in_the_checkpoint_folder_of_the_session(spark, tmp_path):
-    with setting(spark, storage.CHECKPOINT_SETTING, tmp_path):
-        assert storage.work_folder(spark, "job").startswith(f"file:{tmp_path}/job-")
+def test_work_folders_lie_in_the_checkpoint_folder_of_the_session(spark):
+    shared = spark.conf.get(storage.CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    assert storage.work_folder(spark, "job").startswith(f"{storage.qualified(spark, shared)}/job-")
 
 
 def test_a_cluster_gets_no_machine_local_folder():
