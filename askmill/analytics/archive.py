@@ -10,41 +10,58 @@ from askmill.operators.dedupe import dedupe_by_key
 from askmill.operators.feed import number_newest_first
 from askmill.operators.running import previous, with_running
 from askmill.operators.skew import lookup_join
+from askmill.sources.storage import materialize
 
+COPY_KEY = ["snapshot_id", "row_pos"]
 MERGE_ORDER = ("merge_rank", "row_pos")
 FETCH_ORDER = ("fetched_at", "snapshot_id", "row_pos")
 COMPARED_COLUMNS = ("title", "tags", "score", "answer_count", "view_count")
 
 
-def with_merge_rank(rows: DataFrame, manifest: DataFrame, how: str = "inner") -> DataFrame:
+def with_merge_rank(rows: DataFrame, manifest: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
     """Add ``merge_rank``, which sorts snapshots by root, time saved (unknown last), name and id."""
     rank = sort_key("root_rank", *nulls_last("saved_at"), "file_name", "snapshot_id")
     ranks = manifest.select("snapshot_id", rank.alias("merge_rank"))
-    return lookup_join(rows, ranks, ["snapshot_id"], spread_by=["row_pos"], how=how)
+    return lookup_join(rows, ranks, ["snapshot_id"], spread_by=["row_pos"], sample_from=sample_from)
+
+
+def first_places(rows: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Where the copy lies that a merge keeps of each question. Snapshots missing from the manifest take no part."""
+    places = with_merge_rank(rows.select("question_id", *COPY_KEY), manifest)
+    return dedupe_by_key(places, ["question_id"], MERGE_ORDER).drop("merge_rank")
+
+
+def copies_at(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """The whole rows at some places. Choosing by place first means that titles and bodies are shuffled only once."""
+    return rows.dropDuplicates(COPY_KEY).join(places, COPY_KEY, "left_semi")
 
 
 def first_copies(rows: DataFrame, manifest: DataFrame) -> DataFrame:
-    """The copy of each question that a merge keeps. Snapshots missing from the manifest take no part."""
-    return dedupe_by_key(with_merge_rank(rows, manifest), ["question_id"], MERGE_ORDER).drop("merge_rank")
+    """The copy of each question that a merge keeps."""
+    return copies_at(rows, first_places(rows, manifest))
 
 
 def dedupe_archive(rows: DataFrame, manifest: DataFrame) -> DataFrame:
-    """The final dataset rebuilt from the archive, numbered newest first, with each row's origin and copy count."""
-    copies = (
-        with_merge_rank(rows, manifest)
-        .groupBy(F.col("question_id").alias("counted_id"))
-        .agg(F.count_distinct("snapshot_id", "row_pos").alias("n_copies"))
+    """The final dataset rebuilt from the archive, numbered newest first, with each row's origin and copy count.
+
+    Winners are chosen, counted and numbered from a few narrow columns, and only then joined to their rows.
+    """
+    places = rows.select("question_id", "creation_date", *COPY_KEY).distinct()
+    first = F.min_by(F.struct("creation_date", *COPY_KEY), sort_key(*MERGE_ORDER))
+    winners = materialize(
+        with_merge_rank(places, manifest, sample_from=rows)
+        .groupBy("question_id")
+        .agg(first.alias("first"), F.count("*").alias("n_copies"))
+        .select("question_id", "first.*", "n_copies")
     )
-    winners = first_copies(rows, manifest).join(copies, F.col("question_id").eqNullSafe(F.col("counted_id")))
+    numbered = number_newest_first(winners).select(*COPY_KEY, "sort_pos", "n_copies")
     values = [name for name in rows.columns if name not in FETCH_ORDER]
-    return number_newest_first(winners, sample_from=rows).select("sort_pos", *values, "snapshot_id", "row_pos", "n_copies")
+    return rows.dropDuplicates(COPY_KEY).join(numbered, COPY_KEY).select("sort_pos", *values, *COPY_KEY, "n_copies")
 
 
 def snapshot_contribution(rows: DataFrame, manifest: DataFrame) -> DataFrame:
     """Per snapshot, the questions it holds, wins and has alone. One that wins none could be retired."""
-    holdings = rows.groupBy("snapshot_id", "question_id").agg(
-        F.count_distinct("row_pos").alias("n_rows"), F.min("row_pos").alias("row_pos")
-    )
+    holdings = rows.groupBy("snapshot_id", "question_id").agg(F.count_distinct("row_pos").alias("n_rows"))
     sizes = holdings.groupBy("snapshot_id").agg(F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_ids"))
     wins = (
         with_merge_rank(rows, manifest)
@@ -72,7 +89,10 @@ def stale_winners(rows: DataFrame, manifest: DataFrame) -> DataFrame:
         with_merge_rank(rows, manifest)
         .where(F.col("question_id").isNotNull())
         .groupBy("question_id")
-        .agg(F.min_by(copy, sort_key(*MERGE_ORDER)).alias("kept"), F.max_by(copy, sort_key(*FETCH_ORDER)).alias("latest"))
+        .agg(
+            F.min_by(copy, sort_key(*MERGE_ORDER)).alias("kept"),
+            F.max_by(copy, sort_key(*FETCH_ORDER)).alias("latest"),
+        )
     )
     kept, latest = F.col("kept"), F.col("latest")
     changed = [F.when(~kept[name].eqNullSafe(latest[name]), name) for name in COMPARED_COLUMNS]

@@ -9,14 +9,14 @@ from askmill.functions.columns import floor_div
 from askmill.functions.times import MICROS_PER_SECOND, utc_day
 from askmill.operators.pages import PAGE_KEY, check_pages, request_failed, requested_pages, summarise_runs
 from askmill.operators.running import previous, sum_before, with_running
-from askmill.sources.storage import checkpoint
+from askmill.sources.storage import materialize
 
 DAILY_QUOTA = 30000
 REQUESTS_PER_MINUTE = 300
 
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-_KEY_OR_STRING = rf'("{_STRING_BODY}"\s*+:)|("){_STRING_BODY}(")'
-_UP_TO_DIGITS = rf'\G(?<skipped>(?:[^"0-9-]++|"{_STRING_BODY}")*+)-?[0-9]++'
+_STRING_BODY = r'(?:[^"\\]+|\\.)*+'
+_KEY_OR_STRING = rf'("{_STRING_BODY}"\s*:)|("){_STRING_BODY}(")'
+_UP_TO_DIGITS = rf'\G(?<skipped>(?:[^"0-9-]+|"{_STRING_BODY}")*+)-?[0-9]+'
 _JSON_TYPES = {
     "OBJECT": "object",
     "ARRAY": "array",
@@ -45,7 +45,7 @@ def discover_record_fields(pages: DataFrame) -> DataFrame:
     Items are reduced to their shapes and counted first. Only those few shapes are walked level by level.
     """
     blanked = F.when(F.col("page_class") == "ok", _blank_values(F.col("payload")))
-    shapes = checkpoint(
+    shapes = materialize(
         check_pages(pages)
         .select(*PAGE_KEY, blanked.alias("payload"))
         .dropDuplicates(PAGE_KEY)
@@ -84,7 +84,7 @@ def page_drift(pages: DataFrame) -> DataFrame:
         F.array_compact("items.question_id").alias("ids"),
         F.array_compact("items.creation_date").alias("dates"),
     )
-    good = checkpoint(parsed.dropDuplicates(PAGE_KEY).where(F.col("n_items") > 0))
+    good = materialize(parsed.dropDuplicates(PAGE_KEY).where(F.col("n_items") > 0))
 
     def is_break(date: Column, index: Column) -> Column:
         return date > F.coalesce(F.get("dates", index - 1), "date_before")
@@ -128,7 +128,11 @@ def quota_usage(pages: DataFrame, daily_quota: int = DAILY_QUOTA, per_minute: in
     totals = (
         requests.distinct()
         .groupBy(day)
-        .agg(F.count("*").alias("n_requests"), F.count_distinct("run_id").alias("n_runs"), F.count_if("failed").alias("n_failed"))
+        .agg(
+            F.count("*").alias("n_requests"),
+            F.count_distinct("run_id").alias("n_runs"),
+            F.count_if("failed").alias("n_failed"),
+        )
         .withColumn("quota_share", F.col("n_requests") / daily_quota)
     )
     over_limit = (F.col("peak_per_minute") > per_minute) | (F.col("n_requests") > daily_quota)

@@ -19,7 +19,7 @@ from askmill.functions.times import (
 )
 from askmill.operators.running import OrderedGroups, previous, sum_before, with_running
 from askmill.operators.skew import lookup_join
-from askmill.sources.storage import checkpoint
+from askmill.sources.storage import checkpoint, materialize
 
 SESSION_GAP_SECONDS = 1800
 NIGHT_ENDS_AT = 6
@@ -155,7 +155,7 @@ def _diversions(questions: DataFrame, answers: DataFrame) -> DataFrame:
         .select("owner_id", F.explode("tags").alias("tag"), "creation_date", "answer_id")
     )
     asked = questions.select("owner_id", each_tag(), "creation_date").dropna().distinct()
-    events = checkpoint(helped.unionByName(asked, allowMissingColumns=True))
+    events = materialize(helped.unionByName(asked, allowMissingColumns=True))
     is_answer = F.col("answer_id").isNotNull()
     last_asked = previous(F.when(~is_answer, F.col("creation_date")))
     return (

@@ -22,7 +22,7 @@ from askmill.operators.running import (
     with_running,
 )
 from askmill.operators.skew import lookup_join
-from askmill.sources.storage import checkpoint
+from askmill.sources.storage import materialize
 
 VERSIONED_COLUMNS = ("title", "tags", "score", "answer_count")
 
@@ -111,12 +111,15 @@ def vanished_questions(rows: DataFrame) -> DataFrame:
     grid cells of creation time, and each cell is swept from the latest fetch to the earliest, counting
     the snapshots passed on the way to each question.
     """
-    spans = checkpoint(snapshot_spans(rows))
+    spans = materialize(snapshot_spans(rows))
     n_levels = levels_for(spans.agg(F.max(F.col("newest") - F.col("oldest"))).first()[0] or 0)
     covers = open_interval_cells(spans, "oldest", "newest", n_levels)
-    covers = checkpoint(covers.groupBy(*CELL_KEY, F.col("first_fetch").alias("at")).agg(F.count("*").alias("n_covers")))
+    covers = covers.groupBy(*CELL_KEY, F.col("first_fetch").alias("at")).agg(F.count("*").alias("n_covers"))
+    covers = materialize(covers)
 
-    seen = rows.groupBy("question_id").agg(F.max("creation_date").alias("creation_date"), F.max("fetched_at").alias("at"))
+    seen = rows.groupBy("question_id").agg(
+        F.max("creation_date").alias("creation_date"), F.max("fetched_at").alias("at")
+    )
     last_covers = covers.groupBy(*CELL_KEY).agg(F.max("at").alias("last_cover"))
     probes = lookup_join(
         point_cells(seen.dropna(), "creation_date", n_levels),
@@ -126,7 +129,7 @@ def vanished_questions(rows: DataFrame) -> DataFrame:
         sample_from=point_cells(rows, "creation_date", n_levels),
     ).where(F.col("at") < F.col("last_cover"))
 
-    events = checkpoint(probes.drop("last_cover").unionByName(covers, allowMissingColumns=True))
+    events = materialize(probes.drop("last_cover").unionByName(covers, allowMissingColumns=True))
     is_cover = F.col("n_covers").isNotNull()
     swept = with_running(
         events,

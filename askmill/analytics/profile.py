@@ -11,7 +11,7 @@ from askmill.functions.times import period_label, utc_day
 from askmill.operators.running import sum_before, total, with_running
 from askmill.operators.skew import lookup_join
 from askmill.schema import QUESTION_TYPES
-from askmill.sources.storage import checkpoint
+from askmill.sources.storage import materialize
 
 METRICS = ("answer_count", "favorite_count", "score", "view_count")
 
@@ -75,9 +75,10 @@ def metric_correlations(questions: DataFrame) -> DataFrame:
     names = ["column_a", "column_b"]
     pairs = list(combinations(METRICS, 2))
     values = F.array(*[F.struct(F.lit(a), F.lit(b), F.col(a).alias("x"), F.col(b).alias("y")) for a, b in pairs])
-    points = checkpoint(questions.select(F.inline(values)).toDF(*names, "x", "y").dropna().groupBy(*names, "x", "y").count())
+    observations = questions.select(F.inline(values)).toDF(*names, "x", "y").dropna()
+    points = materialize(observations.groupBy(*names, "x", "y").count())
 
-    deviations = checkpoint(_deviations(points, names))
+    deviations = materialize(_deviations(points, names))
     scored = points
     for axis in ("x", "y"):
         of_axis = deviations.where(F.col("axis") == axis).select(
@@ -91,7 +92,9 @@ def metric_correlations(questions: DataFrame) -> DataFrame:
         return F.when(varies, F.try_divide(F.sum(n * dx * dy), F.sqrt(F.sum(n * dx * dx) * F.sum(n * dy * dy))))
 
     measured = scored.groupBy(*names).agg(
-        F.sum("count").alias("n_questions"), correlation("value").alias("pearson"), correlation("rank").alias("spearman")
+        F.sum("count").alias("n_questions"),
+        correlation("value").alias("pearson"),
+        correlation("rank").alias("spearman"),
     )
     all_pairs = questions.sparkSession.tvf.inline(F.array(*[F.struct(F.lit(a), F.lit(b)) for a, b in pairs]))
     return all_pairs.toDF(*names).join(measured, names, "left").fillna(0, ["n_questions"])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from askmill.functions.tags import distinct_tags
 from askmill.operators import graph
 from askmill.operators.skew import HotKeys
-from askmill.sources.storage import checkpoint, materialize
+from askmill.sources.storage import materialize
 
 FAMILY_MIN_QUESTIONS = 2
 FAMILY_ONE_IN = 10
@@ -17,7 +17,7 @@ FREQUENT_ONE_IN = 500
 
 def _baskets(questions: DataFrame) -> DataFrame:
     """Each different sorted ``basket`` of tags with its number of questions ``n``, so equal lists are expanded once."""
-    return checkpoint(questions.groupBy(F.sort_array(distinct_tags()).alias("basket")).agg(F.count("*").alias("n")))
+    return materialize(questions.groupBy(F.sort_array(distinct_tags()).alias("basket")).agg(F.count("*").alias("n")))
 
 
 def _tag_totals(baskets: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def _pair_totals(baskets: DataFrame) -> DataFrame:
 
 
 def _pair_statistics(baskets: DataFrame) -> DataFrame:
-    pairs, totals = checkpoint(_pair_totals(baskets)), _tag_totals(baskets)
+    pairs, totals = materialize(_pair_totals(baskets)), _tag_totals(baskets)
     hubs = HotKeys(graph.both_directions(pairs), ["src"])
     pairs = hubs.join(pairs, totals.toDF("tag_a", "n_a"), ["tag_a"], ["tag_b"])
     pairs = hubs.join(pairs, totals.toDF("tag_b", "n_b"), ["tag_b"], ["tag_a"])
@@ -56,7 +56,7 @@ def cooccurrence(questions: DataFrame) -> DataFrame:
 
 
 def families(questions: DataFrame) -> DataFrame:
-    """Groups of tags joined by chains of strong links: at least two shared questions, and a tenth of those with either."""
+    """Tags joined by chains of strong links: two or more shared questions, and a tenth of those with either tag."""
     baskets = _baskets(questions)
     strong = (F.col("n_both") >= FAMILY_MIN_QUESTIONS) & (F.col("n_both") * FAMILY_ONE_IN >= _n_either())
     links = materialize(graph.both_directions(_pair_statistics(baskets).where(strong).drop("n_a", "n_b")))
@@ -98,11 +98,12 @@ def frequent_tag_sets(questions: DataFrame, one_in: int = FREQUENT_ONE_IN) -> Da
     kept = HotKeys(uses, ["tag"]).join(uses, _tag_totals(baskets).where(frequent).drop("n"), ["tag"], ["basket"])
     pruned = kept.groupBy("basket", "n").agg(F.sort_array(F.collect_list("tag")).alias("tags"))
 
-    pair_uses = checkpoint(_with_pairs(pruned, "tags", "a", "b").drop("tags"))
+    pair_uses = materialize(_with_pairs(pruned, "tags", "a", "b").drop("tags"))
     pairs = pair_uses.groupBy("a", "b").agg(F.sum("n").alias("n")).where(frequent)
     kept = HotKeys(pair_uses, ["a", "b"]).join(pair_uses, pairs.drop("n"), ["a", "b"], ["basket"])
     partners = kept.groupBy("basket", "n", "a").agg(F.sort_array(F.collect_list("b")).alias("partners"))
-    triples = _with_pairs(partners, "partners", "b", "c").groupBy("a", "b", "c").agg(F.sum("n").alias("n")).where(frequent)
+    triple_uses = _with_pairs(partners, "partners", "b", "c")
+    triples = triple_uses.groupBy("a", "b", "c").agg(F.sum("n").alias("n")).where(frequent)
 
     tags = F.array_compact(F.array("a", "b", "c"))
     return pairs.unionByName(triples, allowMissingColumns=True).select(

@@ -17,7 +17,7 @@ from askmill.functions.times import utc_day, utc_month, utc_week
 from askmill.operators.dedupe import top_per_key
 from askmill.operators.quantiles import histogram_percentile, value_histogram
 from askmill.operators.running import with_position
-from askmill.sources.storage import checkpoint
+from askmill.sources.storage import materialize
 
 BURST_BASELINE_DAYS = 28
 BURST_DEVIATIONS = 3
@@ -67,7 +67,7 @@ def monthly_trends(questions: DataFrame) -> DataFrame:
 
 def top_tags_weekly(questions: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` most used tags of each week, with their rank among all tags a week earlier."""
-    counts = checkpoint(tag_counts(questions, utc_week, "week_start"))
+    counts = materialize(tag_counts(questions, utc_week, "week_start"))
     ranked = with_position(counts, "place", [-F.col("n_questions"), "tag"], keys=["week_start"])
     rank = F.col("place").cast("int")
     earlier = ranked.select(F.date_add("week_start", 7).alias("week_start"), "tag", rank.alias("previous_rank"))
@@ -83,7 +83,8 @@ def trend_slopes(questions: DataFrame) -> DataFrame:
     x = F.year("month") * 12 + F.month("month")
     totals = _month_totals(questions)
     axis = totals.agg(F.struct(F.count("*").alias("n"), F.avg(x).alias("mean"), F.var_pop(x).alias("variance")))
-    monthly = tag_counts(questions, utc_month, "month").join(F.broadcast(totals), "month").withColumn("axis", axis.scalar())
+    monthly = tag_counts(questions, utc_month, "month").join(F.broadcast(totals), "month")
+    monthly = monthly.withColumn("axis", axis.scalar())
     share = F.col("n_questions") / F.col("month_total")
     slope = F.sum(F.try_divide(share * (x - F.col("axis.mean")), F.col("axis.variance") * F.col("axis.n")))
     return monthly.groupBy("tag").agg(
@@ -119,7 +120,8 @@ def bursts(questions: DataFrame) -> DataFrame:
 def engagement(questions: DataFrame) -> DataFrame:
     """Per tag: askers, views, favourites, score and the share of questions left unanswered."""
     uses = questions.select(each_tag(), "owner_id", "view_count", "favorite_count", "score", "answer_count")
-    medians = value_histogram(uses, ["tag"], "view_count").groupBy("tag").agg(histogram_percentile(0.5).alias("median_views"))
+    views = value_histogram(uses, ["tag"], "view_count")
+    medians = views.groupBy("tag").agg(histogram_percentile(0.5).alias("median_views"))
     totals = uses.groupBy("tag").agg(
         F.count("*").alias("n_questions"),
         F.count_distinct("owner_id").alias("n_askers"),

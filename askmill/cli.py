@@ -110,7 +110,8 @@ def _rebuild(args: Arguments) -> None:
 @_command("resume", "--pages", "--runs", "--output", "--ledger", "--site", "--input-format")
 def _resume(args: Arguments) -> None:
     """Save the runs that have finished since the last sitting."""
-    _show(resume.resume_collection(*_pages_and_runs(args), args.output, args.ledger, args.site).groupBy("state").count())
+    ledger = resume.resume_collection(*_pages_and_runs(args), args.output, args.ledger, args.site)
+    _show(ledger.groupBy("state").count())
 
 
 @_command("validate", "--output", "--roots", "--pattern")

@@ -13,10 +13,10 @@ MISSING_MARKERS = (
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 )
 
-# Possessive quantifiers keep matching linear in time and flat in stack depth on long bodies.
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n|\z))++'
-_COMMA_AND_CELL = r',"?((?<=")(?:[^"]++|"")*+|[^,]*+)'
-_INTEGER = r"\A(-?[0-9]++)(?:\.0)?\z"
+# Repeated groups are possessive, which keeps matching linear in time and flat in stack depth on long bodies.
+_RECORD = r'(?:[^"\r\n]+|"[^"]*"?|\r(?!\n|\z))++'
+_COMMA_AND_CELL = r',"?((?<=")(?:[^"]+|"")*+|[^,]*)'
+_INTEGER = r"\A-?[0-9]+(?=(?:\.0)?\z)"
 _DECIMAL = r"\A[-+]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][-+]?[0-9]++)?\z"
 
 
@@ -52,7 +52,7 @@ def parse_text(cell: ColumnOrName) -> Column:
 
 def parse_integer(cell: ColumnOrName) -> Column:
     """Digits with an optional minus and an optional ``.0``; null for anything else and on overflow."""
-    return F.regexp_extract(cell, _INTEGER, 1).try_cast("bigint")
+    return F.regexp_substr(cell, F.lit(_INTEGER)).try_cast("bigint")
 
 
 def parse_float(cell: ColumnOrName) -> Column:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from askmill.functions.columns import ColumnOrName, as_column
 
-_QUOTED = r"""(?:'[^']*+'|"[^"]*+")"""
-_TAG_LIST = rf"\A\s*+\[\s*+(?:{_QUOTED}(?:\s*+,\s*+{_QUOTED})*+)?\s*+\]\s*+\z"
-_TAG = r"""(?s)(['"])(.*?)\1"""
+_QUOTED = r"""(?:'[^']*'|"[^"]*")"""
+_TAG_LIST = rf"\A\s*\[\s*+(?:{_QUOTED}(?:\s*,\s*{_QUOTED})*+)?\s*\]\s*\z"
+_TAG = r"""['"]((?<=')[^']*|[^"]*)['"]"""
 
 
 def is_tag_list(text: ColumnOrName = "tags") -> Column:
@@ -18,7 +18,7 @@ def is_tag_list(text: ColumnOrName = "tags") -> Column:
 
 def parse_tags(text: ColumnOrName = "tags") -> Column:
     """The list as written, with its order, case and repeats; null for null or malformed text."""
-    return F.when(is_tag_list(text), F.regexp_extract_all(text, F.lit(_TAG), 2))
+    return F.when(is_tag_list(text), F.regexp_extract_all(text, F.lit(_TAG), 1))
 
 
 def distinct_tags(text: ColumnOrName = "tags") -> Column:

@@ -21,7 +21,9 @@ def epoch_seconds(day: date) -> int:
 
 
 def creation_timestamp(seconds: ColumnOrName = "creation_date") -> Column:
-    return F.timestamp_seconds(seconds)
+    """The instant, or null for a number outside the years 1 to 9999."""
+    seconds = as_column(seconds)
+    return F.timestamp_seconds(F.when(seconds.between(epoch_seconds(date.min), epoch_seconds(date.max)), seconds))
 
 
 def day_number(seconds: ColumnOrName) -> Column:

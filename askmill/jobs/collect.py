@@ -102,7 +102,7 @@ def _layouts(parsed: DataFrame, runs: DataFrame, prefix: str) -> DataFrame:
 
 
 def _csv_pieces(placed: DataFrame, rows_per_file: int) -> DataFrame:
-    """The CSV text of each page, cut where it crosses into the next part file. Parts are named by the rows before them."""
+    """The CSV text of each page, cut at the borders of part files. A part is named by the rows before it."""
     start, end = F.col("rows_before"), F.col("rows_before") + F.col("n_items")
     parts = F.sequence(floor_div(start, rows_per_file), floor_div(end - 1, rows_per_file))
     first = F.greatest(start, F.col("part") * rows_per_file)

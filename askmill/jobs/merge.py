@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askmill.analytics.snapshot_files import snapshot_counts
+from askmill.functions.columns import ColumnOrName
 from askmill.operators.dedupe import dedupe_by_key
 from askmill.operators.feed import preview
 from askmill.operators.tabular import first_seen_names
@@ -65,18 +66,12 @@ def merge_snapshots(
         raise FileNotFoundError(f"no snapshot matches {pattern!r} in {', '.join(snapshots.roots)}")
 
     precedence = [*(merge_order() if order is None else order), "file_path", "record_no"]
-    records = storage.materialize(snapshots.records().withColumn("overlong", is_overlong()))
-    quarantined = records.where("overlong").select("file_path", "record_no", "header", "cells")
-    quarantined = storage.save_table(quarantined, quarantine)
+    with storage.temporary_table(snapshots.records()) as records:
+        overlong = records.where(is_overlong()).select("file_path", "record_no", "header", "cells")
+        quarantined = storage.save_table(overlong, quarantine)
+        write_dataset(_first_copies(records, precedence, lineage or {}, na_in_text), output, file_format, single_file)
+        files = storage.checkpoint(snapshot_counts(snapshots.manifest(), records))
 
-    names = first_seen_names(records.where(is_header()), "header", precedence)
-    names = [name for name in dict.fromkeys([*names, *QUESTION_COLUMNS]) if name not in (lineage or {})]
-    copies = records.where(is_usable()).select("*", typed_cell("question_id"))
-    winners = dedupe_by_key(copies, ["question_id"], precedence)
-    table = winners.select(*[typed_cell(name, na_in_text) for name in names], *(lineage or {}).values())
-    write_dataset(table.toDF(*distinguishable([*names, *(lineage or {})])), output, file_format, single_file)
-
-    files = storage.checkpoint(snapshot_counts(snapshots.manifest(), records))
     n_files, n_records = files.agg(F.count("*"), F.zeroifnull(F.sum("n_records"))).first()
     dataset = read_stored_dataset(spark, output, file_format)
     report = MergeReport(n_files, n_records, dataset.count(), files, dataset, preview(dataset), quarantined)
@@ -84,6 +79,18 @@ def merge_snapshots(
     return report
 
 
+def _first_copies(
+    records: DataFrame, precedence: Sequence[ColumnOrName], lineage: Mapping[str, Column], na_in_text: bool
+) -> DataFrame:
+    """Each question's first record, typed and laid out under the columns of all headers."""
+    in_headers = first_seen_names(records.where(is_header()), "header", precedence)
+    names = [name for name in dict.fromkeys([*in_headers, *QUESTION_COLUMNS]) if name not in lineage]
+    copies = records.where(is_usable()).select("*", typed_cell("question_id"))
+    winners = dedupe_by_key(copies, ["question_id"], precedence)
+    table = winners.select(*[typed_cell(name, na_in_text) for name in names], *lineage.values())
+    return table.toDF(*distinguishable([*names, *lineage]))
+
+
 def _check_apart(path: str, roots: Sequence[str], pattern: str) -> None:
     """Refuse an output that the next merge would read, or whose overwriting would destroy snapshots."""
     for root in roots:

@@ -46,4 +46,5 @@ def _manifest(published: DataFrame) -> DataFrame:
 def _check_counts(source: DataFrame, manifest: DataFrame) -> None:
     compared = source.groupBy("month").count().join(manifest, "month", "full")
     if wrong := compared.where(~F.col("count").eqNullSafe(F.col("n_questions"))).first():
-        raise RuntimeError(f"{wrong.month} has {wrong.n_questions or 0} published rows for {wrong['count'] or 0} questions")
+        published, expected = wrong["n_questions"] or 0, wrong["count"] or 0
+        raise RuntimeError(f"{wrong.month} has {published} published rows for {expected} questions")

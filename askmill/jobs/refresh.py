@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askmill.analytics.archive import FETCH_ORDER, MERGE_ORDER, with_merge_rank
-from askmill.operators.dedupe import dedupe_by_key, latest_by_key
+from askmill.analytics.archive import COPY_KEY, FETCH_ORDER, copies_at, first_places
+from askmill.operators.dedupe import latest_by_key
+from askmill.operators.skew import lookup_join
 from askmill.schema import TABLE_SCHEMAS
 from askmill.sources.storage import materialize, save_table
 from askmill.sources.versioned import VersionedTable
@@ -42,7 +43,7 @@ def create_store(questions: DataFrame, path: str) -> VersionedTable:
 
 def _set_aside(copies: DataFrame, path: str) -> DataFrame:
     reason = F.when(F.col("question_id").isNull(), "no_id").otherwise("unknown_snapshot")
-    return save_table(copies.dropDuplicates(["snapshot_id", "row_pos"]).withColumn("reason", reason), path)
+    return save_table(copies.dropDuplicates(COPY_KEY).withColumn("reason", reason), path)
 
 
 def append_unseen(store: VersionedTable, rows: DataFrame, manifest: DataFrame, quarantine: str) -> Refresh:
@@ -50,19 +51,18 @@ def append_unseen(store: VersionedTable, rows: DataFrame, manifest: DataFrame, q
 
     Copies without an id or a manifest entry go to ``quarantine``.
     """
-    copies = with_merge_rank(rows, manifest, how="left")
-    usable = F.col("question_id").isNotNull() & F.col("merge_rank").isNotNull()
-    quarantined = _set_aside(copies.where(~usable).drop("merge_rank"), quarantine)
+    has_id = F.col("question_id").isNotNull()
+    unknown = materialize(rows.select("snapshot_id").distinct().join(manifest, "snapshot_id", "left_anti"))
+    unlisted = lookup_join(rows.where(has_id), unknown, ["snapshot_id"], spread_by=["row_pos"], how="left_semi")
+    quarantined = _set_aside(rows.where(~has_id).unionByName(unlisted), quarantine)
 
-    first_copies = dedupe_by_key(copies.where(usable), ["question_id"], MERGE_ORDER)
     stored = store.read()
-    unseen = first_copies.join(stored, "question_id", "left_anti")
-    store.add(unseen.withColumnRenamed("snapshot_id", "source_snapshot_id"))
+    unseen = materialize(first_places(rows.where(has_id), manifest).join(stored, "question_id", "left_anti"))
+    store.add(copies_at(rows, unseen).withColumnRenamed("snapshot_id", "source_snapshot_id"))
 
-    questions, n_kept = store.read(), stored.count()
-    counts = {"inserted": questions.count() - n_kept, "kept": n_kept}
+    counts = {"inserted": unseen.count(), "kept": stored.count()}
     log.info("appended to %s: %s", store.path, counts)
-    return Refresh(questions, quarantined, counts)
+    return Refresh(store.read(), quarantined, counts)
 
 
 def upsert_fresher(store: VersionedTable, rows: DataFrame, quarantine: str) -> Refresh:

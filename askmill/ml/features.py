@@ -46,33 +46,34 @@ def term_weights(questions: DataFrame) -> DataFrame:
     return weighted.select("question_id", "term", "tf", "df", weight.alias("weight"))
 
 
-def _totals_before(probes: DataFrame, events: DataFrame, key: str) -> DataFrame:
-    """For each probe (``key``, ``at``, ``question_id``), the sums of its key's events strictly before ``at``.
+def _totals_before(timeline: DataFrame, key: str, *counters: str) -> DataFrame:
+    """For each probe of a timeline, the sums of its key's counters over the events strictly before it.
 
-    Probes and events are sorted into one timeline per key, so no range join is needed.
+    Probes and events (``is_event``) are sorted into one sequence per key, so no range join is needed.
     """
-    names = [name for name in events.columns if name not in (key, "at")]
-    steps = events.groupBy(key, "at").agg(*[F.sum(name).alias(f"{name}_step") for name in names])
-    timeline = probes.unionByName(steps, allowMissingColumns=True)
-    is_event = F.col("question_id").isNull()
-    totals = {name: sum_before(f"{name}_step") for name in names}
-    swept = with_running(timeline, [key], ["at", is_event, "question_id"], probes, **totals)
-    return swept.where(~is_event).select("question_id", *names)
+    totals = {f"{name}_before": sum_before(name) for name in counters}
+    swept = with_running(timeline, [key], ["at", "is_event", "question_id"], **totals)
+    return swept.where(~F.col("is_event")).select("question_id", *totals).toDF("question_id", *counters)
 
 
 def _owner_history(questions: DataFrame, answers: DataFrame) -> DataFrame:
-    owned = dated(questions).where(F.col("owner_id").isNotNull())
-    events = with_waits(owned, answers).selectExpr(
-        "owner_id",
-        "stack(2, creation_date, 1, 0, creation_date + wait_seconds, 0, 1) AS (at, owner_questions, owner_answered)",
-    )
-    return _totals_before(owned.selectExpr("owner_id", "creation_date AS at", "question_id"), events.dropna(), "owner_id")
+    owned = questions.select("question_id", "owner_id", "creation_date").dropna()
+    steps = """stack(3,
+        creation_date, false, 0, 0,
+        creation_date, true, 1, 0,
+        creation_date + wait_seconds, true, 0, 1) AS (at, is_event, owner_questions, owner_answered)"""
+    timeline = materialize(with_waits(owned, answers)).selectExpr("owner_id", "question_id", steps).dropna()
+    return _totals_before(timeline, "owner_id", "owner_questions", "owner_answered")
 
 
 def _tag_activity(questions: DataFrame) -> DataFrame:
-    uses = materialize(dated(questions).select(each_tag(), F.col("creation_date").alias("at"), "question_id"))
-    events = uses.selectExpr("tag", f"stack(2, at, 1, at + {WEEK}, -1) AS (at, recent)")
-    return _totals_before(uses, events, "tag").groupBy("question_id").agg(F.max("recent").alias("tag_recent"))
+    uses = materialize(dated(questions).select("question_id", each_tag(), "creation_date"))
+    steps = f"""stack(3,
+        creation_date, false, 0,
+        creation_date, true, 1,
+        creation_date + {WEEK}, true, -1) AS (at, is_event, recent)"""
+    recent = _totals_before(uses.selectExpr("tag", "question_id", steps), "tag", "recent")
+    return recent.groupBy("question_id").agg(F.max("recent").alias("tag_recent"))
 
 
 def posting_time_features(questions: DataFrame, answers: DataFrame) -> DataFrame:

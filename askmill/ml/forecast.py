@@ -41,7 +41,7 @@ def _level(site_totals: dict[int, int], end_week: int, half_life: int) -> Column
 
 
 def forecast_tag_volume(questions: DataFrame, origin: date = ORIGIN) -> DataFrame:
-    """For the four weeks from ``origin``: each tag's ``forecast``, its ``actual`` count and an eight-week ``baseline``."""
+    """For the four weeks from ``origin``: each tag's ``forecast``, ``actual`` count and eight-week ``baseline``."""
 
     def week_of(seconds: str) -> Column:
         return F.floor((F.col(seconds) - epoch_seconds(origin)) / WEEK)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askmill.operators.running import sum_before, with_running
-from askmill.sources.storage import checkpoint
+from askmill.sources.storage import materialize
 
 
 def probability_metrics(predictions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -16,7 +16,7 @@ def probability_metrics(predictions: DataFrame, keys: Sequence[str] = ()) -> Dat
 
     The area counts ordered pairs, ties as half, from a running sum over the different probabilities.
     """
-    levels = checkpoint(
+    levels = materialize(
         predictions.where(F.col("answered").isNotNull())
         .groupBy(*keys, "probability")
         .agg(F.count_if("answered").alias("yes"), F.count_if(~F.col("answered")).alias("no"))

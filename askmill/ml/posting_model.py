@@ -37,7 +37,8 @@ class PostingModel:
         """Learn the vocabulary and the weights from those of the questions whose label is known."""
         labelled = questions.where(label.isNotNull())
         is_binary = labelled.select(label).dtypes[0][1] == "boolean"
-        with cached(labelled.select(posting_tokens().alias("_tokens"), label.cast("double").alias("_label"))) as training:
+        training = labelled.select(posting_tokens().alias("_tokens"), label.cast("double").alias("_label"))
+        with cached(training):
             n_rows = training.count()
             if not n_rows:
                 raise ValueError("there is no labelled question to learn from")

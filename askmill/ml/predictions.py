@@ -62,7 +62,8 @@ def answered_baseline(questions: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
     )
     past, later = split_at(labelled, cutoff)
     rates = past.groupBy("group").agg(((F.count_if("answered") + 1) / (F.count("*") + 2)).alias("probability"))
-    predictions = lookup_join(later, rates, ["group"], spread_by=["question_id"], how="left").fillna(0.5, ["probability"])
+    rated = lookup_join(later, rates, ["group"], spread_by=["question_id"], how="left")
+    predictions = rated.fillna(0.5, ["probability"])
     return probability_metrics(predictions.withColumn("month", utc_month("creation_date")), ["month"])
 
 
@@ -80,7 +81,7 @@ def backtest_answered(questions: DataFrame, folder: str, start: date = BACKTEST_
 
     Every month's predictions are written to ``<folder>/predictions``.
     """
-    labelled = questions.dropna(subset=["creation_date", "answer_count"]).withColumn("month", utc_month("creation_date"))
+    labelled = questions.withColumn("month", utc_month("creation_date")).dropna(subset=["month", "answer_count"])
     months = checkpoint(labelled.groupBy("month").agg(F.count("*").alias("n"), F.count_if(answered()).alias("yes")))
     folds = with_running(months, [], ["month"], n_train=sum_before("n"), yes_before=sum_before("yes"))
     folds = folds.where((F.col("month") >= start) & (F.col("n_train") > 0))
@@ -92,7 +93,8 @@ def backtest_answered(questions: DataFrame, folder: str, start: date = BACKTEST_
 
     with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
         monthly = list(pool.map(predict_month, [fold.month for fold in folds.collect()]))
-    nothing = empty_table(questions.sparkSession, "month date, question_id bigint, answered boolean, probability double")
+    schema = "month date, question_id bigint, answered boolean, probability double"
+    nothing = empty_table(questions.sparkSession, schema)
     predictions = save_table(reduce(DataFrame.unionByName, monthly, nothing), f"{folder}/predictions")
     return folds.join(probability_metrics(predictions, ["month"]), "month").select(
         "month",
@@ -122,12 +124,13 @@ def predict_popularity(questions: DataFrame, folder: str, cutoff: date = CUTOFF)
 
 
 def predict_response_time(questions: DataFrame, answers: DataFrame, folder: str, cutoff: date = CUTOFF) -> Predictions:
-    """The logarithm of each later question's wait for an answer, learned from the waits that ended before the cut-off."""
+    """The logarithm of each later question's wait, learned from the waits that ended before the cut-off."""
     past, later = split_at(materialize(with_waits(questions, answers)), cutoff)
     past = past.where(F.col("creation_date") + F.col("wait_seconds") < epoch_seconds(cutoff))
     log_wait = F.log1p("wait_seconds")
     scored = train(past, log_wait, f"{folder}/model").predict(later, "prediction")
-    rows = scored.select("question_id", "wait_seconds", F.greatest("prediction", F.lit(0.0)).alias("predicted_log_wait"))
+    predicted = F.greatest("prediction", F.lit(0.0))
+    rows = scored.select("question_id", "wait_seconds", predicted.alias("predicted_log_wait"))
     rows = save_table(rows, f"{folder}/predictions")
     compared = rows.select(log_wait.alias("actual"), F.col("predicted_log_wait").alias("prediction"))
     return reported("the response time model", rows, regression_errors(compared, past.agg(F.avg(log_wait)).first()[0]))

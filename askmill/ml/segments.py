@@ -27,9 +27,10 @@ def cluster_engagement(questions: DataFrame, k: int = 4, iterations: int = 10) -
 
     start = floor_div((F.col("place") - 1) * k, max(n_questions, 1))
     placed = with_position(complete, "place", ["view_count", "question_id"])
-    centres = cluster_means(placed.withColumns({"vector": vector, "weight": F.lit(1), "cluster_id": start}), len(values))
+    started = placed.withColumns({"vector": vector, "weight": F.lit(1), "cluster_id": start})
+    centres = cluster_means(started, len(values))
     # Counters repeat a lot, so the iterations run over their different combinations.
-    points = complete.groupBy(*ENGAGEMENT_COLUMNS).agg(F.count("*").alias("weight")).select(vector.alias("vector"), "weight")
+    points = complete.groupBy(*ENGAGEMENT_COLUMNS).agg(vector.alias("vector"), F.count("*").alias("weight"))
     centres = refine(checkpoint(points), centres, len(values), iterations - 1)
     assigned = with_distance(assign(complete.withColumn("vector", vector), centres), centres)
     return assigned.select("question_id", "cluster_id", "distance")

@@ -73,7 +73,8 @@ def cluster_questions(questions: DataFrame, folder: str, k: int = N_SUBJECTS) ->
         model.write().overwrite().save(f"{folder}/model")
         assigned = model.transform(documents)
     save_table(_describe_clusters(assigned.where(clustered)), f"{folder}/clusters")
-    return assigned.select("question_id", clustered.alias("clustered"), F.when(clustered, F.col("cluster_id")).alias("cluster_id"))
+    cluster_id = F.when(clustered, F.col("cluster_id"))
+    return assigned.select("question_id", clustered.alias("clustered"), cluster_id.alias("cluster_id"))
 
 
 def _describe_clusters(assigned: DataFrame) -> DataFrame:
@@ -85,7 +86,9 @@ def _describe_clusters(assigned: DataFrame) -> DataFrame:
     return sizes.join(leading.groupBy("cluster_id").agg(in_order.alias("leading_terms")), "cluster_id")
 
 
-def choose_cluster_count(questions: DataFrame, folder: str, cluster_counts: Sequence[int] = CLUSTER_COUNTS) -> DataFrame:
+def choose_cluster_count(
+    questions: DataFrame, folder: str, cluster_counts: Sequence[int] = CLUSTER_COUNTS
+) -> DataFrame:
     """Cluster the tagged questions once per ``k``, and mark as ``chosen`` the count with the best silhouette.
 
     Writes every question's cluster for each ``k`` to ``<folder>/assignments``.
@@ -111,10 +114,11 @@ def score_clusterings(assignments: DataFrame, max_clusters: int) -> DataFrame:
     The mean squared distance from a unit vector x to a cluster of unit vectors with mean m is 2 - 2 x·m,
     so questions are compared with cluster means and never with each other.
     """
-    baskets = checkpoint(assignments.groupBy("k", "cluster_id", "tags").agg(F.count("*").alias("n")))
+    baskets = materialize(assignments.groupBy("k", "cluster_id", "tags").agg(F.count("*").alias("n")))
     # One row per cluster.
     sizes = F.broadcast(baskets.groupBy("k", "cluster_id").agg(F.sum("n").alias("size")))
-    entries = baskets.join(sizes, ["k", "cluster_id"]).withColumns({"tag": F.explode("tags"), "x": F.size("tags") ** -0.5})
+    entry = {"tag": F.explode("tags"), "x": F.size("tags") ** -0.5}
+    entries = baskets.join(sizes, ["k", "cluster_id"]).withColumns(entry)
 
     clusters = range(max_clusters)
     means = ", ".join(f"sum(if(cluster_id = {cluster}, n * x / size, 0))" for cluster in clusters)
@@ -162,7 +166,8 @@ def question_topics(questions: DataFrame, folder: str, n_topics: int = N_SUBJECT
         model = learner.fit(documents)
         word_list = F.split(F.lit(" ".join(vocabulary)), " ")
         topics = model.describeTopics(N_LEADING_TERMS).select(
-            F.col("topic").alias("topic_id"), F.transform("termIndices", lambda index: word_list[index]).alias("leading_words")
+            F.col("topic").alias("topic_id"),
+            F.transform("termIndices", lambda index: word_list[index]).alias("leading_words"),
         )
         save_table(topics, f"{folder}/topics")
         documents = model.transform(documents).withColumn("mixture", vector_to_array(F.col("topicDistribution")))

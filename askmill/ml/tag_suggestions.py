@@ -52,7 +52,7 @@ def learn_cues(questions: DataFrame) -> DataFrame:
 
 
 def apply_cues(questions: DataFrame, cues: DataFrame) -> DataFrame:
-    """The best tags for each question. Its cues are combined like independent chances, squared to favour strong ones."""
+    """The best tags for each question. Cues combine like independent chances, squared to favour strong ones."""
     question_words = materialize(questions.select("question_id", _each_word()))
     doubt = F.exp(F.sum(F.log1p(-F.col("strength") ** 2)))
     scores = lookup_join(question_words, cues, ["word"], spread_by=["question_id"]).groupBy("question_id", "tag")

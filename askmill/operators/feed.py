@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askmill.functions.columns import descending, floor_div
+from askmill.functions.columns import descending, floor_div, named
 from askmill.operators.running import with_position
 from askmill.schema import PAGE_SIZE
 
@@ -40,5 +40,5 @@ def newest_page(questions: DataFrame, page: int = 1, page_size: int = PAGE_SIZE)
 
 def preview(questions: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` newest questions, numbered in ``sort_pos``."""
-    position = F.row_number().over(Window.orderBy(*newest_first()))
-    return sort_newest_first(questions).limit(n).select(position.alias("sort_pos"), "*")
+    newest = number_newest_first(sort_newest_first(questions).limit(n), sample_from=questions.limit(0))
+    return newest.select(F.col("sort_pos").cast("int"), *map(named, questions.columns))

@@ -18,6 +18,7 @@ from askmill.sources.storage import checkpoint, materialize
 MAX_COMMUNITY_PASSES = 20
 ITERATIONS_PER_CHECKPOINT = 5
 
+# From a graph, its hubs and the number of the pass: every ``node`` with its ``target``, which may be itself.
 ChooseMoves = Callable[[DataFrame, HotKeys, int], DataFrame]
 
 
@@ -28,32 +29,32 @@ def both_directions(pairs: DataFrame) -> DataFrame:
 
 
 def _relabel(rows: DataFrame, column: str, moves: DataFrame, hubs: HotKeys, spread_by: str) -> DataFrame:
-    moved = hubs.join(rows, moves.toDF(column, "target"), [column], [spread_by], "left")
-    return moved.withColumn(column, F.coalesce("target", column)).select(rows.columns)
+    moved = hubs.join(rows, moves.toDF(column, "_moved"), [column], [spread_by])
+    return moved.withColumn(column, F.col("_moved")).select(rows.columns)
 
 
 def _contract(edges: DataFrame, moves: DataFrame, hubs: HotKeys) -> DataFrame:
-    """The graph after each ``node`` of ``moves`` has become its ``target``. Inner edges turn into loops."""
+    """The graph after each ``node`` has become its ``target``. Inner edges turn into loops."""
     moved = _relabel(_relabel(edges, "src", moves, hubs, "dst"), "dst", moves, hubs, "src")
     return moved.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
 
 
-def _merge_until_stable(edges: DataFrame, choose_moves: ChooseMoves, passes: Iterable[int]) -> tuple[DataFrame, DataFrame]:
-    """Contract the graph until nothing moves. Returns each ``node`` with its ``group``, and the groups' graph."""
-    nodes = edges.select(F.col("src").alias("node")).distinct()
-    history = []
+def _merge_until_stable(edges: DataFrame, choose: ChooseMoves, passes: Iterable[int]) -> tuple[DataFrame, DataFrame]:
+    """Contract the graph until no node moves. Returns each ``node`` with its ``group``, and the groups' graph."""
+    history, hubs = [], HotKeys(edges, ["src"])
     for number in passes:
-        hubs = HotKeys(edges, ["src"])
-        moves = materialize(choose_moves(edges, hubs, number))
-        if moves.isEmpty():
+        moves = materialize(choose(edges, hubs, number))
+        if moves.where(F.col("node") != F.col("target")).isEmpty():
             break
-        history.append(moves)
+        history.append((moves, hubs))
         edges = materialize(_contract(edges, moves, hubs))
+        hubs = hubs if hubs.table_is_small else HotKeys(edges, ["src"])
 
-    members = nodes.withColumn("group", F.col("node"))
-    for moves in history:
-        members = checkpoint(_relabel(members, "group", moves, HotKeys(members, ["group"]), "node"))
-    return members, edges
+    # Going backwards, each join is only as large as its pass's graph, and only that graph's hubs can be hot.
+    members = edges.select("src", "src").toDF("node", "target").distinct()
+    for moves, hubs in reversed(history):
+        members = _relabel(moves, "target", members, hubs, "node")
+    return materialize(members.toDF("node", "group")), edges
 
 
 def _named_groups(members: DataFrame) -> DataFrame:
@@ -72,8 +73,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     def choose_moves(graph: DataFrame, _: HotKeys, number: int) -> DataFrame:
         own, neighbour = (F.struct(F.xxhash64(end, F.lit(number)), F.col(end).alias("node")) for end in ("src", "dst"))
-        links = graph.where(F.col("src") != F.col("dst"))
-        return links.groupBy(F.col("src").alias("node")).agg(F.min(F.least(own, neighbour))["node"].alias("target"))
+        return graph.groupBy(F.col("src").alias("node")).agg(F.min(F.least(own, neighbour))["node"].alias("target"))
 
     members, _ = _merge_until_stable(edges, choose_moves, count())
     return _named_groups(members)
@@ -90,20 +90,15 @@ def communities(edges: DataFrame) -> DataFrame:
 
     def choose_moves(graph: DataFrame, hubs: HotKeys, _: int) -> DataFrame:
         strengths = graph.groupBy("src").agg(F.sum("weight").cast("double"))
-        links = graph.where(F.col("src") != F.col("dst"))
-        links = hubs.join(links, strengths.toDF("src", "src_strength"), ["src"], ["dst"])
+        links = hubs.join(graph, strengths.toDF("src", "src_strength"), ["src"], ["dst"])
         links = hubs.join(links, strengths.toDF("dst", "dst_strength"), ["dst"], ["src"])
         gain = F.col("weight") - F.col("src_strength") * F.col("dst_strength") / total
-        wishes = (
-            links.where(gain > 0)
-            .groupBy("src", "src_strength")
-            .agg(F.max(F.struct(gain, "dst_strength", "dst")).alias("best"))
-            .where(F.expr("(best.dst_strength, best.dst) > (src_strength, src)"))
-            .select(F.col("src").alias("node"), F.col("best.dst").alias("target"))
-        )
-        return hubs.join(wishes, wishes.select(F.col("node").alias("target")), ["target"], ["node"], "left_anti").select(
-            "node", "target"
-        )
+        best = F.max(F.when((gain > 0) & (F.col("src") != F.col("dst")), F.struct(gain, "dst_strength", "dst")))
+        wish = F.expr("if((best.dst_strength, best.dst) > (src_strength, src), best.dst, src)")
+        wishes = links.groupBy("src", "src_strength").agg(best.alias("best")).select("src", wish.alias("wish"))
+        wishes = checkpoint(wishes)
+        granted = hubs.join(wishes, wishes.toDF("wish", "their_wish"), ["wish"], ["src"])
+        return granted.selectExpr("src AS node", "if(their_wish = wish, wish, src) AS target")
 
     members, graph = _merge_until_stable(edges, choose_moves, range(MAX_COMMUNITY_PASSES))
     inner = F.sum(F.when(F.col("src") == F.col("dst"), F.col("weight")).otherwise(0))
@@ -118,7 +113,7 @@ def pagerank(edges: DataFrame, nodes: DataFrame, iterations: int = 20, damping:
     value, which follows from their number alone and costs no pass over the data.
     """
     hubs = HotKeys(edges, ["src"])
-    strengths = checkpoint(edges.groupBy("src").agg(F.sum("weight").alias("strength")))
+    strengths = materialize(edges.groupBy("src").agg(F.sum("weight").alias("strength")))
     shares = hubs.join(edges, strengths, ["src"], ["dst"])
     shares = materialize(shares.select("src", "dst", (F.col("weight") / F.col("strength")).alias("share")))
     n_nodes = max(nodes.count(), 1)

@@ -25,7 +25,8 @@ def _squared_distance(centre: list[float]) -> str:
 def assign(points: DataFrame, centres: Centres) -> DataFrame:
     """Set each point's ``cluster_id`` to that of the nearest centre, the lowest on ties."""
     choices = [f"struct({_squared_distance(centre)}, {cluster} AS id)" for cluster, centre in centres.items()]
-    return points.withColumn("cluster_id", F.expr(f"array_min(array({', '.join(choices)})).id" if choices else "int(null)"))
+    nearest = F.expr(f"array_min(array({', '.join(choices)})).id" if choices else "int(null)")
+    return points.withColumn("cluster_id", nearest)
 
 
 def with_distance(points: DataFrame, centres: Centres) -> DataFrame:

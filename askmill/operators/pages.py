@@ -12,42 +12,50 @@ from askmill.schema import ROW_BUDGET
 
 PAGE_KEY = ["run_id", "page"]
 
-_END_MARK = "end of payload"
+_END_MARK = "end_of_payload"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def request_failed() -> Column:
     return ~F.col("status_code").eqNullSafe(200)
 
 
-def _parsed_payload() -> Column:
-    """The payload parsed as the first element of ``[payload, end mark]``.
+def _enveloped_payload() -> Column:
+    """The payload inside an object that closes with an end mark.
 
-    Spark's parser ignores whatever follows a JSON value; finding the mark proves that nothing did.
+    Spark's parsers ignore whatever follows a JSON value; finding the mark proves that nothing did.
     """
-    return F.try_parse_json(F.concat(F.lit("["), "payload", F.lit(f',"{_END_MARK}"]')))
+    return F.concat(F.lit('{"payload":'), "payload", F.lit(f',"{_END_MARK}":true}}'))
 
 
-def check_pages(pages: DataFrame, item_type: str = "variant") -> DataFrame:
-    """Add ``page_class``, ``n_items`` and the ``items`` of each response, parsed once as ``item_type``.
+def _failed_check() -> Column:
+    """Why a response has no items."""
+    document = F.try_parse_json(_enveloped_payload())
+    return (
+        F.when(request_failed(), "http_error")
+        .when(F.try_variant_get(document, f"$.{_END_MARK}", "boolean").isNull(), "bad_json")
+        .when(F.try_variant_get(document, "$.payload.items", "variant").isNull(), "api_error")
+        .otherwise("exhausted")
+    )
+
+
+def check_pages(pages: DataFrame, item_type: str = "struct<>") -> DataFrame:
+    """Add ``page_class``, ``n_items`` and ``items``. Only the fields named in ``item_type`` are decoded.
 
     The class is the first that applies of ``http_error``, ``bad_json``, ``api_error`` (no ``items`` key),
-    ``exhausted`` (``items`` is not a non-empty array) and ``ok``. Only ``ok`` pages have items.
+    ``exhausted`` (``items`` is not a non-empty array) and ``ok``. Only ``ok`` pages have items, and they
+    are parsed just once.
     """
-    page_class = (
-        F.when(request_failed(), "http_error")
-        .when(~F.try_variant_get("_parsed", "$[1]", "string").eqNullSafe(_END_MARK), "bad_json")
-        .when(F.try_variant_get("_parsed", "$[0].items", "variant").isNull(), "api_error")
-        .when(F.try_variant_get("_parsed", "$[0].items[0]", "variant").isNull(), "exhausted")
-        .otherwise("ok")
-    )
-    items = F.when(F.col("page_class") == "ok", F.try_variant_get("_parsed", "$[0].items", f"array<{item_type}>"))
-    return (
-        pages.withColumn("_parsed", _parsed_payload())
-        .withColumn("page_class", page_class)
-        .withColumn("items", items)
-        .withColumn("n_items", F.zeroifnull(F.array_size("items")).cast("bigint"))
-        .drop("_parsed")
-    )
+    envelope = f"payload struct<items: array<{item_type}>>, {_END_MARK} boolean"
+    parsed = F.from_json(_enveloped_payload(), envelope, _STRICT)
+    items = F.col("_parsed.payload.items")
+    is_ok = F.col("_parsed")[_END_MARK] & (F.array_size(items) > 0)
+    verdict = {
+        "page_class": F.when(is_ok, "ok").otherwise(_failed_check()),
+        "n_items": F.when(is_ok, F.array_size(items)).otherwise(0).cast("bigint"),
+        "items": F.when(is_ok, items),
+    }
+    return pages.withColumn("_parsed", F.when(~request_failed(), parsed)).withColumns(verdict).drop("_parsed")
 
 
 def classify_pages(pages: DataFrame) -> DataFrame:
@@ -98,7 +106,7 @@ def requested_pages(pages: DataFrame, runs: DataFrame) -> DataFrame:
 def kept_payloads(pages: DataFrame, requested: DataFrame) -> DataFrame:
     """The payload of every page that its run keeps, once, with its ``rows_before`` and ``n_items``."""
     kept = take_until_failure(requested).select(*PAGE_KEY, "rows_before", "n_items")
-    return pages.select(*PAGE_KEY, "payload").join(kept, PAGE_KEY).dropDuplicates(PAGE_KEY)
+    return pages.select(*PAGE_KEY, "payload").dropDuplicates(PAGE_KEY).join(kept, PAGE_KEY)
 
 
 def explode_items(kept: DataFrame, item_type: str = "string") -> DataFrame:

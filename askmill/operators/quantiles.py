@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from askmill.functions.columns import ColumnOrName, as_column
 from askmill.operators.running import sum_before, total, with_running
-from askmill.sources.storage import checkpoint
+from askmill.sources.storage import materialize
 
 
 def value_histogram(
@@ -20,7 +20,7 @@ def value_histogram(
     ``n_below`` counts the group's smaller values and ``n_values`` all its non-null ones.
     """
     n = F.count("*") if weight is None else F.sum(weight)
-    counts = checkpoint(rows.groupBy(*keys, as_column(value).alias("value")).agg(n.alias("n")))
+    counts = materialize(rows.groupBy(*keys, as_column(value).alias("value")).agg(n.alias("n")))
     known = F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)
     return with_running(counts, keys, ["value"], n_below=sum_before(known), n_values=total(known))
 

@@ -7,12 +7,11 @@ arrives in a table with one row per block. Groups that are not hot cost the same
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -21,6 +20,9 @@ from askmill.operators.skew import SAMPLES_PER_BLOCK, sample_blocks
 
 BLOCK = "_block"
 
+_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_EXACT_JSON = {"timestampFormat": _MICROSECONDS, "timestampNTZFormat": _MICROSECONDS, "timeZone": "UTC"}
+
 
 @dataclass(frozen=True)
 class Measure:
@@ -111,52 +113,63 @@ class OrderedGroups:
         self._group = sort_key(*keys) if keys else F.lit(0)
         self._place = sort_key(*order)
         self._point = F.struct(self._group.alias("group"), self._place.alias("place"))
-        self._cuts, self._n_cuts = self._find_cuts(sample_from)
+        point_type = sample_from.select(self._point).schema[0].dataType.toNullable()
 
-    def _find_cuts(self, rows: DataFrame) -> tuple[Column, int]:
-        """A constant sorted array of the points at which hot groups are cut, and its length."""
-        sample = sample_blocks(rows, self._point)
-        points = [] if sample is None else [json.loads(row[0]) for row in sample.select(F.to_json("value")).collect()]
-        groups = groupby(points, key=lambda point: point["group"])
-        cuts = [cut for _, members in groups for cut in list(members)[SAMPLES_PER_BLOCK::SAMPLES_PER_BLOCK]]
-        point_type = rows.select(self._point).schema[0].dataType
-        return F.sort_array(F.from_json(F.lit(json.dumps(cuts)), ArrayType(point_type))), len(cuts)
+        cuts = _choose_cuts(sample_from, self._point)
+        self._n_cuts = len(cuts)
+        as_json = F.lit(f"[{','.join(cut.point for cut in cuts)}]")
+        self._cuts = F.sort_array(F.from_json(as_json, ArrayType(point_type), _EXACT_JSON))
+        group_hash = F.xxhash64(self._group.cast(point_type["group"].dataType))
+        self._in_cut_group = group_hash.isin(list({cut.group_hash for cut in cuts}))
 
     def split(self, rows: DataFrame) -> DataFrame:
-        """Add the block number: how many cuts lie at or before the row, found by binary search."""
-        strides = F.lit([1 << bit for bit in reversed(range(self._n_cuts.bit_length()))]).cast("array<int>")
-
-        def advance(found: Column, stride: Column) -> Column:
-            return F.when(F.try_element_at(self._cuts, found + stride) <= self._point, found + stride).otherwise(found)
+        """Add the block number: how many cuts lie at or before the row.
 
-        blocks = rows.withColumn(BLOCK, F.aggregate(strides, F.lit(0), advance))
-        # Rows that are already partitioned by the keys alone would otherwise stay where they are.
-        return blocks.repartition(*self._keys, BLOCK) if self._n_cuts else blocks
+        The binary search is unrolled into one projection per step, which keeps it in generated code.
+        """
+        rows, block = rows.withColumn("_point", self._point), F.lit(0)
+        for bit in reversed(range(max(self._n_cuts.bit_length(), 1))):
+            passed = F.get(self._cuts, block + ((1 << bit) - 1)) <= F.col("_point")
+            rows, block = rows.withColumn(BLOCK, block + F.when(passed, 1 << bit).otherwise(0)), F.col(BLOCK)
+        return rows.drop("_point")
 
     def annotate(self, blocks: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure to rows that went through ``split``."""
         window = Window.partitionBy(*self._keys, BLOCK).orderBy(*self._order)
-        within = blocks.withColumns({name: m.over(m.value, window) for name, m in measures.items()})
+        within = {name: m.over(m.value, window) for name, m in measures.items()}
         if not self._n_cuts:
-            return within
-        same_block = (self._group == F.col("_carry.group")) & (F.col(BLOCK) == F.col("_carry.block"))
-        merged = {name: m.merge(F.col(name), F.col("_carry.measures")[name]) for name, m in measures.items()}
-        # A cut borders on two blocks, so the carried table has at most 2 * n_cuts rows.
+            return blocks.withColumns(within)
+        # Only groups that were cut are carried, so this table has at most two rows per cut.
         carried = F.broadcast(self._carried(blocks, measures))
-        return within.join(carried, same_block, "left").withColumns(merged).drop("_carry")
+        # Rows that are already partitioned by the keys alone would stay where they are without the repartition.
+        return (
+            blocks.repartition(*self._keys, BLOCK)
+            .withColumns(within)
+            .join(carried, sort_key(*self._keys, BLOCK).eqNullSafe(F.col("_carried_to")), "left")
+            .withColumns({name: m.merge(F.col(name), F.col("_carried")[name]) for name, m in measures.items()})
+            .drop("_carried_to", "_carried")
+        )
 
     def _carried(self, blocks: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """What each block of a group that was cut needs to know about the group's other blocks."""
-        borders = F.slice(self._cuts, F.greatest(BLOCK, F.lit(1)), 2)
         summaries = (
-            blocks.where(F.array_contains(borders["group"], self._group))
+            blocks.where(self._in_cut_group)
             .groupBy(*self._keys, BLOCK)
             .agg(*[m.summarise(m.value, self._place).alias(name) for name, m in measures.items()])
         )
         window = Window.partitionBy(*self._keys).orderBy(BLOCK)
         across = F.struct(*[m.over(F.col(name), window).alias(name) for name, m in measures.items()])
-        carry = F.struct(self._group.alias("group"), F.col(BLOCK).alias("block"), across.alias("measures"))
-        return summaries.select(carry.alias("_carry"))
+        return summaries.select(sort_key(*self._keys, BLOCK).alias("_carried_to"), across.alias("_carried"))
+
+
+def _choose_cuts(rows: DataFrame, point: Column) -> list[Row]:
+    """Evenly spaced sampled points within each group that needs several blocks, as JSON, with their group's hash."""
+    sample = sample_blocks(rows, point)
+    if sample is None:
+        return []
+    points = sample.select(F.to_json("value", _EXACT_JSON), F.xxhash64("value.group")).toDF("point", "group_hash")
+    groups = groupby(points.collect(), key=lambda row: row.group_hash)
+    return [cut for _, members in groups for cut in list(members)[SAMPLES_PER_BLOCK::SAMPLES_PER_BLOCK]]
 
 
 def with_running(

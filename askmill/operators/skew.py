@@ -44,6 +44,7 @@ class HotKeys:
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         sample = sample_blocks(rows, F.xxhash64(*keys))
         counts = Counter() if sample is None else Counter(row.value for row in sample.collect())
+        self.table_is_small = sample is None
         self.hashes = [key for key, n in counts.items() if n >= SAMPLES_PER_BLOCK]
         self.n_salts = max(counts.values(), default=0) // SAMPLES_PER_BLOCK + 1
 

@@ -9,15 +9,16 @@ from askmill.jobs import collect, rebuild
 from askmill.operators import feed, pages, tabular
 from askmill.schema import MAIN_SITE, QUESTION_COLUMNS, SNAPSHOT_PREFIX
 from askmill.sources import tables
-from askmill.sources.storage import checkpoint, work_folder
+from askmill.sources.storage import materialize, save_table, work_folder
 from askmill.sources.tables import read_table, read_tables, table_path
 
 
 def collect_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save one CSV snapshot per run of the main site, and return the rows read back from them."""
-    output = work_folder(spark, "snapshots")
-    collect.collect(spark, table_path(data_dir, "api_responses"), table_path(data_dir, "collect_runs"), MAIN_SITE, output)
-    return collect.read_collected(spark, output)
+    folder = work_folder(spark, "collection")
+    pages_path, runs_path = table_path(data_dir, "api_responses"), table_path(data_dir, "collect_runs")
+    save_table(collect.collect(spark, pages_path, runs_path, MAIN_SITE, f"{folder}/snapshots"), f"{folder}/report")
+    return collect.read_collected(spark, f"{folder}/snapshots")
 
 
 def build_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +61,8 @@ def api_quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed response with its payload decoded: its class, and the span of creation time on the page."""
-    decoded = pages.check_pages(tables.read_pages(spark, table_path(data_dir, "api_responses")), "struct<creation_date: bigint>")
+    responses = tables.read_pages(spark, table_path(data_dir, "api_responses"))
+    decoded = pages.check_pages(responses, "struct<creation_date: bigint>")
     span = [F.array_min("items.creation_date").alias("oldest"), F.array_max("items.creation_date").alias("newest")]
     return decoded.select("run_id", "page", "fetched_at", "page_class", "n_items", *span)
 
@@ -91,11 +93,12 @@ def explode_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def records_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The kept items with one typed column per field that any of them has, and nested values as JSON."""
-    return tabular.encode_nested(tabular.records_to_table(checkpoint(explode_items(spark, data_dir))))
+    return tabular.encode_nested(tabular.records_to_table(materialize(explode_items(spark, data_dir))))
 
 
 def snapshot_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name of each run's snapshot, from its row count and finishing minute."""
     responses, runs = read_tables(spark, data_dir, "api_responses", "collect_runs")
     collected = collection.ingest_summary(responses, runs).where(F.col("rows_collected") > 0).join(runs, "run_id")
-    return collected.select("run_id", names.snapshot_name(SNAPSHOT_PREFIX, "rows_collected", "finished_at").alias("file_name"))
+    name = names.snapshot_name(SNAPSHOT_PREFIX, "rows_collected", "finished_at")
+    return collected.select("run_id", name.alias("file_name"))

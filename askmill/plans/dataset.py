@@ -42,7 +42,8 @@ def write_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the questions as a snapshot that later merges can start from, and return it as read back."""
-    path = snapshots.write_snapshot(read_table(spark, data_dir, "questions"), work_folder(spark, "snapshot"), datetime.now(UTC))
+    questions = read_table(spark, data_dir, "questions")
+    path = snapshots.write_snapshot(questions, work_folder(spark, "snapshot"), datetime.now(UTC))
     return dataset.read_stored_dataset(spark, path, infer_types=True)
 
 
@@ -69,11 +70,12 @@ def publish_monthly_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dataset_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, columns and unique questions of the dataset and of the archive."""
-    released, archived = (
-        tabular.dataset_shape(spark.read.parquet(table_path(data_dir, name))).select(F.lit(name).alias("table_name"), "*")
-        for name in ("questions", "snapshot_rows")
-    )
-    return released.unionByName(archived)
+
+    def shape(name: str) -> DataFrame:
+        stored = spark.read.parquet(table_path(data_dir, name))
+        return tabular.dataset_shape(stored).select(F.lit(name).alias("table_name"), "*")
+
+    return shape("questions").unionByName(shape("snapshot_rows"))
 
 
 def unique_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +118,8 @@ def encode_nested(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def creation_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every question's creation time as an instant."""
-    return read_table(spark, data_dir, "questions").select("question_id", times.creation_timestamp().alias("created_at"))
+    questions = read_table(spark, data_dir, "questions")
+    return questions.select("question_id", times.creation_timestamp().alias("created_at"))
 
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:

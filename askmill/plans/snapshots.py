@@ -34,7 +34,8 @@ def merge_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_snapshot_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the snapshot files, and return one row per rejected record and broken rule."""
     top_folder = _restore_folder(spark, data_dir)
-    checked = validate.validate_snapshots(SnapshotSet(spark, standard_roots(top_folder)), work_folder(spark, "validation"))
+    snapshots = SnapshotSet(spark, standard_roots(top_folder))
+    checked = validate.validate_snapshots(snapshots, work_folder(spark, "validation"))
     return relative_to(checked.rejected, top_folder).select("file_path", "record_no", F.explode("rules").alias("rule"))
 
 

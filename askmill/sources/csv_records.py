@@ -9,13 +9,13 @@ A *record table* has ``file_path``, ``record_no``, ``header`` and ``cells``. Rec
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askmill.functions.cells import PARSERS, is_missing, split_cells, split_records
-from askmill.functions.columns import ColumnOrName
 from askmill.operators.running import OrderedGroups, sum_before
 from askmill.operators.skew import lookup_join
 from askmill.schema import QUESTION_TYPES
@@ -28,12 +28,13 @@ WHOLE_FILE_BYTES = 64 << 20
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
-def plain_path(uri: ColumnOrName) -> Column:
+def _plain_path(uri: str = "_metadata.file_path") -> Column:
     """A file URI as Spark reports it, in the unescaped form that ``storage.qualified`` gives."""
-    return F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), r"\A(\w+):///", "$1:/")
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(decoded, r"\A(\w+):///", "$1:/").alias("file_path")
 
 
-def scan_text(spark: SparkSession, paths: Sequence[str], **options) -> DataFrame:
+def _scan_text(spark: SparkSession, paths: Sequence[str], **options) -> DataFrame:
     """A text scan of paths or globs. Left alone, Spark would list them in one task per matched file."""
     listing_tasks = spark.sparkContext.defaultParallelism
     with setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", listing_tasks):
@@ -53,47 +54,59 @@ def text_records(files: DataFrame) -> DataFrame:
     )
 
 
-def _line_records(scan: DataFrame) -> DataFrame:
+def _line_records(scan: DataFrame, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The record table of a line-by-line scan, in which many tasks share one file.
 
     A line starts a record if the number of quotes before it in the file is even.
     """
     lines = materialize(
         scan.select(
-            plain_path("_metadata.file_path").alias("file_path"),
+            F.col("_metadata.file_path").alias("uri"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("line_id"),
             F.col("value").alias("line"),
         )
     )
-    files = OrderedGroups(["file_path"], ["split", "line_id"], lines)
+    files = OrderedGroups(["uri"], ["split", "line_id"], lines)
     counted = files.annotate(files.split(lines), quotes_before=sum_before(F.regexp_count("line", F.lit('"'))))
     starts = (F.col("quotes_before") % 2 == 0).cast("int")
     filled = counted.where((starts == 0) | ~F.col("line").isin("", "\r"))
     ordered_lines = F.sort_array(F.collect_list(F.struct("split", "line_id", "line")))["line"]
     records = materialize(
         files.annotate(filled, starts_before=sum_before(starts))
-        .groupBy("file_path", (F.col("starts_before") + starts - 1).alias("record_no"))
+        .groupBy("uri", (F.col("starts_before") + starts - 1).alias("record_no"))
         .agg(split_cells(F.regexp_replace(F.array_join(ordered_lines, "\n"), r"\r\z", "")).alias("cells"))
     )
-    headers = records.where(is_header()).select("file_path", F.col("cells").alias("header"))
-    return lookup_join(records, headers, ["file_path"], spread_by=["record_no"])
-
-
-def read_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The record table of the files that paths or globs name.
-
-    Files up to ``spark.askmill.maxWholeFileBytes`` are parsed where they are read, without a shuffle.
-    Larger ones are split over tasks by lines, and their records are put together again.
-    """
-    limit = int(spark.conf.get(WHOLE_FILE_SETTING, str(WHOLE_FILE_BYTES)))
-    large = F.col("_metadata.file_size") > limit
-    whole = scan_text(spark, paths, wholetext=True)
-    records = text_records(
-        whole.where(~large).select(plain_path("_metadata.file_path").alias("file_path"), whole.value.alias("file_text"))
-    )
-    lines = scan_text(spark, paths, lineSep="\n").where(large)
-    return records if lines.isEmpty() else records.unionByName(_line_records(lines))
+    headers = records.where(is_header()).select("uri", _plain_path("uri"), F.col("cells").alias("header"))
+    return lookup_join(records, describe(headers), ["uri"], spread_by=["record_no"]).drop("uri")
+
+
+class CsvFiles:
+    """The files that some paths or globs name, listed once."""
+
+    def __init__(self, spark: SparkSession, paths: Sequence[str]):
+        self._spark, self._paths = spark, paths
+        self._whole = _scan_text(spark, paths, wholetext=True)
+
+    def listing(self) -> DataFrame:
+        """The ``file_path`` of every file, empty ones included."""
+        uris = self._spark.createDataFrame(pa.table({"uri": pa.array(self._whole.inputFiles(), pa.string())}))
+        return uris.select(_plain_path("uri"))
+
+    def records(self, describe: Callable[[DataFrame], DataFrame] = lambda files: files) -> DataFrame:
+        """The record table of the files. ``describe`` adds columns that follow from ``file_path``, once per file.
+
+        Files up to ``spark.askmill.maxWholeFileBytes`` are parsed where they are read, without a shuffle.
+        Larger ones are split over tasks by lines, and their records are put together again.
+        """
+        large = F.col("_metadata.file_size") > int(self._spark.conf.get(WHOLE_FILE_SETTING, str(WHOLE_FILE_BYTES)))
+        small_files = self._whole.where(~large).select(_plain_path(), F.col("value").alias("file_text"))
+        records = text_records(describe(small_files))
+        # A filter on file metadata is settled by the listing, so this check reads nothing.
+        if not self._whole.where(large).rdd.getNumPartitions():
+            return records
+        lines = _scan_text(self._spark, self._paths, lineSep="\n").where(large)
+        return records.unionByName(_line_records(lines, describe))
 
 
 def is_header() -> Column:

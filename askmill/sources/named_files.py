@@ -1,4 +1,4 @@
-"""A sink for text files whose names come from the data.
+"""Text files whose names come from the data.
 
 Spark's own writers choose their file names, and renaming their output one file at a time does not
 scale to a file per collection run. Here the tasks write and move the files through ``pyarrow.fs``.
@@ -85,6 +85,18 @@ def move_unless_present(names: DataFrame, source: str, target: str) -> None:
     moved.write.format("noop").mode("append").save()
 
 
+def _read_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for location in (location for batch in batches for location in batch["file_path"].to_pylist()):
+        file_system, path = open_location(location)
+        with file_system.open_input_stream(path) as stream:
+            yield pa.record_batch({"file_path": [location], "file_text": [stream.read().decode(errors="replace")]})
+
+
+def with_file_text(files: DataFrame) -> DataFrame:
+    """Each qualified ``file_path`` with its ``file_text``, for the rare names that Spark's sources refuse."""
+    return files.select("file_path").mapInArrow(_read_task, "file_path string, file_text string")
+
+
 def unpack_files(files: DataFrame, folder: str) -> None:
     """Restore a folder tree from a table of ``file_path`` and ``file_text``."""
     pieces = files.selectExpr("file_path AS path", "0 AS position", "'' AS header", "file_text AS text", "0 AS n_rows")

@@ -1,13 +1,15 @@
 """Finding, reading and writing CSV snapshots.
 
 A snapshot is a file that lies directly in a root folder and matches a pattern, or a folder of such a
-name that holds part files. As everywhere in Spark, names that start with ``_`` or ``.`` are hidden.
+name that holds part files. As in a shell, names that start with a dot are hidden.
 """
 
 from __future__ import annotations
 
+import posixpath
 from collections.abc import Sequence
 from datetime import datetime
+from fnmatch import fnmatchcase
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,18 +22,9 @@ from askmill.operators.running import with_position
 from askmill.operators.tabular import first_seen_names
 from askmill.schema import SNAPSHOT_PATTERN, SNAPSHOT_PREFIX
 from askmill.sources import storage
-from askmill.sources.csv_records import (
-    cell,
-    distinguishable,
-    is_header,
-    is_usable,
-    plain_path,
-    read_records,
-    scan_text,
-    text_records,
-)
+from askmill.sources.csv_records import CsvFiles, cell, distinguishable, is_header, is_usable, text_records
 from askmill.sources.dataset import write_csv
-from askmill.sources.tables import empty_table
+from askmill.sources.named_files import with_file_text
 
 
 def standard_roots(top_folder: str) -> list[str]:
@@ -58,12 +51,21 @@ class SnapshotSet:
             raise ValueError("snapshots need at least one root folder and a pattern without folders")
         self.spark = spark
         self.roots = list(dict.fromkeys(storage.qualified(spark, root) for root in roots))
+        self._pattern = pattern
         globs = (f"{storage.escape_glob(root)}/{pattern}" for root in self.roots)
         self._globs = [glob for glob in globs if any(storage.glob(spark, glob))]
+        self._files = CsvFiles(spark, self._globs)
+        self._underscored = self._find_underscored()
 
     def is_empty(self) -> bool:
         return not self._globs
 
+    def _find_underscored(self) -> DataFrame | None:
+        """The matching files whose names start with an underscore, which Spark's file sources would skip."""
+        found = (path for root in self.roots for path in storage.glob(self.spark, f"{storage.escape_glob(root)}/_*"))
+        matching = [path for path in found if fnmatchcase(posixpath.basename(path), self._pattern)]
+        return self.spark.createDataFrame(pa.table({"file_path": matching})) if matching else None
+
     def _located(self, files: DataFrame) -> DataFrame:
         """Add the ``root_rank`` and ``snapshot`` name of each ``file_path``."""
         roots = F.lit(self.roots)
@@ -82,18 +84,18 @@ class SnapshotSet:
 
     def manifest(self) -> DataFrame:
         """One row per snapshot, blank ones included: ``root_rank``, ``snapshot``, ``file_path`` and ``file_rank``."""
-        uris = scan_text(self.spark, self._globs).inputFiles() if self._globs else []
-        listing = self.spark.createDataFrame(pa.table({"uri": pa.array(uris, pa.string())}))
-        files = self._located(listing.select(plain_path("uri").alias("file_path")))
+        files = self._files.listing()
+        files = self._located(files if self._underscored is None else files.union(self._underscored))
         path = F.concat_ws("/", F.get(F.lit(self.roots), "root_rank"), "snapshot")
         snapshots = files.select("root_rank", "snapshot", path.alias("file_path")).distinct()
         return with_position(snapshots, "file_rank", merge_order(), sample_from=files)
 
     def records(self) -> DataFrame:
         """The record table of all snapshots, with each record's ``root_rank`` and ``snapshot``."""
-        if self.is_empty():
-            return self._located(text_records(empty_table(self.spark, "file_path string, file_text string")))
-        return self._located(read_records(self.spark, self._globs))
+        records = self._files.records(describe=self._located)
+        if self._underscored is None:
+            return records
+        return records.unionByName(text_records(self._located(with_file_text(self._underscored))))
 
 
 def packed_snapshot_records(files: DataFrame) -> DataFrame:

@@ -126,6 +126,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return save_table(rows, work_folder(rows.sparkSession, "table"))
 
 
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for rows so large that their space should be given back after a ``with`` block."""
+    with staging_folder(rows.sparkSession, shared_folder(rows.sparkSession)) as folder:
+        yield save_table(rows, f"{folder}/table")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache the rows for the length of a ``with`` block. Lost blocks are recomputed from their lineage."""

@@ -77,7 +77,8 @@ class VersionedTable:
         Only the new rows are written, except that a keyed table is rewritten now and then to keep reads cheap.
         """
         if self.keys and len(self._live_steps()) > CHANGES_PER_REWRITE:
-            return self.replace(self.read().join(rows, self.keys, "left_anti").unionByName(rows.to(self.schema)), version)
+            unchanged = self.read().join(rows, self.keys, "left_anti")
+            return self.replace(unchanged.unionByName(rows.to(self.schema)), version)
         return self._write(rows, version, "change")
 
     def read(self, before: int | None = None) -> DataFrame:

@@ -39,7 +39,8 @@ class FirstAnswers(StreamJob):
         self.posts.add(batch.distinct().sortWithinPartitions("creation_date"), batch_id)
 
         oldest, newest = batch.agg(F.min("creation_date"), F.max("creation_date")).first()
-        nearby = self.posts.read().where(F.col("creation_date").between(oldest - TIMELY_SECONDS, newest + TIMELY_SECONDS))
+        in_reach = F.col("creation_date").between(oldest - TIMELY_SECONDS, newest + TIMELY_SECONDS)
+        nearby = self.posts.read().where(in_reach)
         is_answer = F.col("answer_id").isNotNull()
         touched = nearby.where(~is_answer).join(batch.select("question_id").distinct(), "question_id", "left_semi")
         questions = checkpoint(touched.drop("answer_id").dropDuplicates(["question_id"]))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askmill.analytics.archive import FETCH_ORDER
+from askmill.analytics.archive import COPY_KEY, FETCH_ORDER
 from askmill.functions.tags import each_tag
 from askmill.functions.times import utc_day
 from askmill.ml.posting_model import PostingModel
@@ -30,7 +30,10 @@ class LatestCounters(StreamJob):
             self._landed(self.landing, "snapshot_rows")
             .where(F.col("question_id").isNotNull())
             .groupBy("question_id")
-            .agg(F.max(F.struct(*FETCH_ORDER, *self.COUNTERS)).alias("latest"), F.min("fetched_at").alias("first_seen_at"))
+            .agg(
+                F.max(F.struct(*FETCH_ORDER, *self.COUNTERS)).alias("latest"),
+                F.min("fetched_at").alias("first_seen_at"),
+            )
             .select("question_id", "first_seen_at", "latest.*")
         )
 
@@ -75,8 +78,8 @@ class QuestionScorer(StreamJob):
         copies = self._landed(self.landing, "snapshot_rows")
         recent = copies.where(F.col("question_id").isNotNull() & (F.col("creation_date") >= self.since))
         # Scoring comes first, so that titles and bodies never reach the shuffle or the state.
-        scored = self.model.predict(recent, "probability").select("snapshot_id", "row_pos", "question_id", "probability")
-        return first_arrivals(scored, ["snapshot_id", "row_pos"])
+        scored = self.model.predict(recent, "probability")
+        return first_arrivals(scored.select(*COPY_KEY, "question_id", "probability"), COPY_KEY)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         self.scores.add(batch.withColumn("at_risk", F.col("probability") < 0.5), batch_id)

@@ -79,7 +79,8 @@ class StreamJob(ABC):
     def _landed(self, folder: str, table: str) -> DataFrame:
         """The Parquet files that land anywhere below a folder, read with the declared schema of a table."""
         reader = self.spark.readStream.schema(TABLE_SCHEMAS[table])
-        return reader.options(maxFilesPerTrigger=self.files_per_batch, recursiveFileLookup=True, **ANY_AGE).parquet(folder)
+        options = {"maxFilesPerTrigger": self.files_per_batch, "recursiveFileLookup": True, **ANY_AGE}
+        return reader.options(**options).parquet(folder)
 
     def _table(self, name: str, schema: str, keys: Sequence[str] = ()) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/{name}", schema, keys)

@@ -58,7 +58,9 @@ class PageCollector(StreamJob):
     output_mode = "append"
     ITEM_SCHEMA = "question_id bigint, creation_date bigint, title string"
 
-    def __init__(self, spark: SparkSession, landing: str, runs_path: str, folder: str, site: str = MAIN_SITE, **options):
+    def __init__(
+        self, spark: SparkSession, landing: str, runs_path: str, folder: str, site: str = MAIN_SITE, **options
+    ):
         super().__init__(spark, folder, **options)
         self.landing, self.runs_path, self.site = landing, runs_path, site
         self.items = self._table("items", f"run_id string, row_pos bigint, page bigint, {self.ITEM_SCHEMA}")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from askmill.operators.dedupe import dedupe_by_key
 from askmill.schema import QUESTION_COLUMNS, QUESTION_SCHEMA, SNAPSHOT_PATTERN
 from askmill.sources import storage
-from askmill.sources.csv_records import is_overlong, is_usable, read_records, typed_cell
+from askmill.sources.csv_records import CsvFiles, is_overlong, is_usable, typed_cell
 from askmill.sources.snapshots import relative_to
 from askmill.streaming.job import ANY_AGE, StreamJob
 
@@ -50,7 +50,7 @@ class SnapshotMerger(StreamJob):
     def update(self, batch: DataFrame, batch_id: int) -> None:
         # A batch has at most files_per_batch rows, so it can be both listed and broadcast.
         paths = [storage.escape_glob(file.file_path) for file in batch.collect()]
-        records = read_records(self.spark, paths).join(F.broadcast(batch), "file_path")
+        records = CsvFiles(self.spark, paths).records().join(F.broadcast(batch), "file_path")
         with storage.cached(relative_to(records, self.top_folder)) as records:
             self.quarantine.add(records.where(is_overlong()), batch_id)
 
@@ -58,9 +58,10 @@ class SnapshotMerger(StreamJob):
             copies = records.where(is_usable()).select(*arrival, *map(typed_cell, QUESTION_COLUMNS))
             stored = self.dataset.read(before=batch_id).select(F.col("question_id").alias("stored_id"))
             same_id = F.col("question_id").eqNullSafe(F.col("stored_id"))
-            # Narrowing the stored ids to the batch's first lets Spark scan them without a shuffle if the batch is small.
+            # With the stored ids narrowed to the batch's first, a small batch does not make Spark shuffle them.
             known = stored.join(copies.select("question_id").distinct(), same_id, "left_semi")
-            self.dataset.add(dedupe_by_key(copies, ["question_id"], arrival).join(known, same_id, "left_anti"), batch_id)
+            first_copies = dedupe_by_key(copies, ["question_id"], arrival)
+            self.dataset.add(first_copies.join(known, same_id, "left_anti"), batch_id)
 
     def result(self) -> DataFrame:
         return self.dataset.read()

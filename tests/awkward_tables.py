@@ -17,7 +17,7 @@ from tests.support import arrow_table, instant, seconds
 
 START = "2026-01-26"
 TAGS = ["c++", "c#", ".net", "Sql", "sql", "é", "a-b", "z🙂"]
-TITLES = ["NA", "None", ' say "hi", ok ', "two\nlines", "cr\r\nlf", "back\\", "Привет мир", "café 🙂", "a a b", '""', "#1"]
+TITLES = ["NA", "None", ' say "hi", ok ', "a\nb", "cr\r\nlf", "back\\", "Привет мир", "café 🙂", "a a", '""', "#1"]
 BROKEN_TAGS = ["['a', 'b", "[1]", "a", "['a'] x", "['a',]", "[", ""]
 BROKEN_CELLS = ["3k", "2.5", "-4", "NA", "", " 7", "1e3", "9223372036854775808", "7\n", "42.00"]
 BAD_RESPONSES = [
@@ -155,7 +155,8 @@ class AwkwardTables:
 
     def item(self) -> dict:
         item = self.question(self.maybe(self.skewed(80))) | {"tags": self.maybe(self.tag_list())}
-        item |= {"heat": self.random.choice([1, 1.0, 1e30, 10**30]), "owner": {"id": self.maybe(1), "at": {"x1": 'a":1'}}}
+        item["heat"] = self.random.choice([1, 1.0, 1e30, 10**30])
+        item["owner"] = {"id": self.maybe(1), "at": {"x1": 'a":1'}}
         return {name: value for name, value in item.items() if self.random.random() < 0.85}
 
     def api_responses(self) -> list[dict]:
@@ -178,8 +179,9 @@ class AwkwardTables:
         writer.writerow(header)
         for _ in range(n_records):
             record = self.question(self.maybe(self.skewed(80)))
-            record[self.random.choice(["question_id", "score", "view_count"])] = self.random.choice([*BROKEN_CELLS, 42.0, 42])
-            record |= {"flag": self.random.choice(["True", "FALSE", "nan"]), "heat": self.random.choice([1, ".5", "1e-3"])}
+            pick = self.random.choice
+            record[pick(["question_id", "score", "view_count"])] = pick([*BROKEN_CELLS, 42.0, 42])
+            record |= {"flag": pick(["True", "FALSE", "nan"]), "heat": pick([1, ".5", "1e-3"])}
             cells = [record.get(name) for name in header]
             writer.writerow(self.random.choice([cells] * 12 + [cells[:-2], [*cells, ""], []]))
         return text.getvalue()
@@ -191,10 +193,12 @@ class AwkwardTables:
             "pc_raw_10_20260101_0900.csv",
             "raw_10_20260101_0900 (2).csv",
             "raw_[a]+%41 é{b,c}.csv",
+            "_raw_10_20251231_0900.csv",
             "Raw_10_20250101_0900.csv",
             "raw_10_20250101_0900.csv.tmp",
         ]
-        texts = {f"{folder}{name}": self.csv_text(10) for folder in ("", "data/", "old/", "data/x=1/") for name in names}
+        folders = ("", "data/", "old/", "data/x=1/")
+        texts = {f"{folder}{name}": self.csv_text(10) for folder in folders for name in names}
         texts |= {"raw_0_20260103_0900.csv": "", "data/raw_blank.csv": "\r\n\n", "raw_head.csv": self.csv_text(0)}
         texts["data/raw_200_20260104_0900.csv"] = self.csv_text(200)
         return [{"file_path": path, "landed_at": self.moment(), "file_text": text} for path, text in texts.items()]

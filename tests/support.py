@@ -31,7 +31,8 @@ def seconds(text: str) -> int:
 def arrow_table(schema: str, rows: list[dict] | list[tuple]) -> pa.Table:
     """Rows under a DDL schema or that of a named input table. Fields absent from a dict are null."""
     fields = to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS.get(schema, schema)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    records = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, fields)
 
 
 def table(spark: SparkSession, schema: str, rows: list[dict] | list[tuple]) -> DataFrame:

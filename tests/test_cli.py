@@ -14,7 +14,8 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 
 def test_collect_merge_load_and_publish(tmp_path, capsys):
-    for name, rows in {"api_responses": responses("a", 2, 1) + responses("b", 2), "collect_runs": [run("a"), run("b")]}.items():
+    inputs = {"api_responses": responses("a", 2, 1) + responses("b", 2), "collect_runs": [run("a"), run("b")]}
+    for name, rows in inputs.items():
         lines = [json.dumps(row, default=lambda at: at.isoformat()) for row in arrow_table(name, rows).to_pylist()]
         (tmp_path / name).write_text("\n".join(lines))
 
@@ -24,7 +25,8 @@ def test_collect_merge_load_and_publish(tmp_path, capsys):
 
     collected = output_of("collect --pages @api_responses --runs @collect_runs --input-format json --output @snapshots")
     assert "a~raw_3_20260102_1200.csv" in collected
-    assert "2 files, 5 records, 3 unique questions" in output_of("merge --roots @snapshots --dataset @all.csv --single-file")
+    merged = output_of("merge --roots @snapshots --dataset @all.csv --single-file")
+    assert "2 files, 5 records, 3 unique questions" in merged
     assert pd.read_csv(tmp_path / "all.csv").question_id.tolist() == [1001, 2000, 1000]
     assert "3 rows, 9 columns" in output_of("load --dataset @all.csv")
     assert "1970-01" in output_of("publish --dataset @all.csv --output @published")

@@ -50,7 +50,7 @@ def test_only_questions_without_words_and_tags_get_no_cluster(spark, tmp_path):
     rows = [(1, "Same words", None), (2, "same, WORDS!", "["), (3, None, "['a']"), (4, "?!", "[]"), (5, None, None)]
     questions = table(spark, "question_id bigint, title string, tags string", rows)
     found = tuples(subjects.cluster_questions(questions, str(tmp_path)))
-    assert [(clustered, cluster is not None) for _, clustered, cluster in found] == [(True, True)] * 3 + [(False, False)] * 2
+    assert [row[1] for row in found] == [row[2] is not None for row in found] == [True, True, True, False, False]
     assert found[0][2] == found[1][2]
     assert tuples(subjects.cluster_questions(questions.where("question_id > 3"), str(tmp_path / "none"))) == found[3:]
 
@@ -137,7 +137,7 @@ def test_engagement_clusters_of_odd_rows(spark, rows):
 def test_rhythm_distances_are_to_the_mean_profiles_and_explain_much(spark, tmp_path):
     tables = read_tables(spark, data_dir("sf0.01"), "questions", "answer_posts")
     users = segments.cluster_user_rhythms(*tables, str(tmp_path)).toPandas().set_index("owner_id").sort_index()
-    posts = sample("-- uses: dated_posts\nSELECT owner_id, hour(created) AS hour FROM dated_posts WHERE owner_id IS NOT NULL")
+    posts = sample("-- uses: dated_posts\nSELECT owner_id, hour(created) AS hour FROM dated_posts").dropna()
     counts = pd.crosstab(posts.owner_id, posts.hour)
     counts = counts[counts.sum(axis=1) >= 10]
     profiles = counts.div(counts.sum(axis=1), axis=0)

@@ -151,4 +151,5 @@ def test_the_sample_items_become_rows_and_columns_without_loss(spark):
     columns = collection.records_to_table(spark, folder)
     assert columns.columns[3:] == list(dict.fromkeys(name for key in sorted(items) for name in items[key]))
     scalars = ("question_id", "title", "is_answered", "heat")
-    assert tuples(columns, "run_id", "row_pos", *scalars) == [(*key, *map(items[key].get, scalars)) for key in sorted(items)]
+    expected = [(*key, *map(items[key].get, scalars)) for key in sorted(items)]
+    assert tuples(columns, "run_id", "row_pos", *scalars) == expected

@@ -75,13 +75,14 @@ def test_records_become_columns_in_first_seen_order(spark):
 
 
 def test_stacking_aligns_columns_by_name(spark):
-    stacked = tabular.union_snapshots([table(spark, "a int, b int", [(1, 2)]), table(spark, "c int, a int", [(3, None)])])
+    tables = [table(spark, "a int, b int", [(1, 2)]), table(spark, "c int, a int", [(3, None)])]
+    stacked = tabular.union_snapshots(tables)
     assert stacked.columns == ["a", "b", "c"] and tuples(stacked) == [(None, None, 3), (1, 2, None)]
     assert tuples(tabular.unique_count(stacked, ["a"])) == [(2,)]
 
 
 def copy(row_pos, question_id, snapshot_id=1, fetched_at=AT, **values):
-    return {"snapshot_id": snapshot_id, "row_pos": row_pos, "fetched_at": fetched_at, "question_id": question_id, **values}
+    return dict(values, snapshot_id=snapshot_id, row_pos=row_pos, fetched_at=fetched_at, question_id=question_id)
 
 
 @pytest.fixture
@@ -91,7 +92,8 @@ def store(spark, tmp_path):
 
 
 def test_appending_twice_adds_each_unseen_question_once(spark, tmp_path, store):
-    rows = table(spark, "snapshot_rows", [copy(1, 1), copy(2, 3, title="new"), copy(3, 3), copy(4, None), copy(1, 4, 9)] * 2)
+    copies = [copy(1, 1), copy(2, 3, title="new"), copy(3, 3), copy(4, None), copy(1, 4, snapshot_id=9)]
+    rows = table(spark, "snapshot_rows", copies * 2)
     manifest = table(spark, "snapshot_manifest", [(1, 0, "raw_1.csv", None, AT)])
     for counts in ({"inserted": 1, "kept": 2}, {"inserted": 0, "kept": 3}):
         result = refresh.append_unseen(store, rows, manifest, str(tmp_path / "quarantine"))
@@ -102,10 +104,12 @@ def test_appending_twice_adds_each_unseen_question_once(spark, tmp_path, store):
 
 
 def test_upserting_twice_changes_values_once(spark, tmp_path, store):
-    copies = [copy(1, 1, last_activity_date=5), copy(2, 2, last_activity_date=0), copy(3, 3, title="new"), copy(4, None)]
+    copies = [copy(1, 1, last_activity_date=5), copy(2, 2, last_activity_date=0)]
+    copies += [copy(3, 3, title="new"), copy(4, None)]
     for actions in (["kept", "updated", "inserted"], ["kept"] * 3):
         result = refresh.upsert_fresher(store, table(spark, "snapshot_rows", copies), str(tmp_path / "quarantine"))
-        assert tuples(result.questions, "question_id", "title", "action") == list(zip((1, 2, 3), ("old", None, "new"), actions))
+        found = tuples(result.questions, "question_id", "title", "action")
+        assert found == list(zip((1, 2, 3), ("old", None, "new"), actions))
         assert result.counts == {action: actions.count(action) for action in ("inserted", "updated", "kept")}
         assert result.quarantined.count() == 1
 
@@ -119,7 +123,7 @@ def test_a_question_can_be_looked_up_as_of_any_time(spark):
 
 def monthly_questions(spark, views):
     dates = [seconds("2026-01-01"), seconds("2026-01-31 23:59:59"), seconds("2026-02-01"), None]
-    rows = [{"question_id": n, "creation_date": date, "view_count": views, "tags": "['a']"} for n, date in enumerate(dates)]
+    rows = [dict(question_id=n, creation_date=date, view_count=views, tags="['a']") for n, date in enumerate(dates)]
     return table(spark, "questions", rows)
 
 

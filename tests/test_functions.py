@@ -23,7 +23,8 @@ def check(spark, expression, cases, kind="string"):
 
 
 def test_tag_text_is_a_bracketed_list_of_quoted_strings(spark):
-    lists = {"['c++', 'C#', 'c++']": ["c++", "C#", "c++"], '["a",".b"]': ["a", ".b"], "[]": [], "['a', \"b\"]": ["a", "b"]}
+    lists = {"['c++', 'C#', 'c++']": ["c++", "C#", "c++"], '["a",".b"]': ["a", ".b"], "[]": []}
+    lists["""['a', "b'"]"""] = ["a", "b'"]
     malformed = [None, "", "[", "['a', 'b", "['a'", "[a]", "[1]", "[null]", "['a',]", "['a' 'b']", "['a'] x", "['a\"]"]
     check(spark, tags.parse_tags("x"), lists | dict.fromkeys(malformed))
     check(spark, tags.distinct_tags("x"), {"['a', 'A', 'a']": ["a", "A"], "[": [], None: []})
@@ -110,4 +111,5 @@ def test_owners_are_read_from_json_and_python_literals(spark):
         "": (None, None, None),
         None: (None, None, None),
     }
-    assert [tuple(owner.values()) for owner in evaluate(spark, "string", cases, parse_owner("x"))] == list(cases.values())
+    owners = evaluate(spark, "string", cases, parse_owner("x"))
+    assert [tuple(owner.values()) for owner in owners] == list(cases.values())

@@ -36,7 +36,7 @@ def plain_pagerank(pairs, nodes):
     strength = {node: sum(neighbours[node].values()) for node in nodes}
     for _ in range(20):
         spread = sum(ranks[node] for node in nodes if not strength[node]) / len(nodes)
-        received = {node: sum(ranks[n] * weight / strength[n] for n, weight in neighbours[node].items()) for node in nodes}
+        received = {node: sum(ranks[n] * w / strength[n] for n, w in neighbours[node].items()) for node in nodes}
         ranks = {node: 0.15 / len(nodes) + 0.85 * (spread + received[node]) for node in nodes}
     return ranks
 

@@ -45,7 +45,8 @@ def small_site(spark, later_outcome):
         | dict.fromkeys(["answer_count", "score", "view_count"], n % 2 * 9)
         for n in range(40)
     ]
-    outcome = dict.fromkeys(["answer_count", "score", "view_count", "favorite_count", "last_activity_date"], later_outcome)
+    counters = ["answer_count", "score", "view_count", "favorite_count", "last_activity_date"]
+    outcome = dict.fromkeys(counters, later_outcome)
     texts = [{"title": "GOOD"}, {"title": "bad", "tags": "['cut"}, {}]
     later = [{"question_id": 100 + n, "creation_date": CUTOFF} | text | outcome for n, text in enumerate(texts)]
     return table(spark, "questions", [*past, {"question_id": 99, "answer_count": 1}, *later])
@@ -79,7 +80,8 @@ def test_training_needs_a_labelled_question_but_not_both_classes(spark, tmp_path
 def test_the_backtest_reports_what_its_written_predictions_show(tmp_path, questions):
     months = predictions.backtest_answered(questions, str(tmp_path)).toPandas().set_index("month").sort_index()
     labels = sample("""-- uses: timed_questions
-        SELECT date_trunc('month', created)::DATE AS month, answer_count > 0 AS answered FROM timed_questions""").dropna()
+        SELECT date_trunc('month', created)::DATE AS month, answer_count > 0 AS answered
+        FROM timed_questions""").dropna()
     for month, rows in pd.read_parquet(tmp_path / "predictions").groupby("month"):
         past, own = labels.answered[labels.month < month], labels.answered[labels.month == month]
         brier = ((rows.probability - rows.answered) ** 2).mean()
@@ -110,7 +112,8 @@ def test_negative_views_are_unknown_but_negative_scores_count(spark, tmp_path):
 
 
 def test_the_response_time_model_beats_the_training_mean(spark, tmp_path, questions, later_ids):
-    result = predictions.predict_response_time(questions, read_table(spark, data_dir("sf0.01"), "answer_posts"), str(tmp_path))
+    answers = read_table(spark, data_dir("sf0.01"), "answer_posts")
+    result = predictions.predict_response_time(questions, answers, str(tmp_path))
     rows = result.rows.toPandas()
     assert sorted(rows.question_id) == later_ids and (rows.predicted_log_wait >= 0).all()
     assert result.quality["rmse"] <= 0.98 * result.quality["baseline_rmse"]
@@ -120,8 +123,8 @@ def test_answers_from_the_cutoff_on_change_no_predicted_wait(spark, tmp_path):
     early = [{"answer_id": n, "question_id": n, "creation_date": CUTOFF - 8990 + n % 2 * 5000} for n in range(30)]
     late = [{"answer_id": n, "question_id": n, "creation_date": CUTOFF} for n in (31, 32, 100)]
     without, with_late = (
-        tuples(predictions.predict_response_time(small_site(spark, 0), table(spark, "answer_posts", rows), str(tmp_path)).rows)
-        for rows in (early, early + late)
+        tuples(predictions.predict_response_time(small_site(spark, 0), answers, str(tmp_path)).rows)
+        for answers in (table(spark, "answer_posts", early), table(spark, "answer_posts", early + late))
     )
     assert [row[2] for row in without] == [row[2] for row in with_late]
     assert [row[1] for row in with_late] == [0, None, None]

@@ -80,7 +80,10 @@ def test_a_hot_group_is_cut_into_small_blocks(spark):
 
 def test_a_hot_join_key_is_spread_over_tasks(spark):
     rows = one_hot_key(spark)
-    with setting(spark, "spark.sql.adaptive.enabled", "false"), setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+    with (
+        setting(spark, "spark.sql.adaptive.enabled", "false"),
+        setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1),
+    ):
         joined = lookup_join(rows, rows.groupBy("key").count(), ["key"], spread_by=["id"])
         per_task = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 600_000
@@ -98,14 +101,16 @@ def test_a_salted_join_equals_a_plain_one(spark, tiny_blocks, how):
 def test_percentiles_from_histograms_equal_the_built_in_ones(spark, tiny_blocks):
     rows = table(spark, SCHEMA, made_up_rows()).withColumn("value", F.when(F.col("at") % 4 > 0, F.col("at") % 300))
     found = value_histogram(rows, ["key"], "value").groupBy("key")
-    found = found.agg(*[histogram_percentile(fraction) for fraction in (0.0, 0.5, 0.9, 1.0)], histogram_mean())
-    expected = rows.groupBy("key").agg(*[F.percentile("value", fraction) for fraction in (0.0, 0.5, 0.9, 1.0)], F.avg("value"))
+    fractions = (0.0, 0.5, 0.9, 1.0)
+    found = found.agg(*map(histogram_percentile, fractions), histogram_mean())
+    expected = rows.groupBy("key").agg(*[F.percentile("value", fraction) for fraction in fractions], F.avg("value"))
     assert tuples(found) == [pytest.approx(row) for row in tuples(expected)]
 
 
 def test_a_point_shares_one_cell_with_each_interval_that_holds_it(spark):
     rng = random.Random(5)
-    values = [sign * (base + shift) for sign in (1, -1) for base in (0, 32, 64, 1024, 2**20, 2**62) for shift in (-1, 0, 1)]
+    borders = (0, 32, 64, 1024, 2**20, 2**62)
+    values = [sign * (border + shift) for sign in (1, -1) for border in borders for shift in (-1, 0, 1)]
     values = sorted({*values, *(rng.randrange(-3000, 3000) for _ in range(40))})
     intervals = [(low, high) for low in values for high in rng.sample(values, 6) if low <= high]
     n_levels = levels_for(max(high - low for low, high in intervals))

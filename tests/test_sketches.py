@@ -64,7 +64,8 @@ def test_active_askers_over_four_weeks(spark, folder):
 
 
 def test_response_percentiles_are_waits_of_nearly_the_right_rank(spark, folder):
-    waits = exact(folder, "-- uses: question_waits\nSELECT strftime(created, '%Y-%m') AS period, wait FROM question_waits")
+    statement = "-- uses: question_waits\nSELECT strftime(created, '%Y-%m') AS period, wait FROM question_waits"
+    waits = exact(folder, statement)
     periods = dict(list(waits.dropna().groupby("period").wait)) | {"all": waits.wait.dropna()}
     rows = tuples(answers.approx_response_percentiles(spark, folder))
     assert [row[:2] for row in rows] == [(period, pct) for period in sorted(periods) for pct in (50, 90, 99)]

@@ -72,7 +72,8 @@ def test_pages_are_held_until_the_gap_before_them_closes(spark, tmp_path, folder
         return PageCollector(spark, pages.path, runs.path, folder)
 
     runs.land(run("a", max_rows=4), run("failed"))
-    pages.land(*[response("a", page, 2) for page in (1, 3, 4)], response("failed", 1, (502, "")), response("unlisted", 1, 1))
+    with_a_gap = [response("a", page, 2) for page in (1, 3, 4)]
+    pages.land(*with_a_gap, response("failed", 1, (502, "")), response("unlisted", 1, 1))
     assert tuples(job().catch_up(), "run_id", "row_pos", "question_id") == [("a", 1, 1000), ("a", 2, 1001)]
     assert tuples(job().held.read(), "run_id", "page") == [("a", 3), ("a", 4), ("unlisted", 1)]
 
