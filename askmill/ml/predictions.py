@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -20,6 +19,7 @@ from askmill.ml.metrics import probability_metrics, regression_errors
 from askmill.ml.posting_model import PostingModel
 from askmill.operators.running import sum_before, with_running
 from askmill.operators.skew import lookup_join
+from askmill.session import map_concurrently
 from askmill.sources.storage import checkpoint, materialize, save_table
 from askmill.sources.tables import empty_table
 
@@ -27,7 +27,6 @@ log = logging.getLogger(__name__)
 
 CUTOFF = date(2026, 3, 1)
 BACKTEST_START = date(2026, 1, 1)
-CONCURRENT_FITS = 6
 
 
 @dataclass(frozen=True)
@@ -91,8 +90,7 @@ def backtest_answered(questions: DataFrame, folder: str, start: date = BACKTEST_
         scored = PostingModel.fit(past, answered()).predict(later.where(F.col("month") == month), "probability")
         return scored.select("month", "question_id", answered(), "probability")
 
-    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
-        monthly = list(pool.map(predict_month, [fold.month for fold in folds.collect()]))
+    monthly = map_concurrently(questions.sparkSession, predict_month, [fold.month for fold in folds.collect()])
     schema = "month date, question_id bigint, answered boolean, probability double"
     nothing = empty_table(questions.sparkSession, schema)
     predictions = save_table(reduce(DataFrame.unionByName, monthly, nothing), f"{folder}/predictions")
@@ -118,8 +116,7 @@ def predict_popularity(questions: DataFrame, folder: str, cutoff: date = CUTOFF)
         rows = save_table(rows, f"{folder}/{name}/predictions")
         return rows, regression_errors(rows, past.agg(F.avg(targets[name])).first()[0])
 
-    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
-        tables, errors = zip(*pool.map(predict_target, targets))
+    tables, errors = zip(*map_concurrently(questions.sparkSession, predict_target, targets))
     return reported("the popularity models", reduce(DataFrame.unionByName, tables), dict(zip(targets, errors)))
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA, KMeans
@@ -16,6 +15,7 @@ from askmill.functions.tags import distinct_tags
 from askmill.functions.text import LETTERS, plain_text, prefixed, subject_terms, words
 from askmill.operators.dedupe import top_per_key
 from askmill.operators.skew import lookup_join
+from askmill.session import map_concurrently
 from askmill.sources.storage import cached, checkpoint, materialize, save_table
 
 N_SUBJECTS = 12
@@ -53,8 +53,8 @@ def _fit_clusterings(documents: DataFrame, cluster_counts: Sequence[int]) -> lis
         learner = KMeans(k=k, seed=SEED, maxIter=KMEANS_ITERATIONS, tol=0.01, solver="row", predictionCol="cluster_id")
         return PipelineModel([hashing, scaling, learner.fit(vectors)])
 
-    with cached(vectors), ThreadPoolExecutor(len(cluster_counts)) as pool:
-        return list(pool.map(fit, cluster_counts))
+    with cached(vectors):
+        return map_concurrently(documents.sparkSession, fit, cluster_counts)
 
 
 def cluster_questions(questions: DataFrame, folder: str, k: int = N_SUBJECTS) -> DataFrame:
