@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from askmill.functions.cells import format_record
 from askmill.functions.columns import floor_div
 from askmill.functions.names import name_with_run, name_without_run, run_in_name, snapshot_name
-from askmill.operators.pages import filter_site, kept_payloads, requested_pages, summarise_runs
-from askmill.operators.skew import lookup_join
+from askmill.operators.pages import filter_site, kept_payloads, long_runs, requested_pages, summarise_runs
 from askmill.schema import MAIN_SITE, QUESTION_COLUMNS, REQUIRED_COLUMNS, SNAPSHOT_PREFIX
 from askmill.sources import storage
 from askmill.sources.csv_records import is_header, typed_cell
@@ -71,7 +70,7 @@ def save_snapshots(
     parsed = kept_payloads(pages, requested).select("run_id", "rows_before", "n_items", _item_cells().alias("items"))
     with storage.cached(parsed), storage.staging_folder(pages.sparkSession, output) as staging:
         layouts = storage.checkpoint(_layouts(parsed, runs, prefix))
-        placed = lookup_join(parsed, layouts, ["run_id"], spread_by=["rows_before"], sample_from=requested)
+        placed = long_runs(requested).join(parsed, layouts, ["run_id"], spread_by=["rows_before"])
         files = write_files(_csv_pieces(placed, rows_per_file), staging)
         move_unless_present(layouts.select(F.col("snapshot").alias("name")), staging, output)
     written = files.groupBy(F.substring_index("path", "/", 1).alias("snapshot")).agg(F.sum("n_rows").alias("n_rows"))

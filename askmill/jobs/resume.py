@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askmill.jobs.collect import runs_with_pages, save_snapshots
-from askmill.operators.pages import filter_site, requested_pages, summarise_runs
-from askmill.operators.skew import lookup_join
+from askmill.operators.pages import filter_site, long_runs, requested_pages, summarise_runs
 from askmill.schema import MAIN_SITE
-from askmill.sources.storage import checkpoint
+from askmill.sources.storage import materialize
 from askmill.sources.versioned import VersionedTable
 
 LEDGER_SCHEMA = "run_id string, state string, rows_kept bigint, next_page bigint, rows_on_disk bigint"
@@ -31,17 +30,18 @@ def resume_collection(
     ledger = open_ledger(pages.sparkSession, ledger_path)
     pages = filter_site(pages, site)
     closed = ledger.read().where(F.col("state") != "pending")
-    open_runs = checkpoint(runs_with_pages(runs.join(closed, "run_id", "left_anti"), pages))
+    open_runs = materialize(runs_with_pages(runs.join(closed, "run_id", "left_anti"), pages))
     if open_runs.isEmpty():
         return ledger.read()
 
-    pages = lookup_join(pages, open_runs.select("run_id"), ["run_id"], spread_by=["page"], how="left_semi")
-    requested = checkpoint(requested_pages(pages, open_runs))
-    summary = checkpoint(summarise_runs(requested, open_runs))
+    hot = long_runs(pages)
+    open_pages = hot.join(pages, open_runs.select("run_id"), ["run_id"], spread_by=["page"], how="left_semi")
+    requested = materialize(requested_pages(open_pages, open_runs, sample_from=pages))
+    summary = materialize(summarise_runs(requested, open_runs))
     pending = F.col("stop_reason") == "missing_page"
     finished = summary.where(~pending).select("run_id")
-    complete = lookup_join(requested, finished, ["run_id"], spread_by=["page"], how="left_semi")
-    saved = save_snapshots(pages, complete, open_runs, output)
+    complete = hot.join(requested, finished, ["run_id"], spread_by=["page"], how="left_semi")
+    saved = save_snapshots(open_pages, complete, open_runs, output)
 
     ledger.add(
         summary.join(saved, "run_id", "left").select(

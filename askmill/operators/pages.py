@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from askmill.functions.columns import floor_div
 from askmill.operators.running import sum_before, with_running
-from askmill.operators.skew import lookup_join
-from askmill.schema import ROW_BUDGET
+from askmill.operators.skew import HotKeys, lookup_join
+from askmill.schema import PAGE_SIZE, ROW_BUDGET
 
 PAGE_KEY = ["run_id", "page"]
 
@@ -68,6 +68,11 @@ def filter_site(rows: DataFrame, site: str) -> DataFrame:
     return rows.where(F.col("site") == site)
 
 
+def long_runs(pages: DataFrame) -> HotKeys:
+    """The runs with so many pages that joins which carry their payloads have to be salted."""
+    return HotKeys(pages, ["run_id"], row_weight=PAGE_SIZE)
+
+
 def page_progress(outcomes: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
     """Add ``rows_before``, the items on a run's lower pages, and ``reached``: whether those are all there and ok."""
     progress = with_running(
@@ -95,11 +100,12 @@ def row_budget() -> Column:
     return F.coalesce("max_rows", F.lit(ROW_BUDGET))
 
 
-def requested_pages(pages: DataFrame, runs: DataFrame) -> DataFrame:
+def requested_pages(pages: DataFrame, runs: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
     """The classified pages that each run got to: those it keeps, and the one that stopped it, if any."""
+    sample_from = pages if sample_from is None else sample_from
     budgets = runs.select("run_id", row_budget().alias("budget"))
-    outcomes = lookup_join(classify_pages(pages), budgets, ["run_id"], spread_by=["page"], sample_from=pages)
-    requested = take_row_budget(page_progress(outcomes, sample_from=pages), F.col("budget")).where("reached")
+    outcomes = lookup_join(classify_pages(pages), budgets, ["run_id"], spread_by=["page"], sample_from=sample_from)
+    requested = take_row_budget(page_progress(outcomes, sample_from), F.col("budget")).where("reached")
     return requested.drop("budget")
 
 

@@ -22,16 +22,17 @@ SAMPLES_PER_BLOCK = 16
 _SALT = "_salt"
 
 
-def sample_blocks(rows: DataFrame, value: Column) -> DataFrame | None:
+def sample_blocks(rows: DataFrame, value: Column, row_weight: int = 1) -> DataFrame | None:
     """A sorted sample, in column ``value``, with about ``SAMPLES_PER_BLOCK`` rows per block of the input.
 
     A block is the amount of work that one task should get from one key: a fraction of a shuffle
     partition, but at least ``spark.askmill.minBlockRows`` rows. Inputs below two blocks give None.
+    ``row_weight`` says how many ordinary rows one row stands for, as a page does for its items.
     """
     spark = rows.sparkSession
     n_rows = rows.count()
     min_block_rows = int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(MIN_BLOCK_ROWS)))
-    n_blocks = min(n_rows // min_block_rows, BLOCKS_PER_PARTITION * shuffle_partitions(spark), MAX_BLOCKS)
+    n_blocks = min(n_rows * row_weight // min_block_rows, BLOCKS_PER_PARTITION * shuffle_partitions(spark), MAX_BLOCKS)
     if n_blocks < 2:
         return None
     size = n_blocks * SAMPLES_PER_BLOCK
@@ -41,8 +42,8 @@ def sample_blocks(rows: DataFrame, value: Column) -> DataFrame | None:
 class HotKeys:
     """The keys that fill more than one block of a table. One instance can serve many joins on such keys."""
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        sample = sample_blocks(rows, F.xxhash64(*keys))
+    def __init__(self, rows: DataFrame, keys: Sequence[str], row_weight: int = 1):
+        sample = sample_blocks(rows, F.xxhash64(*keys), row_weight)
         counts = Counter() if sample is None else Counter(row.value for row in sample.collect())
         self.table_is_small = sample is None
         self.hashes = [key for key, n in counts.items() if n >= SAMPLES_PER_BLOCK]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
 from askmill.functions.cells import PARSERS, fitting_type, is_missing
-from askmill.functions.columns import ColumnOrName, named, sort_key
+from askmill.functions.columns import ColumnOrName, as_column, named, sort_key
 from askmill.schema import REQUIRED_COLUMNS
 
 _PLAIN_TYPES = {"OBJECT": "STRUCT", "VOID": "STRING", "VARIANT": "STRING", "DECIMAL": "DOUBLE"}
@@ -35,7 +35,7 @@ def union_snapshots(tables: Iterable[DataFrame]) -> DataFrame:
 
 def first_seen_names(rows: DataFrame, names: ColumnOrName, order: Sequence[ColumnOrName]) -> list[str]:
     """The different column names in an array column, by the first row and position at which each occurs."""
-    lists = rows.select(F.concat(names).alias("names"), sort_key(*order).alias("row"))
+    lists = rows.select(as_column(names).alias("names"), sort_key(*order).alias("row"))
     first_lists = lists.groupBy("names").agg(F.min("row").alias("row"))
     places = first_lists.select("row", F.posexplode("names").alias("pos", "name"))
     first_places = places.groupBy("name").agg(F.min(F.struct("row", "pos")).alias("place"))

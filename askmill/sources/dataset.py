@@ -60,6 +60,7 @@ def write_dataset(questions: DataFrame, path: str, file_format: str = "csv", sin
     spark = questions.sparkSession
     ordered = sort_newest_first(questions)
     if not single_file:
+        storage.check_replaceable(spark, path)
         _write_parts(ordered, path, file_format, ROWS_PER_CSV_PART)
         return
     path = storage.qualified(spark, path)

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SPARK_OUTPUT = re.compile(r"part-.*|_SUCCESS|_temporary|\..*\.crc")
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that serves a path, and the path as Hadoop sees it."""
@@ -115,8 +117,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Fail if ``path`` is a folder with anything but an earlier Spark output in it, which overwriting would destroy."""
+    if foreign := next(filter(_is_foreign, glob(spark, f"{escape_glob(path)}/*")), None):
+        raise FileExistsError(f"{path} is not overwritten, because {foreign} is not part of an earlier output")
+
+
+def _is_foreign(path: str) -> bool:
+    return not _SPARK_OUTPUT.fullmatch(path.rsplit("/", 1)[-1])
+
+
 def save_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write the rows as the Parquet table at ``path`` and return that table."""
+    """Write the rows as the Parquet table at ``path``, in place of an earlier one, and return that table."""
+    check_replaceable(rows.sparkSession, path)
     rows.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
 

@@ -10,12 +10,12 @@ from askmill.operators.pages import (
     explode_items,
     filter_site,
     kept_payloads,
+    long_runs,
     request_failed,
     requested_pages,
     row_budget,
     summarise_runs,
 )
-from askmill.operators.skew import HotKeys
 from askmill.schema import MAIN_SITE, TABLE_SCHEMAS
 from askmill.sources.storage import checkpoint
 from askmill.sources.tables import read_runs
@@ -73,10 +73,10 @@ class PageCollector(StreamJob):
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         pages = self.held.read(before=batch_id).unionByName(batch)
-        long_runs = HotKeys(pages, ["run_id"])
+        hot = long_runs(pages)
 
         def with_run(rows: DataFrame, runs: DataFrame, how: str = "inner") -> DataFrame:
-            return long_runs.join(rows, runs, ["run_id"], ["page"], how)
+            return hot.join(rows, runs, ["run_id"], ["page"], how)
 
         # What is left of each run is treated as a run of its own, from page 1 and with the budget that remains.
         runs = checkpoint(self._remaining_runs(pages, batch_id))

@@ -39,6 +39,16 @@ def test_parts_read_in_name_order_are_newest_first(spark, tmp_path):
     assert [row.question_id for row in feed.newest_page(questions, page=3, page_size=7).collect()] == written[14:21]
 
 
+def test_a_dataset_replaces_an_earlier_one_but_no_other_folder(spark, tmp_path):
+    path = str(tmp_path / "final.csv")
+    for question_id in (1, 2):
+        questions = table(spark, "question_id bigint, creation_date bigint", [(question_id, 10**15)])
+        write_dataset(questions, path)
+    with pytest.raises(FileExistsError, match="not part of an earlier output"):
+        write_dataset(questions, str(tmp_path))
+    assert tuples(read_dataset(spark, path)) == [(2, 10**15, None)]
+
+
 def test_loading_types_columns_by_name_and_passes_others_through(spark, tmp_path):
     path = tmp_path / "final.csv"
     path.write_bytes(b"code,tags,creation_date,question_id\r\n007,\"['a', 'b']\",60.0,1\r\n")

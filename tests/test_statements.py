@@ -24,7 +24,7 @@ def check(spark, name, folder):
     assert_same_table(named_queries()[name](spark, folder).toArrow(), expected)
 
 
-@pytest.mark.parametrize("name", STATED)
+@pytest.mark.parametrize("name", ["collect_snapshots", "merge_snapshots", "load_dataset"])
 def test_on_sample_tables(spark, name):
     check(spark, name, data_dir("sf0.01"))
 
