@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askmill.analytics.archive import FETCH_ORDER
+from askmill.functions.tags import distinct_tags, is_tag_list
 from askmill.functions.times import DAY, MICROS_PER_SECOND, day_number
 from askmill.operators.dedupe import latest_by_key
 from askmill.operators.intervals import CELL_KEY, levels_for, open_interval_cells, point_cells
@@ -56,6 +57,20 @@ def as_of(history: DataFrame, instant: datetime) -> DataFrame:
     return history.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (at < F.col("valid_to"))))
 
 
+def tag_edits(rows: DataFrame) -> DataFrame:
+    """How often each tag was added to or removed from a question between two sightings with readable tags."""
+    copies = rows.where(F.col("question_id").isNotNull() & is_tag_list()).select("question_id", *FETCH_ORDER, "tags")
+    sightings = with_running(copies.distinct(), ["question_id"], FETCH_ORDER, rows, old_tags=previous("tags"))
+    old, new = distinct_tags("old_tags"), distinct_tags("tags")
+    added = F.array_contains("new", F.col("tag"))
+    return (
+        sightings.where(F.col("tags") != F.col("old_tags"))
+        .select(new.alias("new"), F.explode(F.concat(F.array_except(new, old), F.array_except(old, new))).alias("tag"))
+        .groupBy("tag")
+        .agg(F.count_if(added).alias("n_added"), F.count_if(~added).alias("n_removed"))
+    )
+
+
 def view_growth_by_age(rows: DataFrame) -> DataFrame:
     """The views gained between consecutive sightings of a question, by its age in days at the earlier one."""
     age = F.unix_seconds("fetched_at") - F.col("creation_date")

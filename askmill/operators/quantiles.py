@@ -7,20 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askmill.functions.columns import ColumnOrName, as_column
 from askmill.operators.running import sum_before, total, with_running
 from askmill.sources.storage import materialize
 
 
-def value_histogram(
-    rows: DataFrame, keys: Sequence[str], value: ColumnOrName, weight: ColumnOrName | None = None
-) -> DataFrame:
+def value_histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row per group and different ``value``, null included, with its row count ``n``.
 
     ``n_below`` counts the group's smaller values and ``n_values`` all its non-null ones.
     """
-    n = F.count("*") if weight is None else F.sum(weight)
-    counts = materialize(rows.groupBy(*keys, as_column(value).alias("value")).agg(n.alias("n")))
+    counts = materialize(rows.groupBy(*keys, F.col(value).alias("value")).agg(F.count("*").alias("n")))
     known = F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)
     return with_running(counts, keys, ["value"], n_below=sum_before(known), n_values=total(known))
 

@@ -1,8 +1,8 @@
-"""Named queries about how soon questions are answered."""
+"""Named queries about answers: how soon they come, who gives them and what they are worth."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from askmill.analytics import response_times, sketches
+from askmill.analytics import audits, community, response_times, sketches
 from askmill.sources.tables import read_tables
 
 
@@ -39,3 +39,18 @@ def acceptance_by_answer_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_response_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles of the wait, by month and overall."""
     return sketches.response_percentiles(*read_tables(spark, data_dir, "questions", "answer_posts"))
+
+
+def reconcile_answer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the questions' answer counts and the export of answers disagree."""
+    return audits.reconcile_answer_counts(*read_tables(spark, data_dir, "questions", "answer_posts"))
+
+
+def top_answerers_per_tag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five users who answer best under every tag."""
+    return community.top_answerers(*read_tables(spark, data_dir, "questions", "answer_posts"))
+
+
+def asker_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many new askers come back, with and without a quick first answer."""
+    return community.asker_retention(*read_tables(spark, data_dir, "questions", "answer_posts"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from askmill.analytics import archive, history, sketches
+from askmill.analytics import archive, audits, history, sketches
 from askmill.sources.storage import save_table, work_folder
 from askmill.sources.tables import read_table, read_tables
 
@@ -57,3 +57,13 @@ def approx_unique_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one sketch per month, and estimate from those the different questions per month and so far."""
     monthly = sketches.monthly_question_sketches(read_table(spark, data_dir, "snapshot_rows"))
     return sketches.unique_question_estimates(save_table(monthly, work_folder(spark, "sketches")))
+
+
+def tag_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which tags get added to questions later, and which get removed."""
+    return history.tag_edits(read_table(spark, data_dir, "snapshot_rows"))
+
+
+def landing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long snapshots and answers take to land."""
+    return audits.landing_delays(*read_tables(spark, data_dir, "snapshot_manifest", "answer_posts"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -53,3 +53,9 @@ def setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
             spark.conf.unset(key)
         else:
             spark.conf.set(key, before)
+
+
+def bounded_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """List the files that a glob matches in one wave of tasks, instead of Spark's one task per file."""
+    key = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    return setting(spark, key, spark.sparkContext.defaultParallelism)

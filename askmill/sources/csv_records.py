@@ -19,7 +19,7 @@ from askmill.functions.cells import PARSERS, is_missing, split_cells, split_reco
 from askmill.operators.running import OrderedGroups, sum_before
 from askmill.operators.skew import lookup_join
 from askmill.schema import QUESTION_TYPES
-from askmill.session import setting
+from askmill.session import bounded_listing
 from askmill.sources.storage import materialize
 
 WHOLE_FILE_SETTING = "spark.askmill.maxWholeFileBytes"
@@ -35,9 +35,7 @@ def _plain_path(uri: str = "_metadata.file_path") -> Column:
 
 
 def _scan_text(spark: SparkSession, paths: Sequence[str], **options) -> DataFrame:
-    """A text scan of paths or globs. Left alone, Spark would list them in one task per matched file."""
-    listing_tasks = spark.sparkContext.defaultParallelism
-    with setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", listing_tasks):
+    with bounded_listing(spark):
         return spark.read.text(list(paths), **options)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from askmill.schema import TABLE_SCHEMAS
-from askmill.session import setting
+from askmill.session import bounded_listing, setting
 from askmill.sources import storage
 from askmill.sources.versioned import VersionedTable
 
@@ -55,12 +55,14 @@ class StreamJob(ABC):
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Go on from the saved progress: every ``interval``, or else until all landed files are done."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = self.stream().writeStream.outputMode(self.output_mode).foreachBatch(self._handle).trigger(**trigger)
         with (
+            bounded_listing(self.spark),
             setting(self.spark, f"{_STATE_STORE}.providerClass", _ROCKSDB),
             setting(self.spark, f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled", "true"),
+            setting(self.spark, f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows", "false"),
         ):
-            return writer.option("checkpointLocation", f"{self.folder}/progress").start()
+            writer = self.stream().writeStream.outputMode(self.output_mode).foreachBatch(self._handle)
+            return writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/progress").start()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has landed, and return the result."""

@@ -16,6 +16,7 @@ from askmill.operators.pages import (
     row_budget,
     summarise_runs,
 )
+from askmill.operators.skew import HotKeys
 from askmill.schema import MAIN_SITE, TABLE_SCHEMAS
 from askmill.sources.storage import checkpoint
 from askmill.sources.tables import read_runs
@@ -56,6 +57,8 @@ class PageCollector(StreamJob):
     """
 
     output_mode = "append"
+    # Pages that no longer wait are harmless, so they are only cleared from ``held`` now and then.
+    BATCHES_PER_PURGE = 32
     ITEM_SCHEMA = "question_id bigint, creation_date bigint, title string"
 
     def __init__(
@@ -72,37 +75,43 @@ class PageCollector(StreamJob):
         return filter_site(self._landed(self.landing, "api_responses"), self.site)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        pages = self.held.read(before=batch_id).unionByName(batch)
+        held = self.held.read(before=batch_id)
+        pages = held.unionByName(batch)
         hot = long_runs(pages)
 
-        def with_run(rows: DataFrame, runs: DataFrame, how: str = "inner") -> DataFrame:
-            return hot.join(rows, runs, ["run_id"], ["page"], how)
-
         # What is left of each run is treated as a run of its own, from page 1 and with the budget that remains.
-        runs = checkpoint(self._remaining_runs(pages, batch_id))
-        rest = with_run(pages, runs).withColumn("page", F.col("page") - F.col("pages_done"))
+        runs = checkpoint(self._runs_to_advance(batch, held, batch_id))
+        rest = hot.join(pages, runs, ["run_id"], ["page"]).withColumn("page", F.col("page") - F.col("pages_done"))
         requested = checkpoint(requested_pages(rest, runs))
 
-        items = with_run(explode_items(kept_payloads(rest, requested), f"struct<{self.ITEM_SCHEMA}>"), runs)
-        items = items.selectExpr("run_id", "rows_done + row_pos AS row_pos", "pages_done + page AS page", "item.*")
-        self.items.add(items, batch_id)
+        kept = hot.join(kept_payloads(rest, requested), runs, ["run_id"], ["page"]).withColumns(
+            {"page": F.col("page") + F.col("pages_done"), "rows_before": F.col("rows_before") + F.col("rows_done")}
+        )
+        items = explode_items(kept, f"struct<{self.ITEM_SCHEMA}>")
+        self.items.add(items.select("*", "item.*"), batch_id)
 
-        reached = summarise_runs(requested, runs).join(runs, "run_id")
-        reached = reached.selectExpr(
+        progress = summarise_runs(requested, runs).join(runs, "run_id")
+        positions = progress.selectExpr(
             "run_id",
             "pages_done + pages_requested AS pages_done",
             "rows_done + rows_collected AS rows_done",
             "stop_reason != 'missing_page' AS stopped",
         )
-        self.positions.add(reached, batch_id)
+        self.positions.add(positions, batch_id)
+
+        if batch_id % self.BATCHES_PER_PURGE:
+            self.held.add(self._still_waiting(batch, hot), batch_id)
+        else:
+            self.held.replace(self._still_waiting(pages, hot), batch_id)
 
-        waiting = F.col("stopped").isNull() | (~F.col("stopped") & (F.col("page") > F.col("pages_done")))
-        held = with_run(pages, self.positions.written_in(batch_id), "left").where(waiting)
-        self.held.replace(held.dropDuplicates(PAGE_KEY), batch_id)
+    def _still_waiting(self, pages: DataFrame, hot: HotKeys) -> DataFrame:
+        placed = hot.join(pages, self.positions.lookup(pages), ["run_id"], ["page"], "left")
+        return placed.where(F.col("stopped").isNull() | (~F.col("stopped") & (F.col("page") > F.col("pages_done"))))
 
-    def _remaining_runs(self, pages: DataFrame, batch_id: int) -> DataFrame:
-        """The listed runs among the pages, with their positions. A run that has stopped has no budget left."""
-        run_ids = pages.select("run_id").distinct()
+    def _runs_to_advance(self, batch: DataFrame, held: DataFrame, batch_id: int) -> DataFrame:
+        """The listed runs that have new pages or were not listed before. One that has stopped has no budget left."""
+        unlisted = held.select("run_id").distinct().join(self.positions.read(before=batch_id), "run_id", "left_anti")
+        run_ids = batch.select("run_id").union(unlisted).distinct()
         return (
             read_runs(self.spark, self.runs_path)
             .join(run_ids, "run_id", "left_semi")

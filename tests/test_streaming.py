@@ -65,7 +65,8 @@ def test_health_windows_count_late_responses_and_repeats_once(spark, tmp_path, f
     ]
 
 
-def test_pages_are_held_until_the_gap_before_them_closes(spark, tmp_path, folder):
+def test_pages_are_held_until_the_gap_before_them_closes(spark, tmp_path, folder, monkeypatch):
+    monkeypatch.setattr(PageCollector, "BATCHES_PER_PURGE", 1)
     pages, runs = Landing(tmp_path, "api_responses"), Landing(tmp_path, "collect_runs")
 
     def job():
