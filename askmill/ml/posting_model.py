@@ -18,7 +18,7 @@ MAX_TOKENS = 1 << 17
 MIN_TOKEN_QUESTIONS = 5
 # The ridge penalty in units of training rows: rare tokens are shrunk, and the shrinking fades as data grows.
 PENALTY = 20.0
-MAX_ITERATIONS = 30
+MAX_ITERATIONS = 15
 TOLERANCE = 1e-4
 # Sums over partitions vary in their last bits from run to run; rounding keeps predictions repeatable.
 DIGITS = 6

@@ -117,19 +117,20 @@ class OrderedGroups:
 
         cuts = _choose_cuts(sample_from, self._point)
         self._n_cuts = len(cuts)
-        as_json = F.lit(f"[{','.join(cut.point for cut in cuts)}]")
-        self._cuts = F.sort_array(F.from_json(as_json, ArrayType(point_type), _EXACT_JSON))
+        # The first block starts at the point of nulls, which comes before every row.
+        as_json = F.lit("[" + ",".join(["{}", *(cut.point for cut in cuts)]) + "]")
+        self._starts = F.sort_array(F.from_json(as_json, ArrayType(point_type), _EXACT_JSON))
         group_hash = F.xxhash64(self._group.cast(point_type["group"].dataType))
         self._in_cut_group = group_hash.isin(list({cut.group_hash for cut in cuts}))
 
     def split(self, rows: DataFrame) -> DataFrame:
-        """Add the block number: how many cuts lie at or before the row.
+        """Add the block number: how many blocks start at or before the row.
 
         The binary search is unrolled into one projection per step, which keeps it in generated code.
         """
         rows, block = rows.withColumn("_point", self._point), F.lit(0)
-        for bit in reversed(range(max(self._n_cuts.bit_length(), 1))):
-            passed = F.get(self._cuts, block + ((1 << bit) - 1)) <= F.col("_point")
+        for bit in reversed(range((self._n_cuts + 1).bit_length())):
+            passed = F.get(self._starts, block + ((1 << bit) - 1)) <= F.col("_point")
             rows, block = rows.withColumn(BLOCK, block + F.when(passed, 1 << bit).otherwise(0)), F.col(BLOCK)
         return rows.drop("_point")
 

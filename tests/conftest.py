@@ -20,7 +20,9 @@ def spark(tmp_path_factory):
     options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "3g",
+        # Jobs this small end before the JVM's optimising compiler could pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m",
     }
     session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("ERROR")

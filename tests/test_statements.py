@@ -1,9 +1,11 @@
 """Every named query that SQL can state returns what its statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from askmill.operators.skew import MIN_BLOCK_ROWS_SETTING
 from askmill.plans import named_queries, sql
-from askmill.session import setting
 from askmill.sources.csv_records import WHOLE_FILE_SETTING
 from tests.awkward_tables import AwkwardTables
 from tests.support import assert_same_table, data_dir, run_sql
@@ -11,6 +13,17 @@ from tests.support import assert_same_table, data_dir, run_sql
 STATED = [name for name in named_queries() if sql.has_statement(name)]
 
 
+def check(result, name, folder):
+    expected = run_sql(folder, sql.statement(name))
+    assert expected.num_rows > 0
+    assert_same_table(result, expected)
+
+
+@pytest.mark.parametrize("name", ["collect_snapshots", "merge_snapshots", "load_dataset"])
+def test_on_sample_tables(spark, name):
+    check(named_queries()[name](spark, data_dir("sf0.01")).toArrow(), name, data_dir("sf0.01"))
+
+
 @pytest.fixture(scope="module")
 def awkward_dir(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("awkward"))
@@ -18,18 +31,23 @@ def awkward_dir(spark, tmp_path_factory):
     return folder
 
 
-def check(spark, name, folder):
-    expected = run_sql(folder, sql.statement(name))
-    assert expected.num_rows > 0
-    assert_same_table(named_queries()[name](spark, folder).toArrow(), expected)
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_dir):
+    """The selected queries, run on the paths meant for huge inputs. Tiny jobs mostly wait, so they run together."""
+    session = spark.newSession()
+    session.conf.set(MIN_BLOCK_ROWS_SETTING, 2)
+    session.conf.set(WHOLE_FILE_SETTING, 3000)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    cases = [item for item in request.session.items if "awkward_results" in item.fixturenames]
+    selected = [case.callspec.params["name"] for case in cases]
 
+    def run(name):
+        return named_queries()[name](session, awkward_dir).toArrow()
 
-@pytest.mark.parametrize("name", ["collect_snapshots", "merge_snapshots", "load_dataset"])
-def test_on_sample_tables(spark, name):
-    check(spark, name, data_dir("sf0.01"))
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, name) for name in selected}
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_tables_with_hot_keys_split(spark, tiny_blocks, awkward_dir, name):
-    with setting(spark, WHOLE_FILE_SETTING, 3000), setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
-        check(spark, name, awkward_dir)
+def test_on_awkward_tables_with_hot_keys_split(awkward_results, awkward_dir, name):
+    check(awkward_results[name].result(), name, awkward_dir)
