@@ -42,7 +42,7 @@ def format_record(cells: ColumnOrName) -> Column:
 
 
 def is_missing(cell: ColumnOrName) -> Column:
-    return F.array_contains(F.split(F.lit("|".join(MISSING_MARKERS)), r"\|"), F.coalesce(cell, F.lit("")))
+    return F.coalesce(cell, F.lit("")).isin(*MISSING_MARKERS)
 
 
 def parse_text(cell: ColumnOrName) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from askmill.functions.times import period_label, utc_day
 from askmill.operators.feed import newest_first
 from askmill.sources.dataset import with_analysis_types
-from askmill.sources.storage import checkpoint, escape_glob, save_table
+from askmill.sources.storage import check_replaceable, checkpoint, escape_glob, save_table
 
 
 def publish_monthly(questions: DataFrame, folder: str, months: Sequence[str] | None = None) -> DataFrame:
@@ -22,6 +22,7 @@ def publish_monthly(questions: DataFrame, folder: str, months: Sequence[str] | N
     typed = with_analysis_types(questions).withColumn("month", period_label(utc_day("creation_date"), "yyyy-MM"))
     selected = F.lit(True) if months is None else F.col("month").isin(list(months))
     path = f"{folder}/questions"
+    check_replaceable(questions.sparkSession, path)
 
     # Sorting by range spreads a large month over many tasks, and still keeps its parts in order.
     writer = typed.where(selected).orderBy("month", *newest_first()).write.partitionBy("month").mode("overwrite")

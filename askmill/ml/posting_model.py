@@ -7,11 +7,11 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askmill.ml.features import posting_tokens
-from askmill.sources.storage import cached
+from askmill.sources.storage import cached, check_replaceable
 
 # The vocabulary bounds the size of the model, which is sent to every task.
 MAX_TOKENS = 1 << 17
@@ -26,6 +26,12 @@ DIGITS = 6
 _COLUMNS = {"featuresCol": "_features", "labelCol": "_label", "predictionCol": "_prediction"}
 
 
+def save_model(model: PipelineModel, path: str) -> None:
+    """Save a model in place of an earlier one."""
+    check_replaceable(SparkSession.active(), path)
+    model.write().overwrite().save(path)
+
+
 class PostingModel:
     """A fitted logistic regression for a yes-or-no label, or a ridge regression for a number."""
 
@@ -60,7 +66,7 @@ class PostingModel:
         return cls(PipelineModel.load(path))
 
     def save(self, path: str) -> None:
-        self._pipeline.write().overwrite().save(path)
+        save_model(self._pipeline, path)
 
     def predict(self, questions: DataFrame, name: str) -> DataFrame:
         """Add the column ``name``: the chance of a yes, or the predicted number. Works on streams too."""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from askmill.functions.tags import distinct_tags
 from askmill.functions.text import LETTERS, plain_text, prefixed, subject_terms, words
+from askmill.ml.posting_model import save_model
 from askmill.operators.dedupe import top_per_key
 from askmill.operators.skew import lookup_join
 from askmill.session import map_concurrently
@@ -70,7 +71,7 @@ def cluster_questions(questions: DataFrame, folder: str, k: int = N_SUBJECTS) ->
         assigned = documents.withColumn("cluster_id", F.lit(0))
     else:
         (model,) = _fit_clusterings(documents.where(clustered), [k])
-        model.write().overwrite().save(f"{folder}/model")
+        save_model(model, f"{folder}/model")
         assigned = model.transform(documents)
     save_table(_describe_clusters(assigned.where(clustered)), f"{folder}/clusters")
     cluster_id = F.when(clustered, F.col("cluster_id"))

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_SPARK_OUTPUT = re.compile(r"part-.*|_SUCCESS|_temporary|\..*\.crc")
+# What a folder holds after a table, a monthly dataset or a model has been written to it.
+_SPARK_OUTPUT = re.compile(r"part-.*|_SUCCESS|_temporary|\..*\.crc|month=.*|metadata|stages")
 
 
 def _locate(spark: SparkSession, path: str):

@@ -18,7 +18,7 @@ from askmill.session import bounded_listing, setting
 from askmill.sources import storage
 from askmill.sources.versioned import VersionedTable
 
-FILES_PER_BATCH = 1000
+FILES_PER_BATCH = 10_000
 # By default a file source skips files that are a week older than the newest one it has seen.
 ANY_AGE = {"maxFileAge": "36500d"}
 

@@ -68,8 +68,9 @@ class PageCollector(StreamJob):
         self.landing, self.runs_path, self.site = landing, runs_path, site
         self.items = self._table("items", f"run_id string, row_pos bigint, page bigint, {self.ITEM_SCHEMA}")
         self.held = self._table("held", TABLE_SCHEMAS["api_responses"])
-        positions = "run_id string, pages_done bigint, rows_done bigint, stopped boolean"
-        self.positions = self._table("positions", positions, ["run_id"])
+        position = "pages_done bigint, rows_done bigint"
+        self.positions = self._table("positions", f"run_id string, {position}, stopped boolean", ["run_id"])
+        self.advancing = self._table("advancing", f"{TABLE_SCHEMAS['collect_runs']}, {position}")
 
     def stream(self) -> DataFrame:
         return filter_site(self._landed(self.landing, "api_responses"), self.site)
@@ -79,8 +80,11 @@ class PageCollector(StreamJob):
         pages = held.unionByName(batch)
         hot = long_runs(pages)
 
+        # The runs are stored first, so that a replay works on the same ones even if more have been listed since.
+        self.advancing.replace(self._runs_to_advance(batch, held, batch_id), batch_id)
+        runs = self.advancing.read()
+
         # What is left of each run is treated as a run of its own, from page 1 and with the budget that remains.
-        runs = checkpoint(self._runs_to_advance(batch, held, batch_id))
         rest = hot.join(pages, runs, ["run_id"], ["page"]).withColumn("page", F.col("page") - F.col("pages_done"))
         requested = checkpoint(requested_pages(rest, runs))
 

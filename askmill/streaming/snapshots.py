@@ -20,7 +20,8 @@ class SnapshotMerger(StreamJob):
 
     Files arrive by modification time, then path. The stream carries only their names; each batch is
     read like a batch merge, so every file keeps its own header and a huge one is shared by many tasks.
-    ``subfolders`` are relative to ``top_folder``, as is the ``file_path`` of the stored rows.
+    ``subfolders`` are relative to ``top_folder``, as is the ``file_path`` of the stored rows. Names that
+    start with ``_`` or ``.`` are ignored, so a writer can use one until its file is complete.
     """
 
     output_mode = "append"

@@ -28,6 +28,11 @@ def seconds(text: str) -> int:
     return int(instant(text).timestamp())
 
 
+def interrupt(*_, **__) -> None:
+    """Stands in for the step at which a job is stopped."""
+    raise InterruptedError
+
+
 def arrow_table(schema: str, rows: list[dict] | list[tuple]) -> pa.Table:
     """Rows under a DDL schema or that of a named input table. Fields absent from a dict are null."""
     fields = to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS.get(schema, schema)))

@@ -12,7 +12,7 @@ from askmill.jobs.resume import resume_collection
 from askmill.plans import collection, sql
 from askmill.sources.versioned import VersionedTable
 from tests.responses import NOON, response, responses, run
-from tests.support import data_dir, run_sql, table, tuples
+from tests.support import data_dir, interrupt, run_sql, table, tuples
 
 GATEWAY_ERROR = (502, "<html>")
 STOPS = {
@@ -42,10 +42,6 @@ def listing(folder):
     return {path.name: path.stat().st_mtime_ns for path in folder.iterdir()}
 
 
-def interrupt(*_, **__):
-    raise InterruptedError
-
-
 def test_where_and_why_runs_stop(spark):
     pages = [page for name, (contents, _, _) in STOPS.items() for page in responses(name, *contents)]
     summary = ingest_summary(*inputs(spark, pages + pages[:9], [run(name, case[1]) for name, case in STOPS.items()]))

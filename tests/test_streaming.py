@@ -14,7 +14,7 @@ from askmill.streaming.archive import LatestCounters, QuestionScorer, TagTrends
 from askmill.streaming.responses import ApiHealth, PageCollector
 from askmill.streaming.snapshots import SnapshotMerger
 from tests.responses import NOON, response, run
-from tests.support import arrow_table, instant, table, tuples
+from tests.support import arrow_table, instant, interrupt, table, tuples
 
 
 class Landing:
@@ -92,6 +92,21 @@ def test_pages_are_held_until_the_gap_before_them_closes(spark, tmp_path, folder
     assert job().held.read().isEmpty()
 
 
+def test_a_run_listed_during_a_stop_loses_no_item(spark, tmp_path, folder):
+    pages, runs = Landing(tmp_path, "api_responses"), Landing(tmp_path, "collect_runs")
+    runs.land(run("a"))
+    pages.land(response("a", 1, 1), response("b", 1, 1))
+    stopping = PageCollector(spark, pages.path, runs.path, folder)
+    stopping.positions.add = interrupt
+    with pytest.raises(StreamingQueryException, match="InterruptedError"):
+        stopping.catch_up()
+
+    runs.land(run("b"))
+    pages.land(response("a", 2, 1))
+    released = PageCollector(spark, pages.path, runs.path, folder).catch_up()
+    assert tuples(released, "run_id", "row_pos") == [("a", 1), ("a", 2), ("b", 1)]
+
+
 def test_a_late_older_copy_lowers_first_seen_but_replaces_nothing(spark, tmp_path, folder):
     landing = Landing(tmp_path, "snapshot_rows")
     landing.land(copy(1, 7, score=1, view_count=5), copy(2, 7, score=2), copy(3, None))
