@@ -9,6 +9,7 @@ from askmill.functions.columns import floor_div
 from askmill.functions.times import MICROS_PER_SECOND, utc_day
 from askmill.operators.pages import PAGE_KEY, check_pages, request_failed, requested_pages, summarise_runs
 from askmill.operators.running import previous, sum_before, with_running
+from askmill.operators.skew import spread_if_small
 from askmill.sources.storage import materialize
 
 DAILY_QUOTA = 30000
@@ -46,7 +47,7 @@ def discover_record_fields(pages: DataFrame) -> DataFrame:
     """
     blanked = F.when(F.col("page_class") == "ok", _blank_values(F.col("payload")))
     shapes = materialize(
-        check_pages(pages)
+        check_pages(spread_if_small(pages, *PAGE_KEY))
         .select(*PAGE_KEY, blanked.alias("payload"))
         .dropDuplicates(PAGE_KEY)
         .select("run_id", F.explode(F.from_json("payload", "items array<string>")["items"]).alias("shape"))

@@ -32,11 +32,22 @@ def union_schema(records: DataFrame) -> DataFrame:
     """The columns that stacking the snapshots gives, in first-seen order, with the type that fits all values."""
     cells = records.where(~is_overlong()).select("*", F.posexplode("cells").alias("pos", "cell"))
     value = F.when(~is_header(), F.col("cell"))
-    columns = cells.groupBy(F.get("header", "pos").alias("column_name")).agg(
-        F.min(F.when(is_header(), sort_key(*merge_order(), "pos"))).alias("first_seen"),
-        F.count_if(is_header()).alias("n_files"),
-        F.count_if(~is_missing(value)).alias("n_values"),
-        F.coalesce(fitting_type(value), F.lit("empty")).alias("inferred_type"),
+    # Only header cells have a place, so all values of a column fall into one group of a hash aggregation.
+    place = F.when(is_header(), sort_key(*merge_order(), "pos"))
+    columns = (
+        cells.groupBy(F.get("header", "pos").alias("column_name"), place.alias("place"))
+        .agg(
+            F.count_if(is_header()).alias("n_files"),
+            F.count_if(~is_missing(value)).alias("n_values"),
+            fitting_type(value).alias("inferred_type"),
+        )
+        .groupBy("column_name")
+        .agg(
+            F.min("place").alias("first_seen"),
+            F.sum("n_files").alias("n_files"),
+            F.sum("n_values").alias("n_values"),
+            F.coalesce(F.max("inferred_type"), F.lit("empty")).alias("inferred_type"),
+        )
     )
     return (
         with_position(checkpoint(columns), "column_pos", ["first_seen"])

@@ -42,10 +42,11 @@ def broken_rules() -> Column:
         "negative_count": F.least(*[number[name] for name in COUNTER_COLUMNS]) < 0,
         "bad_tags": ~missing["tags"] & ~is_tag_list(cell("tags")),
     }
+    verdicts = F.array(*[F.when(broken, rule).otherwise("passed") for rule, broken in rules.items()])
     return (
         F.when(is_short(), F.lit(["too_short"]))
         .when(is_overlong(), F.lit(["too_long"]))
-        .otherwise(F.array_compact(F.array(*[F.when(broken, rule) for rule, broken in rules.items()])))
+        .otherwise(F.array_remove(verdicts, "passed"))
     )
 
 

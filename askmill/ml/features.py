@@ -11,7 +11,7 @@ from askmill.functions.tags import distinct_tags, each_tag, first_tag
 from askmill.functions.text import has_code, subject_terms
 from askmill.functions.times import WEEK, in_working_hours, on_weekend, utc_hour, utc_weekday
 from askmill.operators.running import sum_before, with_running
-from askmill.operators.skew import lookup_join
+from askmill.operators.skew import lookup_join, spread_if_small
 from askmill.sources.storage import materialize
 
 
@@ -38,7 +38,7 @@ def posting_tokens() -> Column:
 
 def term_weights(questions: DataFrame) -> DataFrame:
     """The TF-IDF weight of every title word and tag of every question. Terms are kept as text, never hashed."""
-    uses = questions.select("question_id", F.explode(subject_terms()).alias("term"))
+    uses = spread_if_small(questions, "question_id").select("question_id", F.explode(subject_terms()).alias("term"))
     counts = materialize(uses.groupBy("question_id", "term").agg(F.count("*").alias("tf")))
     frequencies = counts.groupBy("term").agg(F.count("*").alias("df"))
     weight = F.col("tf") * F.log((questions.count() + 1) / (F.col("df") + 1))

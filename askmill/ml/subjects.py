@@ -15,7 +15,7 @@ from askmill.functions.tags import distinct_tags
 from askmill.functions.text import LETTERS, plain_text, prefixed, subject_terms, words
 from askmill.ml.posting_model import save_model
 from askmill.operators.dedupe import top_per_key
-from askmill.operators.skew import lookup_join
+from askmill.operators.skew import lookup_join, spread_if_small
 from askmill.session import map_concurrently
 from askmill.sources.storage import cached, checkpoint, materialize, save_table
 
@@ -65,6 +65,7 @@ def cluster_questions(questions: DataFrame, folder: str, k: int = N_SUBJECTS) ->
     """
     # Tags count twice: they are chosen to name the subject, while many title words are not.
     terms = F.concat(subject_terms(), prefixed(distinct_tags(), "tag:"))
+    questions = spread_if_small(questions, "question_id")
     documents = materialize(questions.select("question_id", terms.alias("terms")))
     clustered = F.size("terms") > 0
     if documents.where(clustered).isEmpty():
@@ -151,6 +152,7 @@ def question_topics(questions: DataFrame, folder: str, n_topics: int = N_SUBJECT
     Very rare and very common words are disregarded; a question with no others gets even weights.
     Each topic's leading words are written to ``<folder>/topics``.
     """
+    questions = spread_if_small(questions, "question_id")
     documents = materialize(questions.select("question_id", words(plain_text(), LETTERS).alias("words")))
     documents = documents.where(F.size("words") > 0)
     n_documents = documents.count()

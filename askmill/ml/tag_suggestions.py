@@ -16,7 +16,7 @@ from askmill.functions.tags import distinct_tags
 from askmill.functions.text import plain_text, words
 from askmill.ml.predictions import CUTOFF, Predictions, reported, split_at
 from askmill.operators.dedupe import top_per_key
-from askmill.operators.skew import lookup_join
+from askmill.operators.skew import lookup_join, spread_if_small
 from askmill.sources.storage import materialize, save_table
 
 N_SUGGESTIONS = 3
@@ -63,7 +63,7 @@ def apply_cues(questions: DataFrame, cues: DataFrame) -> DataFrame:
 
 def suggest_tags(questions: DataFrame, folder: str, cutoff: date = CUTOFF) -> Predictions:
     """Three tags for each later question. Writes ``model`` and ``predictions`` below ``folder``."""
-    past, later = split_at(questions, cutoff)
+    past, later = split_at(spread_if_small(questions, "question_id"), cutoff)
     cues = save_table(learn_cues(past), f"{folder}/model")
     rows = save_table(apply_cues(later, cues), f"{folder}/predictions")
 

@@ -78,3 +78,12 @@ def lookup_join(
 ) -> DataFrame:
     """A single ``HotKeys.join``. ``sample_from`` may be a table like ``rows`` that is cheaper to scan."""
     return HotKeys(rows if sample_from is None else sample_from, keys).join(rows, lookup, keys, spread_by, how)
+
+
+def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out a small input to all cores before costly work on each row. A large one is returned as it is.
+
+    A Parquet file with few row groups would keep only a few tasks busy, and at this size a shuffle is cheap.
+    """
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(n_cores, *keys) if rows.rdd.getNumPartitions() <= n_cores else rows

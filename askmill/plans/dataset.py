@@ -44,7 +44,7 @@ def write_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the questions as a snapshot that later merges can start from, and return it as read back."""
     questions = read_table(spark, data_dir, "questions")
     path = snapshots.write_snapshot(questions, work_folder(spark, "snapshot"), datetime.now(UTC))
-    return dataset.read_stored_dataset(spark, path, infer_types=True)
+    return tabular.coerce_types(dataset.read_csv(spark, path), dict(questions.dtypes))
 
 
 def append_unseen_questions(spark: SparkSession, data_dir: str) -> DataFrame:

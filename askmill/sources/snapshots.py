@@ -19,6 +19,7 @@ from askmill.functions.cells import parse_text
 from askmill.functions.columns import nulls_last
 from askmill.functions.names import name_stamp, snapshot_name
 from askmill.operators.running import with_position
+from askmill.operators.skew import spread_if_small
 from askmill.operators.tabular import first_seen_names
 from askmill.schema import SNAPSHOT_PATTERN, SNAPSHOT_PREFIX
 from askmill.sources import storage
@@ -102,7 +103,7 @@ def packed_snapshot_records(files: DataFrame) -> DataFrame:
     """Like ``SnapshotSet.records`` for the standard roots, from a table of relative ``file_path`` and ``file_text``."""
     snapshots = files.where(F.col("file_path").rlike(r"\A(?:data/)?[^/]*raw_[^/]*\.csv\z"))
     return text_records(
-        snapshots.select(
+        spread_if_small(snapshots, "file_path").select(
             F.col("file_path").contains("/").cast("int").alias("root_rank"),
             F.substring_index("file_path", "/", -1).alias("snapshot"),
             "file_path",
