@@ -72,7 +72,7 @@ def _pages_and_runs(args: Arguments) -> tuple[DataFrame, DataFrame]:
 
 
 def _run_stream(job: StreamJob, args: Arguments) -> None:
-    job.start(args.every).awaitTermination()
+    job.run(args.every)
     _show(job.result())
 
 

@@ -56,7 +56,6 @@ class StreamJob(ABC):
         """Go on from the saved progress: every ``interval``, or else until all landed files are done."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         with (
-            bounded_listing(self.spark),
             setting(self.spark, f"{_STATE_STORE}.providerClass", _ROCKSDB),
             setting(self.spark, f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled", "true"),
             setting(self.spark, f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows", "false"),
@@ -64,9 +63,14 @@ class StreamJob(ABC):
             writer = self.stream().writeStream.outputMode(self.output_mode).foreachBatch(self._handle)
             return writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/progress").start()
 
+    def run(self, interval: str | None = None) -> None:
+        """Like ``start``, but wait until the stream ends."""
+        with bounded_listing(self.spark):
+            self.start(interval).awaitTermination()
+
     def catch_up(self) -> DataFrame:
         """Process everything that has landed, and return the result."""
-        self.start().awaitTermination()
+        self.run()
         return self.result()
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
