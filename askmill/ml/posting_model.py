@@ -23,9 +23,16 @@ TOLERANCE = 1e-4
 # Sums over partitions vary in their last bits from run to run; rounding keeps predictions repeatable.
 DIGITS = 6
 
+TOKENS = "_tokens"
+
 _COLUMNS = {"featuresCol": "_features", "labelCol": "_label", "predictionCol": "_prediction"}
 
 
+def with_tokens(questions: DataFrame) -> DataFrame:
+    """Add the models' input column, unless it is there. Several models can share one pass over the texts that way."""
+    return questions if TOKENS in questions.columns else questions.withColumn(TOKENS, posting_tokens())
+
+
 def save_model(model: PipelineModel, path: str) -> None:
     """Save a model in place of an earlier one."""
     check_replaceable(SparkSession.active(), path)
@@ -43,13 +50,13 @@ class PostingModel:
         """Learn the vocabulary and the weights from those of the questions whose label is known."""
         labelled = questions.where(label.isNotNull())
         is_binary = labelled.select(label).dtypes[0][1] == "boolean"
-        training = labelled.select(posting_tokens().alias("_tokens"), label.cast("double").alias("_label"))
+        training = with_tokens(labelled).select(TOKENS, label.cast("double").alias("_label"))
         with cached(training):
             n_rows = training.count()
             if not n_rows:
                 raise ValueError("there is no labelled question to learn from")
             vectorizer = CountVectorizer(
-                inputCol="_tokens",
+                inputCol=TOKENS,
                 outputCol="_features",
                 vocabSize=MAX_TOKENS,
                 minDF=min(MIN_TOKEN_QUESTIONS, (n_rows + 1) // 2),
@@ -70,7 +77,7 @@ class PostingModel:
 
     def predict(self, questions: DataFrame, name: str) -> DataFrame:
         """Add the column ``name``: the chance of a yes, or the predicted number. Works on streams too."""
-        scored = self._pipeline.transform(questions.withColumn("_tokens", posting_tokens()))
+        scored = self._pipeline.transform(with_tokens(questions))
         is_binary = isinstance(self._pipeline.stages[-1], LogisticRegressionModel)
         value = vector_to_array(F.col("_chances"))[1] if is_binary else F.col("_prediction")
         return scored.select(*questions.columns, F.round(value, DIGITS).alias(name))

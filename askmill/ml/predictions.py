@@ -16,7 +16,7 @@ from askmill.functions.tags import first_tag
 from askmill.functions.times import epoch_seconds, utc_month
 from askmill.ml.features import answered
 from askmill.ml.metrics import probability_metrics, regression_errors
-from askmill.ml.posting_model import PostingModel
+from askmill.ml.posting_model import TOKENS, PostingModel, with_tokens
 from askmill.operators.running import sum_before, with_running
 from askmill.operators.skew import lookup_join
 from askmill.session import map_concurrently
@@ -81,6 +81,8 @@ def backtest_answered(questions: DataFrame, folder: str, start: date = BACKTEST_
     Every month's predictions are written to ``<folder>/predictions``.
     """
     labelled = questions.withColumn("month", utc_month("creation_date")).dropna(subset=["month", "answer_count"])
+    labelled = with_tokens(labelled).select("question_id", "creation_date", "month", "answer_count", TOKENS)
+    labelled = materialize(labelled)
     months = checkpoint(labelled.groupBy("month").agg(F.count("*").alias("n"), F.count_if(answered()).alias("yes")))
     folds = with_running(months, [], ["month"], n_train=sum_before("n"), yes_before=sum_before("yes"))
     folds = folds.where((F.col("month") >= start) & (F.col("n_train") > 0))

@@ -38,9 +38,9 @@ MIN_WORD_QUESTIONS = 3
 MAX_WORD_SHARE = 0.2
 
 
-def _repeatable(rows: DataFrame, n_rows: int) -> DataFrame:
+def _repeatable(rows: DataFrame) -> DataFrame:
     """The questions in a layout that depends on their ids alone, so that seeded sampling picks the same ones."""
-    n_partitions = max(MIN_TRAINING_PARTITIONS, n_rows // ROWS_PER_TRAINING_PARTITION)
+    n_partitions = max(MIN_TRAINING_PARTITIONS, rows.count() // ROWS_PER_TRAINING_PARTITION)
     return rows.repartition(n_partitions, "question_id").sortWithinPartitions("question_id")
 
 
@@ -48,7 +48,7 @@ def _fit_clusterings(documents: DataFrame, cluster_counts: Sequence[int]) -> lis
     """For each count, a model from ``terms`` to ``cluster_id``: k-means over hashed term counts of length 1."""
     hashing = HashingTF(inputCol="terms", outputCol="term_counts", numFeatures=HASHED_FEATURES)
     scaling = Normalizer(inputCol="term_counts", outputCol="features")
-    vectors = scaling.transform(hashing.transform(_repeatable(documents, documents.count()))).select("features")
+    vectors = scaling.transform(hashing.transform(_repeatable(documents))).select("features")
 
     def fit(k: int) -> PipelineModel:
         learner = KMeans(k=k, seed=SEED, maxIter=KMEANS_ITERATIONS, tol=0.01, solver="row", predictionCol="cluster_id")
@@ -163,7 +163,7 @@ def question_topics(questions: DataFrame, folder: str, n_topics: int = N_SUBJECT
 
     weights = even = F.array_repeat(F.lit(1 / n_topics), n_topics)
     if vocabulary:
-        documents = counter.transform(_repeatable(documents, n_documents))
+        documents = counter.transform(documents)
         batch_share = min(1.0, max(1 / TOPIC_ITERATIONS, MIN_TOPIC_BATCH / n_documents))
         learner = LDA(k=n_topics, seed=SEED, maxIter=TOPIC_ITERATIONS, subsamplingRate=batch_share, learningOffset=2.0)
         model = learner.fit(documents)

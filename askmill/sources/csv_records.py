@@ -42,7 +42,7 @@ def _scan_text(spark: SparkSession, paths: Sequence[str], **options) -> DataFram
 def text_records(files: DataFrame) -> DataFrame:
     """The record table of a table with ``file_path`` and ``file_text``. Other columns are carried along."""
     carried = [name for name in files.columns if name != "file_text"]
-    records = split_records(F.ltrim("file_text", F.lit(_BYTE_ORDER_MARK)))
+    records = split_records(F.expr(f"trim(LEADING '{_BYTE_ORDER_MARK}' FROM file_text)"))
     return (
         files.select(*carried, records.alias("records"))
         .withColumn("header", split_cells(F.get("records", 0)))

@@ -61,7 +61,8 @@ class VersionedTable:
         version = next_version if version is None else version
         if version >= next_version:
             stamped = rows.to(self.schema).withColumn(_VERSION, F.lit(version).cast("long"))
-            stamped.write.parquet(f"{self.path}/{version:012d}-{kind}-{uuid.uuid4().hex}")
+            writer = stamped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            writer.parquet(f"{self.path}/{version:012d}-{kind}-{uuid.uuid4().hex}")
         return version
 
     def next_version(self) -> int:

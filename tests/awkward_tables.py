@@ -36,7 +36,8 @@ BAD_RESPONSES = [
 
 
 class AwkwardTables:
-    def __init__(self, seed: int):
+    def __init__(self, seed: int, odd_prefix: str = "_"):
+        self.odd_prefix = odd_prefix
         self.random = random.Random(seed)
 
     def write(self, folder: str) -> None:
@@ -193,7 +194,7 @@ class AwkwardTables:
             "pc_raw_10_20260101_0900.csv",
             "raw_10_20260101_0900 (2).csv",
             "raw_[a]+%41 é{b,c}.csv",
-            "_raw_10_20251231_0900.csv",
+            f"{self.odd_prefix}raw_10_20251231_0900.csv",
             "Raw_10_20250101_0900.csv",
             "raw_10_20250101_0900.csv.tmp",
         ]

@@ -152,6 +152,7 @@ def test_the_first_copy_to_land_stays_in_the_dataset(spark, tmp_path, folder):
 
     land("data/raw_z [1]+%41.csv", 2e9, "title,question_id\n\ntoo,long,\nfirst,1\nno id,\n")
     land("raw_a.csv", 2e9 + 1, "question_id,title\n1.0,second\n")
+    land("_raw_unfinished.csv", 2e9, "question_id\n8\n")
     land("old/raw_b.csv", 2e9, "question_id\n9\n")
     SnapshotMerger(spark, str(top), folder).catch_up()
     land("raw_copied_with_its_old_time.csv", 1e9, "question_id,title\n1,third\nNA,no id again\n2\n")
