@@ -75,5 +75,6 @@ def _run_once(spark: SparkSession, folder: str, name: str, work: Callable[[], tu
     if storage.exists(spark, receipt):
         return Stage(name, **storage.read_json(spark, receipt), ran=False)
     rows_in, rows_out = work()
-    storage.write_json(spark, receipt, {"rows_in": rows_in, "rows_out": rows_out})
+    storage.write_json(spark, f"{receipt}.tmp", {"rows_in": rows_in, "rows_out": rows_out})
+    storage.rename(spark, f"{receipt}.tmp", receipt)
     return Stage(name, rows_in, rows_out)

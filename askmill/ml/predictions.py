@@ -20,7 +20,7 @@ from askmill.ml.posting_model import TOKENS, PostingModel, with_tokens
 from askmill.operators.running import sum_before, with_running
 from askmill.operators.skew import lookup_join
 from askmill.session import map_concurrently
-from askmill.sources.storage import checkpoint, materialize, save_table
+from askmill.sources.storage import checkpoint, materialize, save_table, write_json
 from askmill.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
@@ -49,8 +49,10 @@ def train(questions: DataFrame, label: Column, path: str) -> PostingModel:
     return PostingModel.load(path)
 
 
-def reported(what: str, rows: DataFrame, quality: dict) -> Predictions:
-    log.info("quality of %s: %s", what, quality)
+def reported(rows: DataFrame, quality: dict, folder: str) -> Predictions:
+    """Log the quality of some predictions and keep it in ``<folder>/quality.json``."""
+    log.info("quality of the predictions in %s: %s", folder, quality)
+    write_json(rows.sparkSession, f"{folder}/quality.json", quality)
     return Predictions(rows, quality)
 
 
@@ -72,7 +74,7 @@ def predict_answered(questions: DataFrame, folder: str, cutoff: date = CUTOFF) -
     scored = train(past, answered(), f"{folder}/model").predict(later, "probability")
     rows = scored.select("question_id", answered(), "probability", (F.col("probability") >= 0.5).alias("predicted"))
     rows = save_table(rows, f"{folder}/predictions")
-    return reported("the answer model", rows, probability_metrics(rows).first().asDict())
+    return reported(rows, probability_metrics(rows).first().asDict(), folder)
 
 
 def backtest_answered(questions: DataFrame, folder: str, start: date = BACKTEST_START) -> DataFrame:
@@ -119,7 +121,7 @@ def predict_popularity(questions: DataFrame, folder: str, cutoff: date = CUTOFF)
         return rows, regression_errors(rows, past.agg(F.avg(targets[name])).first()[0])
 
     tables, errors = zip(*map_concurrently(questions.sparkSession, predict_target, targets))
-    return reported("the popularity models", reduce(DataFrame.unionByName, tables), dict(zip(targets, errors)))
+    return reported(reduce(DataFrame.unionByName, tables), dict(zip(targets, errors)), folder)
 
 
 def predict_response_time(questions: DataFrame, answers: DataFrame, folder: str, cutoff: date = CUTOFF) -> Predictions:
@@ -132,4 +134,4 @@ def predict_response_time(questions: DataFrame, answers: DataFrame, folder: str,
     rows = scored.select("question_id", "wait_seconds", predicted.alias("predicted_log_wait"))
     rows = save_table(rows, f"{folder}/predictions")
     compared = rows.select(log_wait.alias("actual"), F.col("predicted_log_wait").alias("prediction"))
-    return reported("the response time model", rows, regression_errors(compared, past.agg(F.avg(log_wait)).first()[0]))
+    return reported(rows, regression_errors(compared, past.agg(F.avg(log_wait)).first()[0]), folder)

@@ -79,4 +79,4 @@ def suggest_tags(questions: DataFrame, folder: str, cutoff: date = CUTOFF) -> Pr
             share_where(F.arrays_overlap("own", "commonest")).alias("baseline_hit_rate"),
         )
     )
-    return reported("the tag suggestions", rows, quality.first().asDict())
+    return reported(rows, quality.first().asDict(), folder)

@@ -28,34 +28,38 @@ def _enveloped_payload() -> Column:
     return F.concat(F.lit('{"payload":'), "payload", F.lit(f',"{_END_MARK}":true}}'))
 
 
-def _failed_check() -> Column:
-    """Why a response has no items."""
-    document = F.try_parse_json(_enveloped_payload())
-    return (
-        F.when(request_failed(), "http_error")
-        .when(F.try_variant_get(document, f"$.{_END_MARK}", "boolean").isNull(), "bad_json")
-        .when(F.try_variant_get(document, "$.payload.items", "variant").isNull(), "api_error")
-        .otherwise("exhausted")
-    )
-
-
 def check_pages(pages: DataFrame, item_type: str = "struct<>") -> DataFrame:
     """Add ``page_class``, ``n_items`` and ``items``. Only the fields named in ``item_type`` are decoded.
 
     The class is the first that applies of ``http_error``, ``bad_json``, ``api_error`` (no ``items`` key),
-    ``exhausted`` (``items`` is not a non-empty array) and ``ok``. Only ``ok`` pages have items, and they
-    are parsed just once.
+    ``exhausted`` (``items`` is not a non-empty array) and ``ok``. Only ``ok`` pages have items.
+    An ordinary page is parsed once; any other is parsed again without a schema to see what it is.
     """
     envelope = f"payload struct<items: array<{item_type}>>, {_END_MARK} boolean"
-    parsed = F.from_json(_enveloped_payload(), envelope, _STRICT)
-    items = F.col("_parsed.payload.items")
-    is_ok = F.col("_parsed")[_END_MARK] & (F.array_size(items) > 0)
-    verdict = {
-        "page_class": F.when(is_ok, "ok").otherwise(_failed_check()),
-        "n_items": F.when(is_ok, F.array_size(items)).otherwise(0).cast("bigint"),
-        "items": F.when(is_ok, items),
-    }
-    return pages.withColumn("_parsed", F.when(~request_failed(), parsed)).withColumns(verdict).drop("_parsed")
+    items = F.col("_typed.payload.items")
+    ordinary = F.coalesce(F.col("_typed")[_END_MARK] & (F.array_size(items) > 0), F.lit(False))
+
+    def untyped(path: str, kind: str) -> Column:
+        return F.try_variant_get("_untyped", path, kind)
+
+    any_items = untyped("$.payload.items", "array<variant>")
+    n_items = F.when(ordinary, F.array_size(items)).otherwise(F.array_size(any_items))
+    page_class = (
+        F.when(request_failed(), "http_error")
+        .when(ordinary, "ok")
+        .when(untyped(f"$.{_END_MARK}", "boolean").isNull(), "bad_json")
+        .when(untyped("$.payload.items", "variant").isNull(), "api_error")
+        .when(n_items > 0, "ok")
+        .otherwise("exhausted")
+    )
+    return (
+        pages.withColumn("_typed", F.when(~request_failed(), F.from_json(_enveloped_payload(), envelope, _STRICT)))
+        .withColumn("_untyped", F.when(~ordinary, F.try_parse_json(_enveloped_payload())))
+        .withColumn("page_class", page_class)
+        .withColumn("n_items", F.when(F.col("page_class") == "ok", n_items).otherwise(0).cast("bigint"))
+        .withColumn("items", F.when(ordinary, items))
+        .drop("_typed", "_untyped")
+    )
 
 
 def classify_pages(pages: DataFrame) -> DataFrame:

@@ -136,13 +136,14 @@ def typed_cell(name: str, na_in_text: bool = False) -> Column:
 
 
 def distinguishable(names: Sequence[str]) -> list[str]:
-    """Names that Spark can tell apart: beside ``title``, a column ``Title`` becomes ``Title_1``."""
+    """One-line names that Spark can tell apart: beside ``title``, a column ``Title`` becomes ``Title_1``."""
     taken, result = {"", *QUESTION_TYPES}, []
     for name in names:
-        candidate, copy = name, 0
+        candidate = one_line = " ".join(name.splitlines())
+        copy = 0
         while name not in QUESTION_TYPES and candidate.lower() in taken:
             copy += 1
-            candidate = f"{name}_{copy}"
+            candidate = f"{one_line}_{copy}"
         taken.add(candidate.lower())
         result.append(candidate)
     return result

@@ -10,7 +10,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,15 +63,10 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
 
 
 def write_json(spark: SparkSession, path: str, document: dict) -> None:
-    """Store a small document under a free name, which it gets only once it is complete."""
-    unfinished = f"{path}.{uuid.uuid4().hex}.tmp"
-    file_system, location = _locate(spark, unfinished)
-    stream = file_system.create(location)
-    try:
+    """Store a small document as one file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as stream:
         stream.write(json.dumps(document).encode())
-    finally:
-        stream.close()
-    rename(spark, unfinished, path)
 
 
 def read_json(spark: SparkSession, path: str) -> dict:

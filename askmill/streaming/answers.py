@@ -42,7 +42,9 @@ class FirstAnswers(StreamJob):
         in_reach = F.col("creation_date").between(oldest - TIMELY_SECONDS, newest + TIMELY_SECONDS)
         nearby = self.posts.read().where(in_reach)
         is_answer = F.col("answer_id").isNotNull()
-        touched = nearby.where(~is_answer).join(batch.select("question_id").distinct(), "question_id", "left_semi")
+        # A question newer than all of the batch cannot have changed, and its answers may lie beyond the reach.
+        asked = nearby.where(~is_answer & (F.col("creation_date") <= newest))
+        touched = asked.join(batch.select("question_id").distinct(), "question_id", "left_semi")
         questions = checkpoint(touched.drop("answer_id").dropDuplicates(["question_id"]))
 
         first = F.min(F.struct("delay", "answer_id"))

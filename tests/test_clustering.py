@@ -149,3 +149,12 @@ def test_rhythm_distances_are_to_the_mean_profiles_and_explain_much(spark, tmp_p
     written = pd.read_parquet(tmp_path / "clusters").sort_values("cluster_id")
     assert written.n_users.tolist() == clusters.size().tolist()
     np.testing.assert_allclose(np.stack(written.mean_profile), clusters.mean())
+
+
+def test_users_with_equal_profiles_share_a_rhythm(spark, tmp_path):
+    hours = {1: [3] * 10, 2: [3] * 20, 3: [14] * 9, 4: [14] * 9, None: [14] * 10}
+    asked = [{"owner_id": owner, "creation_date": hour * 3600} for owner in hours for hour in hours[owner]]
+    answers = [{"answer_id": 1, "owner_id": 3, "creation_date": 15 * 3600}] * 2 + [{"answer_id": 2, "owner_id": 4}]
+    tables = table(spark, "questions", asked), table(spark, "answer_posts", answers)
+    found = tuples(segments.cluster_user_rhythms(*tables, str(tmp_path)))
+    assert found == [(1, 10, 0, 0.0), (2, 20, 0, 0.0), (3, 10, 2, 0.0)]

@@ -9,6 +9,7 @@ import pytest
 from askmill.analytics.collection import ingest_summary
 from askmill.jobs import collect, rebuild
 from askmill.jobs.resume import resume_collection
+from askmill.operators.pages import classify_pages
 from askmill.plans import collection, sql
 from askmill.sources.versioned import VersionedTable
 from tests.responses import NOON, response, responses, run
@@ -49,6 +50,28 @@ def test_where_and_why_runs_stop(spark):
     assert {row[0]: row[1:] for row in found} == {name: case[2] for name, case in STOPS.items()}
 
 
+def test_unusual_payloads_are_classified_by_their_json_alone(spark):
+    cases = {
+        ' {"has_more": [{"items": 1}], "items": [{}, null]}\n': ("ok", 2),
+        '{"items": [1, "a", [{}], {"items": []}]}': ("ok", 4),
+        '{"items": {"a": [1]}}': ("exhausted", 0),
+        '{"items": ""}': ("exhausted", 0),
+        '[{"items": [{}]}]': ("api_error", 0),
+        "null": ("api_error", 0),
+        "": ("bad_json", 0),
+        "{'items': [{}]}": ("bad_json", 0),
+        '{"items": [{"a": NaN}]}': ("bad_json", 0),
+        '{"items": [{"a": "raw\nbreak"}]}': ("bad_json", 0),
+        '{"items": [{},]}': ("bad_json", 0),
+        '{"items": [{"a": 01}, {}]}': ("bad_json", 0),
+        '{"items": [{}]}}': ("bad_json", 0),
+        '{"items": [{}]': ("bad_json", 0),
+    }
+    pages = table(spark, "api_responses", responses("a", *[(200, payload) for payload in cases]))
+    found = [row[1:] for row in tuples(classify_pages(pages), "page", "page_class", "n_items")]
+    assert dict(zip(cases, found)) == cases
+
+
 def test_a_snapshot_has_its_own_columns_and_its_rows_in_order(spark, tmp_path):
     first = {"title": ' Why "x",\r\nnot y? ', "question_id": 2, "tags": ["c++", "🙂"], "creation_date": 9}
     second = {"question_id": 2, "owner": {"user_id": 7, "staff": False}, "title": "", "a,b": 1.5}

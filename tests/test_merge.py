@@ -11,13 +11,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from askmill.analytics.snapshot_files import extract_owners
 from askmill.jobs.merge import merge_snapshots
 from askmill.jobs.validate import validate_snapshots
+from askmill.operators.tabular import coerce_types
 from askmill.plans import snapshots, sql
 from askmill.session import setting
 from askmill.sources.csv_records import WHOLE_FILE_SETTING
 from askmill.sources.named_files import unpack_files
-from askmill.sources.snapshots import SnapshotSet, standard_roots
+from askmill.sources.snapshots import SnapshotSet, packed_snapshot_records, stack_records, standard_roots
 from tests.support import data_dir, run_sql, table, tuples
 
 OVERLAPPING = {
@@ -74,13 +76,13 @@ def test_ragged_records_blank_files_and_odd_columns(spark, tmp_path):
     files = {
         "raw_a.csv": "\ufeffquestion_id,title,a.b`c,Title\n\n1\n2,long,x,y,\n2, pad\\,x,y\n,no id\nNA,no id either",
         "raw_blank.csv": "",
-        "raw_header.csv": "question_id,unused\n",
+        "raw_header.csv": 'question_id,"not\nused"\n',
         "raw_parts.csv/part-0.csv": "question_id,title\n3,first part\n",
         "raw_parts.csv/part-1.csv": "question_id,title\n3,second part\n",
         "month=2026-01/raw_nested.csv": "question_id\n9\n",
     }
     report = merged(spark, tmp_path / "top [1]", files)
-    assert tuples(report.dataset, "question_id", "title", "`a.b``c`", "Title_1", "unused") == [
+    assert tuples(report.dataset, "question_id", "title", "`a.b``c`", "Title_1", "not used") == [
         (None, "no id", None, None, None),
         (1, None, None, None, None),
         (2, " pad\\", "x", "y", None),
@@ -150,6 +152,29 @@ def test_unpacking_never_writes_outside_its_folder(spark, tmp_path):
     assert not (tmp_path / "x.csv").exists()
 
 
+def packed(spark, files):
+    return packed_snapshot_records(table(spark, "file_path string, file_text string", list(files.items())))
+
+
+def test_stacked_columns_get_the_first_type_that_fits_all_their_cells(spark):
+    files = {
+        "data/raw_b.csv": "code,heat,count,none\nx1,1e3,NA,nan\ntoo,long,to,be,used\n",
+        "raw_a.csv": "flag,count,heat,code\nTRUE,42.0,1,007\nNone\n",
+    }
+    typed = coerce_types(stack_records(packed(spark, files))).drop("file_path")
+    types = {"flag": "boolean", "count": "bigint", "heat": "double", "code": "string", "none": "string"}
+    assert typed.dtypes[1:] == list(types.items())
+    assert set(tuples(typed)) == {(1, True, 42, 1.0, "007", None), (2, *[None] * 5), (1, None, None, 1e3, "x1", "nan")}
+
+
+def test_owners_are_counted_over_all_usable_cells(spark):
+    cell = "\"{'user_id': 7, 'display_name': 'b', 'reputation': 5}\""
+    others = ['"{""user_id"": 7, ""display_name"": ""B""}"', "{'user_id': 8}", "{'user_id': 9", "{}"]
+    text = "\n".join(["owner,title", cell, cell, f"{cell},too,long", *others])
+    owners = extract_owners(packed(spark, {"raw_a.csv": text, "old/raw_b.csv": text, "raw_c.csv": "title\nx"}))
+    assert tuples(owners) == [(7, "B", 3, 5, 5), (8, None, 1, None, None)]
+
+
 def sample_cells(condition):
     statement = f"-- uses: judged_cells\nSELECT file_path, record_no, name, cell FROM judged_cells WHERE {condition}"
     return [tuple(row.values()) for row in run_sql(data_dir("sf0.01"), sql.with_dependencies(statement)).to_pylist()]

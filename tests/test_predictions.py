@@ -1,5 +1,6 @@
 """Predictive models: their accuracy on held-out questions, and that nothing from the future leaks in."""
 
+import json
 import math
 from datetime import date
 
@@ -58,6 +59,7 @@ def test_the_answer_model_beats_chance(tmp_path, questions, later_ids):
     assert sorted(rows.question_id) == later_ids
     assert rows.probability.between(0, 1).all() and (rows.predicted == (rows.probability >= 0.5)).all()
     assert result.quality["auc"] == pytest.approx(pairwise_auc(rows)) and result.quality["auc"] >= 0.58
+    assert json.loads((tmp_path / "quality.json").read_text()) == result.quality
 
 
 def test_later_outcomes_change_no_probability(spark, tmp_path):

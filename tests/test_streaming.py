@@ -140,6 +140,8 @@ def test_an_earlier_answer_that_lands_late_corrects_the_stored_row(spark, tmp_pa
     assert caught_up() == [(1, 1, 5, 86400), (2, 0, None, None)]
     answers.land(answer(9, 0), answer(8, 0), answer(8, 0))
     assert caught_up() == [(1, 3, 8, 0), (2, 0, None, None)]
+    answers.land(answer(4, -50))
+    assert caught_up() == [(1, 3, 8, 0), (2, 0, None, None)]
 
 
 def test_the_first_copy_to_land_stays_in_the_dataset(spark, tmp_path, folder):
