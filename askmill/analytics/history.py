@@ -61,11 +61,11 @@ def tag_edits(rows: DataFrame) -> DataFrame:
     """How often each tag was added to or removed from a question between two sightings with readable tags."""
     copies = rows.where(F.col("question_id").isNotNull() & is_tag_list()).select("question_id", *FETCH_ORDER, "tags")
     sightings = with_running(copies.distinct(), ["question_id"], FETCH_ORDER, rows, old_tags=previous("tags"))
-    old, new = distinct_tags("old_tags"), distinct_tags("tags")
     added = F.array_contains("new", F.col("tag"))
     return (
         sightings.where(F.col("tags") != F.col("old_tags"))
-        .select(new.alias("new"), F.explode(F.concat(F.array_except(new, old), F.array_except(old, new))).alias("tag"))
+        .select(distinct_tags("old_tags").alias("old"), distinct_tags("tags").alias("new"))
+        .withColumn("tag", F.explode(F.concat(F.array_except("new", "old"), F.array_except("old", "new"))))
         .groupBy("tag")
         .agg(F.count_if(added).alias("n_added"), F.count_if(~added).alias("n_removed"))
     )
