@@ -116,7 +116,7 @@ class OrderedGroups:
         point_type = sample_from.select(self._point).schema[0].dataType.toNullable()
 
         cuts = _choose_cuts(sample_from, self._point)
-        self._n_cuts = len(cuts)
+        self.n_blocks = len(cuts) + 1
         # The first block starts at the point of nulls, which comes before every row.
         as_json = F.lit("[" + ",".join(["{}", *(cut.point for cut in cuts)]) + "]")
         self._starts = F.sort_array(F.from_json(as_json, ArrayType(point_type), _EXACT_JSON))
@@ -129,7 +129,7 @@ class OrderedGroups:
         The binary search is unrolled into one projection per step, which keeps it in generated code.
         """
         rows, block = rows.withColumn("_point", self._point), F.lit(0)
-        for bit in reversed(range((self._n_cuts + 1).bit_length())):
+        for bit in reversed(range(self.n_blocks.bit_length())):
             passed = F.get(self._starts, block + ((1 << bit) - 1)) <= F.col("_point")
             rows, block = rows.withColumn(BLOCK, block + F.when(passed, 1 << bit).otherwise(0)), F.col(BLOCK)
         return rows.drop("_point")
@@ -138,7 +138,7 @@ class OrderedGroups:
         """Add one column per measure to rows that went through ``split``."""
         window = Window.partitionBy(*self._keys, BLOCK).orderBy(*self._order)
         within = {name: m.over(m.value, window) for name, m in measures.items()}
-        if not self._n_cuts:
+        if self.n_blocks == 1:
             return blocks.withColumns(within)
         # Only groups that were cut are carried, so this table has at most two rows per cut.
         carried = F.broadcast(self._carried(blocks, measures))

@@ -6,15 +6,18 @@ Everything that must outlive an executor goes below the folder named in ``spark.
 from __future__ import annotations
 
 import json
+import logging
 import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OUTPUT_SETTING = "spark.askmill.outputDir"
 
 # What a folder holds after a table, a monthly dataset or a model has been written to it.
 _SPARK_OUTPUT = re.compile(r"part-.*|_SUCCESS|_temporary|\..*\.crc|month=.*|metadata|stages")
@@ -51,6 +54,13 @@ def glob(spark: SparkSession, pattern: str) -> Iterator[str]:
     return (status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def list_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """The names in a folder, or none if it does not exist."""
+    file_system, location = _locate(spark, path)
+    statuses = file_system.listStatus(location) if file_system.isDirectory(location) else ()
+    return (status.getPath().getName() for status in statuses)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder to a path that must be free."""
     file_system, source_location = _locate(spark, source)
@@ -107,6 +117,19 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return path
 
 
+def output_folder(spark: SparkSession, label: str) -> str:
+    """A new folder that is kept, for what a named query writes besides its result.
+
+    It lies below ``spark.askmill.outputDir``, or on shared storage if that is not set.
+    """
+    parent = spark.conf.get(OUTPUT_SETTING, None) or shared_folder(spark)
+    path = qualified(spark, f"{parent}/{label}-{datetime.now(UTC):%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:12]}")
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    logging.getLogger(__name__).info("writing %s to %s", label, path)
+    return path
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them on shared storage, where losing an executor cannot harm them."""
     shared_folder(rows.sparkSession)
