@@ -9,28 +9,37 @@ from pyspark.sql import functions as F
 
 from askmill.functions.times import period_label, utc_day
 from askmill.operators.feed import newest_first
+from askmill.sources import storage
 from askmill.sources.dataset import with_analysis_types
-from askmill.sources.storage import check_replaceable, checkpoint, escape_glob, save_table
 
 
 def publish_monthly(questions: DataFrame, folder: str, months: Sequence[str] | None = None) -> DataFrame:
     """Write ``<folder>/questions/month=<YYYY-MM or undated>``, newest first, and return ``<folder>/manifest``.
 
     With ``months``, only those folders are replaced and the others are not touched. The manifest is
-    computed from the published files, and written only if their row counts agree with the input.
+    computed from the written files. Nothing is replaced unless their row counts agree with the input.
     """
     typed = with_analysis_types(questions).withColumn("month", period_label(utc_day("creation_date"), "yyyy-MM"))
     selected = F.lit(True) if months is None else F.col("month").isin(list(months))
-    path = f"{folder}/questions"
-    check_replaceable(questions.sparkSession, path)
-
-    # Sorting by range spreads a large month over many tasks, and still keeps its parts in order.
-    writer = typed.where(selected).orderBy("month", *newest_first()).write.partitionBy("month").mode("overwrite")
-    writer.option("partitionOverwriteMode", "static" if months is None else "dynamic").parquet(path)
-
-    manifest = checkpoint(_manifest(questions.sparkSession.read.schema(typed.schema).parquet(escape_glob(path))))
-    _check_counts(typed.where(selected), manifest.where(selected))
-    return save_table(manifest, f"{folder}/manifest")
+    spark, path = questions.sparkSession, storage.qualified(questions.sparkSession, f"{folder}/questions")
+    storage.check_replaceable(spark, path)
+
+    def manifest_of(location: str) -> DataFrame:
+        return _manifest(spark.read.schema(typed.schema).parquet(storage.escape_glob(location)))
+
+    with storage.staging_folder(spark, folder) as staging:
+        staged = f"{staging}/questions"
+        # Sorting by range spreads a large month over many tasks, and still keeps its parts in order.
+        typed.where(selected).orderBy("month", *newest_first()).write.partitionBy("month").parquet(staged)
+        written = [name for name in storage.list_folder(spark, staged) if name.startswith("month=")]
+        manifest, in_part = manifest_of(staged), months is not None and storage.exists(spark, path)
+        if in_part:
+            manifest = manifest.union(manifest_of(path).where(~F.concat(F.lit("month="), "month").isin(written)))
+        manifest = storage.checkpoint(manifest)
+        _check_counts(typed.where(selected), manifest.where(selected))
+        for suffix in [f"/{name}" for name in written] if in_part else [""]:
+            storage.swap_in(spark, staged + suffix, path + suffix)
+    return storage.save_table(manifest, f"{folder}/manifest")
 
 
 def _manifest(published: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from askmill.schema import COUNTER_COLUMNS, INTEGER_COLUMNS, QUESTION_COLUMNS
 from askmill.sources.csv_records import cell, is_header, is_overlong, is_short, typed_cell
 from askmill.sources.dataset import with_analysis_types
 from askmill.sources.snapshots import SnapshotSet
-from askmill.sources.storage import cached, save_table
+from askmill.sources.storage import save_table, temporary_table
 
 log = logging.getLogger(__name__)
 
@@ -52,7 +52,7 @@ def broken_rules() -> Column:
 
 def validate_snapshots(snapshots: SnapshotSet, folder: str) -> Validation:
     """Write ``<folder>/clean`` and ``<folder>/rejected``, and check that together they hold every record."""
-    with cached(snapshots.records().where(~is_header()).withColumn("rules", broken_rules())) as records:
+    with temporary_table(snapshots.records().where(~is_header()).withColumn("rules", broken_rules())) as records:
         passed = F.size("rules") == 0
         typed = records.where(passed).select("file_path", "record_no", *map(typed_cell, QUESTION_COLUMNS), _extras())
         clean = save_table(with_analysis_types(typed), f"{folder}/clean")

@@ -104,10 +104,10 @@ class OrderedGroups:
 
     ``sample_from`` supplies the cut points. Any table with these columns gives the same results, so it
     can be a cheap scan that merely resembles the rows. Several ``annotate`` steps on the result of one
-    ``split`` share its shuffle.
+    ``split`` share its shuffle. ``row_weight`` says how many ordinary rows one row is worth.
     """
 
-    def __init__(self, keys: Sequence[str], order: Sequence[ColumnOrName], sample_from: DataFrame):
+    def __init__(self, keys: Sequence[str], order: Sequence[ColumnOrName], sample_from: DataFrame, row_weight: int = 1):
         self._keys = list(keys)
         self._order = list(order)
         self._group = sort_key(*keys) if keys else F.lit(0)
@@ -115,7 +115,7 @@ class OrderedGroups:
         self._point = F.struct(self._group.alias("group"), self._place.alias("place"))
         point_type = sample_from.select(self._point).schema[0].dataType.toNullable()
 
-        cuts = _choose_cuts(sample_from, self._point)
+        cuts = _choose_cuts(sample_from, self._point, row_weight)
         self.n_blocks = len(cuts) + 1
         # The first block starts at the point of nulls, which comes before every row.
         as_json = F.lit("[" + ",".join(["{}", *(cut.point for cut in cuts)]) + "]")
@@ -163,9 +163,9 @@ class OrderedGroups:
         return summaries.select(sort_key(*self._keys, BLOCK).alias("_carried_to"), across.alias("_carried"))
 
 
-def _choose_cuts(rows: DataFrame, point: Column) -> list[Row]:
+def _choose_cuts(rows: DataFrame, point: Column, row_weight: int) -> list[Row]:
     """Evenly spaced sampled points within each group that needs several blocks, as JSON, with their group's hash."""
-    sample = sample_blocks(rows, point)
+    sample = sample_blocks(rows, point, row_weight)
     if sample is None:
         return []
     points = sample.select(F.to_json("value", _EXACT_JSON), F.xxhash64("value.group")).toDF("point", "group_hash")

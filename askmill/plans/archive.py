@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from askmill.analytics import archive, audits, history, sketches
-from askmill.sources.storage import save_table, work_folder
+from askmill.sources.storage import output_folder, save_table
 from askmill.sources.tables import read_table, read_tables
 
 
@@ -35,7 +35,7 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def question_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the versioned history of every question, and return that table."""
     versions = history.question_history(read_table(spark, data_dir, "snapshot_rows"))
-    return save_table(versions, work_folder(spark, "history"))
+    return save_table(versions, f"{output_folder(spark, 'history')}/versions")
 
 
 def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def view_growth_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_unique_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store one sketch per month, and estimate from those the different questions per month and so far."""
     monthly = sketches.monthly_question_sketches(read_table(spark, data_dir, "snapshot_rows"))
-    return sketches.unique_question_estimates(save_table(monthly, work_folder(spark, "sketches")))
+    return sketches.unique_question_estimates(save_table(monthly, f"{output_folder(spark, 'sketches')}/monthly"))
 
 
 def tag_edits(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,13 +9,13 @@ from askmill.jobs import collect, rebuild
 from askmill.operators import feed, pages, tabular
 from askmill.schema import MAIN_SITE, QUESTION_COLUMNS, SNAPSHOT_PREFIX
 from askmill.sources import tables
-from askmill.sources.storage import materialize, save_table, work_folder
+from askmill.sources.storage import materialize, output_folder, save_table
 from askmill.sources.tables import read_table, read_tables, table_path
 
 
 def collect_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save one CSV snapshot per run of the main site, and return the rows read back from them."""
-    folder = work_folder(spark, "collection")
+    folder = output_folder(spark, "collection")
     pages_path, runs_path = table_path(data_dir, "api_responses"), table_path(data_dir, "collect_runs")
     save_table(collect.collect(spark, pages_path, runs_path, MAIN_SITE, f"{folder}/snapshots"), f"{folder}/report")
     return collect.read_collected(spark, f"{folder}/snapshots")
@@ -24,13 +24,13 @@ def collect_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save one CSV snapshot per run of the main site, and return the report: rows, columns and stop reason."""
     responses, runs = read_tables(spark, data_dir, "api_responses", "collect_runs")
-    return collect.collect_snapshots(responses, runs, work_folder(spark, "snapshots"))
+    return collect.collect_snapshots(responses, runs, output_folder(spark, "snapshots"))
 
 
 def rebuild_dataset_from_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect, merge and load in one go, and return the dataset with each question's position and run."""
     responses, runs = read_tables(spark, data_dir, "api_responses", "collect_runs")
-    loaded = rebuild.rebuild_dataset(responses, runs, work_folder(spark, "rebuild")).questions
+    loaded = rebuild.rebuild_dataset(responses, runs, output_folder(spark, "rebuild")).questions
     return feed.number_newest_first(tabular.encode_nested(loaded)).select("sort_pos", "run_id", *QUESTION_COLUMNS)
 
 

@@ -11,13 +11,13 @@ from askmill.jobs import load, publish, refresh
 from askmill.operators import feed, tabular
 from askmill.schema import QUESTION_COLUMNS
 from askmill.sources import dataset, snapshots
-from askmill.sources.storage import work_folder
+from askmill.sources.storage import output_folder
 from askmill.sources.tables import read_table, read_tables, table_path
 
 
 def load_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the questions as the final CSV dataset, and load it back with typed tags and times."""
-    path = f"{work_folder(spark, 'dataset')}/dataset.csv"
+    path = f"{output_folder(spark, 'dataset')}/dataset.csv"
     dataset.write_dataset(read_table(spark, data_dir, "questions"), path)
     return load.load_dataset(spark, path).questions.select(
         "question_id",
@@ -35,7 +35,7 @@ def load_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the questions as the final dataset in Parquet, and return it as read back."""
-    path = f"{work_folder(spark, 'dataset')}/dataset.parquet"
+    path = f"{output_folder(spark, 'dataset')}/dataset.parquet"
     dataset.write_dataset(read_table(spark, data_dir, "questions"), path, "parquet")
     return dataset.read_stored_dataset(spark, path, "parquet")
 
@@ -43,14 +43,14 @@ def write_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the questions as a snapshot that later merges can start from, and return it as read back."""
     questions = read_table(spark, data_dir, "questions")
-    path = snapshots.write_snapshot(questions, work_folder(spark, "snapshot"), datetime.now(UTC))
+    path = snapshots.write_snapshot(questions, output_folder(spark, "snapshot"), datetime.now(UTC))
     return tabular.coerce_types(dataset.read_csv(spark, path), dict(questions.dtypes))
 
 
 def append_unseen_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored dataset after adding the archive's first copy of every question that it lacked."""
     questions, rows, manifest = read_tables(spark, data_dir, "questions", "snapshot_rows", "snapshot_manifest")
-    folder = work_folder(spark, "append")
+    folder = output_folder(spark, "append")
     store = refresh.create_store(questions, f"{folder}/dataset")
     return refresh.append_unseen(store, rows, manifest, f"{folder}/quarantine").questions
 
@@ -58,14 +58,14 @@ def append_unseen_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_fresher_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored dataset after inserting new questions and replacing those with later activity in the archive."""
     questions, rows = read_tables(spark, data_dir, "questions", "snapshot_rows")
-    folder = work_folder(spark, "upsert")
+    folder = output_folder(spark, "upsert")
     store = refresh.create_store(questions, f"{folder}/dataset")
     return refresh.upsert_fresher(store, rows, f"{folder}/quarantine").questions.drop("source_snapshot_id")
 
 
 def publish_monthly_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the dataset as Parquet folders by month, and return their manifest."""
-    return publish.publish_monthly(read_table(spark, data_dir, "questions"), work_folder(spark, "published"))
+    return publish.publish_monthly(read_table(spark, data_dir, "questions"), output_folder(spark, "published"))
 
 
 def dataset_shape(spark: SparkSession, data_dir: str) -> DataFrame:

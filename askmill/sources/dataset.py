@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import posixpath
-
 from pyspark.sql import DataFrame, SparkSession
 
 from askmill.functions.tags import parse_tags
@@ -12,7 +10,6 @@ from askmill.operators.feed import sort_newest_first
 from askmill.operators.tabular import coerce_types, encode_nested, require_columns
 from askmill.schema import QUESTION_TYPES
 from askmill.sources import storage
-from askmill.sources.named_files import open_location
 
 # Multi-line CSV files cannot be split, so their size is what bounds a reading task.
 ROWS_PER_CSV_PART = 200_000
@@ -23,18 +20,21 @@ _FORMATS = ("csv", "parquet")
 
 
 def write_csv(table: DataFrame, path: str, rows_per_part: int = ROWS_PER_CSV_PART) -> None:
-    """Write a folder of CSV parts whose name order is the table's row order; 0 means parts of any size."""
+    """Write a new folder of CSV parts whose name order is the table's row order; 0 means parts of any size."""
     writer = encode_nested(table).write.options(**_CSV_DIALECT, emptyValue="", maxRecordsPerFile=rows_per_part)
-    writer.mode("overwrite").csv(path)
+    writer.csv(path)
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV file or folder of parts as text columns. A part whose header differs from the others' is an error."""
+    """A CSV file or folder of parts as text columns.
+
+    Reading fails on a part whose header differs from the others', and on a row with too many or too few cells.
+    """
     location = storage.escape_glob(path)
     header = spark.read.options(**_CSV_DIALECT).csv(location).schema
     # Unless it is told which character escapes an escape, the parser takes NUL for it and drops some.
     options = {**_CSV_DIALECT, "multiLine": True, "enforceSchema": False, "charToEscapeQuoteEscaping": '"'}
-    return spark.read.schema(header).options(**options).csv(location)
+    return spark.read.schema(header).options(**options, mode="FAILFAST", columnPruning=False).csv(location)
 
 
 def _check_format(file_format: str) -> None:
@@ -46,7 +46,7 @@ def _write_parts(table: DataFrame, path: str, file_format: str, rows_per_csv_par
     if file_format == "csv":
         write_csv(table, path, rows_per_csv_part)
     else:
-        table.write.mode("overwrite").parquet(path)
+        table.write.parquet(path)
 
 
 def write_dataset(questions: DataFrame, path: str, file_format: str = "csv", single_file: bool = False) -> None:
@@ -54,23 +54,18 @@ def write_dataset(questions: DataFrame, path: str, file_format: str = "csv", sin
 
     The dataset is a folder of ordered parts. ``single_file`` makes it one plain file instead, which
     one task has to write, so it suits datasets that are meant for a single machine anyway.
+    Either form replaces either, and only once it is complete: after a failure the old dataset is still there.
     """
     _check_format(file_format)
     require_columns(questions.columns, "the questions")
-    spark = questions.sparkSession
-    ordered = sort_newest_first(questions)
-    if not single_file:
-        storage.check_replaceable(spark, path)
-        _write_parts(ordered, path, file_format, ROWS_PER_CSV_PART)
-        return
-    path = storage.qualified(spark, path)
-    if storage.is_folder(spark, path):
-        raise IsADirectoryError(f"{path} is a folder, which a single file cannot replace")
-    with storage.staging_folder(spark, posixpath.dirname(path)) as staging:
-        _write_parts(ordered.coalesce(1), staging, file_format, rows_per_csv_part=0)
-        (part,) = storage.glob(spark, f"{storage.escape_glob(staging)}/part-*")
-        file_system, source = open_location(part)
-        file_system.move(source, open_location(path)[1])
+    spark, ordered = questions.sparkSession, sort_newest_first(questions)
+    with storage.replacing(spark, path) as staged:
+        if single_file:
+            _write_parts(ordered.coalesce(1), f"{staged}.parts", file_format, rows_per_csv_part=0)
+            (part,) = [name for name in storage.list_folder(spark, f"{staged}.parts") if name.startswith("part-")]
+            storage.rename(spark, f"{staged}.parts/{part}", staged)
+        else:
+            _write_parts(ordered, staged, file_format, ROWS_PER_CSV_PART)
 
 
 def read_stored_dataset(

@@ -1,26 +1,34 @@
 """Shared working storage, and the few file-system questions that jobs ask.
 
 Everything that must outlive an executor goes below the folder named in ``spark.checkpoint.dir``.
+Only scratch folders made here are ever removed. An output that is replaced is set aside instead.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+import posixpath
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, closing, contextmanager
+from contextvars import ContextVar
 from datetime import UTC, datetime
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 OUTPUT_SETTING = "spark.askmill.outputDir"
+REPLACED_FOLDER = "_replaced"
 
 # What a folder holds after a table, a monthly dataset or a model has been written to it.
-_SPARK_OUTPUT = re.compile(r"part-.*|_SUCCESS|_temporary|\..*\.crc|month=.*|metadata|stages")
+_SPARK_OUTPUT = re.compile(rf"part-.*|_SUCCESS|_temporary|{REPLACED_FOLDER}|\..*\.crc|month=.*|metadata|stages|owners")
+_scratch_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
+log = logging.getLogger(__name__)
 
 
 def _locate(spark: SparkSession, path: str):
@@ -40,25 +48,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
-    return file_system.isDirectory(location)
-
-
 def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def glob(spark: SparkSession, pattern: str) -> Iterator[str]:
-    file_system, location = _locate(spark, pattern)
-    return (status.getPath().toString() for status in file_system.globStatus(location) or ())
-
-
-def list_folder(spark: SparkSession, path: str) -> Iterator[str]:
-    """The names in a folder, or none if it does not exist."""
+def list_folder(spark: SparkSession, path: str) -> dict[str, int]:
+    """The name and size of everything in a folder; nothing if there is no such folder."""
     file_system, location = _locate(spark, path)
     statuses = file_system.listStatus(location) if file_system.isDirectory(location) else ()
-    return (status.getPath().getName() for status in statuses)
+    return {status.getPath().getName(): status.getLen() for status in statuses}
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
@@ -80,19 +78,38 @@ def write_json(spark: SparkSession, path: str, document: dict) -> None:
 
 
 def read_json(spark: SparkSession, path: str) -> dict:
-    return json.loads(spark.read.text(escape_glob(path)).first()[0])
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
+def _unique_name(label: str) -> str:
+    return f"{label}-{datetime.now(UTC):%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:16]}"
+
+
+class NewFolder:
+    """A folder with a name of its own below ``parent``. Since nothing else can have been in it, it may be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self._file_system, self._location = _locate(spark, f"{parent}/{_unique_name(label)}")
+        self._file_system.mkdirs(self._location)
+        self.path = self._file_system.makeQualified(self._location).toString()
+
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        self._file_system.deleteOnExit(self._location)
 
 
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new hidden folder below ``parent``, for files that are moved into place once complete."""
-    path = f"{qualified(spark, parent)}/_staging-{uuid.uuid4().hex}"
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
+    folder = NewFolder(spark, parent, "_staging")
     try:
-        yield path
+        yield folder.path
     finally:
-        file_system.delete(location, True)
+        folder.remove()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -100,7 +117,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="askmill-")
     if context.getCheckpointDir() is None:
@@ -109,12 +126,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
-    """A new folder on shared storage that lasts until the Spark application ends."""
-    path = qualified(spark, f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}")
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
-    return path
+    """A new scratch folder on shared storage. It lasts until the application or a ``frees_scratch`` call ends."""
+    folder = NewFolder(spark, shared_folder(spark), label)
+    if scope := _scratch_scope.get():
+        scope.callback(folder.remove)
+    else:
+        folder.remove_at_exit()
+    return folder.path
 
 
 def output_folder(spark: SparkSession, label: str) -> str:
@@ -122,11 +140,8 @@ def output_folder(spark: SparkSession, label: str) -> str:
 
     It lies below ``spark.askmill.outputDir``, or on shared storage if that is not set.
     """
-    parent = spark.conf.get(OUTPUT_SETTING, None) or shared_folder(spark)
-    path = qualified(spark, f"{parent}/{label}-{datetime.now(UTC):%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:12]}")
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    logging.getLogger(__name__).info("writing %s to %s", label, path)
+    path = NewFolder(spark, spark.conf.get(OUTPUT_SETTING, None) or shared_folder(spark), label).path
+    log.info("writing %s to %s", label, path)
     return path
 
 
@@ -137,32 +152,69 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def check_replaceable(spark: SparkSession, path: str) -> None:
-    """Fail if ``path`` is a folder with anything but an earlier Spark output in it, which overwriting would destroy."""
-    if foreign := next(filter(_is_foreign, glob(spark, f"{escape_glob(path)}/*")), None):
-        raise FileExistsError(f"{path} is not overwritten, because {foreign} is not part of an earlier output")
+    """Fail if ``path`` is a folder with anything but an earlier Spark output in it."""
+    if foreign := [name for name in list_folder(spark, path) if not _SPARK_OUTPUT.fullmatch(name)]:
+        raise FileExistsError(f"{path} is not overwritten, because {foreign[0]} is not part of an earlier output")
+
+
+def swap_in(spark: SparkSession, source: str, target: str) -> None:
+    """Move a finished output to its place. What was there is kept in the folder ``_replaced`` beside it."""
+    if exists(spark, target):
+        parent, name = posixpath.split(target)
+        rename(spark, target, f"{parent}/{REPLACED_FOLDER}/{_unique_name(name)}")
+    rename(spark, source, target)
+
+
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """A path to write to, which takes the place of ``path`` only if the ``with`` block succeeds."""
+    path = qualified(spark, path)
+    check_replaceable(spark, path)
+    with staging_folder(spark, posixpath.dirname(path)) as staging:
+        yield f"{staging}/output"
+        swap_in(spark, f"{staging}/output", path)
 
 
-def _is_foreign(path: str) -> bool:
-    return not _SPARK_OUTPUT.fullmatch(path.rsplit("/", 1)[-1])
+def _read_back(rows: DataFrame, path: str) -> DataFrame:
+    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
 
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows as the Parquet table at ``path``, in place of an earlier one, and return that table."""
-    check_replaceable(rows.sparkSession, path)
-    rows.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
+    with replacing(rows.sparkSession, path) as staged:
+        rows.write.parquet(staged)
+    return _read_back(rows, path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, but columnar: later scans prune columns and joins know the true size."""
-    return save_table(rows, work_folder(rows.sparkSession, "table"))
+    path = f"{work_folder(rows.sparkSession, 'table')}/rows"
+    rows.write.parquet(path)
+    return _read_back(rows, path)
+
+
+def frees_scratch(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorator: materialize the result, then give back the space of all tables that were materialized on the way."""
+
+    @wraps(compute)
+    def run(*args, **kwargs) -> DataFrame:
+        with ExitStack() as scope:
+            outer = _scratch_scope.set(scope)
+            try:
+                rows = compute(*args, **kwargs)
+            finally:
+                _scratch_scope.reset(outer)
+            return materialize(rows)
+
+    return run
 
 
 @contextmanager
 def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, for rows so large that their space should be given back after a ``with`` block."""
     with staging_folder(rows.sparkSession, shared_folder(rows.sparkSession)) as folder:
-        yield save_table(rows, f"{folder}/table")
+        rows.write.parquet(f"{folder}/rows")
+        yield _read_back(rows, f"{folder}/rows")
 
 
 @contextmanager

@@ -14,9 +14,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from askmill.schema import TABLE_SCHEMAS
+from askmill.sources.snapshots import standard_roots
 
 
 def data_dir(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds the sample tables sf0.001, sf0.01 and sf0.1")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -33,6 +36,14 @@ def interrupt(*_, **__) -> None:
     raise InterruptedError
 
 
+def lay_out(folder: Path, files: dict[str, str]) -> list[str]:
+    """Write files below a collector's top folder, and return its root folders."""
+    for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return standard_roots(str(folder))
+
+
 def arrow_table(schema: str, rows: list[dict] | list[tuple]) -> pa.Table:
     """Rows under a DDL schema or that of a named input table. Fields absent from a dict are null."""
     fields = to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS.get(schema, schema)))
@@ -51,9 +62,8 @@ def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
 
 def run_sql(folder: str, statement: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            if Path(f"{folder}/{name}.parquet").exists():
-                connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+        for file in Path(folder).glob("*.parquet"):
+            connection.read_parquet(str(file)).create_view(file.stem)
         return pa.table(connection.sql(statement))
 
 
