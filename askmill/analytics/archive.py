@@ -33,7 +33,7 @@ def first_places(rows: DataFrame, manifest: DataFrame) -> DataFrame:
 
 def copies_at(rows: DataFrame, places: DataFrame) -> DataFrame:
     """The whole rows at some places. Choosing by place first means that titles and bodies are shuffled only once."""
-    return rows.dropDuplicates(COPY_KEY).join(places, COPY_KEY, "left_semi")
+    return rows.join(places, COPY_KEY, "left_semi").dropDuplicates(COPY_KEY)
 
 
 def first_copies(rows: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def dedupe_archive(rows: DataFrame, manifest: DataFrame) -> DataFrame:
     )
     numbered = number_newest_first(winners).select(*COPY_KEY, "sort_pos", "n_copies")
     values = [name for name in rows.columns if name not in FETCH_ORDER]
-    return rows.dropDuplicates(COPY_KEY).join(numbered, COPY_KEY).select("sort_pos", *values, *COPY_KEY, "n_copies")
+    return rows.join(numbered, COPY_KEY).dropDuplicates(COPY_KEY).select("sort_pos", *values, *COPY_KEY, "n_copies")
 
 
 def snapshot_contribution(rows: DataFrame, manifest: DataFrame) -> DataFrame:

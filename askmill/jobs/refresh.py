@@ -12,12 +12,14 @@ from askmill.analytics.archive import COPY_KEY, FETCH_ORDER, copies_at, first_pl
 from askmill.operators.dedupe import latest_by_key
 from askmill.operators.skew import lookup_join
 from askmill.schema import TABLE_SCHEMAS
-from askmill.sources.storage import materialize, save_table
+from askmill.sources.storage import materialize, save_table, temporary_table
 from askmill.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
 
 STORE_SCHEMA = f"{TABLE_SCHEMAS['questions']}, source_snapshot_id bigint"
+# What the last upsert that changed a row did to it, and the version that it wrote.
+_LAST_CHANGE = "last_change struct<action: string, version: bigint>"
 
 
 @dataclass(frozen=True)
@@ -31,7 +33,7 @@ class Refresh:
 
 def open_store(spark: SparkSession, path: str) -> VersionedTable:
     """The stored dataset. ``source_snapshot_id`` is null for rows that did not come from the archive."""
-    return VersionedTable(spark, path, STORE_SCHEMA, keys=["question_id"])
+    return VersionedTable(spark, path, f"{STORE_SCHEMA}, {_LAST_CHANGE}", keys=["question_id"])
 
 
 def create_store(questions: DataFrame, path: str) -> VersionedTable:
@@ -56,20 +58,21 @@ def append_unseen(store: VersionedTable, rows: DataFrame, manifest: DataFrame, q
     unlisted = lookup_join(rows.where(has_id), unknown, ["snapshot_id"], spread_by=["row_pos"], how="left_semi")
     quarantined = _set_aside(rows.where(~has_id).unionByName(unlisted), quarantine)
 
-    stored = store.read()
-    unseen = materialize(first_places(rows.where(has_id), manifest).join(stored, "question_id", "left_anti"))
-    store.add(copies_at(rows, unseen).withColumnRenamed("snapshot_id", "source_snapshot_id"))
+    n_stored = store.read().count()
+    unseen = materialize(first_places(rows.where(has_id), manifest).join(store.near(rows), "question_id", "left_anti"))
+    store.append(copies_at(rows, unseen).withColumnRenamed("snapshot_id", "source_snapshot_id"))
 
-    counts = {"inserted": unseen.count(), "kept": stored.count()}
+    counts = {"inserted": unseen.count(), "kept": n_stored}
     log.info("appended to %s: %s", store.path, counts)
-    return Refresh(store.read(), quarantined, counts)
+    return Refresh(store.read().drop("last_change"), quarantined, counts)
 
 
 def upsert_fresher(store: VersionedTable, rows: DataFrame, quarantine: str) -> Refresh:
     """Insert new questions, and replace those of which the archive has a copy with strictly later activity.
 
     The returned questions carry their ``action``: ``inserted``, ``updated`` or ``kept``. All changes
-    land in one step, so a stop midway leaves the old table. Copies without an id go to ``quarantine``.
+    land in one step, so a stop midway leaves the old table, and only the id ranges that they touch are
+    rewritten. Copies without an id go to ``quarantine``.
     """
     has_id = F.col("question_id").isNotNull()
     quarantined = _set_aside(rows.where(~has_id), quarantine)
@@ -77,14 +80,15 @@ def upsert_fresher(store: VersionedTable, rows: DataFrame, quarantine: str) -> R
     candidates = latest_by_key(rows.where(has_id), ["question_id"], ["last_activity_date", *FETCH_ORDER])
     # Inside a struct, a null date compares as earlier than every date.
     activity = F.struct("last_activity_date")
-    stored = store.read().select("question_id", activity.alias("stored_activity"))
+    stored = store.near(rows).select("question_id", activity.alias("stored_activity"))
     action = F.when(F.col("stored_activity").isNull(), "inserted").when(activity > F.col("stored_activity"), "updated")
     changes = candidates.join(stored, "question_id", "left").withColumn("action", action).where(action.isNotNull())
-    changes = materialize(changes.withColumnRenamed("snapshot_id", "source_snapshot_id"))
-    store.add(changes)
+    version, n_stored = store.next_version(), store.read().count()
+    with temporary_table(changes.withColumnRenamed("snapshot_id", "source_snapshot_id")) as changes:
+        counts = {"inserted": 0, "updated": 0} | dict(changes.groupBy("action").count().collect())
+        store.add(changes.withColumn("last_change", F.struct("action", F.lit(version).alias("version"))), version)
 
-    questions = store.read().join(changes.select("question_id", "action"), "question_id", "left")
-    inserted, updated = changes.agg(*[F.count_if(F.col("action") == name) for name in ("inserted", "updated")]).first()
-    counts = {"inserted": inserted, "updated": updated, "kept": stored.count() - updated}
+    counts["kept"] = n_stored - counts["updated"]
     log.info("upserted into %s: %s", store.path, counts)
-    return Refresh(questions.fillna("kept", ["action"]), quarantined, counts)
+    latest_action = F.when(F.col("last_change.version") == version, F.col("last_change.action")).otherwise("kept")
+    return Refresh(store.read().withColumn("action", latest_action).drop("last_change"), quarantined, counts)

@@ -1,108 +1,181 @@
 """A Parquet table that changes in numbered, all-or-nothing steps.
 
-Each step is a new folder that counts only once Spark has marked it with ``_SUCCESS``. A writer that
-stops midway leaves the table as it was, and writing a version again does nothing, which is what a
-replayed micro-batch needs. Nothing is ever deleted. One writer at a time is assumed.
+The table is a list of files, each holding one range of its sort order. Reading it is a plain scan, and a
+change reads and rewrites only the files whose range it touches. A step counts once the new list is stored,
+so a writer that stops midway leaves the table as it was. Writing a version again does nothing, which is
+what a replayed micro-batch needs. One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
+import json
 import posixpath
-import uuid
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Collection, Sequence
+from contextlib import suppress
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
-from askmill.operators.dedupe import latest_by_key
 from askmill.sources import storage
 from askmill.sources.tables import empty_table
 
-CHANGES_PER_REWRITE = 32
+# Files below this size are merged once there are more of them than this.
+SMALL_FILE_BYTES = 16 << 20
+MAX_SMALL_FILES = 32
+ROWS_PER_FILE = 1_000_000
 
-_VERSION = "_version"
 
+class _File(NamedTuple):
+    path: str
+    size: int
+    low: int | str | None
+    high: int | str | None
+
+
+class _State(NamedTuple):
+    """The last two states take turns in two slots, so storing one cannot damage the one in force."""
 
-class _Step(NamedTuple):
     version: int
-    is_full: bool
-    folder: str
+    slot: int
+    files: list[_File]
 
 
 class VersionedTable:
-    """With ``keys`` (never null), a row replaces the earlier row of its key. Without, rows only accumulate."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str] = ()):
+    """With ``keys`` (never null), an added row replaces the earlier row of its key. Without, rows only accumulate.
+
+    ``order`` is an SQL expression giving an integer or a string that is never null, by default the first
+    key. Rows that change together should lie close in it. In a keyed table it must follow from the keys.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str] = (),
+        order: str | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
-
-    def _steps(self) -> list[_Step]:
-        markers = storage.glob(self.spark, f"{storage.escape_glob(self.path)}/*-{{full,change}}-*/_SUCCESS")
-        named = [(posixpath.basename(folder).split("-"), folder) for folder in map(posixpath.dirname, markers)]
-        return sorted(_Step(int(version), kind == "full", folder) for (version, kind, _), folder in named)
-
-    def _live_steps(self, before: int | None = None) -> list[_Step]:
-        """The last full step and the changes after it."""
-        steps = [step for step in self._steps() if before is None or step.version < before]
-        return steps[max((index for index, step in enumerate(steps) if step.is_full), default=0) :]
-
-    def _scan(self, steps: Sequence[_Step]) -> DataFrame:
-        schema = StructType(list(self.schema)).add(_VERSION, "long")
-        if not steps:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*[storage.escape_glob(step.folder) for step in steps])
-
-    def _write(self, rows: DataFrame, version: int | None, kind: str) -> int:
-        next_version = self.next_version()
-        version = next_version if version is None else version
-        if version >= next_version:
-            stamped = rows.to(self.schema).withColumn(_VERSION, F.lit(version).cast("long"))
-            writer = stamped.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(f"{self.path}/{version:012d}-{kind}-{uuid.uuid4().hex}")
-        return version
+        self._order = order or next(iter(keys), None)
+        self._own_folders: dict[str, storage.NewFolder] = {}
 
     def next_version(self) -> int:
-        return max((step.version + 1 for step in self._steps()), default=0)
+        return self._state().version + 1
 
-    def replace(self, rows: DataFrame, version: int | None = None) -> int:
-        """Make the rows the table's whole content, and return the step's version."""
-        return self._write(rows, version, "full")
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table now, or as it was before its last version."""
+        return self._scan(self._state(before).files)
 
-    def add(self, rows: DataFrame, version: int | None = None) -> int:
-        """Append the rows, or upsert them into a keyed table, and return the step's version.
+    def near(self, rows: DataFrame, before: int | None = None, reach: int = 0) -> DataFrame:
+        """A part of the table that has every row within ``reach`` of one of the given rows in the table's order."""
+        return self._scan(self._touched(self._state(before).files, rows, reach))
 
-        Only the new rows are written, except that a keyed table is rewritten now and then to keep reads cheap.
-        """
-        if self.keys and len(self._live_steps()) > CHANGES_PER_REWRITE:
-            unchanged = self.read().join(rows, self.keys, "left_anti")
-            return self.replace(unchanged.unionByName(rows.to(self.schema)), version)
-        return self._write(rows, version, "change")
+    def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows of a keyed table whose key occurs in ``wanted``."""
+        return self.near(wanted, before).join(wanted.select(*self.keys).distinct(), self.keys, "left_semi")
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table now, or as it was before a version."""
-        steps = self._live_steps(before)
-        if not self.keys or len(steps) < 2:
-            return self._scan(steps).drop(_VERSION)
-        # The base is usually far larger than the changes, and this way it needs no aggregation.
-        base, changes = self._scan(steps[:1]), self._scan(steps[1:])
-        unchanged = base.join(changes, self.keys, "left_anti")
-        return latest_by_key(changes, self.keys, [_VERSION]).unionByName(unchanged).drop(_VERSION)
+    def replace(self, rows: DataFrame, version: int | None = None) -> int:
+        """Make the rows the table's whole content, and return the step's version."""
+        return self._commit(rows, version, kept=[])
 
-    def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows of a keyed table whose key occurs in ``wanted``. Other rows are dropped before any merging."""
-        found = self._scan(self._live_steps(before)).join(wanted.select(*self.keys).distinct(), self.keys, "left_semi")
-        return latest_by_key(found, self.keys, [_VERSION]).drop(_VERSION)
+    def append(self, rows: DataFrame, version: int | None = None) -> int:
+        """Add rows whose keys, if any, are new. No stored file is read unless small ones are due to be merged."""
+        return self._commit(rows, version, self._state().files)
 
-    def written_in(self, version: int) -> DataFrame:
-        """The rows that one step wrote."""
-        return self._scan([step for step in self._steps() if step.version == version]).drop(_VERSION)
+    def add(self, rows: DataFrame, version: int | None = None) -> int:
+        """Append the rows, or upsert them into a keyed table, and return the step's version."""
+        files = self._state().files
+        if not self.keys or not files or version is not None and version < self.next_version():
+            return self.append(rows, version)
+        with storage.temporary_table(rows.to(self.schema)) as changes:
+            touched = self._touched(files, changes)
+            unchanged = self._scan(touched).join(changes, self.keys, "left_anti")
+            return self._commit(unchanged.unionByName(changes), version, [file for file in files if file not in touched])
 
     def superseded_folders(self) -> list[str]:
-        """The folders that neither a reader nor a replay of the last step needs, for a retention job to remove."""
-        steps = self._steps()
-        needed = self._live_steps(before=steps[-1].version) if steps else []
-        return [step.folder for step in steps[:-1] if step not in needed]
+        """The folders that neither a reader nor a replay of the last step needs.
+
+        A writer removes those that it wrote itself. Those of earlier runs are left to a retention job.
+        """
+        names = {name for name in storage.list_folder(self.spark, self.path) if name.startswith("step-")}
+        return [f"{self.path}/{name}" for name in sorted(names - self._needed_folders())]
+
+    def _slot_path(self, slot: int) -> str:
+        return f"{self.path}/files-{slot}.json"
+
+    def _states(self) -> list[_State]:
+        states = [_State(-1, 1, [])]
+        for slot in (0, 1):
+            # A slot that a stop cut short belongs to a step that never counted.
+            with suppress(json.JSONDecodeError):
+                if storage.exists(self.spark, self._slot_path(slot)):
+                    stored = storage.read_json(self.spark, self._slot_path(slot))
+                    states.append(_State(stored["version"], slot, [_File(*file) for file in stored["files"]]))
+        return sorted(states)[-2:]
+
+    def _state(self, before: int | None = None) -> _State:
+        states = [state for state in self._states() if before is None or state.version < before]
+        if not states:
+            raise ValueError(f"{self.path} no longer has its state before version {before}")
+        return states[-1]
+
+    def _needed_folders(self) -> set[str]:
+        return {posixpath.dirname(file.path) for state in self._states() for file in state.files}
+
+    def _scan(self, files: Collection[_File]) -> DataFrame:
+        paths = sorted(storage.escape_glob(f"{self.path}/{file.path}") for file in files)
+        return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_table(self.spark, self.schema)
+
+    def _touched(self, files: Sequence[_File], rows: DataFrame, reach: int = 0) -> set[_File]:
+        """The files near the rows, judged by the rows' extremes in each stretch between two file bounds."""
+        if len(files) < 2:
+            return set(files)
+        values = rows.select(F.expr(self._order).alias("value")).dropna()
+        bounds = sorted({bound for file in files for bound in (file.low, file.high)})
+        listed = F.from_json(F.lit(json.dumps(bounds)), ArrayType(values.schema[0].dataType))
+        steps = F.lit([1 << bit for bit in reversed(range(len(bounds).bit_length()))])
+        stretch = F.aggregate(
+            steps, F.lit(0), lambda n, step: F.when(F.get(listed, n + step - 1) <= values.value, n + step).otherwise(n)
+        )
+        spans = sorted(row[1:] for row in values.groupBy(stretch).agg(F.min("value"), F.max("value")).collect())
+        if reach:
+            spans = [(low - reach, high + reach) for low, high in spans]
+        places = {file: bisect_left(spans, file.low, key=lambda span: span[1]) for file in files}
+        return {file for file, place in places.items() if place < len(spans) and spans[place][0] <= file.high}
+
+    def _write(self, rows: DataFrame, version: int) -> list[_File]:
+        folder = storage.NewFolder(self.spark, self.path, f"step-{version:09d}")
+        name = posixpath.basename(folder.path)
+        self._own_folders[name] = folder
+        if self._order:
+            # The hash lets many tasks share the rows of one value.
+            rows = rows.orderBy(F.expr(self._order), F.xxhash64(*(self.keys or rows.columns)))
+        rows.write.mode("append").option("maxRecordsPerFile", ROWS_PER_FILE).parquet(folder.path)
+        sizes = storage.list_folder(self.spark, folder.path)
+        ranges = [(part, None, None) for part in sizes if part.startswith("part-")]
+        if self._order:
+            written = self.spark.read.schema(self.schema).parquet(storage.escape_glob(folder.path))
+            extremes = F.min(F.expr(self._order)), F.max(F.expr(self._order))
+            ranges = written.groupBy("_metadata.file_name").agg(*extremes).collect()
+        return [_File(f"{name}/{part}", sizes[part], low, high) for part, low, high in ranges]
+
+    def _commit(self, rows: DataFrame, version: int | None, kept: Sequence[_File]) -> int:
+        state = self._state()
+        version = state.version + 1 if version is None else version
+        if version <= state.version:
+            return version
+        rows, small = rows.to(self.schema), {file for file in kept if file.size < SMALL_FILE_BYTES}
+        if len(small) > MAX_SMALL_FILES:
+            rows, kept = rows.unionByName(self._scan(small)), [file for file in kept if file not in small]
+            rows = rows if self._order else rows.hint("rebalance")
+        files = [*kept, *self._write(rows, version)]
+        storage.write_json(self.spark, self._slot_path(1 - state.slot), {"version": version, "files": files})
+        for name in self._own_folders.keys() - self._needed_folders():
+            self._own_folders.pop(name).remove()
+        return version

@@ -17,8 +17,8 @@ class FirstAnswers(StreamJob):
     """For every dated question, its answers within a day and the first of them, in whatever order posts arrive.
 
     Posts are kept in a table. A batch works out again the questions that it touches, so a late answer
-    corrects the stored row. Only posts dated near the batch's can matter, and that filter reaches the
-    Parquet scan, so a batch of recent posts skips the older history.
+    corrects the stored row. Only posts dated within a day of one of the batch's can matter, and only
+    their files are read, so one late old post costs its own day and not the history since.
     """
 
     output_mode = "append"
@@ -26,7 +26,8 @@ class FirstAnswers(StreamJob):
     def __init__(self, spark: SparkSession, question_landing: str, answer_landing: str, folder: str, **options):
         super().__init__(spark, folder, **options)
         self.question_landing, self.answer_landing = question_landing, answer_landing
-        self.posts = self._table("posts", "question_id bigint, creation_date bigint, answer_id bigint")
+        post = "question_id bigint, creation_date bigint, answer_id bigint"
+        self.posts = self._table("posts", post, order="creation_date")
         schema = "question_id bigint, n_timely bigint, first_answer_id bigint, wait_seconds bigint"
         self.matches = self._table("matches", schema, ["question_id"])
 
@@ -36,16 +37,14 @@ class FirstAnswers(StreamJob):
         return questions.unionByName(answers, allowMissingColumns=True).dropna(subset=["creation_date"])
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        self.posts.add(batch.distinct().sortWithinPartitions("creation_date"), batch_id)
+        self.posts.add(batch.distinct(), batch_id)
 
-        oldest, newest = batch.agg(F.min("creation_date"), F.max("creation_date")).first()
-        in_reach = F.col("creation_date").between(oldest - TIMELY_SECONDS, newest + TIMELY_SECONDS)
-        nearby = self.posts.read().where(in_reach)
+        nearby = self.posts.near(batch, reach=TIMELY_SECONDS)
         is_answer = F.col("answer_id").isNotNull()
-        # A question newer than all of the batch cannot have changed, and its answers may lie beyond the reach.
-        asked = nearby.where(~is_answer & (F.col("creation_date") <= newest))
-        touched = asked.join(batch.select("question_id").distinct(), "question_id", "left_semi")
-        questions = checkpoint(touched.drop("answer_id").dropDuplicates(["question_id"]))
+        # Only a question with a timely post in the batch, itself included, can have changed.
+        news = answer_delays(nearby.where(~is_answer).distinct(), batch).where(F.col("delay") <= TIMELY_SECONDS)
+        asked = news.select("question_id", (F.col("creation_date") - F.col("delay")).alias("creation_date"))
+        questions = checkpoint(asked.dropDuplicates(["question_id"]))
 
         first = F.min(F.struct("delay", "answer_id"))
         timely = (

@@ -88,8 +88,8 @@ class StreamJob(ABC):
         options = {"maxFilesPerTrigger": self.files_per_batch, "recursiveFileLookup": True, **ANY_AGE}
         return reader.options(**options).parquet(folder)
 
-    def _table(self, name: str, schema: str, keys: Sequence[str] = ()) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, keys)
+    def _table(self, name: str, schema: str, keys: Sequence[str] = (), order: str | None = None) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, keys, order)
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

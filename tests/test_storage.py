@@ -1,10 +1,12 @@
 """Working storage and versioned tables."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from askmill.session import setting
 from askmill.sources import storage, versioned
 from tests.support import table, tuples
 
@@ -21,6 +23,19 @@ def test_work_folders_lie_in_the_checkpoint_folder_of_the_session(spark):
     assert storage.work_folder(spark, "job").startswith(f"{storage.qualified(spark, shared)}/job-")
 
 
+def test_scratch_tables_are_freed_once_the_result_is_stored(spark):
+    files = []
+
+    @storage.frees_scratch
+    def doubled():
+        scratch = storage.materialize(spark.range(3))
+        files.extend(Path(file.removeprefix("file:")) for file in scratch.inputFiles())
+        assert all(file.exists() for file in files)
+        return scratch.selectExpr("2 * id AS id")
+
+    assert tuples(doubled()) == [(0,), (2,), (4,)] and files and not any(file.exists() for file in files)
+
+
 def test_a_cluster_gets_no_machine_local_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match=storage.CHECKPOINT_SETTING):
@@ -32,7 +47,9 @@ def test_later_rows_replace_earlier_ones_of_their_key(spark, keyed):
     for rows in ([(1, "a"), (2, "a")], [(2, "b"), (3, "b")], [(3, None)]):
         keyed.add(table(spark, SCHEMA, rows))
     assert tuples(keyed.read()) == [(1, "a"), (2, "b"), (3, None)]
-    assert tuples(keyed.read(before=1)) == [(1, "a"), (2, "a")]
+    assert tuples(keyed.read(before=2)) == [(1, "a"), (2, "b"), (3, "b")]
+    with pytest.raises(ValueError, match="no longer"):
+        keyed.read(before=1)
     assert tuples(keyed.lookup(table(spark, "key int", [(2,), (2,), (9,)]))) == [(2, "b")]
 
 
@@ -53,11 +70,36 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, keyed):
     assert tuples(keyed.read()) == [(1, "c")]
 
 
-def test_many_changes_are_folded_into_one_step(spark, keyed, monkeypatch):
-    monkeypatch.setattr(versioned, "CHANGES_PER_REWRITE", 2)
-    for n in range(5):
-        keyed.add(table(spark, SCHEMA, [(n, "own"), (9, str(n))]))
-    assert tuples(keyed.read()) == [*((n, "own") for n in range(5)), (9, "4")]
-    superseded = [folder.rsplit("/", 1)[1] for folder in keyed.superseded_folders()]
-    assert len(superseded) == 3
-    assert not any(name in file for name in superseded for file in keyed.read().inputFiles())
+def test_a_stop_while_the_file_list_is_stored_leaves_the_table_as_it_was(spark, keyed):
+    keyed.add(table(spark, SCHEMA, [(1, "a")]))
+    Path(keyed.path, "files-1.json").write_text('{"version": 1, "files": [["cut short')
+    assert tuples(keyed.read()) == [(1, "a")] and keyed.add(table(spark, SCHEMA, [(1, "b")])) == 1
+    assert tuples(keyed.read()) == [(1, "b")]
+
+
+def test_a_change_reads_and_rewrites_only_the_files_that_it_touches(spark, keyed, monkeypatch, capsys):
+    monkeypatch.setattr(versioned, "ROWS_PER_FILE", 10)
+    keyed.add(table(spark, SCHEMA, [(key, "old") for key in range(200)]))
+    before, changes = set(keyed.read().inputFiles()), table(spark, SCHEMA, [(0, "new"), (199, "new"), (500, "new")])
+    assert (len(before), len(keyed.near(changes).inputFiles())) == (20, 2)
+    assert tuples(keyed.near(table(spark, SCHEMA, [(100, "")]), reach=1), "key") == [(key,) for key in range(90, 110)]
+
+    keyed.add(changes)
+    assert len(before - set(keyed.read().inputFiles())) == 2
+    assert tuples(keyed.read().where("value = 'new'")) == tuples(changes) and keyed.read().count() == 201
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        keyed.read().explain()
+    assert "Exchange" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_folders_do_not_pile_up_over_many_changes(spark, tmp_path, monkeypatch, keys):
+    monkeypatch.setattr(versioned, "MAX_SMALL_FILES", 2)
+    versioned.VersionedTable(spark, str(tmp_path), SCHEMA, keys).add(table(spark, SCHEMA, [(0, "a")]))
+    (earlier_run,) = tmp_path.glob("step-*")
+    stored = versioned.VersionedTable(spark, str(tmp_path), SCHEMA, keys)
+    for n in range(1, 10):
+        stored.add(table(spark, SCHEMA, [(n, "a")]))
+        assert len(list(tmp_path.glob("step-*"))) <= 5
+    assert tuples(stored.read()) == [(n, "a") for n in range(10)]
+    assert stored.superseded_folders() == [str(earlier_run)]
