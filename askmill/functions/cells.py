@@ -14,8 +14,12 @@ MISSING_MARKERS = (
 )
 
 # Repeated groups are possessive, which keeps matching linear in time and flat in stack depth on long bodies.
-_RECORD = r'(?:[^"\r\n]+|"[^"]*"?|\r(?!\n|\z))++'
-_COMMA_AND_CELL = r',"?((?<=")(?:[^"]+|"")*+|[^,]*)'
+# A quote opens a quoted stretch only at the start of a cell. Anywhere else it is plain text, as in: 5" disk.
+_OPEN_STRETCH = r'(?<![^,\n])"(?:[^"]+|"")*+'
+_RECORD = rf'(?:[^"\r\n]+|{_OPEN_STRETCH}"?|"|\r(?!\n|\z))++'
+_COMMA_AND_CELL = rf',((?:{_OPEN_STRETCH})?[^,]*)'
+_ENDS_OPEN = rf'\A(?:[^"]+|{_OPEN_STRETCH}"|(?<=[^,])")*+"'
+_DOUBLED_OR_CLOSING_QUOTE = r'(?s)"("|.*)'
 _INTEGER = r"\A-?[0-9]+(?=(?:\.0)?\z)"
 _DECIMAL = r"\A[-+]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][-+]?[0-9]++)?\z"
 
@@ -25,10 +29,19 @@ def split_records(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
+def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
+    """Whether a quoted cell is still open at the end of a line."""
+    return (F.concat(F.lit('"'), line) if starts_in_quotes else line).rlike(_ENDS_OPEN)
+
+
 def split_cells(record: ColumnOrName) -> Column:
-    """The unquoted cells of one record, exactly as many as were written."""
-    cells = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_COMMA_AND_CELL), 1)
-    return F.transform(cells, lambda cell: F.replace(cell, F.lit('""'), F.lit('"')))
+    """The unquoted cells of one record, exactly as many as were written. Text after a closing quote is kept."""
+
+    def unquote(cell: Column) -> Column:
+        content = F.regexp_replace(F.substr(cell, F.lit(2)), _DOUBLED_OR_CLOSING_QUOTE, "$1")
+        return F.when(cell.startswith('"'), content).otherwise(cell)
+
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_COMMA_AND_CELL), 1), unquote)
 
 
 def format_record(cells: ColumnOrName) -> Column:
@@ -66,6 +79,8 @@ def parse_boolean(cell: ColumnOrName) -> Column:
 
 
 PARSERS = {"boolean": parse_boolean, "bigint": parse_integer, "double": parse_float, "string": parse_text}
+# What reports call these Spark types.
+TYPE_NAMES = {"boolean": "boolean", "bigint": "integer", "double": "float", "string": "string"}
 
 
 def fitting_type(cell: ColumnOrName) -> Column:

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from askmill.schema import QUESTION_TYPES
+
 ColumnOrName = Column | str
 
 
@@ -52,3 +56,17 @@ def descending(value: ColumnOrName) -> list[Column]:
 def sort_key(*parts: ColumnOrName) -> Column:
     """Several ascending sort keys as one comparable value."""
     return F.struct(*[as_column(part).alias(f"k{index}") for index, part in enumerate(parts)])
+
+
+def distinguishable(names: Sequence[str]) -> list[str]:
+    """One-line names that Spark can tell apart: beside ``title``, a column ``Title`` becomes ``Title_1``."""
+    taken, result = {"", *QUESTION_TYPES}, []
+    for name in names:
+        candidate = one_line = " ".join(name.splitlines())
+        copy = 0
+        while candidate.lower() in taken and (name not in QUESTION_TYPES or name in result):
+            copy += 1
+            candidate = f"{one_line}_{copy}"
+        taken.add(candidate.lower())
+        result.append(candidate)
+    return result

@@ -1,7 +1,7 @@
 """CSV files as rows of cells, each file read by its own header.
 
 Spark's CSV source maps all files of a scan onto one schema by position, and it cannot tell a short
-record from one with empty cells. Snapshots need both, so they go through the text source and are cut
+record from one with empty cells. Snapshots need both, so they are read as text and cut
 into cells by column expressions: one scan, however many different headers there are.
 
 A *record table* has ``file_path``, ``record_no``, ``header`` and ``cells``. Record 0 is the header itself.
@@ -9,42 +9,41 @@ A *record table* has ``file_path``, ``record_no``, ``header`` and ``cells``. Rec
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from math import ceil
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askmill.functions.cells import PARSERS, is_missing, split_cells, split_records
-from askmill.operators.running import OrderedGroups, sum_before
+from askmill.functions.cells import PARSERS, ends_in_quotes, is_missing, split_cells, split_records
+from askmill.operators.running import OrderedGroups, previous, sum_before
 from askmill.operators.skew import lookup_join
 from askmill.schema import QUESTION_TYPES
-from askmill.session import bounded_listing
-from askmill.sources.storage import materialize
+from askmill.sources.listing import with_text
+from askmill.sources.storage import frees_scratch, materialize, save_table
 
 WHOLE_FILE_SETTING = "spark.askmill.maxWholeFileBytes"
 WHOLE_FILE_BYTES = 64 << 20
+# What opening one more file costs a task, in bytes that it could have read instead.
+OPEN_COST_BYTES = 1 << 20
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_LINE = r"[^\n]*+\n|[^\n]++"
 
 
-def _plain_path(uri: str = "_metadata.file_path") -> Column:
-    """A file URI as Spark reports it, in the unescaped form that ``storage.qualified`` gives."""
-    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(decoded, r"\A(\w+):///", "$1:/").alias("file_path")
+def _whole_file_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(WHOLE_FILE_SETTING, str(WHOLE_FILE_BYTES)))
 
 
-def _scan_text(spark: SparkSession, paths: Sequence[str], **options) -> DataFrame:
-    with bounded_listing(spark):
-        return spark.read.text(list(paths), **options)
+def _unmarked_text() -> Column:
+    text = F.col("file_text")
+    return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 
-def text_records(files: DataFrame) -> DataFrame:
-    """The record table of a table with ``file_path`` and ``file_text``. Other columns are carried along."""
+def _whole_records(files: DataFrame) -> DataFrame:
+    """The record table of files that are each parsed by one task, without a shuffle."""
     carried = [name for name in files.columns if name != "file_text"]
-    records = split_records(F.expr(f"trim(LEADING '{_BYTE_ORDER_MARK}' FROM file_text)"))
     return (
-        files.select(*carried, records.alias("records"))
+        files.select(*carried, split_records(_unmarked_text()).alias("records"))
         .withColumn("header", split_cells(F.get("records", 0)))
         .select(*carried, "header", F.posexplode_outer("records").alias("record_no", "record"))
         .where(F.col("record").isNotNull())
@@ -52,59 +51,63 @@ def text_records(files: DataFrame) -> DataFrame:
     )
 
 
-def _line_records(scan: DataFrame, describe: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The record table of a line-by-line scan, in which many tasks share one file.
+@frees_scratch
+def _shared_records(pieces: DataFrame) -> DataFrame:
+    """The record table of files that many tasks share, from pieces of whole lines that begin at byte ``start``.
 
-    A line starts a record if the number of quotes before it in the file is even.
+    Only the grouping of lines into records differs from ``_whole_records``. A line starts a record unless
+    a quoted cell is open. Each line either *settles* that for the next, whatever held before, or passes it
+    on, *flipped* or not. So it follows from the last line that settled it and the number of flips since.
     """
-    lines = materialize(
-        scan.select(
-            F.col("_metadata.file_path").alias("uri"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("line_id"),
-            F.col("value").alias("line"),
-        )
-    )
-    files = OrderedGroups(["uri"], ["split", "line_id"], lines)
-    counted = files.annotate(files.split(lines), quotes_before=sum_before(F.regexp_count("line", F.lit('"'))))
-    starts = (F.col("quotes_before") % 2 == 0).cast("int")
-    filled = counted.where((starts == 0) | ~F.col("line").isin("", "\r"))
-    ordered_lines = F.sort_array(F.collect_list(F.struct("split", "line_id", "line")))["line"]
+    carried = [name for name in pieces.columns if name not in ("file_text", "start")]
+    text = F.when(F.col("start") == 0, _unmarked_text()).otherwise(F.col("file_text"))
+    lines = pieces.select(*carried, "start", F.posexplode(F.regexp_extract_all(text, F.lit(_LINE), 0)))
+    lines = materialize(lines.withColumnRenamed("col", "line"))
+    files = OrderedGroups(["file_path"], ["start", "pos"], lines)
+
+    line, opens, stays_open = F.col("line"), F.col("opens"), F.col("stays_open")
+    effects = {"opens": ends_in_quotes(line, False).cast("int"), "stays_open": ends_in_quotes(line, True).cast("int")}
+    flipped = files.annotate(files.split(lines).withColumns(effects), flips=sum_before((opens > stays_open).cast("int")))
+    settled = files.annotate(flipped, settled=previous(F.when(opens == stays_open, opens + F.col("flips"))))
+    starts = 1 - (F.zeroifnull("settled") + F.col("flips")) % 2
+    filled = settled.where((starts == 0) | ~line.isin("\n", "\r\n", "\r"))
+
+    record = F.array_join(F.sort_array(F.collect_list(F.struct("start", "pos", "line")))["line"], "")
     records = materialize(
         files.annotate(filled, starts_before=sum_before(starts))
-        .groupBy("uri", (F.col("starts_before") + starts - 1).alias("record_no"))
-        .agg(split_cells(F.regexp_replace(F.array_join(ordered_lines, "\n"), r"\r\z", "")).alias("cells"))
+        .groupBy(*carried, (F.col("starts_before") + starts - 1).alias("record_no"))
+        .agg(split_cells(F.get(split_records(record), 0)).alias("cells"))
     )
-    headers = records.where(is_header()).select("uri", _plain_path("uri"), F.col("cells").alias("header"))
-    return lookup_join(records, describe(headers), ["uri"], spread_by=["record_no"]).drop("uri")
+    headers = records.where(is_header()).select("file_path", F.col("cells").alias("header"))
+    return lookup_join(records, headers, ["file_path"], spread_by=["record_no"])
 
 
-class CsvFiles:
-    """The files that some paths or globs name, listed once."""
+def text_records(files: DataFrame) -> DataFrame:
+    """The record table of a table with ``file_path`` and ``file_text``. Other columns are carried along."""
+    large = F.octet_length("file_text") > _whole_file_bytes(files.sparkSession)
+    if files.where(large).isEmpty():
+        return _whole_records(files)
+    shared = _shared_records(files.where(large).withColumn("start", F.lit(0)))
+    return _whole_records(files.where(~large)).unionByName(shared)
 
-    def __init__(self, spark: SparkSession, paths: Sequence[str]):
-        self._spark, self._paths = spark, paths
-        self._whole = _scan_text(spark, paths, wholetext=True)
 
-    def listing(self) -> DataFrame:
-        """The ``file_path`` of every file, empty ones included."""
-        uris = self._spark.createDataFrame(pa.table({"uri": pa.array(self._whole.inputFiles(), pa.string())}))
-        return uris.select(_plain_path("uri"))
+def file_records(files: DataFrame) -> DataFrame:
+    """The record table of a stored list of files with ``file_path`` and ``size``. Other columns are carried along.
 
-    def records(self, describe: Callable[[DataFrame], DataFrame] = lambda files: files) -> DataFrame:
-        """The record table of the files. ``describe`` adds columns that follow from ``file_path``, once per file.
+    Files up to ``spark.askmill.maxWholeFileBytes`` are parsed where they are read. Larger ones are read in
+    pieces of that size by many tasks, and give the same records.
+    """
+    spark, limit, size = files.sparkSession, _whole_file_bytes(files.sparkSession), F.col("size")
+    cost, largest = files.agg(F.zeroifnull(F.sum(size + OPEN_COST_BYTES)), F.zeroifnull(F.max(size))).first()
+    n_tasks = max(spark.sparkContext.defaultParallelism, ceil(cost / (2 * WHOLE_FILE_BYTES)))
+
+    def read(chosen: Column) -> DataFrame:
+        pieces = files.where(chosen).withColumn("start", F.explode(F.sequence(F.lit(0), size - 1, F.lit(limit))))
+        pieces = pieces.withColumn("end", F.col("start") + limit).repartition(n_tasks, "file_path", "start")
+        return with_text(pieces, "file_text").drop("size", "end")
 
-        Files up to ``spark.askmill.maxWholeFileBytes`` are parsed where they are read, without a shuffle.
-        Larger ones are split over tasks by lines, and their records are put together again.
-        """
-        large = F.col("_metadata.file_size") > int(self._spark.conf.get(WHOLE_FILE_SETTING, str(WHOLE_FILE_BYTES)))
-        small_files = self._whole.where(~large).select(_plain_path(), F.col("value").alias("file_text"))
-        records = text_records(describe(small_files))
-        # A filter on file metadata is settled by the listing, so this check reads nothing.
-        if not self._whole.where(large).rdd.getNumPartitions():
-            return records
-        lines = _scan_text(self._spark, self._paths, lineSep="\n").where(large)
-        return records.unionByName(_line_records(lines, describe))
+    records = _whole_records(read(size.between(1, limit)).drop("start"))
+    return records if largest <= limit else records.unionByName(_shared_records(read(size > limit)))
 
 
 def is_header() -> Column:
@@ -129,21 +132,12 @@ def cell(name: str) -> Column:
     return F.get("cells", F.array_position("header", name).cast("int") - 1)
 
 
-def typed_cell(name: str, na_in_text: bool = False) -> Column:
-    """A record's value with the type that the data dictionary gives it. Undocumented columns stay text."""
+def typed_cell(name: str, na_in_text: bool = False, undocumented_type: str = "string") -> Column:
+    """A record's value with the type that the data dictionary gives it, or else with ``undocumented_type``."""
     text = F.when(~is_missing(cell(name)), cell(name)) if na_in_text else cell(name)
-    return PARSERS[QUESTION_TYPES.get(name, "string")](text).alias(name)
-
-
-def distinguishable(names: Sequence[str]) -> list[str]:
-    """One-line names that Spark can tell apart: beside ``title``, a column ``Title`` becomes ``Title_1``."""
-    taken, result = {"", *QUESTION_TYPES}, []
-    for name in names:
-        candidate = one_line = " ".join(name.splitlines())
-        copy = 0
-        while name not in QUESTION_TYPES and candidate.lower() in taken:
-            copy += 1
-            candidate = f"{one_line}_{copy}"
-        taken.add(candidate.lower())
-        result.append(candidate)
-    return result
+    return PARSERS[QUESTION_TYPES.get(name, undocumented_type)](text).alias(name)
+
+
+def set_overlong_aside(records: DataFrame, quarantine: str) -> DataFrame:
+    """Write the records that have more cells than their header to the table ``quarantine``, and return that table."""
+    return save_table(records.where(is_overlong()).select("file_path", "record_no", "header", "cells"), quarantine)

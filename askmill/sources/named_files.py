@@ -11,7 +11,7 @@ import posixpath
 import re
 import sys
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 from urllib.parse import quote
 
@@ -26,6 +26,9 @@ from askmill.sources import storage
 # Tasks receive this module's code with their work, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# An empty file with this suffix hides the file or folder of the same name without it.
+UNFINISHED_SUFFIX = ".unfinished"
+
 
 def open_location(location: str) -> tuple[pafs.FileSystem, str]:
     """The Arrow file system that serves a qualified Hadoop path, and the path within it."""
@@ -68,33 +71,43 @@ def write_files(pieces: DataFrame, folder: str) -> DataFrame:
     return storage.checkpoint(written)
 
 
-def _move_task(batches: Iterator[pa.RecordBatch], source: str, target: str) -> Iterator[pa.RecordBatch]:
-    file_system, source_root = open_location(source)
-    _, target_root = open_location(target)
-    for batch in batches:
-        for name in batch["name"].to_pylist():
-            if file_system.get_file_info(f"{target_root}/{name}").type == pafs.FileType.NotFound:
-                file_system.move(f"{source_root}/{name}", f"{target_root}/{name}")
-        yield batch
+def _for_each(paths: DataFrame, folder: str, act: Callable[[pafs.FileSystem, str, str], None]) -> None:
+    """Have tasks call ``act`` with the folder's file system, its path there, and each value of a one-column table."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, root = open_location(folder)
+        for batch in batches:
+            for path in batch[0].to_pylist():
+                act(file_system, root, path)
+            yield batch
+
+    paths.mapInArrow(run, paths.schema).write.format("noop").mode("append").save()
 
 
-def move_unless_present(names: DataFrame, source: str, target: str) -> None:
-    """Move each file or folder ``name`` from one folder to another, never replacing what is there."""
-    source, target = (storage.qualified(names.sparkSession, folder) for folder in (source, target))
-    moved = names.select("name").mapInArrow(lambda batches: _move_task(batches, source, target), "name string")
-    moved.write.format("noop").mode("append").save()
+def move_into_place(files: DataFrame, staging: str, folder: str) -> None:
+    """Move each ``path`` from a staging folder directly below ``folder`` up into it.
+
+    A path is a name, or a part in a folder of that name; ``leads`` is true for one path of each name.
+    Object stores cannot move a folder, so all go file by file, while a mark hides the name from readers.
+    """
+    folder, staged = storage.qualified(files.sparkSession, folder), posixpath.basename(staging)
+    marks = files.where("leads").select(F.concat(F.substring_index("path", "/", 1), F.lit(UNFINISHED_SUFFIX)))
 
+    def move(file_system: pafs.FileSystem, root: str, path: str) -> None:
+        # A repeated task finds that some of its files have gone ahead.
+        if file_system.get_file_info(f"{root}/{staged}/{path}").is_file:
+            file_system.create_dir(posixpath.dirname(f"{root}/{path}"))
+            file_system.move(f"{root}/{staged}/{path}", f"{root}/{path}")
 
-def _read_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for location in (location for batch in batches for location in batch["file_path"].to_pylist()):
-        file_system, path = open_location(location)
-        with file_system.open_input_stream(path) as stream:
-            yield pa.record_batch({"file_path": [location], "file_text": [stream.read().decode(errors="replace")]})
+    marks = marks.toDF("mark")
+    _for_each(marks, folder, lambda file_system, root, mark: file_system.open_output_stream(f"{root}/{mark}").close())
+    _for_each(files.select("path"), folder, move)
+    _for_each(marks, folder, _clear_mark)
 
 
-def with_file_text(files: DataFrame) -> DataFrame:
-    """Each qualified ``file_path`` with its ``file_text``, for the rare names that Spark's sources refuse."""
-    return files.select("file_path").mapInArrow(_read_task, "file_path string, file_text string")
+def _clear_mark(file_system: pafs.FileSystem, root: str, mark: str) -> None:
+    if file_system.get_file_info(f"{root}/{mark}").is_file:
+        file_system.delete_file(f"{root}/{mark}")
 
 
 def unpack_files(files: DataFrame, folder: str) -> None:

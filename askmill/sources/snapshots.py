@@ -1,31 +1,29 @@
 """Finding, reading and writing CSV snapshots.
 
 A snapshot is a file that lies directly in a root folder and matches a pattern, or a folder of such a
-name that holds part files. As in a shell, names that start with a dot are hidden.
+name that holds part files. The pattern alone decides: no first character hides a name.
 """
 
 from __future__ import annotations
 
-import posixpath
+import fnmatch
 from collections.abc import Sequence
 from datetime import datetime
-from fnmatch import fnmatchcase
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askmill.functions.cells import parse_text
-from askmill.functions.columns import nulls_last
+from askmill.functions.columns import distinguishable, nulls_last
 from askmill.functions.names import name_stamp, snapshot_name
 from askmill.operators.running import with_position
 from askmill.operators.skew import spread_if_small
 from askmill.operators.tabular import first_seen_names
 from askmill.schema import SNAPSHOT_PATTERN, SNAPSHOT_PREFIX
 from askmill.sources import storage
-from askmill.sources.csv_records import CsvFiles, cell, distinguishable, is_header, is_usable, text_records
+from askmill.sources.csv_records import cell, file_records, is_header, is_usable, text_records
 from askmill.sources.dataset import write_csv
-from askmill.sources.named_files import with_file_text
+from askmill.sources.listing import list_files
 
 
 def standard_roots(top_folder: str) -> list[str]:
@@ -52,60 +50,44 @@ class SnapshotSet:
             raise ValueError("snapshots need at least one root folder and a pattern without folders")
         self.spark = spark
         self.roots = list(dict.fromkeys(storage.qualified(spark, root) for root in roots))
-        self._pattern = pattern
-        globs = (f"{storage.escape_glob(root)}/{pattern}" for root in self.roots)
-        self._globs = [glob for glob in globs if any(storage.glob(spark, glob))]
-        self._files = CsvFiles(spark, self._globs)
-        self._underscored = self._find_underscored()
+        self.files = storage.checkpoint(list_files(spark, self.roots, pattern))
 
     def is_empty(self) -> bool:
-        return not self._globs
-
-    def _find_underscored(self) -> DataFrame | None:
-        """The matching files whose names start with an underscore, which Spark's file sources would skip."""
-        found = (path for root in self.roots for path in storage.glob(self.spark, f"{storage.escape_glob(root)}/_*"))
-        matching = [path for path in found if fnmatchcase(posixpath.basename(path), self._pattern)]
-        return self.spark.createDataFrame(pa.table({"file_path": matching})) if matching else None
-
-    def _located(self, files: DataFrame) -> DataFrame:
-        """Add the ``root_rank`` and ``snapshot`` name of each ``file_path``."""
-        roots = F.lit(self.roots)
-        steps = F.split("file_path", "/")
-
-        def root_rank(depth: int) -> Column:
-            return F.array_position(roots, F.array_join(F.slice(steps, 1, F.size(steps) - depth), "/")) - 1
-
-        is_part = root_rank(1) < 0
-        return files.withColumns(
-            {
-                "root_rank": F.when(is_part, root_rank(2)).otherwise(root_rank(1)).cast("int"),
-                "snapshot": F.element_at(steps, F.when(is_part, -2).otherwise(-1)),
-            }
-        )
+        return self.files.isEmpty()
 
     def manifest(self) -> DataFrame:
         """One row per snapshot, blank ones included: ``root_rank``, ``snapshot``, ``file_path`` and ``file_rank``."""
-        files = self._files.listing()
-        files = self._located(files if self._underscored is None else files.union(self._underscored))
         path = F.concat_ws("/", F.get(F.lit(self.roots), "root_rank"), "snapshot")
-        snapshots = files.select("root_rank", "snapshot", path.alias("file_path")).distinct()
-        return with_position(snapshots, "file_rank", merge_order(), sample_from=files)
+        snapshots = self.files.select("root_rank", "snapshot", path.alias("file_path")).distinct()
+        return with_position(snapshots, "file_rank", merge_order(), sample_from=self.files)
 
     def records(self) -> DataFrame:
         """The record table of all snapshots, with each record's ``root_rank`` and ``snapshot``."""
-        records = self._files.records(describe=self._located)
-        if self._underscored is None:
-            return records
-        return records.unionByName(text_records(self._located(with_file_text(self._underscored))))
+        return file_records(self.files.drop("landed_at"))
+
+
+def with_logged_landings(files: DataFrame, landing_log: DataFrame | None, top_folder: str) -> DataFrame:
+    """Listed files, with ``landed_at`` taken from a log of relative ``file_path`` where it has them.
 
+    Copying or restoring a folder changes its files' modification times, which otherwise say when they landed.
+    """
+    if landing_log is None:
+        return files
+    path = F.concat_ws("/", F.lit(storage.qualified(files.sparkSession, top_folder)), "file_path").alias("file_path")
+    logged = landing_log.groupBy(path).agg(F.min("landed_at").alias("logged_at"))
+    landed_at = F.coalesce("logged_at", "landed_at")
+    return files.join(logged, "file_path", "left").withColumn("landed_at", landed_at).select(files.columns)
 
-def packed_snapshot_records(files: DataFrame) -> DataFrame:
+
+def packed_snapshot_records(files: DataFrame, pattern: str = SNAPSHOT_PATTERN) -> DataFrame:
     """Like ``SnapshotSet.records`` for the standard roots, from a table of relative ``file_path`` and ``file_text``."""
-    snapshots = files.where(F.col("file_path").rlike(r"\A(?:data/)?[^/]*raw_[^/]*\.csv\z"))
+    name = F.substring_index("file_path", "/", -1)
+    # Python writes the very end of the text as \Z, and Java as \z.
+    matches = name.rlike(rf"\A{fnmatch.translate(pattern)}\z") & F.col("file_path").rlike(r"\A(?:data/)?[^/]*\z")
     return text_records(
-        spread_if_small(snapshots, "file_path").select(
+        spread_if_small(files.where(matches), "file_path").select(
             F.col("file_path").contains("/").cast("int").alias("root_rank"),
-            F.substring_index("file_path", "/", -1).alias("snapshot"),
+            name.alias("snapshot"),
             "file_path",
             "file_text",
         )
@@ -113,7 +95,10 @@ def packed_snapshot_records(files: DataFrame) -> DataFrame:
 
 
 def stack_records(records: DataFrame) -> DataFrame:
-    """The usable records of snapshots as one table of text, with a column for every header name in first-seen order."""
+    """The usable records of snapshots as one table of text, with a column for every header name in first-seen order.
+
+    Overlong records have no place in it; ``set_overlong_aside`` keeps those.
+    """
     origin = ["file_path", "record_no"]
     names = first_seen_names(records.where(is_header()), "header", [*merge_order(), "file_path"])
     table = records.where(is_usable()).select(*origin, *[parse_text(cell(name)) for name in names])

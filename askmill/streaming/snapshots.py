@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,18 +11,20 @@ from pyspark.sql import functions as F
 from askmill.operators.dedupe import dedupe_by_key
 from askmill.schema import QUESTION_COLUMNS, QUESTION_SCHEMA, SNAPSHOT_PATTERN
 from askmill.sources import storage
-from askmill.sources.csv_records import CsvFiles, is_overlong, is_usable, typed_cell
-from askmill.sources.snapshots import relative_to
-from askmill.streaming.job import ANY_AGE, StreamJob
+from askmill.sources.csv_records import file_records, is_overlong, is_usable, typed_cell
+from askmill.sources.folder_watch import FolderWatch
+from askmill.sources.listing import FILE_SCHEMA
+from askmill.sources.snapshots import relative_to, with_logged_landings
+from askmill.streaming.job import StreamJob
 
 
 class SnapshotMerger(StreamJob):
     """Watches folders of snapshots and appends each question to the dataset the first time it lands.
 
-    Files arrive by modification time, then path. The stream carries only their names; each batch is
-    read like a batch merge, so every file keeps its own header and a huge one is shared by many tasks.
-    ``subfolders`` are relative to ``top_folder``, as is the ``file_path`` of the stored rows. Names that
-    start with ``_`` or ``.`` are ignored, so a writer can use one until its file is complete.
+    Snapshots are found and read exactly as in a batch merge, so a writer should give a file a matching
+    name only once it is complete. They arrive by modification time, or by the time in ``landing_log``
+    where it has one, then by path. ``subfolders`` are relative to ``top_folder``, as is the ``file_path``
+    of the log and of the stored rows.
     """
 
     output_mode = "append"
@@ -33,36 +36,36 @@ class SnapshotMerger(StreamJob):
         folder: str,
         pattern: str = SNAPSHOT_PATTERN,
         subfolders: Sequence[str] = ("data",),
-        **options,
+        landing_log: DataFrame | None = None,
     ):
-        super().__init__(spark, folder, **options)
+        super().__init__(spark, folder)
         self.top_folder = storage.qualified(spark, top_folder)
-        self.patterns = [pattern, *(f"{storage.escape_glob(name)}/{pattern}" for name in subfolders)]
+        self.roots = [self.top_folder, *(f"{self.top_folder}/{name}" for name in subfolders)]
+        self.pattern, self.landing_log = pattern, landing_log
         origin = "file_path string, record_no bigint"
-        self.dataset = self._table("dataset", f"{origin}, {QUESTION_SCHEMA}")
+        self.files = self._table("files", f"{FILE_SCHEMA}, batch_id bigint")
+        self.dataset = self._table("dataset", f"{origin}, {QUESTION_SCHEMA}", order="coalesce(question_id, 0)")
         self.quarantine = self._table("quarantine", f"{origin}, header array<string>, cells array<string>")
 
     def stream(self) -> DataFrame:
-        reader = self.spark.readStream.format("binaryFile").options(maxFilesPerTrigger=self.files_per_batch, **ANY_AGE)
-        reader = reader.schema("path string, modificationTime timestamp, length bigint, content binary")
-        files = reader.load(storage.escape_glob(self.top_folder) + "/{" + ",".join(self.patterns) + "}")
-        return files.select(F.col("path").alias("file_path"), F.col("modificationTime").alias("landed_at"))
+        self.spark.dataSource.register(FolderWatch)
+        return self.spark.readStream.format(FolderWatch.name()).load(roots=json.dumps(self.roots), pattern=self.pattern)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        # A batch has at most files_per_batch rows, so it can be both listed and broadcast.
-        paths = [storage.escape_glob(file.file_path) for file in batch.collect()]
-        records = CsvFiles(self.spark, paths).records().join(F.broadcast(batch), "file_path")
-        with storage.cached(relative_to(records, self.top_folder)) as records:
+        # The new files are stored first, so that a replay works on the same ones even if more have landed since.
+        unread = batch.join(self.files.read(before=batch_id), "file_path", "left_anti")
+        unread = with_logged_landings(unread, self.landing_log, self.top_folder)
+        self.files.add(unread.withColumn("batch_id", F.lit(batch_id)), batch_id)
+        files = self.files.read().where(F.col("batch_id") == batch_id).select("file_path", "size", "landed_at")
+
+        with storage.temporary_table(relative_to(file_records(files), self.top_folder)) as records:
             self.quarantine.add(records.where(is_overlong()), batch_id)
 
             arrival = ["landed_at", "file_path", "record_no"]
             copies = records.where(is_usable()).select(*arrival, *map(typed_cell, QUESTION_COLUMNS))
-            stored = self.dataset.read(before=batch_id).select(F.col("question_id").alias("stored_id"))
-            same_id = F.col("question_id").eqNullSafe(F.col("stored_id"))
-            # With the stored ids narrowed to the batch's first, a small batch does not make Spark shuffle them.
-            known = stored.join(copies.select("question_id").distinct(), same_id, "left_semi")
+            stored = self.dataset.near(copies, before=batch_id).select(F.col("question_id").alias("stored_id"))
             first_copies = dedupe_by_key(copies, ["question_id"], arrival)
-            self.dataset.add(first_copies.join(known, same_id, "left_anti"), batch_id)
+            self.dataset.add(first_copies.join(stored, F.expr("question_id <=> stored_id"), "left_anti"), batch_id)
 
     def result(self) -> DataFrame:
         return self.dataset.read()

@@ -36,8 +36,7 @@ BAD_RESPONSES = [
 
 
 class AwkwardTables:
-    def __init__(self, seed: int, odd_prefix: str = "_"):
-        self.odd_prefix = odd_prefix
+    def __init__(self, seed: int):
         self.random = random.Random(seed)
 
     def write(self, folder: str) -> None:
@@ -187,14 +186,14 @@ class AwkwardTables:
             writer.writerow(self.random.choice([cells] * 12 + [cells[:-2], [*cells, ""], []]))
         return text.getvalue()
 
-    def snapshot_files(self) -> list[dict]:
+    def snapshot_files(self) -> list[tuple]:
         names = [
             "raw_10_20260102_0900.csv",
             "raw_9_20260102_0900.csv",
             "pc_raw_10_20260101_0900.csv",
             "raw_10_20260101_0900 (2).csv",
             "raw_[a]+%41 é{b,c}.csv",
-            f"{self.odd_prefix}raw_10_20251231_0900.csv",
+            "_raw_10_20251231_0900.csv",
             "Raw_10_20250101_0900.csv",
             "raw_10_20250101_0900.csv.tmp",
         ]
@@ -202,4 +201,6 @@ class AwkwardTables:
         texts = {f"{folder}{name}": self.csv_text(10) for folder in folders for name in names}
         texts |= {"raw_0_20260103_0900.csv": "", "data/raw_blank.csv": "\r\n\n", "raw_head.csv": self.csv_text(0)}
         texts["data/raw_200_20260104_0900.csv"] = self.csv_text(200)
-        return [{"file_path": path, "landed_at": self.moment(), "file_text": text} for path, text in texts.items()]
+        files = [(path, self.moment(), text) for path, text in texts.items()]
+        odd_names = [".raw_1_20260230_0900.csv", "data/raw_1_2026-01-01T09:00.csv", "log 09:00.txt"]
+        return files + [(name, instant(START), f"question_id\n{900 + n}\n") for n, name in enumerate(odd_names)]

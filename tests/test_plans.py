@@ -34,9 +34,15 @@ def test_payloads_are_classified_before_the_shuffle(plan_of):
     assert shuffles and not any("payload" in columns for columns in shuffles)
 
 
-def test_snapshot_files_are_parsed_in_one_scan_without_python_or_a_shuffle(plan_of):
-    plan = plan_of("read_snapshots")
-    assert plan.count(") Scan text") == 1 and not re.search("Exchange|Python|Arrow", plan)
+def test_snapshot_files_are_read_once_and_only_their_names_are_shuffled(plan_of):
+    plan = plan_of("snapshot_file_counts")
+    assert plan.count(") MapInArrow") == 1 and "EvalPython" not in plan
+    assert not any({"file_text", "cells"} & set(columns) for columns in shuffled_columns(plan))
+
+
+@pytest.mark.parametrize("name", ["append_unseen_questions", "upsert_fresher_questions"])
+def test_a_refreshed_dataset_is_read_back_without_a_shuffle(plan_of, name):
+    assert not re.search("Exchange|Join", plan_of(name))
 
 
 def test_the_archive_is_read_in_full_only_once(plan_of):

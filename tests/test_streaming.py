@@ -154,17 +154,20 @@ def test_the_first_copy_to_land_stays_in_the_dataset(spark, tmp_path, folder):
 
     land("data/raw_z [1]+%41.csv", 2e9, "title,question_id\n\ntoo,long,\nfirst,1\nno id,\n")
     land("raw_a.csv", 2e9 + 1, "question_id,title\n1.0,second\n")
-    land("_raw_unfinished.csv", 2e9, "question_id\n8\n")
+    land("_raw_odd name.csv", 2e9, "question_id\n8\n")
     land("old/raw_b.csv", 2e9, "question_id\n9\n")
     SnapshotMerger(spark, str(top), folder).catch_up()
     land("raw_copied_with_its_old_time.csv", 1e9, "question_id,title\n1,third\nNA,no id again\n2\n")
     stop_after_writing(SnapshotMerger(spark, str(top), folder))
+    land("raw_landed_during_the_stop.csv", 1, "question_id\n2\n3\n")
 
     job = SnapshotMerger(spark, str(top), folder)
     assert tuples(job.catch_up(), "question_id", "title", "file_path", "record_no") == [
         (None, "no id", "data/raw_z [1]+%41.csv", 3),
         (1, "first", "data/raw_z [1]+%41.csv", 2),
         (2, None, "raw_copied_with_its_old_time.csv", 3),
+        (3, None, "raw_landed_during_the_stop.csv", 2),
+        (8, None, "_raw_odd name.csv", 1),
     ]
     assert tuples(job.quarantine.read(), "record_no", "cells") == [(1, ["too", "long", ""])]
 
