@@ -23,6 +23,13 @@ def name_stamp(name: ColumnOrName) -> Column:
     return F.regexp_substr(name, F.lit(r"[0-9]{8}_[0-9]{4}(?=\.csv\z)"))
 
 
+def saved_at(name: ColumnOrName) -> Column:
+    """The instant that a name's stamp gives in UTC; null if it has none or no such time exists."""
+    fields = ((1, 4), (5, 2), (7, 2), (10, 2), (12, 2))
+    year, *rest = (F.substring(name_stamp(name), start, length).cast("int") for start, length in fields)
+    return F.try_make_timestamp(F.nullif(year, F.lit(0)), *rest, F.lit(0), F.lit("UTC"))
+
+
 def claimed_rows(name: ColumnOrName) -> Column:
     """The row count that a name states, or null."""
     return F.regexp_extract(name, r"raw_([0-9]+)_[0-9]{8}_[0-9]{4}\.csv\z", 1).try_cast("bigint")
@@ -38,8 +45,13 @@ def name_with_run(run_id: ColumnOrName, name: ColumnOrName) -> Column:
 
 
 def run_in_name(stored_name: ColumnOrName) -> Column:
-    return F.url_decode(F.substring_index(stored_name, _RUN_SEPARATOR, 1))
+    return F.try_url_decode(F.substring_index(stored_name, _RUN_SEPARATOR, 1))
 
 
 def name_without_run(stored_name: ColumnOrName) -> Column:
     return F.substring_index(stored_name, _RUN_SEPARATOR, -1)
+
+
+def rows_in_stored_name(stored_name: ColumnOrName) -> Column:
+    """The row count in a name that ``snapshot_name`` made, whatever its prefix."""
+    return F.try_element_at(F.split(stored_name, "_"), F.lit(-3)).try_cast("bigint")

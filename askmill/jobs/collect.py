@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from askmill.functions.cells import format_record
 from askmill.functions.columns import floor_div
-from askmill.functions.names import name_with_run, name_without_run, run_in_name, snapshot_name
+from askmill.functions.names import name_with_run, name_without_run, rows_in_stored_name, run_in_name, snapshot_name
 from askmill.operators.pages import filter_site, kept_payloads, long_runs, requested_pages, summarise_runs
+from askmill.operators.skew import HotKeys
 from askmill.schema import MAIN_SITE, QUESTION_COLUMNS, REQUIRED_COLUMNS, SNAPSHOT_PREFIX
 from askmill.sources import storage
 from askmill.sources.csv_records import is_header, typed_cell
-from askmill.sources.named_files import move_unless_present, write_files
+from askmill.sources.listing import list_files
+from askmill.sources.named_files import move_into_place, write_files
 from askmill.sources.snapshots import SnapshotSet
 from askmill.sources.tables import read_pages, read_runs
 
@@ -21,11 +23,17 @@ ROWS_PER_FILE = 25_000
 
 
 def collect(
-    spark: SparkSession, pages_path: str, runs_path: str, site: str, output: str, file_format: str = "parquet"
+    spark: SparkSession,
+    pages_path: str,
+    runs_path: str,
+    site: str,
+    output: str,
+    file_format: str = "parquet",
+    prefix: str = SNAPSHOT_PREFIX,
 ) -> DataFrame:
     """Save the runs of one site from landed files; see ``collect_snapshots``."""
     pages, runs = read_pages(spark, pages_path, file_format), read_runs(spark, runs_path, file_format)
-    return collect_snapshots(pages, runs, output, site)
+    return collect_snapshots(pages, runs, output, site, prefix)
 
 
 def collect_snapshots(
@@ -40,14 +48,17 @@ def collect_snapshots(
 
     A run keeps whole pages from page 1 until a page is bad or missing, or its row budget is reached.
     Returns a report with one row per run that has a response of the site: its ``snapshot`` (null if it
-    kept nothing), ``n_rows``, ``n_columns`` and ``stop_reason``.
+    kept nothing), ``n_rows``, ``n_columns`` and ``stop_reason``. A run is saved only once, so after late
+    pages its snapshot lacks ``n_unsaved`` of its rows; ``resume_collection`` waits for such pages instead.
     """
     pages = filter_site(pages, site)
-    requested = storage.checkpoint(requested_pages(pages, runs))
-    saved = save_snapshots(pages, requested, runs, output, prefix, rows_per_file)
-    summary = summarise_runs(requested, runs_with_pages(runs, pages))
-    report = summary.join(saved, "run_id", "left").select("run_id", "snapshot", "n_rows", "n_columns", "stop_reason")
-    return report.fillna(0)
+    hot = long_runs(pages)
+    requested = storage.checkpoint(requested_pages(pages, runs, hot=hot))
+    saved = save_snapshots(pages, requested, runs, hot, output, prefix, rows_per_file)
+    report = summarise_runs(requested, runs_with_pages(runs, pages)).join(saved, "run_id", "left").fillna(0)
+    return report.selectExpr(
+        "run_id", "snapshot", "n_rows", "n_columns", "stop_reason", "greatest(rows_collected - n_rows, 0) AS n_unsaved"
+    )
 
 
 def runs_with_pages(runs: DataFrame, pages: DataFrame) -> DataFrame:
@@ -58,6 +69,7 @@ def save_snapshots(
     pages: DataFrame,
     requested: DataFrame,
     runs: DataFrame,
+    hot: HotKeys,
     output: str,
     prefix: str = SNAPSHOT_PREFIX,
     rows_per_file: int = ROWS_PER_FILE,
@@ -65,16 +77,20 @@ def save_snapshots(
     """Write the kept pages among ``requested``; return ``run_id``, ``snapshot``, ``n_columns`` and ``n_rows``.
 
     Snapshots are written in a hidden folder and then moved, so each appears whole or not at all.
-    Their names start with the run id, and one that exists already is left as it is.
+    Their names start with the run id. A run that has a snapshot already keeps it, and is reported with it.
     """
     parsed = kept_payloads(pages, requested).select("run_id", "rows_before", "n_items", _item_cells().alias("items"))
-    with storage.cached(parsed), storage.staging_folder(pages.sparkSession, output) as staging:
-        layouts = storage.checkpoint(_layouts(parsed, runs, prefix))
-        placed = long_runs(requested).join(parsed, layouts, ["run_id"], spread_by=["rows_before"])
+    spark = pages.sparkSession
+    stored = list_files(spark, [storage.qualified(spark, output)], "*~*.csv")
+    stored = stored.groupBy(run_in_name("snapshot").alias("run_id")).agg(F.min("snapshot").alias("saved_before"))
+    with storage.cached(parsed), storage.staging_folder(spark, output) as staging:
+        layouts = storage.checkpoint(_layouts(parsed, runs, prefix).join(stored, "run_id", "left"))
+        placed = hot.join(parsed, layouts.where("saved_before IS NULL"), ["run_id"], spread_by=["rows_before"])
         files = write_files(_csv_pieces(placed, rows_per_file), staging)
-        move_unless_present(layouts.select(F.col("snapshot").alias("name")), staging, output)
-    written = files.groupBy(F.substring_index("path", "/", 1).alias("snapshot")).agg(F.sum("n_rows").alias("n_rows"))
-    return layouts.select("run_id", "snapshot", F.size("columns").alias("n_columns")).join(written, "snapshot")
+        move_into_place(files.withColumn("leads", ~F.col("path").rlike("/part-0*[1-9]")), staging, output)
+    snapshot = F.coalesce("saved_before", "snapshot")
+    sizes = F.size("columns").alias("n_columns"), rows_in_stored_name(snapshot).alias("n_rows")
+    return layouts.select("run_id", snapshot.alias("snapshot"), *sizes)
 
 
 def _item_cells() -> Column:

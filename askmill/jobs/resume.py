@@ -36,12 +36,12 @@ def resume_collection(
 
     hot = long_runs(pages)
     open_pages = hot.join(pages, open_runs.select("run_id"), ["run_id"], spread_by=["page"], how="left_semi")
-    requested = materialize(requested_pages(open_pages, open_runs, sample_from=pages))
+    requested = materialize(requested_pages(open_pages, open_runs, sample_from=pages, hot=hot))
     summary = materialize(summarise_runs(requested, open_runs))
     pending = F.col("stop_reason") == "missing_page"
     finished = summary.where(~pending).select("run_id")
     complete = hot.join(requested, finished, ["run_id"], spread_by=["page"], how="left_semi")
-    saved = save_snapshots(open_pages, complete, open_runs, output)
+    saved = save_snapshots(open_pages, complete, open_runs, hot, output)
 
     ledger.add(
         summary.join(saved, "run_id", "left").select(

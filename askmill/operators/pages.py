@@ -6,28 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askmill.functions.columns import floor_div
+from askmill.functions.strict_json import parse_strictly, variant_of
 from askmill.operators.running import sum_before, with_running
 from askmill.operators.skew import HotKeys, lookup_join
 from askmill.schema import PAGE_SIZE, ROW_BUDGET
 
 PAGE_KEY = ["run_id", "page"]
 
-_END_MARK = "end_of_payload"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-
 
 def request_failed() -> Column:
     return ~F.col("status_code").eqNullSafe(200)
 
 
-def _enveloped_payload() -> Column:
-    """The payload inside an object that closes with an end mark.
-
-    Spark's parsers ignore whatever follows a JSON value; finding the mark proves that nothing did.
-    """
-    return F.concat(F.lit('{"payload":'), "payload", F.lit(f',"{_END_MARK}":true}}'))
-
-
 def check_pages(pages: DataFrame, item_type: str = "struct<>") -> DataFrame:
     """Add ``page_class``, ``n_items`` and ``items``. Only the fields named in ``item_type`` are decoded.
 
@@ -35,26 +25,21 @@ def check_pages(pages: DataFrame, item_type: str = "struct<>") -> DataFrame:
     ``exhausted`` (``items`` is not a non-empty array) and ``ok``. Only ``ok`` pages have items.
     An ordinary page is parsed once; any other is parsed again without a schema to see what it is.
     """
-    envelope = f"payload struct<items: array<{item_type}>>, {_END_MARK} boolean"
-    items = F.col("_typed.payload.items")
-    ordinary = F.coalesce(F.col("_typed")[_END_MARK] & (F.array_size(items) > 0), F.lit(False))
-
-    def untyped(path: str, kind: str) -> Column:
-        return F.try_variant_get("_untyped", path, kind)
-
-    any_items = untyped("$.payload.items", "array<variant>")
+    items = F.col("_typed.items")
+    ordinary = F.coalesce(F.array_size(items) > 0, F.lit(False))
+    any_items = F.try_variant_get("_untyped", "$.items", "array<variant>")
     n_items = F.when(ordinary, F.array_size(items)).otherwise(F.array_size(any_items))
     page_class = (
         F.when(request_failed(), "http_error")
         .when(ordinary, "ok")
-        .when(untyped(f"$.{_END_MARK}", "boolean").isNull(), "bad_json")
-        .when(untyped("$.payload.items", "variant").isNull(), "api_error")
+        .when(F.col("_untyped").isNull(), "bad_json")
+        .when(F.try_variant_get("_untyped", "$.items", "variant").isNull(), "api_error")
         .when(n_items > 0, "ok")
         .otherwise("exhausted")
     )
     return (
-        pages.withColumn("_typed", F.when(~request_failed(), F.from_json(_enveloped_payload(), envelope, _STRICT)))
-        .withColumn("_untyped", F.when(~ordinary, F.try_parse_json(_enveloped_payload())))
+        pages.withColumn("_typed", F.when(~request_failed(), parse_strictly("payload", f"items: array<{item_type}>")))
+        .withColumn("_untyped", F.when(~ordinary, variant_of("payload")))
         .withColumn("page_class", page_class)
         .withColumn("n_items", F.when(F.col("page_class") == "ok", n_items).otherwise(0).cast("bigint"))
         .withColumn("items", F.when(ordinary, items))
@@ -104,19 +89,25 @@ def row_budget() -> Column:
     return F.coalesce("max_rows", F.lit(ROW_BUDGET))
 
 
-def requested_pages(pages: DataFrame, runs: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
-    """The classified pages that each run got to: those it keeps, and the one that stopped it, if any."""
+def requested_pages(
+    pages: DataFrame, runs: DataFrame, sample_from: DataFrame | None = None, hot: HotKeys | None = None
+) -> DataFrame:
+    """The classified pages that each run got to: those it keeps, and the one that stopped it, if any.
+
+    ``hot`` are the pages' ``long_runs``, for callers that have them already.
+    """
     sample_from = pages if sample_from is None else sample_from
-    budgets = runs.select("run_id", row_budget().alias("budget"))
-    outcomes = lookup_join(classify_pages(pages), budgets, ["run_id"], spread_by=["page"], sample_from=sample_from)
-    requested = take_row_budget(page_progress(outcomes, sample_from), F.col("budget")).where("reached")
-    return requested.drop("budget")
+    hot = hot or long_runs(sample_from)
+    outcomes = hot.join(classify_pages(pages), runs.select("run_id", row_budget().alias("budget")), ["run_id"], ["page"])
+    progress = page_progress(outcomes, sample_from if hot.hashes else sample_from.limit(0))
+    return take_row_budget(progress, F.col("budget")).where("reached").drop("budget")
 
 
 def kept_payloads(pages: DataFrame, requested: DataFrame) -> DataFrame:
     """The payload of every page that its run keeps, once, with its ``rows_before`` and ``n_items``."""
     kept = take_until_failure(requested).select(*PAGE_KEY, "rows_before", "n_items")
-    return pages.select(*PAGE_KEY, "payload").dropDuplicates(PAGE_KEY).join(kept, PAGE_KEY)
+    answered = pages.where(F.col("status_code") == 200).select(*PAGE_KEY, "payload")
+    return answered.join(kept, PAGE_KEY).dropDuplicates(PAGE_KEY)
 
 
 def explode_items(kept: DataFrame, item_type: str = "string") -> DataFrame:

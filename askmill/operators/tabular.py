@@ -6,16 +6,18 @@ import re
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructType
+from pyspark.sql.types import ArrayType, MapType, StructField, StructType
 
-from askmill.functions.cells import PARSERS, fitting_type, is_missing
-from askmill.functions.columns import ColumnOrName, as_column, named, sort_key
+from askmill.functions.cells import PARSERS, TYPE_NAMES, fitting_type, is_missing
+from askmill.functions.columns import ColumnOrName, as_column, distinguishable, named, sort_key
 from askmill.schema import REQUIRED_COLUMNS
 
-_PLAIN_TYPES = {"OBJECT": "STRUCT", "VOID": "STRING", "VARIANT": "STRING", "DECIMAL": "DOUBLE"}
-_FIELD_OR_TYPE = re.compile(r"`[^`]*`|\w+:|(OBJECT|VOID|VARIANT|DECIMAL)(?:\(\d+,\d+\))?")
+_PLAIN_TYPES = {"OBJECT": "STRUCT", "VOID": "STRING", "VARIANT": "STRING"}
+_FIELD_OR_TYPE = re.compile(r"`[^`]*`|\w+:|OBJECT|VOID|VARIANT|DECIMAL\((\d+),(\d+)\)")
+# The digits of a 64-bit integer, and the digits that Spark allows for one when it widens it to a decimal.
+_LONG_DIGITS, _WIDENED_LONG_DIGITS = 19, 20
 
 
 def require_columns(columns: Iterable[str], what: str) -> None:
@@ -42,6 +44,15 @@ def first_seen_names(rows: DataFrame, names: ColumnOrName, order: Sequence[Colum
     return first_places.agg(F.sort_array(F.collect_list(F.struct("place", "name")))["name"]).first()[0]
 
 
+def _plain_type(match: re.Match) -> str:
+    """A variant's type as a column type. Decimals become doubles, unless they hold integers beyond 64 bits."""
+    if not match[1]:
+        return _PLAIN_TYPES.get(match[0], match[0])
+    precision, scale = int(match[1]), int(match[2])
+    beyond_long = precision - scale > _WIDENED_LONG_DIGITS or (scale == 0 and precision >= _LONG_DIGITS)
+    return match[0] if beyond_long else "DOUBLE"
+
+
 def infer_record_schema(records: DataFrame, order: Sequence[ColumnOrName]) -> StructType:
     """The fields found in any JSON object of the ``item`` column, in first-seen order."""
     described = records.agg(F.schema_of_variant_agg(F.try_parse_json("item"))).first()[0]
@@ -49,17 +60,23 @@ def infer_record_schema(records: DataFrame, order: Sequence[ColumnOrName]) -> St
         return StructType()
     if not described.startswith("OBJECT"):
         raise ValueError("every item must be a JSON object")
-    fields = StructType.fromDDL(_FIELD_OR_TYPE.sub(lambda match: _PLAIN_TYPES.get(match[1], match[0]), described))
+    fields = StructType.fromDDL(_FIELD_OR_TYPE.sub(_plain_type, described))
     return StructType([fields[name] for name in first_seen_names(records, F.json_object_keys("item"), order)])
 
 
 def records_to_table(
     records: DataFrame, schema: StructType | str | None = None, order: Sequence[ColumnOrName] = ("run_id", "row_pos")
 ) -> DataFrame:
-    """Replace the JSON column ``item`` by one typed column per field. Nested values stay nested."""
-    fields = F.from_json("item", infer_record_schema(records, order) if schema is None else schema)
-    others = [named(name) for name in records.columns if name != "item"]
-    return records.withColumn("item", fields).select(*others, "item.*")
+    """Replace the JSON column ``item`` by one typed column per field. Nested values stay nested.
+
+    A field whose name is taken, or differs from another only in case, gets a suffix such as ``_1``.
+    """
+    schema = infer_record_schema(records, order) if schema is None else schema
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    others = [name for name in records.columns if name != "item"]
+    names = distinguishable([*others, *schema.names])[len(others) :]
+    renamed = StructType([StructField(name, field.dataType) for name, field in zip(names, schema)])
+    return records.withColumn("item", F.from_json("item", schema).cast(renamed)).select(*map(named, others), "item.*")
 
 
 def encode_nested(table: DataFrame) -> DataFrame:
@@ -87,6 +104,19 @@ def coerce_types(table: DataFrame, types: Mapping[str, str] | None = None, na_in
     return table.withColumns({name: typed(name) for name in text_columns})
 
 
+def typed_cells(table: DataFrame, columns: Mapping[str, Column]) -> Column:
+    """A row's cells as an array of ``column_name``, ``stored_type`` and one value field per type, such as ``float_value``."""
+
+    def described(name: str, column: Column, own_type: str) -> Column:
+        values = {f"{label}_value": column if kind == own_type else F.lit(None).cast(kind) for kind, label in TYPE_NAMES.items()}
+        fields = {"column_name": F.lit(name), "stored_type": F.lit(TYPE_NAMES[own_type]), **values}
+        return F.struct(*[value.alias(field) for field, value in fields.items()])
+
+    types = [kind for _, kind in table.select(*columns.values()).dtypes]
+    cells = list(map(described, columns, columns.values(), types))
+    return F.array(*cells) if cells else F.array_repeat(described("", F.lit(""), "string"), 0)
+
+
 def unique_count(table: DataFrame, keys: Sequence[str] = ("question_id",)) -> DataFrame:
     """The exact number of different keys, where null counts as one value."""
     return table.select(*keys).distinct().agg(F.count("*").alias("unique_questions"))

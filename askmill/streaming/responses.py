@@ -30,7 +30,7 @@ class ApiHealth(StreamJob):
         super().__init__(spark, folder, **options)
         self.landing = landing
         schema = "site string, window_start timestamp, n_requests bigint, n_failed bigint, n_throttled bigint"
-        self.windows = self._table("windows", schema, ["site", "window_start"])
+        self.windows = self._table("windows", schema, ["site", "window_start"], order="unix_seconds(window_start)")
 
     def stream(self) -> DataFrame:
         return first_arrivals(self._landed(self.landing, "api_responses").drop("payload"), PAGE_KEY)
@@ -86,7 +86,7 @@ class PageCollector(StreamJob):
 
         # What is left of each run is treated as a run of its own, from page 1 and with the budget that remains.
         rest = hot.join(pages, runs, ["run_id"], ["page"]).withColumn("page", F.col("page") - F.col("pages_done"))
-        requested = checkpoint(requested_pages(rest, runs))
+        requested = checkpoint(requested_pages(rest, runs, hot=hot))
 
         kept = hot.join(kept_payloads(rest, requested), runs, ["run_id"], ["page"]).withColumns(
             {"page": F.col("page") + F.col("pages_done"), "rows_before": F.col("rows_before") + F.col("rows_done")}

@@ -11,6 +11,7 @@ from askmill.jobs import collect, rebuild
 from askmill.jobs.resume import resume_collection
 from askmill.operators.pages import classify_pages
 from askmill.plans import collection, sql
+from askmill.sources import named_files
 from askmill.sources.versioned import VersionedTable
 from tests.responses import NOON, response, responses, run
 from tests.support import data_dir, interrupt, run_sql, table, tuples
@@ -66,6 +67,9 @@ def test_unusual_payloads_are_classified_by_their_json_alone(spark):
         '{"items": [{"a": 01}, {}]}': ("bad_json", 0),
         '{"items": [{}]}}': ("bad_json", 0),
         '{"items": [{}]': ("bad_json", 0),
+        '{"items": [{"question_id": 1}]},"has_more":true': ("bad_json", 0),
+        '{"items": [{}]}, {"items": [{}]}': ("bad_json", 0),
+        '{"items": [{}]}, {"hash_of_the_text": 0}]': ("bad_json", 0),
     }
     pages = table(spark, "api_responses", responses("a", *[(200, payload) for payload in cases]))
     found = [row[1:] for row in tuples(classify_pages(pages), "page", "page_class", "n_items")]
@@ -79,7 +83,7 @@ def test_a_snapshot_has_its_own_columns_and_its_rows_in_order(spark, tmp_path):
     report = collect.collect_snapshots(*inputs(spark, pages[::-1], [run("a"), run("b"), run("c")]), str(tmp_path))
 
     name = "a~raw_3_20260102_1200.csv"
-    assert tuples(report) == [("a", name, 3, 6, "missing_page"), ("b", None, 0, 0, "http_error")]
+    assert tuples(report) == [("a", name, 3, 6, "missing_page", 0), ("b", None, 0, 0, "http_error", 0)]
     assert list(listing(tmp_path)) == [name]
     with open(tmp_path / name, newline="", encoding="utf-8") as file:
         assert list(csv.reader(file)) == [
@@ -98,6 +102,25 @@ def test_no_snapshot_is_ever_overwritten(spark, tmp_path):
     assert len(before) == 2 and listing(tmp_path) == before
 
 
+def test_a_run_is_not_saved_again_after_late_pages(spark, tmp_path):
+    runs = [run("a"), run("b")]
+    collect.collect_snapshots(*inputs(spark, responses("a", 2), runs), str(tmp_path))
+    report = collect.collect_snapshots(*inputs(spark, responses("a", 2, 2) + responses("b", 1), runs), str(tmp_path))
+    saved = [("a~raw_2_20260102_1200.csv", 2, 2), ("b~raw_1_20260102_1200.csv", 1, 0)]
+    assert tuples(report, "snapshot", "n_rows", "n_unsaved") == saved
+    assert tuples(collect.read_collected(spark, str(tmp_path)), "run_id", "row_pos") == [("a", 1), ("a", 2), ("b", 1)]
+
+
+def test_a_stop_while_files_are_moved_hides_their_snapshots_until_a_rerun(spark, tmp_path, monkeypatch):
+    tables = inputs(spark, responses("long", 3, 3) + responses("short", 1), [run("long"), run("short")])
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="ZeroDivisionError"):
+        patch.setattr(named_files, "_clear_mark", lambda *_: 1 / 0)
+        collect.collect_snapshots(*tables, str(tmp_path), rows_per_file=2)
+    assert len(listing(tmp_path)) == 4 and collect.read_collected(spark, str(tmp_path)).isEmpty()
+    collect.collect_snapshots(*tables, str(tmp_path), rows_per_file=2)
+    assert len(listing(tmp_path)) == 2 and collect.read_collected(spark, str(tmp_path)).count() == 7
+
+
 def test_a_large_run_is_written_in_parts(spark, tmp_path, tiny_blocks):
     pages = responses("long", *[3] * 60)
     collect.collect_snapshots(*inputs(spark, pages, [run("long")]), str(tmp_path), rows_per_file=50)
@@ -107,7 +130,7 @@ def test_a_large_run_is_written_in_parts(spark, tmp_path, tiny_blocks):
 
 
 def test_a_stop_before_the_end_exposes_no_snapshot(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(collect, "move_unless_present", interrupt)
+    monkeypatch.setattr(collect, "move_into_place", interrupt)
     with pytest.raises(InterruptedError):
         collect.collect_snapshots(*inputs(spark, responses("a", 2), [run("a")]), str(tmp_path))
     assert listing(tmp_path) == {}

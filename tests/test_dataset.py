@@ -14,7 +14,7 @@ from askmill.operators import feed, tabular
 from askmill.session import setting
 from askmill.sources.dataset import read_dataset, write_dataset
 from askmill.sources.snapshots import write_snapshot
-from tests.support import instant, seconds, table, tuples
+from tests.support import instant, interrupt, seconds, table, tuples
 
 AT = instant("2026-01-02 09:00")
 
@@ -49,6 +49,25 @@ def test_a_dataset_replaces_an_earlier_one_but_no_other_folder(spark, tmp_path):
     assert tuples(read_dataset(spark, path)) == [(2, 10**15, None)]
 
 
+def test_either_form_replaces_either_and_a_failed_write_replaces_nothing(spark, tmp_path):
+    path = tmp_path / "final.csv"
+    for question_id, single_file in enumerate([False, True, True, False]):
+        questions = table(spark, "question_id bigint, creation_date bigint", [(question_id, None)])
+        write_dataset(questions, str(path), single_file=single_file)
+        with pytest.raises(Exception, match="stopped midway"):
+            failing = spark.range(1).selectExpr("id AS question_id", "bigint(raise_error('stopped midway')) AS creation_date")
+            write_dataset(failing, str(path), single_file=not single_file)
+        assert path.is_file() == single_file and tuples(read_dataset(spark, str(path)), "question_id") == [(question_id,)]
+    assert len(list(tmp_path.glob("_replaced/final.csv-*"))) == 3
+
+
+@pytest.mark.parametrize("row", ["1,a,b,100,5", "1,a,100"])
+def test_loading_refuses_a_row_with_the_wrong_number_of_cells(spark, tmp_path, row):
+    (tmp_path / "final.csv").write_text(f"question_id,title,creation_date,score\n{row}\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_dataset(spark, str(tmp_path / "final.csv")).select("score").collect()
+
+
 def test_loading_types_columns_by_name_and_passes_others_through(spark, tmp_path):
     path = tmp_path / "final.csv"
     path.write_bytes(b"code,tags,creation_date,question_id\r\n007,\"['a', 'b']\",60.0,1\r\n")
@@ -84,6 +103,13 @@ def test_records_become_columns_in_first_seen_order(spark):
     ]
 
 
+def test_colliding_keys_and_huge_integers_keep_their_values(spark):
+    item = f'{{"tags": ["a"], "Tags": "b", "page": 9, "big": {10**30 + 1}}}'
+    columns = tabular.records_to_table(table(spark, "page int, item string", [(1, item), (2, '{"big": 1}')]), order=["page"])
+    assert columns.columns == ["page", "tags", "Tags_1", "page_1", "big"]
+    assert tuples(columns) == [(1, ["a"], "b", 9, 10**30 + 1), (2, None, None, None, 1)]
+
+
 def test_stacking_aligns_columns_by_name(spark):
     tables = [table(spark, "a int, b int", [(1, 2)]), table(spark, "c int, a int", [(3, None)])]
     stacked = tabular.union_snapshots(tables)
@@ -153,3 +179,12 @@ def test_publishing_fails_when_a_month_disagrees_with_the_input(spark, tmp_path)
     publish.publish_monthly(questions, str(tmp_path))
     with pytest.raises(RuntimeError, match="2026-02 has 1 published rows for 0 questions"):
         publish.publish_monthly(questions.where(F.col("question_id") != 2), str(tmp_path), months=["2026-02"])
+
+
+def test_a_failed_count_check_leaves_the_published_months_as_they_were(spark, tmp_path, monkeypatch):
+    publish.publish_monthly(monthly_questions(spark, 1), str(tmp_path))
+    before = set(tmp_path.rglob("*"))
+    monkeypatch.setattr(publish, "_check_counts", interrupt)
+    with pytest.raises(InterruptedError):
+        publish.publish_monthly(monthly_questions(spark, 10), str(tmp_path))
+    assert set(tmp_path.rglob("*")) == before
