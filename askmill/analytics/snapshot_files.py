@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from askmill.functions.cells import fitting_type, is_missing
+from askmill.functions.cells import TYPE_NAMES, fitting_type, is_missing
 from askmill.functions.columns import sort_key
 from askmill.functions.names import claimed_rows
-from askmill.functions.owners import parse_owner
+from askmill.functions.owners import with_owner
 from askmill.operators.running import with_position
 from askmill.sources.csv_records import cell, is_header, is_overlong, is_usable
 from askmill.sources.snapshots import merge_order
@@ -51,7 +51,7 @@ def union_schema(records: DataFrame) -> DataFrame:
     )
     return (
         with_position(checkpoint(columns), "column_pos", ["first_seen"])
-        .replace({"bigint": "integer", "double": "float"}, subset=["inferred_type"])
+        .replace(TYPE_NAMES, subset=["inferred_type"])
         .select("column_name", F.col("column_pos").cast("int"), "n_files", "n_values", "inferred_type")
     )
 
@@ -59,8 +59,7 @@ def union_schema(records: DataFrame) -> DataFrame:
 def extract_owners(records: DataFrame) -> DataFrame:
     """One row per asker named in the ``owner`` cells. Equal cells are counted first and parsed only once."""
     cells = records.where(is_usable()).groupBy(cell("owner").alias("cell")).count()
-    # Unpacking through a generator keeps the filter from being pushed into a second call of the parser.
-    owners = cells.select("count", F.inline(F.array(parse_owner("cell")))).where(F.col("user_id").isNotNull())
+    owners = with_owner(cells, "cell").select("count", "owner.*").where(F.col("user_id").isNotNull())
     return owners.groupBy("user_id").agg(
         F.min("display_name").alias("display_name"),
         F.sum("count").alias("n_records"),

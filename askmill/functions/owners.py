@@ -7,10 +7,11 @@ import warnings
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askmill.functions.columns import ColumnOrName
+from askmill.functions.columns import ColumnOrName, as_column
+from askmill.functions.strict_json import variant_of
 
 # Tasks receive this module's code with their work, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -46,9 +47,21 @@ def _parse_owners(cells: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def parse_owner(cell: ColumnOrName) -> Column:
-    """A struct of ``user_id``, ``reputation`` and ``display_name``; each is null if absent, mistyped or unreadable.
+def with_owner(rows: DataFrame, cell: ColumnOrName) -> DataFrame:
+    """Add ``owner``: its ``user_id``, ``reputation`` and ``display_name``, each null if absent, mistyped or unreadable.
 
-    This runs in Python because Spark's JSON reader knows neither ``True`` and ``None`` nor Python's escapes.
+    JSON is parsed in the JVM. Only the other cells go to Python, because Spark's JSON reader knows neither
+    ``True`` and ``None`` nor Python's escapes, and has no text for an unpaired surrogate.
     """
-    return F.arrow_udf(_parse_owners, "user_id bigint, reputation bigint, display_name string")(cell)
+    cell, parsed = as_column(cell), F.col("owner")
+
+    def field(name: str, kind: str) -> Column:
+        value = F.try_variant_get(parsed, f"$.{name}", "variant")
+        return F.when(F.schema_of_variant(value) == kind.upper(), value.try_cast(kind)).alias(name)
+
+    from_json = F.struct(field("user_id", "bigint"), field("reputation", "bigint"), field("display_name", "string"))
+    in_python = F.arrow_udf(_parse_owners, "user_id bigint, reputation bigint, display_name string")
+    owner = F.when(parsed.isNotNull(), from_json).otherwise(in_python(F.when(parsed.isNull(), cell)))
+    # Passing through a generator keeps later filters from being pushed into a second call of the parsers.
+    rows = rows.withColumn("owner", F.explode(F.array(F.when(~cell.rlike(r"\\u[dD]"), variant_of(cell)))))
+    return rows.withColumn("owner", F.explode(F.array(owner)))

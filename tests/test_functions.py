@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from askmill.functions import cells, columns, names, tags, text, times
-from askmill.functions.owners import parse_owner
+from askmill.functions.owners import with_owner
 from tests.support import instant, table
 
 
@@ -106,10 +106,13 @@ def test_owners_are_read_from_json_and_python_literals(spark):
         "{'user_id': True, 'display_name': 3}": (None, None, None),
         "{'user_id': '7', 'reputation': 99999999999999999999}": (None, None, None),
         "{'user_id': 7, 'display_name': 'cut": (None, None, None),
+        '{"user_id": 5, "reputation": 2, "display_name": "\\u00e9"}': (5, 2, "é"),
+        '{"user_id": "5", "reputation": 2.0, "display_name": 3}': (None, None, None),
+        '{"user_id": 5} and more': (None, None, None),
         "dict(user_id=7)": (None, None, None),
         "[7]": (None, None, None),
         "": (None, None, None),
         None: (None, None, None),
     }
-    owners = evaluate(spark, "string", cases, parse_owner("x"))
-    assert [tuple(owner.values()) for owner in owners] == list(cases.values())
+    owners = with_owner(table(spark, "n int, x string", list(enumerate(cases))), "x").orderBy("n").collect()
+    assert [tuple(row.owner) for row in owners] == list(cases.values())
