@@ -7,17 +7,18 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from askmill.analytics.snapshot_files import snapshot_counts
-from askmill.functions.columns import ColumnOrName
+from askmill.functions.cells import fitting_type
+from askmill.functions.columns import distinguishable
 from askmill.operators.dedupe import dedupe_by_key
 from askmill.operators.feed import preview
 from askmill.operators.tabular import first_seen_names
-from askmill.schema import QUESTION_COLUMNS, SNAPSHOT_PATTERN
+from askmill.schema import QUESTION_COLUMNS, REQUIRED_COLUMNS, SNAPSHOT_PATTERN
 from askmill.sources import storage
-from askmill.sources.csv_records import distinguishable, is_header, is_overlong, is_usable, typed_cell
+from askmill.sources.csv_records import cell, is_header, is_usable, set_overlong_aside, typed_cell
 from askmill.sources.dataset import read_stored_dataset, write_dataset
 from askmill.sources.snapshots import SnapshotSet, merge_order
 
@@ -26,7 +27,11 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class MergeReport:
-    """What a merge read and wrote. ``files`` lists the snapshots in merge order with their row counts."""
+    """What a merge read and wrote.
+
+    ``files`` lists the snapshots in merge order with their row counts. ``columns`` has the dataset's name for
+    every header name, and ``keys`` only the dataset's ids and dates, which are much cheaper to scan.
+    """
 
     n_files: int
     n_records: int
@@ -35,6 +40,8 @@ class MergeReport:
     dataset: DataFrame
     first_rows: DataFrame
     quarantined: DataFrame
+    columns: dict[str, str]
+    keys: DataFrame
 
 
 def merge_snapshots(
@@ -47,6 +54,7 @@ def merge_snapshots(
     file_format: str = "csv",
     single_file: bool = False,
     na_in_text: bool = False,
+    infer_types: bool = False,
     order: Sequence[Column] | None = None,
     lineage: Mapping[str, Column] | None = None,
 ) -> MergeReport:
@@ -56,7 +64,8 @@ def merge_snapshots(
     no header has. Records with more cells than their header go to ``quarantine`` (by default beside the
     output). ``order`` replaces the ranking of ``merge_order``, and ``lineage`` adds columns; both are
     expressions over ``root_rank``, ``snapshot`` and ``file_path``. With ``na_in_text``, markers such as
-    ``NA`` become null in text columns too.
+    ``NA`` become null in text columns too. With ``infer_types``, an undocumented column gets the first of
+    boolean, integer, float and text that fits its cells in all copies, and one without values is a float.
     """
     snapshots = SnapshotSet(spark, roots, pattern)
     quarantine = quarantine or f"{storage.qualified(spark, output)}.quarantine"
@@ -66,29 +75,40 @@ def merge_snapshots(
         raise FileNotFoundError(f"no snapshot matches {pattern!r} in {', '.join(snapshots.roots)}")
 
     precedence = [*(merge_order() if order is None else order), "file_path", "record_no"]
+    lineage = lineage or {}
     with storage.temporary_table(snapshots.records()) as records:
-        overlong = records.where(is_overlong()).select("file_path", "record_no", "header", "cells")
-        quarantined = storage.save_table(overlong, quarantine)
-        write_dataset(_first_copies(records, precedence, lineage or {}, na_in_text), output, file_format, single_file)
-        files = storage.checkpoint(snapshot_counts(snapshots.manifest(), records))
-
-    n_files, n_records = files.agg(F.count("*"), F.zeroifnull(F.sum("n_records"))).first()
-    dataset = read_stored_dataset(spark, output, file_format)
-    report = MergeReport(n_files, n_records, dataset.count(), files, dataset, preview(dataset), quarantined)
-    log.info("merged %d records of %d files into %d questions at %s", n_records, n_files, report.n_questions, output)
-    return report
-
-
-def _first_copies(
-    records: DataFrame, precedence: Sequence[ColumnOrName], lineage: Mapping[str, Column], na_in_text: bool
-) -> DataFrame:
-    """Each question's first record, typed and laid out under the columns of all headers."""
-    in_headers = first_seen_names(records.where(is_header()), "header", precedence)
-    names = [name for name in dict.fromkeys([*in_headers, *QUESTION_COLUMNS]) if name not in lineage]
-    copies = records.where(is_usable()).select("*", typed_cell("question_id"))
-    winners = dedupe_by_key(copies, ["question_id"], precedence)
-    table = winners.select(*[typed_cell(name, na_in_text) for name in names], *lineage.values())
-    return table.toDF(*distinguishable([*names, *lineage]))
+        quarantined = set_overlong_aside(records, quarantine)
+        in_headers = first_seen_names(records.where(is_header()), "header", precedence)
+        names = [name for name in dict.fromkeys([*in_headers, *QUESTION_COLUMNS]) if name not in lineage]
+        stored_names = dict(zip([*names, *lineage], distinguishable([*names, *lineage])))
+        copies = records.where(is_usable())
+        types = _inferred_types(copies, names) if infer_types else {}
+
+        winners = dedupe_by_key(copies.select("*", typed_cell("question_id")), ["question_id"], precedence)
+        cells = [typed_cell(name, na_in_text, types.get(name, "string")) for name in names]
+        with storage.temporary_table(winners.select(*cells, *lineage.values()).toDF(*stored_names.values())) as table:
+            write_dataset(table, output, file_format, single_file)
+            keys, (n_questions,) = _kept_with_totals(table.select(*REQUIRED_COLUMNS), F.count("*"))
+        counts = snapshot_counts(snapshots.manifest(), records)
+        files, (n_files, n_records) = _kept_with_totals(counts, F.count("*"), F.sum("n_records"))
+
+    log.info("merged %d records of %d files into %d questions at %s", n_records, n_files, n_questions, output)
+    dataset = read_stored_dataset(spark, output, file_format, infer_types)
+    columns = {name: stored_names[name] for name in in_headers}
+    return MergeReport(n_files, n_records, n_questions, files, dataset, preview(dataset), quarantined, columns, keys)
+
+
+def _inferred_types(copies: DataFrame, names: Sequence[str]) -> dict[str, str]:
+    undocumented = [name for name in names if name not in QUESTION_COLUMNS]
+    fitted = copies.agg(*[fitting_type(cell(name)) for name in undocumented]).first() if undocumented else ()
+    return {name: kind or "double" for name, kind in zip(undocumented, fitted)}
+
+
+def _kept_with_totals(rows: DataFrame, *totals: Column) -> tuple[DataFrame, list[int]]:
+    """The rows materialized, and some aggregates that were taken while writing them."""
+    seen = Observation()
+    kept = storage.materialize(rows.observe(seen, *[total.alias(str(number)) for number, total in enumerate(totals)]))
+    return kept, [seen.get[str(number)] or 0 for number in range(len(totals))]
 
 
 def _check_apart(path: str, roots: Sequence[str], pattern: str) -> None:

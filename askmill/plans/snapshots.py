@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askmill.analytics import snapshot_files
+from askmill.functions.columns import named
 from askmill.jobs import merge, validate
 from askmill.operators import feed, tabular
-from askmill.schema import QUESTION_COLUMNS, QUESTION_TYPES, SNAPSHOT_PATTERN
-from askmill.sources.csv_records import is_usable, typed_cell
+from askmill.schema import QUESTION_COLUMNS, QUESTION_TYPES, REQUIRED_COLUMNS
+from askmill.sources.csv_records import is_usable, set_overlong_aside, typed_cell
 from askmill.sources.named_files import unpack_files
 from askmill.sources.snapshots import SnapshotSet, packed_snapshot_records, relative_to, stack_records, standard_roots
-from askmill.sources.storage import work_folder
+from askmill.sources.storage import materialize, output_folder, work_folder
 from askmill.sources.tables import read_table
 
 
@@ -24,18 +25,35 @@ def _packed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return packed_snapshot_records(read_table(spark, data_dir, "snapshot_files"))
 
 
+def _quarantining(records: DataFrame) -> DataFrame:
+    """The records, parsed only once, after the overlong ones among them have been written to a quarantine."""
+    records = materialize(records)
+    set_overlong_aside(records, f"{output_folder(records.sparkSession, 'quarantine')}/overlong")
+    return records
+
+
 def merge_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the snapshot files into the final CSV dataset, and return it as read back, numbered newest first."""
     roots = standard_roots(_restore_folder(spark, data_dir))
-    report = merge.merge_snapshots(spark, roots, SNAPSHOT_PATTERN, output=f"{work_folder(spark, 'merge')}/dataset.csv")
-    return feed.number_newest_first(report.dataset).select("sort_pos", *QUESTION_COLUMNS)
+    report = merge.merge_snapshots(spark, roots, output=f"{output_folder(spark, 'merge')}/dataset.csv")
+    return feed.number_newest_first(report.dataset, report.keys).select("sort_pos", *QUESTION_COLUMNS)
+
+
+def merge_typed_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the snapshot files into a fully typed Parquet dataset, and return each of its cells as read back."""
+    roots, path = standard_roots(_restore_folder(spark, data_dir)), f"{output_folder(spark, 'merge')}/dataset.parquet"
+    report = merge.merge_snapshots(spark, roots, output=path, file_format="parquet", na_in_text=True, infer_types=True)
+    cells = tabular.typed_cells(report.dataset, {name: named(stored) for name, stored in report.columns.items()})
+    numbered = feed.number_newest_first(report.dataset.select(*REQUIRED_COLUMNS, cells.alias("cells")), report.keys)
+    values = numbered.select("sort_pos", "question_id", F.inline("cells"))
+    return values.select("sort_pos", "column_name", "question_id", *values.columns[3:])
 
 
 def quarantine_snapshot_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the snapshot files, and return one row per rejected record and broken rule."""
     top_folder = _restore_folder(spark, data_dir)
     snapshots = SnapshotSet(spark, standard_roots(top_folder))
-    checked = validate.validate_snapshots(snapshots, work_folder(spark, "validation"))
+    checked = validate.validate_snapshots(snapshots, output_folder(spark, "validation"))
     return relative_to(checked.rejected, top_folder).select("file_path", "record_no", F.explode("rules").alias("rule"))
 
 
@@ -63,15 +81,15 @@ def discover_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documented columns of every usable record in the snapshot files, each file read by its own header."""
+    """The documented columns of the snapshot files, each read by its own header. Overlong records are quarantined."""
     top_folder = _restore_folder(spark, data_dir)
-    records = SnapshotSet(spark, standard_roots(top_folder)).records().where(is_usable())
-    return relative_to(records, top_folder).select("file_path", "record_no", *map(typed_cell, QUESTION_COLUMNS))
+    records = _quarantining(relative_to(SnapshotSet(spark, standard_roots(top_folder)).records(), top_folder))
+    return records.where(is_usable()).select("file_path", "record_no", *map(typed_cell, QUESTION_COLUMNS))
 
 
 def union_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All snapshots stacked by column name, as text, with every copy of every question."""
-    return stack_records(_packed_records(spark, data_dir))
+    """All snapshots stacked by column name, as text, with every copy. Overlong records are quarantined."""
+    return stack_records(_quarantining(_packed_records(spark, data_dir)))
 
 
 def coerce_types(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import ast
 import csv
+import io
 import json
 from collections import defaultdict
 from contextlib import suppress
@@ -19,8 +20,10 @@ from askmill.plans import snapshots, sql
 from askmill.session import setting
 from askmill.sources.csv_records import WHOLE_FILE_SETTING
 from askmill.sources.named_files import unpack_files
-from askmill.sources.snapshots import SnapshotSet, packed_snapshot_records, stack_records, standard_roots
-from tests.support import data_dir, run_sql, table, tuples
+from askmill.sources.snapshots import SnapshotSet, packed_snapshot_records, stack_records
+from askmill.sources.storage import OUTPUT_SETTING
+from askmill.streaming.snapshots import SnapshotMerger
+from tests.support import data_dir, lay_out, run_sql, table, tuples
 
 OVERLAPPING = {
     "raw_4_20260102_0900.csv": (
@@ -39,13 +42,6 @@ OVERLAPPING = {
 }
 
 
-def lay_out(folder, files):
-    for name, text in files.items():
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes(text.encode())
-    return standard_roots(str(folder))
-
-
 def merged(spark, folder, files, **options):
     return merge_snapshots(spark, lay_out(folder, files), output=str(folder / "data" / "final.csv"), **options)
 
@@ -129,11 +125,56 @@ def test_a_file_shared_by_many_tasks_gives_the_same_records(spark, tmp_path, tin
     records = [["id", "text"]] + [[str(n), ['a\n\n"b"\n', "", "c,\r\n\r\n", '"' * n, "é\r"][n % 5]] for n in range(300)]
     with open(tmp_path / "raw_large.csv", "w", newline="", encoding="utf-8-sig") as file:
         csv.writer(file, lineterminator=line_end).writerows([*records[:99], [], *records[99:]])
-    with setting(spark, WHOLE_FILE_SETTING, 100), setting(spark, "spark.sql.files.maxPartitionBytes", 700):
+    with setting(spark, WHOLE_FILE_SETTING, 100):
         found = tuples(SnapshotSet(spark, [str(tmp_path)]).records(), "record_no", "header", "cells")
     assert found == [(record_no, records[0], cells) for record_no, cells in enumerate(records)]
 
 
+@settings(max_examples=2)
+@given(st.randoms(use_true_random=True))
+def test_malformed_quotes_are_read_like_a_standard_parser_by_one_task_or_many(spark, tmp_path_factory, tiny_blocks, rng):
+    fragments = ["a", "é", ",", ",", '"', '"', '""', "\n", "\n", "\r\n"]
+    files = {f"raw_{n}.csv": "".join(rng.choices(fragments, k=rng.randrange(80))) for n in range(60)}
+    files["raw_stray.csv"] = 'id,title\n1,5" disk\n2,next\n3,"never closed\n4\n'
+    parsed = {name: filter(None, csv.reader(io.StringIO(text, newline=""))) for name, text in files.items()}
+    expected = sorted((name, *numbered) for name, records in parsed.items() for numbered in enumerate(records))
+    on_disk = SnapshotSet(spark, lay_out(tmp_path_factory.mktemp("quotes"), files))
+    for limit in (10_000, 16):
+        with setting(spark, WHOLE_FILE_SETTING, limit):
+            for records in (on_disk.records(), packed(spark, files)):
+                assert tuples(records, "snapshot", "record_no", "cells") == expected
+
+
+def test_every_reader_takes_the_same_files_for_snapshots(spark, tmp_path):
+    names = ["raw_1.csv", "_raw_2.csv", ".raw_3.csv", "data/raw_1_2026-01-01T09:00.csv", "data/_raw_\n.csv"]
+    others = ["log 09:00.txt", "Raw_1.csv", "raw_1.csv\n", "raw_1.csv.tmp", "old/raw_1.csv", "data/x=1/raw_1.csv"]
+    files = {name: f"question_id\n{n}\n" for n, name in enumerate(names + others)}
+    report = merged(spark, tmp_path / "top", files)
+    streamed = SnapshotMerger(spark, str(tmp_path / "top"), str(tmp_path / "job")).catch_up()
+    stacked = coerce_types(stack_records(packed(spark, files)))
+    for found in (report.dataset, streamed, stacked):
+        assert tuples(found, "question_id") == [(n,) for n in range(len(names))]
+
+
+def test_undocumented_columns_are_typed_on_request_by_all_copies(spark, tmp_path):
+    text = "question_id,flag,count,heat,code,none\n1,TRUE,42.0,1,007,NA\n1,false,NA,1e3,x1,\n2,1,2,3,4,5,too long\n"
+    report = merged(spark, tmp_path, {"raw_1.csv": text}, file_format="parquet", infer_types=True)
+    typed = report.dataset.select(*report.columns.values())
+    assert [kind for _, kind in typed.dtypes] == ["bigint", "boolean", "bigint", "double", "string", "double"]
+    assert tuples(typed) == [(1, True, 42, 1.0, "007", None)]
+
+
+@pytest.mark.parametrize("query", [snapshots.read_snapshots, snapshots.union_snapshots, snapshots.coerce_types])
+def test_every_record_of_the_sample_is_returned_or_quarantined(spark, tmp_path, query):
+    statement = "-- uses: file_records\nSELECT file_path, record_no FROM file_records WHERE record_no > 0"
+    expected = [tuple(row.values()) for row in run_sql(data_dir("sf0.01"), sql.with_dependencies(statement)).to_pylist()]
+    with setting(spark, OUTPUT_SETTING, tmp_path):
+        returned = tuples(query(spark, data_dir("sf0.01")), "file_path", "record_no")
+    (quarantine,) = tmp_path.glob("*/overlong")
+    set_aside = tuples(spark.read.parquet(str(quarantine)), "file_path", "record_no")
+    assert set_aside and sorted(returned + set_aside) == sorted(expected)
+
+
 def test_validation_passes_clean_records_on_with_their_types(spark, tmp_path):
     text = "question_id,creation_date,view_count,tags,link\n1,60.0,NA,['a'],here\nNA,x,-1,[a,\n3\n"
     result = validate_snapshots(SnapshotSet(spark, lay_out(tmp_path, {"raw_1.csv": text})), str(tmp_path / "out"))
