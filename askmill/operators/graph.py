@@ -6,16 +6,15 @@ joins are salted around hubs.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askmill.operators.skew import HotKeys, lookup_join
-from askmill.sources.storage import checkpoint, materialize
+from askmill.sources.storage import checkpoint, frees_scratch, materialize
 
-MAX_COMMUNITY_PASSES = 20
 ITERATIONS_PER_CHECKPOINT = 5
 
 # From a graph, its hubs and the number of the pass: every ``node`` with its ``target``, which may be itself.
@@ -39,10 +38,10 @@ def _contract(edges: DataFrame, moves: DataFrame, hubs: HotKeys) -> DataFrame:
     return moved.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
 
 
-def _merge_until_stable(edges: DataFrame, choose: ChooseMoves, passes: Iterable[int]) -> tuple[DataFrame, DataFrame]:
+def _merge_until_stable(edges: DataFrame, choose: ChooseMoves) -> tuple[DataFrame, DataFrame]:
     """Contract the graph until no node moves. Returns each ``node`` with its ``group``, and the groups' graph."""
     history, hubs = [], HotKeys(edges, ["src"])
-    for number in passes:
+    for number in count():
         moves = materialize(choose(edges, hubs, number))
         if moves.where(F.col("node") != F.col("target")).isEmpty():
             break
@@ -64,6 +63,7 @@ def _named_groups(members: DataFrame) -> DataFrame:
     return named.select("node", F.col("smallest").alias("group"), "group_size")
 
 
+@frees_scratch
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that has an edge, with its component's smallest node as ``group``, and the ``group_size``.
 
@@ -75,20 +75,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
         own, neighbour = (F.struct(F.xxhash64(end, F.lit(number)), F.col(end).alias("node")) for end in ("src", "dst"))
         return graph.groupBy(F.col("src").alias("node")).agg(F.min(F.least(own, neighbour))["node"].alias("target"))
 
-    members, _ = _merge_until_stable(edges, choose_moves, count())
+    members, _ = _merge_until_stable(edges, choose_moves)
     return _named_groups(members)
 
 
+@frees_scratch
 def communities(edges: DataFrame) -> DataFrame:
     """Each ``node`` with its community's smallest node as ``group``, the ``group_size`` and the overall ``modularity``.
 
     In each pass every community finds the neighbour that it would gain the most modularity by joining,
-    and joins it if that neighbour is the stronger of the two and stays where it is. Merges only follow
-    edges, so every community is connected.
+    and joins it if that neighbour is the stronger of the two and stays where it is. One that others want
+    to join tries to move only in half the passes, chosen by a hash, so even a long chain of wishes shrinks
+    by a constant factor. Passes go on until no merge gains anything. Merges only follow edges, so every
+    community is connected.
     """
     total = edges.agg(F.sum("weight")).first()[0] or 1
 
-    def choose_moves(graph: DataFrame, hubs: HotKeys, _: int) -> DataFrame:
+    def choose_moves(graph: DataFrame, hubs: HotKeys, number: int) -> DataFrame:
         strengths = graph.groupBy("src").agg(F.sum("weight").cast("double"))
         links = hubs.join(graph, strengths.toDF("src", "src_strength"), ["src"], ["dst"])
         links = hubs.join(links, strengths.toDF("dst", "dst_strength"), ["dst"], ["src"])
@@ -96,16 +99,19 @@ def communities(edges: DataFrame) -> DataFrame:
         best = F.max(F.when((gain > 0) & (F.col("src") != F.col("dst")), F.struct(gain, "dst_strength", "dst")))
         wish = F.expr("if((best.dst_strength, best.dst) > (src_strength, src), best.dst, src)")
         wishes = links.groupBy("src", "src_strength").agg(best.alias("best")).select("src", wish.alias("wish"))
-        wishes = checkpoint(wishes)
-        granted = hubs.join(wishes, wishes.toDF("wish", "their_wish"), ["wish"], ["src"])
+        ends = wishes.selectExpr("stack(2, src, wish, false, wish, null, true) AS (src, wish, wanted)")
+        waits = F.bool_or("wanted") & (F.xxhash64("src", F.lit(number)) % 2 == 0)
+        tries = checkpoint(ends.groupBy("src").agg(F.when(waits, F.col("src")).otherwise(F.max("wish")).alias("wish")))
+        granted = hubs.join(tries, tries.toDF("wish", "their_wish"), ["wish"], ["src"])
         return granted.selectExpr("src AS node", "if(their_wish = wish, wish, src) AS target")
 
-    members, graph = _merge_until_stable(edges, choose_moves, range(MAX_COMMUNITY_PASSES))
+    members, graph = _merge_until_stable(edges, choose_moves)
     inner = F.sum(F.when(F.col("src") == F.col("dst"), F.col("weight")).otherwise(0))
     terms = graph.groupBy("src").agg((inner / total - (F.sum("weight") / total) ** 2).alias("term"))
     return _named_groups(members).withColumn("modularity", terms.agg(F.sum("term")).scalar())
 
 
+@frees_scratch
 def pagerank(edges: DataFrame, nodes: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """The weighted PageRank ``rank`` of each ``node`` after a fixed number of simultaneous iterations.
 

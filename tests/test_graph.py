@@ -84,6 +84,14 @@ def test_communities_separate_cliques_joined_by_weak_edges(spark):
     assert "".join(group for _, group, _ in rows) == "aaaaeeeeiii"
 
 
+def test_a_long_chain_is_cut_into_good_communities_in_few_passes(spark, monkeypatch):
+    passes, contract = [], graph._contract
+    monkeypatch.setattr(graph, "_contract", lambda *arguments: passes.append(1) or contract(*arguments))
+    pairs = [(a, b, 1) for a, b in pairwise(f"t{n:03}" for n in range(300))]
+    rows = tuples(graph.communities(edges_of(spark, pairs)), "node", "group", "modularity")
+    assert check_communities(pairs, rows) >= 0.85 and len(passes) <= 16
+
+
 def test_tag_communities_of_the_sample_are_well_separated(spark):
     folder = data_dir("sf0.01")
     rows = tuples(tags.tag_communities(spark, folder), "tag", "community", "modularity")
