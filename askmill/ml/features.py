@@ -20,10 +20,9 @@ def answered() -> Column:
 
 
 def posting_tokens() -> Column:
-    """A question as a set of tokens: its title words and tags, and traits of its text, time and asker."""
+    """A question as a set of tokens: its title words and tags, and traits of its text and time."""
     traits = {
         "lead": first_tag(),
-        "owner": F.col("owner_id"),
         "asks": F.col("title").contains("?"),
         "title_size": F.floor(F.sqrt(F.length("title"))),
         "code": F.col("body").contains("<code>"),

@@ -1,29 +1,39 @@
-"""Linear models over the tokens of a question, which hold only what was known at posting time."""
+"""Linear models over the tokens of a question, which hold only what was known at posting time.
+
+Askers are too many to be tokens. Each gets an offset instead, in a table that is joined when predicting.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+import logging
+
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askmill.ml.features import posting_tokens
-from askmill.sources.storage import cached, check_replaceable
+from askmill.ml.vocabulary import ONE_IN, fit_vocabulary
+from askmill.operators.skew import lookup_join
+from askmill.sources.storage import escape_glob, materialize, replacing, temporary_table
+
+log = logging.getLogger(__name__)
 
-# The vocabulary bounds the size of the model, which is sent to every task.
-MAX_TOKENS = 1 << 17
+# A token counts if this many training questions have it, and at least one in ONE_IN.
 MIN_TOKEN_QUESTIONS = 5
 # The ridge penalty in units of training rows: rare tokens are shrunk, and the shrinking fades as data grows.
 PENALTY = 20.0
-MAX_ITERATIONS = 15
+# The same for an asker's offset.
+OWNER_PENALTY = 10.0
+MAX_ITERATIONS = 500
 TOLERANCE = 1e-4
 # Sums over partitions vary in their last bits from run to run; rounding keeps predictions repeatable.
 DIGITS = 6
 
 TOKENS = "_tokens"
+MARGIN = "_margin"
 
 _COLUMNS = {"featuresCol": "_features", "labelCol": "_label", "predictionCol": "_prediction"}
 
@@ -35,49 +45,72 @@ def with_tokens(questions: DataFrame) -> DataFrame:
 
 def save_model(model: PipelineModel, path: str) -> None:
     """Save a model in place of an earlier one."""
-    check_replaceable(SparkSession.active(), path)
-    model.write().overwrite().save(path)
+    with replacing(SparkSession.active(), path) as staged:
+        model.save(staged)
 
 
 class PostingModel:
     """A fitted logistic regression for a yes-or-no label, or a ridge regression for a number."""
 
-    def __init__(self, pipeline: PipelineModel):
-        self._pipeline = pipeline
+    def __init__(self, pipeline: PipelineModel, owners: DataFrame | None = None):
+        self._pipeline, self._owners = pipeline, owners
+        self._is_binary = isinstance(pipeline.stages[-1], LogisticRegressionModel)
 
     @classmethod
     def fit(cls, questions: DataFrame, label: Column) -> PostingModel:
-        """Learn the vocabulary and the weights from those of the questions whose label is known."""
+        """Learn everything from those of the questions whose label is known. Warns if the fit does not converge."""
         labelled = questions.where(label.isNotNull())
         is_binary = labelled.select(label).dtypes[0][1] == "boolean"
-        training = with_tokens(labelled).select(TOKENS, label.cast("double").alias("_label"))
-        with cached(training):
+        columns = "owner_id", TOKENS, label.cast("double").alias("_label")
+        with temporary_table(with_tokens(labelled).select(*columns)) as training:
             n_rows = training.count()
             if not n_rows:
                 raise ValueError("there is no labelled question to learn from")
-            vectorizer = CountVectorizer(
-                inputCol=TOKENS,
-                outputCol="_features",
-                vocabSize=MAX_TOKENS,
-                minDF=min(MIN_TOKEN_QUESTIONS, (n_rows + 1) // 2),
-                binary=True,
-            )
+            min_rows = max(MIN_TOKEN_QUESTIONS, n_rows / ONE_IN)
+            vocabulary = fit_vocabulary(training, TOKENS, "_features", min_rows, binary=True)
             learner = LogisticRegression(probabilityCol="_chances") if is_binary else LinearRegression(solver="l-bfgs")
             learner.setParams(
                 **_COLUMNS, regParam=PENALTY / n_rows, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
             )
-            return cls(Pipeline(stages=[vectorizer, learner]).fit(training))
+            weights = learner.fit(vocabulary.transform(training))
+            if weights.summary.totalIterations >= MAX_ITERATIONS:
+                log.warning("the model has not converged after %d iterations", MAX_ITERATIONS)
+            pipeline = PipelineModel([vocabulary, weights])
+            return cls(pipeline, materialize(cls(pipeline)._owner_offsets(training)))
 
     @classmethod
     def load(cls, path: str) -> PostingModel:
-        return cls(PipelineModel.load(path))
+        reader = SparkSession.active().read.schema("owner_id bigint, _offset double")
+        return cls(PipelineModel.load(path), reader.parquet(f"{escape_glob(path)}/owners"))
 
     def save(self, path: str) -> None:
-        save_model(self._pipeline, path)
+        """Save the model in place of an earlier one."""
+        with replacing(self._owners.sparkSession, path) as staged:
+            self._pipeline.save(staged)
+            self._owners.write.parquet(f"{staged}/owners")
 
     def predict(self, questions: DataFrame, name: str) -> DataFrame:
-        """Add the column ``name``: the chance of a yes, or the predicted number. Works on streams too."""
+        """Add the column ``name``: the chance of a yes, or the predicted number."""
+        return self.from_margins(self.with_margins(questions), name).select(*questions.columns, name)
+
+    def with_margins(self, questions: DataFrame) -> DataFrame:
+        """The first half of ``predict``, which adds all that follows from the texts. It works on streams too."""
         scored = self._pipeline.transform(with_tokens(questions))
-        is_binary = isinstance(self._pipeline.stages[-1], LogisticRegressionModel)
-        value = vector_to_array(F.col("_chances"))[1] if is_binary else F.col("_prediction")
-        return scored.select(*questions.columns, F.round(value, DIGITS).alias(name))
+        margin = vector_to_array(F.col("rawPrediction"))[1] if self._is_binary else F.col("_prediction")
+        return scored.select(*questions.columns, margin.alias(MARGIN))
+
+    def from_margins(self, rows: DataFrame, name: str, spread_by: str = "question_id") -> DataFrame:
+        """The second half of ``predict``, which adds the askers' offsets. Unknown askers have none."""
+        rows = lookup_join(rows, self._owners, ["owner_id"], [spread_by], "left")
+        prediction = self._expected_label(F.col(MARGIN) + F.zeroifnull("_offset"))
+        return rows.withColumn(name, F.round(prediction, DIGITS)).drop(MARGIN, "_offset")
+
+    def _expected_label(self, margin: Column) -> Column:
+        return 1 / (1 + F.exp(-margin)) if self._is_binary else margin
+
+    def _owner_offsets(self, training: DataFrame) -> DataFrame:
+        """One penalised Newton step per asker, on what the tokens leave unexplained."""
+        expected = self._expected_label(F.col(MARGIN))
+        curvature = expected * (1 - expected) if self._is_binary else F.lit(1)
+        offset = F.sum(F.col("_label") - expected) / (F.sum(curvature) + OWNER_PENALTY)
+        return self.with_margins(training.dropna(subset=["owner_id"])).groupBy("owner_id").agg(offset.alias("_offset"))

@@ -28,6 +28,8 @@ log = logging.getLogger(__name__)
 CUTOFF = date(2026, 3, 1)
 BACKTEST_START = date(2026, 1, 1)
 
+_MODEL_INPUTS = ("question_id", "creation_date", "owner_id", TOKENS)
+
 
 @dataclass(frozen=True)
 class Predictions:
@@ -83,8 +85,7 @@ def backtest_answered(questions: DataFrame, folder: str, start: date = BACKTEST_
     Every month's predictions are written to ``<folder>/predictions``.
     """
     labelled = questions.withColumn("month", utc_month("creation_date")).dropna(subset=["month", "answer_count"])
-    labelled = with_tokens(labelled).select("question_id", "creation_date", "month", "answer_count", TOKENS)
-    labelled = materialize(labelled)
+    labelled = materialize(with_tokens(labelled).select(*_MODEL_INPUTS, "month", "answer_count"))
     months = checkpoint(labelled.groupBy("month").agg(F.count("*").alias("n"), F.count_if(answered()).alias("yes")))
     folds = with_running(months, [], ["month"], n_train=sum_before("n"), yes_before=sum_before("yes"))
     folds = folds.where((F.col("month") >= start) & (F.col("n_train") > 0))
@@ -126,7 +127,7 @@ def predict_popularity(questions: DataFrame, folder: str, cutoff: date = CUTOFF)
 
 def predict_response_time(questions: DataFrame, answers: DataFrame, folder: str, cutoff: date = CUTOFF) -> Predictions:
     """The logarithm of each later question's wait, learned from the waits that ended before the cut-off."""
-    past, later = split_at(materialize(with_waits(questions, answers)), cutoff)
+    past, later = split_at(materialize(with_waits(with_tokens(questions).select(*_MODEL_INPUTS), answers)), cutoff)
     past = past.where(F.col("creation_date") + F.col("wait_seconds") < epoch_seconds(cutoff))
     log_wait = F.log1p("wait_seconds")
     scored = train(past, log_wait, f"{folder}/model").predict(later, "prediction")

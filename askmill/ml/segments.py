@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from askmill.analytics.habits import owned_posts
 from askmill.functions.columns import floor_div, signed_log
 from askmill.functions.times import utc_hour
-from askmill.operators.kmeans import assign, cluster_means, refine, with_distance
+from askmill.operators.kmeans import assign, cluster_means, converge, refine, with_distance
 from askmill.operators.running import with_position
 from askmill.sources.storage import checkpoint, save_table
 
@@ -36,7 +36,7 @@ def cluster_engagement(questions: DataFrame, k: int = 4, iterations: int = 10) -
     return assigned.select("question_id", "cluster_id", "distance")
 
 
-def cluster_user_rhythms(questions: DataFrame, answers: DataFrame, folder: str, iterations: int = 10) -> DataFrame:
+def cluster_user_rhythms(questions: DataFrame, answers: DataFrame, folder: str) -> DataFrame:
     """Four clusters of regular users by the shares of their posts in each hour of the day.
 
     Users start in the quarter of the day in which they post most. Each cluster's size and mean profile
@@ -52,7 +52,7 @@ def cluster_user_rhythms(questions: DataFrame, answers: DataFrame, folder: str,
         .select("owner_id", "n_posts", shares.alias("vector"), F.lit(1).alias("weight"))
     )
     quarters = {quarter: [(hour // 6 == quarter) / 6 for hour in range(HOURS)] for quarter in range(4)}
-    assigned = assign(profiles, refine(profiles, quarters, HOURS, iterations))
+    assigned = assign(profiles, converge(profiles, quarters, HOURS))
 
     mean_profile = F.array(*[F.expr(f"avg(vector[{hour}])") for hour in range(HOURS)])
     clusters = assigned.groupBy("cluster_id").agg(F.count("*").alias("n_users"), mean_profile.alias("mean_profile"))

@@ -1,58 +1,58 @@
-"""What questions are about, learned without labels: subject clusters and topic mixtures."""
+"""What questions are about, learned without labels: clusters of subjects."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA, KMeans
-from pyspark.ml.feature import CountVectorizer, HashingTF, Normalizer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from askmill.functions.tags import distinct_tags
-from askmill.functions.text import LETTERS, plain_text, prefixed, subject_terms, words
+from askmill.functions.text import prefixed, subject_terms
 from askmill.ml.posting_model import save_model
+from askmill.ml.vocabulary import ONE_IN, fit_vocabulary
 from askmill.operators.dedupe import top_per_key
 from askmill.operators.skew import lookup_join, spread_if_small
 from askmill.session import map_concurrently
 from askmill.sources.storage import cached, checkpoint, materialize, save_table
 
+log = logging.getLogger(__name__)
+
 N_SUBJECTS = 12
 N_LEADING_TERMS = 10
 CLUSTER_COUNTS = (4, 8, 12, 16, 20)
 SEED = 7
 
-# These bound the size of the models, which are sent to every task.
-HASHED_FEATURES = 1 << 14
-MAX_TOPIC_WORDS = 1 << 15
-
-KMEANS_ITERATIONS = 12
+# A fit has converged when no centre moves farther than this. The vectors have length 1.
+TOLERANCE = 0.01
+MAX_ITERATIONS = 300
 ROWS_PER_TRAINING_PARTITION = 250_000
 MIN_TRAINING_PARTITIONS = 8
-TOPIC_ITERATIONS = 12
-# Online LDA goes through the data about once; small inputs are gone through more often to fill its batches.
-MIN_TOPIC_BATCH = 1000
-MIN_WORD_QUESTIONS = 3
-MAX_WORD_SHARE = 0.2
-
 
-def _repeatable(rows: DataFrame) -> DataFrame:
-    """The questions in a layout that depends on their ids alone, so that seeded sampling picks the same ones."""
-    n_partitions = max(MIN_TRAINING_PARTITIONS, rows.count() // ROWS_PER_TRAINING_PARTITION)
-    return rows.repartition(n_partitions, "question_id").sortWithinPartitions("question_id")
 
+def _fit_clusterings(documents: DataFrame, cluster_counts: Sequence[int], min_share: float) -> list[PipelineModel]:
+    """For each count, a model from ``terms`` to ``cluster_id``: k-means over term counts scaled to length 1.
 
-def _fit_clusterings(documents: DataFrame, cluster_counts: Sequence[int]) -> list[PipelineModel]:
-    """For each count, a model from ``terms`` to ``cluster_id``: k-means over hashed term counts of length 1."""
-    hashing = HashingTF(inputCol="terms", outputCol="term_counts", numFeatures=HASHED_FEATURES)
+    Every term that at least ``min_share`` of the questions have is a dimension of its own.
+    """
+    n_documents = documents.count()
+    counting = fit_vocabulary(documents, "terms", "term_counts", min_rows=min_share * n_documents)
     scaling = Normalizer(inputCol="term_counts", outputCol="features")
-    vectors = scaling.transform(hashing.transform(_repeatable(documents))).select("features")
+    # The seeded start depends on the layout, so the layout is made to depend on the ids alone.
+    n_partitions = max(MIN_TRAINING_PARTITIONS, n_documents // ROWS_PER_TRAINING_PARTITION)
+    documents = documents.repartition(n_partitions, "question_id").sortWithinPartitions("question_id")
+    vectors = scaling.transform(counting.transform(documents)).select("features")
 
     def fit(k: int) -> PipelineModel:
-        learner = KMeans(k=k, seed=SEED, maxIter=KMEANS_ITERATIONS, tol=0.01, solver="row", predictionCol="cluster_id")
-        return PipelineModel([hashing, scaling, learner.fit(vectors)])
+        learner = KMeans(k=k, seed=SEED, maxIter=MAX_ITERATIONS, tol=TOLERANCE, solver="row", predictionCol="cluster_id")
+        model = learner.fit(vectors)
+        if model.summary.numIter >= MAX_ITERATIONS:
+            log.warning("k-means with k = %d has not converged after %d iterations", k, MAX_ITERATIONS)
+        return PipelineModel([counting, scaling, model])
 
     with cached(vectors):
         return map_concurrently(documents.sparkSession, fit, cluster_counts)
@@ -61,7 +61,8 @@ def _fit_clusterings(documents: DataFrame, cluster_counts: Sequence[int]) -> lis
 def cluster_questions(questions: DataFrame, folder: str, k: int = N_SUBJECTS) -> DataFrame:
     """Each question's subject cluster by title and tags; null for a question with neither.
 
-    Writes the ``model`` below ``folder``, and ``clusters`` with each one's size and leading terms.
+    Terms that fewer than one in 100,000 questions have are disregarded. Writes the ``model`` below
+    ``folder``, and ``clusters`` with each one's size and leading terms.
     """
     # Tags count twice: they are chosen to name the subject, while many title words are not.
     terms = F.concat(subject_terms(), prefixed(distinct_tags(), "tag:"))
@@ -71,7 +72,7 @@ def cluster_questions(questions: DataFrame, folder: str, k: int = N_SUBJECTS) ->
     if documents.where(clustered).isEmpty():
         assigned = documents.withColumn("cluster_id", F.lit(0))
     else:
-        (model,) = _fit_clusterings(documents.where(clustered), [k])
+        (model,) = _fit_clusterings(documents.where(clustered), [k], min_share=1 / ONE_IN)
         save_model(model, f"{folder}/model")
         assigned = model.transform(documents)
     save_table(_describe_clusters(assigned.where(clustered)), f"{folder}/clusters")
@@ -100,7 +101,7 @@ def choose_cluster_count(
     if documents.isEmpty():
         raise ValueError("there is no tagged question to cluster")
     assigned = documents
-    for k, model in zip(cluster_counts, _fit_clusterings(documents, cluster_counts)):
+    for k, model in zip(cluster_counts, _fit_clusterings(documents, cluster_counts, min_share=0)):
         assigned = model.transform(assigned).select(*assigned.columns, F.col("cluster_id").alias(str(k)))
     assigned = assigned.unpivot(["question_id", "terms"], None, "k", "cluster_id")
     assigned = assigned.select(F.col("k").cast("int"), "question_id", "cluster_id", F.col("terms").alias("tags"))
@@ -144,35 +145,3 @@ def score_clusterings(assignments: DataFrame, max_clusters: int) -> DataFrame:
         F.least(F.greatest(F.sum(n * (1 - own)), F.lit(0.0)), total_cost).alias("cost"),
         F.when(several, F.least(F.sum(n * silhouette) / F.sum(n), F.lit(1.0))).otherwise(0.0).alias("silhouette"),
     )
-
-
-def question_topics(questions: DataFrame, folder: str, n_topics: int = N_SUBJECTS) -> DataFrame:
-    """Each question's ``weight`` for each topic, by latent Dirichlet allocation over its whole title and body.
-
-    Very rare and very common words are disregarded; a question with no others gets even weights.
-    Each topic's leading words are written to ``<folder>/topics``.
-    """
-    questions = spread_if_small(questions, "question_id")
-    documents = materialize(questions.select("question_id", words(plain_text(), LETTERS).alias("words")))
-    documents = documents.where(F.size("words") > 0)
-    n_documents = documents.count()
-    vectorizer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=MAX_TOPIC_WORDS)
-    vectorizer.setParams(minDF=MIN_WORD_QUESTIONS, maxDF=max(MAX_WORD_SHARE * n_documents, MIN_WORD_QUESTIONS))
-    counter = vectorizer.fit(documents)
-    vocabulary = counter.vocabulary
-
-    weights = even = F.array_repeat(F.lit(1 / n_topics), n_topics)
-    if vocabulary:
-        documents = counter.transform(documents)
-        batch_share = min(1.0, max(1 / TOPIC_ITERATIONS, MIN_TOPIC_BATCH / n_documents))
-        learner = LDA(k=n_topics, seed=SEED, maxIter=TOPIC_ITERATIONS, subsamplingRate=batch_share, learningOffset=2.0)
-        model = learner.fit(documents)
-        word_list = F.split(F.lit(" ".join(vocabulary)), " ")
-        topics = model.describeTopics(N_LEADING_TERMS).select(
-            F.col("topic").alias("topic_id"),
-            F.transform("termIndices", lambda index: word_list[index]).alias("leading_words"),
-        )
-        save_table(topics, f"{folder}/topics")
-        documents = model.transform(documents).withColumn("mixture", vector_to_array(F.col("topicDistribution")))
-        weights = F.when(F.array_max("mixture") > 0, F.col("mixture")).otherwise(even)
-    return documents.select("question_id", F.posexplode(weights).alias("topic_id", "weight"))

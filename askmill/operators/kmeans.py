@@ -6,9 +6,18 @@ repeatable. Points have a ``vector`` array and a ``weight``. Only the centres ev
 
 from __future__ import annotations
 
+import logging
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
+
+MAX_ITERATIONS = 300
+# Sums over partitions vary in their last bits, so centres that moved less than this have not moved.
+TOLERANCE = 1e-12
+
 Centres = dict[int, list[float]]
 
 
@@ -39,6 +48,20 @@ def refine(points: DataFrame, centres: Centres, dimensions: int, iterations: int
     """The centres after assigning the points and taking the clusters' means so many times. Empty clusters vanish."""
     for _ in range(iterations):
         before, centres = centres, cluster_means(assign(points, centres), dimensions)
-        if centres == before:
+        if _same(before, centres):
             break
     return centres
+
+
+def converge(points: DataFrame, centres: Centres, dimensions: int) -> Centres:
+    """Refine the centres until they no longer move, or warn if they still do after ``MAX_ITERATIONS``."""
+    for _ in range(MAX_ITERATIONS):
+        before, centres = centres, refine(points, centres, dimensions, 1)
+        if _same(before, centres):
+            return centres
+    log.warning("k-means has not converged after %d iterations", MAX_ITERATIONS)
+    return centres
+
+
+def _same(before: Centres, after: Centres) -> bool:
+    return before.keys() == after.keys() and all(math.dist(before[key], after[key]) <= TOLERANCE for key in after)

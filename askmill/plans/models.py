@@ -1,9 +1,9 @@
-"""Named queries that build features, clusterings and predictions. Models and side tables go to a work folder."""
+"""Named queries that build features, clusterings and predictions. Models and side tables go to an output folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from askmill.ml import features, forecast, predictions, segments, subjects, tag_suggestions
-from askmill.sources.storage import save_table, work_folder
+from askmill.ml import answerers, features, forecast, predictions, segments, subjects, tag_suggestions, topics
+from askmill.sources.storage import output_folder, save_table
 from askmill.sources.tables import read_table, read_tables
 
 
@@ -15,22 +15,22 @@ def question_term_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def posting_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the features known when each question was posted, and return that table."""
     table = features.posting_time_features(*read_tables(spark, data_dir, "questions", "answer_posts"))
-    return save_table(table, work_folder(spark, "features"))
+    return save_table(table, f"{output_folder(spark, 'features')}/questions")
 
 
 def cluster_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     """All questions in twelve subject clusters."""
-    return subjects.cluster_questions(read_table(spark, data_dir, "questions"), work_folder(spark, "subjects"))
+    return subjects.cluster_questions(read_table(spark, data_dir, "questions"), output_folder(spark, "subjects"))
 
 
 def choose_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost and silhouette of clusterings of several sizes."""
-    return subjects.choose_cluster_count(read_table(spark, data_dir, "questions"), work_folder(spark, "clusterings"))
+    return subjects.choose_cluster_count(read_table(spark, data_dir, "questions"), output_folder(spark, "clusterings"))
 
 
 def question_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every question's mixture of twelve topics."""
-    return subjects.question_topics(read_table(spark, data_dir, "questions"), work_folder(spark, "topics"))
+    return topics.question_topics(read_table(spark, data_dir, "questions"), output_folder(spark, "topics"))
 
 
 def cluster_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,7 @@ def cluster_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_user_rhythms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regular users in four groups by the hours at which they post."""
     questions, answers = read_tables(spark, data_dir, "questions", "answer_posts")
-    return segments.cluster_user_rhythms(questions, answers, work_folder(spark, "rhythms"))
+    return segments.cluster_user_rhythms(questions, answers, output_folder(spark, "rhythms"))
 
 
 def answered_baseline_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,30 +52,36 @@ def answered_baseline_evaluation(spark: SparkSession, data_dir: str) -> DataFram
 def predict_answered(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each recent question gets an answer."""
     questions = read_table(spark, data_dir, "questions")
-    return predictions.predict_answered(questions, work_folder(spark, "answered")).rows
+    return predictions.predict_answered(questions, output_folder(spark, "answered")).rows
 
 
 def backtest_answered_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of the answer model when it is retrained month by month."""
-    return predictions.backtest_answered(read_table(spark, data_dir, "questions"), work_folder(spark, "backtest"))
+    return predictions.backtest_answered(read_table(spark, data_dir, "questions"), output_folder(spark, "backtest"))
 
 
 def predict_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The views and the score that each recent question will reach."""
     questions = read_table(spark, data_dir, "questions")
-    return predictions.predict_popularity(questions, work_folder(spark, "popularity")).rows
+    return predictions.predict_popularity(questions, output_folder(spark, "popularity")).rows
 
 
 def predict_response_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each recent question will wait for its first answer."""
     questions, answers = read_tables(spark, data_dir, "questions", "answer_posts")
-    return predictions.predict_response_time(questions, answers, work_folder(spark, "response-time")).rows
+    return predictions.predict_response_time(questions, answers, output_folder(spark, "response-time")).rows
 
 
 def suggest_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three tags for each recent question, from its title and body."""
     questions = read_table(spark, data_dir, "questions")
-    return tag_suggestions.suggest_tags(questions, work_folder(spark, "suggestions")).rows
+    return tag_suggestions.suggest_tags(questions, output_folder(spark, "suggestions")).rows
+
+
+def recommend_answerers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five users most likely to answer each recent question."""
+    questions, answers = read_tables(spark, data_dir, "questions", "answer_posts")
+    return answerers.recommend_answerers(questions, answers, output_folder(spark, "answerers")).rows
 
 
 def forecast_tag_volume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from askmill.analytics.archive import COPY_KEY, FETCH_ORDER
 from askmill.functions.tags import each_tag
 from askmill.functions.times import utc_day
-from askmill.ml.posting_model import PostingModel
+from askmill.ml.posting_model import MARGIN, PostingModel
 from askmill.schema import COUNTER_COLUMNS
 from askmill.streaming.job import StreamJob, add_counts, first_arrivals
 
@@ -50,7 +50,8 @@ class TagTrends(StreamJob):
     def __init__(self, spark: SparkSession, landing: str, folder: str, **options):
         super().__init__(spark, folder, **options)
         self.landing = landing
-        self.counts = self._table("counts", "day date, tag string, n_questions bigint", ["day", "tag"])
+        schema = "day date, tag string, n_questions bigint"
+        self.counts = self._table("counts", schema, ["day", "tag"], order="unix_date(day)")
 
     def stream(self) -> DataFrame:
         copies = self._landed(self.landing, "snapshot_rows").dropna(subset=["question_id", "creation_date"])
@@ -78,11 +79,12 @@ class QuestionScorer(StreamJob):
         copies = self._landed(self.landing, "snapshot_rows")
         recent = copies.where(F.col("question_id").isNotNull() & (F.col("creation_date") >= self.since))
         # Scoring comes first, so that titles and bodies never reach the shuffle or the state.
-        scored = self.model.predict(recent, "probability")
-        return first_arrivals(scored.select(*COPY_KEY, "question_id", "probability"), COPY_KEY)
+        scored = self.model.with_margins(recent)
+        return first_arrivals(scored.select(*COPY_KEY, "question_id", "owner_id", MARGIN), COPY_KEY)
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        self.scores.add(batch.withColumn("at_risk", F.col("probability") < 0.5), batch_id)
+        scored = self.model.from_margins(batch, "probability", spread_by="row_pos")
+        self.scores.add(scored.withColumn("at_risk", F.col("probability") < 0.5), batch_id)
 
     def result(self) -> DataFrame:
         return self.scores.read()

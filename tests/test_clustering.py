@@ -1,11 +1,13 @@
 """Clusterings and topics: exact checks against NumPy, and their quality on the sample tables."""
 
+import json
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
 
-from askmill.ml import segments, subjects
+from askmill.ml import segments, subjects, topics
 from askmill.plans import sql
 from askmill.sources.tables import read_table, read_tables
 from tests.support import data_dir, run_sql, table, tuples
@@ -42,7 +44,8 @@ def test_subject_clusters_are_balanced_coherent_and_repeatable(spark, tmp_path,
     described = pd.read_parquet(tmp_path / "clusters").set_index("cluster_id")
     assert described.n_questions.to_dict() == groups.value_counts().to_dict()
     assert described.leading_terms.map(len).max() == 10
-    assert len(PipelineModel.load(str(tmp_path / "model")).stages[-1].clusterCenters()) == 12
+    counting, _, clustering = PipelineModel.load(str(tmp_path / "model")).stages
+    assert len(clustering.clusterCenters()) == 12 and {f"tag:{tag}" for tag in tag_matrix} <= set(counting.vocabulary)
     assert tuples(subjects.cluster_questions(questions.repartition(3), str(tmp_path / "again"))) == tuples(result)
 
 
@@ -81,7 +84,7 @@ def test_equal_questions_form_a_single_cluster(spark, tmp_path):
 
 
 def topic_mixtures(questions, folder):
-    weights = subjects.question_topics(questions, str(folder)).toPandas()
+    weights = topics.question_topics(questions, str(folder)).toPandas()
     mixtures = weights.pivot(index="question_id", columns="topic_id", values="weight")
     assert mixtures.columns.tolist() == list(range(12))
     assert (mixtures >= 0).all(axis=None) and np.allclose(mixtures.sum(axis=1), 1, rtol=0, atol=1e-6)
@@ -92,6 +95,16 @@ def test_topics_learned_from_words_agree_with_the_tags(tmp_path, questions, tag_
     mixtures = topic_mixtures(questions.drop("tags"), tmp_path)
     assert tag_sharing_lift(tag_matrix, mixtures.idxmax(axis=1)) >= 1.5
     assert pd.read_parquet(tmp_path / "topics").leading_words.map(len).tolist() == [10] * 12
+    assert json.loads((tmp_path / "fit.json").read_text())["converged"]
+
+
+def test_fits_that_are_cut_short_say_so(spark, tmp_path, monkeypatch, caplog):
+    monkeypatch.setattr(topics, "MAX_PASSES", 1)
+    monkeypatch.setattr(subjects, "MAX_ITERATIONS", 1)
+    questions = read_table(spark, data_dir("sf0.001"), "questions")
+    topics.question_topics(questions, str(tmp_path))
+    subjects.cluster_questions(questions, str(tmp_path))
+    assert [record.name for record in caplog.records if record.levelname == "WARNING"] == [topics.__name__, subjects.__name__]
 
 
 @pytest.mark.parametrize("n_ordinary", [0, 3])

@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from askmill.functions.times import WEEK, epoch_seconds
-from askmill.ml import forecast, predictions
+from askmill.ml import forecast, posting_model, predictions
+from askmill.ml.answerers import recommend_answerers
 from askmill.ml.tag_suggestions import suggest_tags
 from askmill.plans import sql
 from askmill.sources.tables import read_table
@@ -79,6 +80,34 @@ def test_training_needs_a_labelled_question_but_not_both_classes(spark, tmp_path
     assert tuples(rows, "probability") == [(0.0,)] * 3
 
 
+def test_an_asker_s_record_counts_and_a_fit_that_is_cut_short_says_so(spark, tmp_path, monkeypatch, caplog):
+    monkeypatch.setattr(posting_model, "MAX_ITERATIONS", 1)
+    past = [{"creation_date": 0, "owner_id": n % 2, "answer_count": n % 2, "title": f"t{n % 3}"} for n in range(40)]
+    later = [{"creation_date": CUTOFF, "owner_id": owner} for owner in (0, None, 77, 1)]
+    site = table(spark, "questions", [row | {"question_id": n} for n, row in enumerate(past + later)])
+    low, anonymous, new, high = (row[2] for row in tuples(predictions.predict_answered(site, str(tmp_path)).rows))
+    assert low < anonymous == new < high and "has not converged" in caplog.text
+
+
+def test_recommended_answerers_hit_about_as_often_as_the_busiest_or_more(spark, tmp_path, questions, later_ids):
+    result = recommend_answerers(questions, read_table(spark, data_dir("sf0.01"), "answer_posts"), str(tmp_path))
+    rows = result.rows.toPandas().sort_values(["question_id", "place"])
+    assert list(zip(rows.question_id, rows.place)) == [(n, place) for n in later_ids for place in range(1, 6)]
+    assert rows.groupby("question_id").affinity.is_monotonic_decreasing.all()
+    assert result.quality["hit_rate"] == pytest.approx(rows.groupby("question_id").did_answer.any().mean())
+    assert result.quality["hit_rate"] >= 0.9 * result.quality["baseline_hit_rate"] > 0
+
+
+def test_a_tag_s_expert_comes_first_unless_they_ask_and_later_answers_teach_nothing(spark, tmp_path):
+    past = [(1, 0, "['a']", None), (2, 0, "['b']", None)]
+    later = [(3, CUTOFF, "['a']", None), (4, CUTOFF, "['a']", 7), (5, CUTOFF, "[", None), (6, None, "['a']", None)]
+    given = [(1, 7, 9)] * 3 + [(2, 8, 9)] * 4 + [(1, None, 9), (3, 8, CUTOFF), (3, 9, CUTOFF)]
+    site = table(spark, "question_id bigint, creation_date bigint, tags string, owner_id bigint", past + later)
+    schema = "answer_id bigint, question_id bigint, owner_id bigint, creation_date bigint"
+    rows = recommend_answerers(site, table(spark, schema, [(n, *row) for n, row in enumerate(given)]), str(tmp_path)).rows
+    assert tuples(rows.drop("affinity")) == [(3, 1, 7, False), (3, 2, 8, True), (4, 1, 8, False), (5, 1, 8, False), (5, 2, 7, False)]
+
+
 def test_the_backtest_reports_what_its_written_predictions_show(tmp_path, questions):
     months = predictions.backtest_answered(questions, str(tmp_path)).toPandas().set_index("month").sort_index()
     labels = sample("""-- uses: timed_questions
