@@ -1,4 +1,4 @@
-"""Which tags go together: pairs, frequent sets, families, communities and centrality."""
+"""Which tags go together: pairs, frequent sets, families, communities, centrality and askers' moves."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from askmill.functions.tags import distinct_tags
 from askmill.operators import graph
-from askmill.operators.skew import HotKeys
+from askmill.operators.running import previous, with_running
+from askmill.operators.skew import HotKeys, lookup_join
 from askmill.sources.storage import materialize
 
 FAMILY_MIN_QUESTIONS = 2
@@ -109,3 +110,28 @@ def frequent_tag_sets(questions: DataFrame, one_in: int = FREQUENT_ONE_IN) -> Da
     return pairs.unionByName(triples, allowMissingColumns=True).select(
         F.array_join(tags, "|").alias("tag_set"), F.size(tags).alias("set_size"), F.col("n").alias("est_count")
     )
+
+
+def migration(questions: DataFrame) -> DataFrame:
+    """Which tags askers leave for which others.
+
+    Two consecutive tagged questions of one asker make a move from each tag that only the earlier has to
+    each tag that only the later has. ``share`` is among the moves from ``from_tag``, and ``net_moves``
+    subtracts those in the opposite direction.
+    """
+    asked = questions.select("owner_id", "creation_date", "question_id", distinct_tags().alias("later")).dropna()
+    order = ["creation_date", "question_id"]
+    steps = with_running(asked.where(F.size("later") > 0), ["owner_id"], order, asked, earlier=previous("later"))
+    left = steps.selectExpr("owner_id", "explode(array_except(earlier, later)) AS from_tag", "earlier", "later")
+    moves = materialize(
+        left.selectExpr("owner_id", "from_tag", "explode(array_except(later, earlier)) AS to_tag")
+        .groupBy("from_tag", "to_tag")
+        .agg(F.count("*").alias("n_moves"), F.count_distinct("owner_id").alias("n_askers"))
+    )
+    departures = moves.groupBy("from_tag").agg(F.sum("n_moves").alias("n_departures"))
+    opposite = moves.selectExpr("to_tag AS from_tag", "from_tag AS to_tag", "n_moves AS n_opposite")
+    return (
+        lookup_join(moves, departures, ["from_tag"], spread_by=["to_tag"])
+        .join(opposite, ["from_tag", "to_tag"], "left")
+        .selectExpr(*moves.columns, "n_moves / n_departures AS share", "n_moves - zeroifnull(n_opposite) AS net_moves")
+    )

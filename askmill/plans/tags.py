@@ -64,3 +64,8 @@ def approx_frequent_tag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_askers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tag's estimated different askers over a rolling four weeks."""
     return sketches.active_askers(read_table(spark, data_dir, "questions"))
+
+
+def tag_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which tags askers leave for which others."""
+    return tag_graph.migration(read_table(spark, data_dir, "questions"))
