@@ -10,10 +10,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from askmill.functions.times import epoch_seconds
-from askmill.jobs import collect, load, merge, publish, rebuild, refresh, resume, validate
+from askmill.jobs import archive, collect, load, merge, publish, rebuild, refresh, resume, validate
 from askmill.ml.predictions import CUTOFF, predict_answered
 from askmill.plans import named_queries
-from askmill.schema import MAIN_SITE, SNAPSHOT_PATTERN
+from askmill.schema import MAIN_SITE, SNAPSHOT_PATTERN, SNAPSHOT_PREFIX
 from askmill.session import build_session
 from askmill.sources.dataset import read_stored_dataset
 from askmill.sources.snapshots import SnapshotSet, standard_roots
@@ -33,14 +33,17 @@ _OPTIONS = {
     "--dataset": {"required": True, "help": "path of the final dataset"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, e.g. '1 minute'; by default stop once caught up"},
     "--format": {"choices": ["csv", "parquet"], "default": "csv", "help": "format of the final dataset"},
+    "--infer-types": {"action": "store_true", "help": "give undocumented columns the type that fits their cells"},
     "--input-format": {"default": "parquet", "help": "format of the pages and runs, e.g. parquet or json"},
     "--landing": {"required": True, "help": "folder in which the input files land"},
     "--ledger": {"required": True, "help": "folder of the ledger of runs"},
     "--model": {"required": True, "help": "path of a saved answer model"},
     "--months": {"nargs": "+", "metavar": "YYYY-MM", "help": "replace only these months"},
+    "--na-in-text": {"action": "store_true", "help": "make markers such as NA null in text columns too"},
     "--output": {"required": True, "help": "folder to write to"},
     "--pages": {"required": True, "help": "path of the landed API responses"},
     "--pattern": {"default": SNAPSHOT_PATTERN, "help": "names of snapshot files"},
+    "--prefix": {"default": SNAPSHOT_PREFIX, "help": "what the names of new snapshots have before the row count"},
     "--roots": {"nargs": "+", "default": standard_roots("."), "help": "snapshot folders, first ones winning"},
     "--runs": {"required": True, "help": "path of the collection runs"},
     "--save": {"metavar": "PATH", "help": "write the result as Parquet to this new path instead of showing it"},
@@ -76,26 +79,28 @@ def _run_stream(job: StreamJob, args: Arguments) -> None:
     _show(job.result())
 
 
-@_command("collect", "--pages", "--runs", "--output", "--site", "--input-format")
+@_command("collect", "--pages", "--runs", "--output", "--site", "--input-format", "--prefix")
 def _collect(args: Arguments) -> None:
     """Save landed response pages as one CSV snapshot per run."""
-    _show(collect.collect(_spark(), args.pages, args.runs, args.site, args.output, args.input_format))
+    _show(collect.collect(_spark(), args.pages, args.runs, args.site, args.output, args.input_format, args.prefix))
 
 
-@_command("merge", "--dataset", "--roots", "--pattern", "--format", "--single-file")
+@_command("merge", "--dataset", "--roots", "--pattern", "--format", "--single-file", "--infer-types", "--na-in-text")
 def _merge(args: Arguments) -> None:
     """Merge snapshots into the final dataset."""
     options = {"output": args.dataset, "file_format": args.format, "single_file": args.single_file}
+    options |= {"infer_types": args.infer_types, "na_in_text": args.na_in_text}
     report = merge.merge_snapshots(_spark(), args.roots, args.pattern, **options)
     report.files.orderBy("file_rank").show(truncate=False)
     print(f"{report.n_files} files, {report.n_records} records, {report.n_questions} unique questions")
+    report.dataset.printSchema()
     _show(report.first_rows)
 
 
-@_command("load", "--dataset", "--format")
+@_command("load", "--dataset", "--format", "--infer-types")
 def _load(args: Arguments) -> None:
     """Load the final dataset and report its shape and types."""
-    loaded = load.load_dataset(_spark(), args.dataset, args.format)
+    loaded = load.load_dataset(_spark(), args.dataset, args.format, args.infer_types)
     print(f"{loaded.n_rows} rows, {loaded.n_columns} columns")
     loaded.questions.printSchema()
 
@@ -121,6 +126,13 @@ def _validate(args: Arguments) -> None:
     print(f"{checked.n_clean} clean, {checked.n_rejected} rejected")
 
 
+@_command("archive", "--output", "--roots", "--pattern")
+def _archive(args: Arguments) -> None:
+    """Load the snapshots that have landed since the last load into the typed archive."""
+    loaded = archive.load_archive(_spark(), args.roots, args.pattern, folder=args.output)
+    print(f"{loaded.manifest.read().count()} snapshots, {loaded.rows.read().count()} rows")
+
+
 @_command("publish", "--dataset", "--output", "--format", "--months")
 def _publish(args: Arguments) -> None:
     """Publish the dataset as Parquet folders by month."""

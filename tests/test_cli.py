@@ -30,6 +30,14 @@ def test_collect_merge_load_and_publish(tmp_path, capsys):
     assert pd.read_csv(tmp_path / "all.csv").question_id.tolist() == [1001, 2000, 1000]
     assert "3 rows, 9 columns" in output_of("load --dataset @all.csv")
     assert "1970-01" in output_of("publish --dataset @all.csv --output @published")
+    assert "2 snapshots, 5 rows" in output_of("archive --roots @snapshots --output @archive")
+
+    renamed = output_of("collect --pages @api_responses --runs @collect_runs --input-format json --output @o --prefix my_so")
+    assert "a~my_so_3_20260102_1200.csv" in renamed
+    (tmp_path / "o" / "raw_1.csv").write_text("question_id,title,is_answered\n1,NA,True\n")
+    assert "is_answered: boolean" in output_of("merge --roots @o --dataset @typed.csv --infer-types --na-in-text --single-file")
+    assert pd.read_csv(tmp_path / "typed.csv", keep_default_na=False).title.tolist() == [""]
+    assert "is_answered: boolean" in output_of("load --dataset @typed.csv --infer-types")
 
 
 def test_named_queries_are_listed_and_run(tmp_path, capsys):
