@@ -19,7 +19,7 @@ from askmill.llm.ppm import count_byte_grams, ppm_model
 from askmill.llm.simhash import near_duplicate_groups
 from askmill.llm.token_store import read_token_store, write_token_store
 from askmill.llm.top_k import quantize, top_k_inner_products
-from askmill.llm.toxicity import fit_severity_model, score_severity
+from askmill.llm.toxicity import SeverityModel, fit_severity_model, score_severity
 from askmill.llm.unigram import count_tokens, unigram_model
 from askmill.operators.skew import spread_if_small
 from askmill.sources.storage import materialize, output_folder
@@ -48,16 +48,15 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def severity_grades(labels: DataFrame) -> DataFrame:
-    """Grades from the ``toxic`` and ``quality`` flags: 0 harmless, 1 abuse in sound text, 2 abuse in worthless text."""
-    grade = F.when(F.col("toxic") == 0, 0).when(F.col("toxic") == 1, F.when(F.col("quality") == 0, 2).otherwise(1))
-    return labels.select("doc_id", grade.alias("grade"))
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> SeverityModel:
+    """Three grades from ``toxic`` flags: 0 harmless, 1 abusive, and 2 abusive with six or more different such words."""
+    return fit_severity_model(docs, labels.select("doc_id", F.col("toxic").alias("grade")), escalate_at=[6])
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's expected severity of abuse, by an ordinal model learned from the labelled ones."""
     docs = read_documents(spark, data_dir)
-    model = fit_severity_model(docs, severity_grades(read_corpus_table(spark, data_dir, "labels")))
+    model = toxicity_model(docs, read_corpus_table(spark, data_dir, "labels"))
     return score_severity(docs, model).select("doc_id", "toxic", "toxic_probability", "expected_severity", "grade")
 
 

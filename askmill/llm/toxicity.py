@@ -6,13 +6,14 @@ a score, and ordered thresholds turn that into grades: ``P(grade <= k) = sigmoid
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askmill.llm.batches import as_lists, as_struct, over_texts, run_starts, split_words
@@ -21,11 +22,14 @@ from askmill.llm.optimize import minimize
 from askmill.sources.storage import temporary_table
 
 MAX_EXAMPLES_PER_GRADE = 10_000
-STEM_LETTERS = 5
-# A feature is used if this many examples have it and their mean grade is this many standard errors from the overall.
+STEM_LENGTHS = (3, 5, 7)
+# A feature is used if this many examples have it and their share above some threshold is this many standard
+# errors from that of all examples.
 MIN_EXAMPLES = 2
-MIN_TREND = 3.0
+MIN_DEVIATION = 3.0
 PRIOR_WIDTH = 2.0
+# A word is taken to be abusive if it is this many times as common in the worse examples as in the others.
+ABUSIVE_RATIO = 30
 
 _SCORES = "expected_severity double, grade long, toxic_probability double, toxic boolean"
 
@@ -45,10 +49,11 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     rows, words = split_words(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN ]+", " "))
     words = words.dictionary_encode()
     rows, numbers = _distinct_pairs(rows, words.indices.to_numpy())
-    stems = pc.utf8_slice_codeunits(words.dictionary, 0, STEM_LETTERS).dictionary_encode()
-    stem_numbers = len(words.dictionary) + stems.indices.to_numpy()[numbers]
+    prefixes = [pc.utf8_slice_codeunits(words.dictionary, 0, length) for length in STEM_LENGTHS]
+    stems = pa.concat_arrays(prefixes).dictionary_encode()
+    stem_numbers = len(words.dictionary) + stems.indices.to_numpy().reshape(len(prefixes), -1)[:, numbers]
     terms = pa.concat_arrays([words.dictionary, pc.binary_join_element_wise(stems.dictionary, "*", "")])
-    return *_distinct_pairs(np.tile(rows, 2), np.append(numbers, stem_numbers)), terms
+    return *_distinct_pairs(np.tile(rows, 1 + len(prefixes)), np.append(numbers, stem_numbers)), terms
 
 
 def _term_lists(texts: pa.Array) -> pa.Array:
@@ -84,22 +89,28 @@ class SeverityModel:
 
 
 def _informative_terms(examples: DataFrame, ranks: np.ndarray) -> pa.Table:
-    """Each ``term`` that passes the Cochran-Armitage trend test, its ``examples`` and the ``scale`` of its weight.
+    """Each ``term`` that tells some grades apart, with its ``examples`` and a ``log_ratio``.
 
-    The scale is the smoothed log ratio of the term's rates above and below the mean grade, so that
-    everyday words stay near zero however long a text is (Wang and Manning, 2012).
+    That is the smoothed ratio of the term's rates above and below the threshold that it tells most about. It
+    scales the prior of its weight, so that everyday words stay near zero in long texts (Wang and Manning, 2012).
     """
-    n_examples, mean, n_high = len(ranks), float(ranks.mean()), int((ranks > ranks.mean()).sum())
-    n, high = F.count("*"), F.count_if(F.col("rank") > mean)
-    trend = F.try_divide(F.sum("rank") - n * mean, F.sqrt(n * (1 - n / n_examples) * float(ranks.var())))
-    scale = F.log((high / n_high + 1 / n_examples) / ((n - high) / (n_examples - n_high) + 1 / n_examples))
+    n_examples, n = len(ranks), F.count("*")
+
+    def at_threshold(rank: int) -> Column:
+        n_high, high = int((ranks > rank).sum()), F.count_if(F.col("rank") > rank)
+        share = n_high / n_examples
+        deviation = F.try_divide(F.abs(high - n * share), F.sqrt(n * (1 - n / n_examples) * share * (1 - share)))
+        ratio = (high / n_high + 1 / n_examples) / ((n - high) / (n_examples - n_high) + 1 / n_examples)
+        return F.struct(deviation.alias("deviation"), F.log(ratio).alias("log_ratio"))
+
+    clearest = F.array_max(F.array(*map(at_threshold, range(ranks.max()))))
     terms = (
         examples.select("example", "rank", F.explode("terms").alias("term"))
         .groupBy("term")
-        .agg(trend.alias("trend"), F.abs(scale).alias("scale"), F.collect_list("example").alias("examples"))
-        .where((F.size("examples") >= MIN_EXAMPLES) & (F.abs("trend") >= MIN_TREND))
+        .agg(clearest.alias("clearest"), F.collect_list("example").alias("examples"))
+        .where((F.size("examples") >= MIN_EXAMPLES) & (F.col("clearest.deviation") >= MIN_DEVIATION))
     )
-    return terms.toArrow().sort_by("term")
+    return terms.select("term", "clearest.log_ratio", "examples").toArrow().sort_by("term")
 
 
 def _fit_cumulative_link(
@@ -132,11 +143,17 @@ def _fit_cumulative_link(
 
 
 def fit_severity_model(
-    docs: DataFrame, labels: DataFrame, max_examples_per_grade: int = MAX_EXAMPLES_PER_GRADE
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples_per_grade: int = MAX_EXAMPLES_PER_GRADE,
+    escalate_at: Sequence[int] = (),
 ) -> SeverityModel:
     """Learn from ``labels`` with ``doc_id`` and an integer ``grade``, where 0 is harmless and more is worse.
 
     At most ``max_examples_per_grade`` documents of each grade are used, weighted to stand for all of them.
+    Labels that only flag abuse can be graded by its extent: an example that is not harmless moves up one
+    grade for each number in ``escalate_at`` that its count of different abusive words reaches.
+
     Labels with a null or without a document are ignored, and a document labelled twice has the higher grade.
     A model that saw one grade always predicts it, and one that saw none predicts 0.
     """
@@ -159,8 +176,13 @@ def fit_severity_model(
     rows = np.searchsorted(known["example"].to_numpy(), holders.flatten().to_numpy(zero_copy_only=False))
     stands_for = np.array([max(1.0, sizes[grade] / max_examples_per_grade) for grade in grades])
     importance = (stands_for * len(ranks) / (stands_for @ n_sampled))[ranks]
-    scales = PRIOR_WIDTH * used["scale"].to_numpy()
-    columns = pc.list_parent_indices(holders).to_numpy()
+    columns, log_ratios = pc.list_parent_indices(holders).to_numpy(), used["log_ratio"].to_numpy()
+
+    abusive = (log_ratios >= np.log(ABUSIVE_RATIO)) & ~pc.ends_with(used["term"], "*").to_numpy()
+    extent = np.searchsorted(sorted(escalate_at), np.bincount(rows, abusive[columns], len(ranks)), "right")
+    grades, ranks = np.unique(grades[ranks] + extent * (grades[ranks] > 0), return_inverse=True)
+
+    scales = PRIOR_WIDTH * np.abs(log_ratios)
     weights, thresholds = _fit_cumulative_link(rows, columns, scales, ranks, importance)
     return SeverityModel(used["term"].combine_chunks(), weights, grades, thresholds)
 
