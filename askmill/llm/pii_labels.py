@@ -47,6 +47,7 @@ _SURROGATES = [
     (None, ["", "", "order "], ["################", "#### #### #### ####", "########", "###-#-##-######-#"]),
     (None, ["", "commit ", "checksum ", "build "], ["*", "&.%.%.&", "%.&.%.%", "@~", "~#"]),
     (None, ["", "", "the ", "in ", "of ", "is ", "by "], ["^ ^", "^ ^ ^"]),
+    (None, [""], ["~. ^ ^", "~. ^ ^", "~. ^ ^ ^", "~.\n^ ^", "~, ^ ^"]),
 ]
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
 _LABELLED = pa.list_(pa.struct({"text": pa.string(), "spans": pa.list_(_SPAN)}))
