@@ -244,7 +244,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
     ``lang_pred`` is the language whose spans have the most letters; ties go to the one with more training
     documents. ``score`` is its share of the letters times the probability that those spans are in it, and
     so 0 for a script that no learned language uses. A null text or one without letters is ``und``, with
-    score 0 and no spans. Only ``text`` is read, row by row and without a shuffle.
+    score 0 and no spans. Words without letters between two spans go to the later one. Only ``text`` is
+    read, row by row and without a shuffle, so null and repeated ids make no difference.
     """
     return with_fields(docs, _prediction(model, switch_penalty))
 

@@ -2,9 +2,9 @@
 
 NEAREST_VECTORS_SQL = """
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(64 * x::DOUBLE)) AS vector
+    SELECT vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)) AS vector
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> x IS NULL OR NOT isfinite(x))) = 0
+    WHERE len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
 ), scored AS (
     SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.vector, c.vector)::BIGINT AS score
     FROM vectors q JOIN vectors c ON c.vec_id <> q.vec_id
@@ -48,7 +48,7 @@ WITH texts AS (
 ), windows AS (
     SELECT doc_id, item_id, width, unnest(range(1, len(words) - width + 2)) AS first,
            unnest(list_transform(range(1, len(words) - width + 2),
-                                 i -> array_to_string(words[i : i + width - 1], ' '))) AS passage
+                                 lambda i: array_to_string(words[i : i + width - 1], ' '))) AS passage
     FROM split JOIN widths ON doc_id IS NOT NULL OR width = least(len(words), 10)
 ), hits AS (
     SELECT d.doc_id, b.item_id, unnest(range(d.first, d.first + d.width)) AS word
