@@ -15,7 +15,7 @@ from askmill.llm.language_id import fit_language_model, keep_languages
 from askmill.llm.mixing import MixTarget, mix_sources, word_count
 from askmill.llm.queries import read_corpus_table, read_documents, store_tokens
 from askmill.llm.simhash import drop_near_duplicates
-from askmill.sources.storage import materialize
+from askmill.sources.storage import frees_scratch
 
 # One epoch at most, so that mixing does not bring back the repetition that was just removed.
 MIX = MixTarget(entropy=0.99, max_epochs=1, budget_share=0.8)
@@ -64,5 +64,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet on shared storage and read again."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = frees_scratch(stage)(spark, docs, sf_dir)
     return docs
