@@ -88,13 +88,22 @@ def _sum_frequent(texts: pa.Array, keys_of: KeysOf, values: pa.Table) -> pa.Stru
     return as_struct(**sums, rare=as_lists(np.concatenate(rare_rows), pa.concat_arrays(rare_keys), len(texts)))
 
 
-def _partial_sums(model: AdditiveModel, broadcast_keys: int) -> Column:
-    """A struct of the sums over a text's frequent keys, with the ``rare`` keys that are left to look up."""
-    values = model.values_of(_frequent_keys(model.counts, broadcast_keys))
-    shared, keys_of = values.sparkSession.sparkContext.broadcast(values.toArrow()), model.keys_of
-    fields = [f"{name} double" for name in values.columns if name != "key"]
-    returns = ", ".join([*fields, f"rare array<{values.schema['key'].dataType.simpleString()}>"])
-    return over_texts(partial(map, lambda texts: _sum_frequent(texts, keys_of, shared.value)), returns)
+def _partial_sums(models: dict[str, AdditiveModel], broadcast_keys: int) -> Column:
+    """For each model, a struct of the sums over a text's frequent keys with the ``rare`` keys that are left.
+
+    All models share one function, because Spark would start a Python worker for each.
+    """
+    scorers, returns = {}, []
+    for part, model in models.items():
+        values = model.values_of(_frequent_keys(model.counts, broadcast_keys))
+        scorers[part] = model.keys_of, values.sparkSession.sparkContext.broadcast(values.toArrow())
+        sums = "".join(f"{name}: double, " for name in values.columns if name != "key")
+        returns.append(f"{part} struct<{sums}rare: array<{values.schema['key'].dataType.simpleString()}>>")
+
+    def score(texts: pa.Array) -> pa.StructArray:
+        return as_struct(**{part: _sum_frequent(texts, keys, shared.value) for part, (keys, shared) in scorers.items()})
+
+    return over_texts(partial(map, score), ", ".join(returns))
 
 
 def score_texts(docs: DataFrame, models: Sequence[AdditiveModel], broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
@@ -103,9 +112,9 @@ def score_texts(docs: DataFrame, models: Sequence[AdditiveModel], broadcast_keys
     Rows are scored one by one, so null and repeated ids are returned as they came.
     """
     parts = {f"model_{number}": model for number, model in enumerate(models)}
-    sums = [_partial_sums(model, broadcast_keys).alias(part) for part, model in parts.items()]
+    sums = docs.select("doc_id", _partial_sums(parts, broadcast_keys).alias("sums")).select("doc_id", "sums.*")
     # The row numbers are stored before anything refers to them, so repeated tasks cannot mix them up.
-    stored = materialize(docs.select("doc_id", *sums).withColumn("row", F.monotonically_increasing_id()))
+    stored = materialize(sums.withColumn("row", F.monotonically_increasing_id()))
 
     scored, totals = stored, []
     for part, model in parts.items():

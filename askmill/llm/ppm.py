@@ -34,7 +34,7 @@ SYMBOL_BITS = 9
 BOUNDARY = 256
 N_SYMBOLS = 257
 
-_GRAMS_AT_ONCE = 1 << 21
+_GRAMS_AT_ONCE = 1_100_000
 
 
 def _mask(n_symbols: int) -> int:
