@@ -1,7 +1,8 @@
 """Routing new questions to the users most likely to answer them.
 
-The model is a table of each tag's most active answerers with their share of its answers. It is learned and
-applied with joins, so it can have any number of tags and users.
+A question's *cues* are its tags and the part of the day in which it was asked. The model is a table of each
+cue's most active answerers with their share of its answers. It is learned and applied with joins, so it can
+have any number of tags and users.
 """
 
 from __future__ import annotations
@@ -13,40 +14,44 @@ from pyspark.sql import functions as F
 
 from askmill.functions.columns import share_where
 from askmill.functions.tags import distinct_tags
+from askmill.functions.text import prefixed
+from askmill.functions.times import utc_hour
 from askmill.ml.predictions import CUTOFF, Predictions, reported, split_at
 from askmill.operators.dedupe import top_per_key
 from askmill.operators.skew import lookup_join
 from askmill.sources.storage import materialize, save_table
 
 N_RECOMMENDATIONS = 5
-EXPERTS_PER_TAG = 30
-# Imagined answers by nobody, which keep the only answerer of a rare tag from looking like a sure bet.
-SMOOTHING = 30
-# Every question has the empty tag, so the site's most active answerers are always candidates.
-ANY_QUESTION = ""
+EXPERTS_PER_CUE = 30
+HOURS_PER_DAY_PART = 4
+# Imagined answers by nobody, which keep the few answerers of a rare tag from looking like sure bets.
+SMOOTHING = 500
+# Every question has this cue, so the site's most active answerers are always candidates.
+ANY_QUESTION = "any"
 
 
-def _each_tag(tags: Column) -> Column:
-    return F.explode(F.array_union(F.coalesce(tags, F.array()), F.lit([ANY_QUESTION]))).alias("tag")
+def _cues() -> Column:
+    day_part = F.concat(F.lit("day_part:"), F.floor(utc_hour("creation_date") / HOURS_PER_DAY_PART))
+    return F.concat(prefixed(distinct_tags(), "tag:"), F.array(day_part, F.lit(ANY_QUESTION))).alias("cues")
 
 
 def learn_experts(questions: DataFrame, answers: DataFrame) -> DataFrame:
-    """For each ``tag`` the users who answer it most, with the smoothed ``share`` of its answers that each wrote."""
+    """For each ``cue`` the users who answer it most, with the smoothed ``share`` of its answers that each wrote."""
     given = answers.select("answer_id", "question_id", F.col("owner_id").alias("user_id")).dropna().distinct()
-    subjects = questions.select("question_id", distinct_tags().alias("tag_list"))
-    given = lookup_join(given, subjects, ["question_id"], spread_by=["answer_id"], how="left", sample_from=answers)
-    counts = materialize(given.select(_each_tag(F.col("tag_list")), "user_id").groupBy("tag", "user_id").count())
-    experts = top_per_key(counts, ["tag"], [F.desc("count"), F.asc("user_id")], EXPERTS_PER_TAG, "place")
-    totals = counts.groupBy("tag").agg(F.sum("count").alias("total"))
-    return experts.join(totals, "tag").selectExpr("tag", "user_id", f"count / (total + {SMOOTHING}) AS share")
+    given = lookup_join(given, questions.select("question_id", _cues()), ["question_id"], ["answer_id"], "left", answers)
+    uses = given.select(F.explode(F.coalesce("cues", F.lit([ANY_QUESTION]))).alias("cue"), "user_id")
+    counts = materialize(uses.groupBy("cue", "user_id").count())
+    experts = top_per_key(counts, ["cue"], [F.desc("count"), F.asc("user_id")], EXPERTS_PER_CUE, "place")
+    totals = counts.groupBy("cue").agg(F.sum("count").alias("total"))
+    return experts.join(totals, "cue").selectExpr("cue", "user_id", f"count / (total + {SMOOTHING}) AS share")
 
 
 def route(questions: DataFrame, experts: DataFrame) -> DataFrame:
-    """The best users for each question, never its asker, by their mean share of its tags' and of all answers."""
-    tags = distinct_tags()
-    uses = questions.select("question_id", "owner_id", (F.size(tags) + 1).alias("n_tags"), _each_tag(tags))
-    candidates = lookup_join(uses, experts, ["tag"], spread_by=["question_id"]).where("NOT user_id <=> owner_id")
-    affinity = F.round(F.sum(F.col("share") / F.col("n_tags")), 12).alias("affinity")
+    """The best users for each dated question, never its asker, by their mean share of its cues' answers."""
+    uses = questions.select("question_id", "owner_id", _cues())
+    uses = uses.selectExpr("question_id", "owner_id", "size(cues) AS n_cues", "explode(cues) AS cue")
+    candidates = lookup_join(uses, experts, ["cue"], spread_by=["question_id"]).where("NOT user_id <=> owner_id")
+    affinity = F.round(F.sum(F.col("share") / F.col("n_cues")), 12).alias("affinity")
     scores = candidates.groupBy("question_id", "user_id").agg(affinity)
     best = top_per_key(scores, ["question_id"], [F.desc("affinity"), F.asc("user_id")], N_RECOMMENDATIONS, "place")
     return best.select("question_id", "place", "user_id", "affinity")
@@ -71,5 +76,5 @@ def recommend_answerers(questions: DataFrame, answers: DataFrame, folder: str, c
         return hits.agg(share_where(F.col("hit"))).first()[0]
 
     rows = save_table(judged(route(later, experts)), f"{folder}/predictions")
-    baseline = judged(route(later, experts.where(F.col("tag") == ANY_QUESTION)))
+    baseline = judged(route(later, experts.where(F.col("cue") == ANY_QUESTION)))
     return reported(rows, {"hit_rate": hit_rate(rows), "baseline_hit_rate": hit_rate(baseline)}, folder)

@@ -51,6 +51,17 @@ class SnapshotMerger(StreamJob):
         self.spark.dataSource.register(FolderWatch)
         return self.spark.readStream.format(FolderWatch.name()).load(roots=json.dumps(self.roots), pattern=self.pattern)
 
+    def run(self, interval: str | None = None) -> None:
+        if interval:
+            super().run(interval)
+            return
+        # Spark would give this source a single batch, which after a stop is only the replayed one.
+        query = self.start("0 seconds")
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+
     def update(self, batch: DataFrame, batch_id: int) -> None:
         # The new files are stored first, so that a replay works on the same ones even if more have landed since.
         unread = batch.join(self.files.read(before=batch_id), "file_path", "left_anti")
