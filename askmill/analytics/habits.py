@@ -16,9 +16,11 @@ from askmill.functions.times import (
     on_weekend,
     utc_hour,
     utc_weekday,
+    wall_clock,
 )
 from askmill.operators.running import OrderedGroups, previous, sum_before, with_running
 from askmill.operators.skew import lookup_join
+from askmill.session import known_time_zones
 from askmill.sources.storage import checkpoint, materialize
 
 SESSION_GAP_SECONDS = 1800
@@ -125,6 +127,31 @@ def posting_habits(questions: DataFrame, answers: DataFrame) -> DataFrame:
     )
 
 
+def local_posting_hours(questions: DataFrame, answers: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Per owner, the shares of posts at work, at night and at weekends on their own clock, daylight saving included.
+
+    Zone names are matched without regard to case and outer spaces. An owner without a known zone has null
+    for those shares. ``utc_work_share`` shows how far judging by UTC would be off.
+    """
+    zones = known_time_zones(questions.sparkSession)
+    names, lowered = (F.split(F.lit(text), " ") for text in (" ".join(zones), " ".join(zones).lower()))
+    zone = F.map_from_arrays(lowered, names)[F.lower(F.trim("time_zone"))]
+    owners = profiles.select(F.col("user_id").alias("owner_id"), zone.alias("time_zone"))
+    all_owners = questions.select("owner_id").union(answers.select("owner_id"))
+    placed = lookup_join(owned_posts(questions, answers), owners, ["owner_id"], ["creation_date"], "left", all_owners)
+    return (
+        placed.withColumn("clock", wall_clock("creation_date", F.col("time_zone")))
+        .groupBy("owner_id", "time_zone")
+        .agg(
+            F.count("*").alias("n_posts"),
+            share_where(in_working_hours("creation_date")).alias("utc_work_share"),
+            share_where(in_working_hours("clock")).alias("work_share"),
+            share_where(utc_hour("clock") < NIGHT_ENDS_AT).alias("night_share"),
+            share_where(on_weekend("clock")).alias("weekend_share"),
+        )
+    )
+
+
 def procrastination_scores(questions: DataFrame, answers: DataFrame) -> DataFrame:
     """Rate from 0 to 1 how much of each owner's posting is a diversion from work.
 

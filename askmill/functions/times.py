@@ -26,6 +26,11 @@ def creation_timestamp(seconds: ColumnOrName = "creation_date") -> Column:
     return F.timestamp_seconds(F.when(seconds.between(epoch_seconds(date.min), epoch_seconds(date.max)), seconds))
 
 
+def wall_clock(seconds: ColumnOrName, zone: Column) -> Column:
+    """Epoch seconds moved by a zone's offset at that instant, so that their UTC fields are the local ones."""
+    return F.unix_seconds(F.from_utc_timestamp(creation_timestamp(seconds), zone))
+
+
 def day_number(seconds: ColumnOrName) -> Column:
     """Whole days since 1970-01-01."""
     return F.floor(as_column(seconds) / DAY)

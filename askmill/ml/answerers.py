@@ -38,7 +38,8 @@ def _cues() -> Column:
 def learn_experts(questions: DataFrame, answers: DataFrame) -> DataFrame:
     """For each ``cue`` the users who answer it most, with the smoothed ``share`` of its answers that each wrote."""
     given = answers.select("answer_id", "question_id", F.col("owner_id").alias("user_id")).dropna().distinct()
-    given = lookup_join(given, questions.select("question_id", _cues()), ["question_id"], ["answer_id"], "left", answers)
+    asked = questions.select("question_id", _cues())
+    given = lookup_join(given, asked, ["question_id"], spread_by=["answer_id"], how="left", sample_from=answers)
     uses = given.select(F.explode(F.coalesce("cues", F.lit([ANY_QUESTION]))).alias("cue"), "user_id")
     counts = materialize(uses.groupBy("cue", "user_id").count())
     experts = top_per_key(counts, ["cue"], [F.desc("count"), F.asc("user_id")], EXPERTS_PER_CUE, "place")

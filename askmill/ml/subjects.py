@@ -48,8 +48,8 @@ def _fit_clusterings(documents: DataFrame, cluster_counts: Sequence[int], min_sh
     vectors = scaling.transform(counting.transform(documents)).select("features")
 
     def fit(k: int) -> PipelineModel:
-        learner = KMeans(k=k, seed=SEED, maxIter=MAX_ITERATIONS, tol=TOLERANCE, solver="row", predictionCol="cluster_id")
-        model = learner.fit(vectors)
+        learner = KMeans(k=k, seed=SEED, maxIter=MAX_ITERATIONS, tol=TOLERANCE, solver="row")
+        model = learner.setPredictionCol("cluster_id").fit(vectors)
         if model.summary.numIter >= MAX_ITERATIONS:
             log.warning("k-means with k = %d has not converged after %d iterations", k, MAX_ITERATIONS)
         return PipelineModel([counting, scaling, model])

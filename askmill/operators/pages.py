@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from askmill.functions.columns import floor_div
 from askmill.functions.strict_json import parse_strictly, variant_of
 from askmill.operators.running import sum_before, with_running
-from askmill.operators.skew import HotKeys, lookup_join
+from askmill.operators.skew import HotKeys
 from askmill.schema import PAGE_SIZE, ROW_BUDGET
 
 PAGE_KEY = ["run_id", "page"]
@@ -98,7 +98,8 @@ def requested_pages(
     """
     sample_from = pages if sample_from is None else sample_from
     hot = hot or long_runs(sample_from)
-    outcomes = hot.join(classify_pages(pages), runs.select("run_id", row_budget().alias("budget")), ["run_id"], ["page"])
+    budgets = runs.select("run_id", row_budget().alias("budget"))
+    outcomes = hot.join(classify_pages(pages), budgets, ["run_id"], spread_by=["page"])
     progress = page_progress(outcomes, sample_from if hot.hashes else sample_from.limit(0))
     return take_row_budget(progress, F.col("budget")).where("reached").drop("budget")
 

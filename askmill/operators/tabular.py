@@ -105,12 +105,14 @@ def coerce_types(table: DataFrame, types: Mapping[str, str] | None = None, na_in
 
 
 def typed_cells(table: DataFrame, columns: Mapping[str, Column]) -> Column:
-    """A row's cells as an array of ``column_name``, ``stored_type`` and one value field per type, such as ``float_value``."""
+    """A row's cells as an array of ``column_name``, ``stored_type`` and a field per type, like ``float_value``."""
 
     def described(name: str, column: Column, own_type: str) -> Column:
-        values = {f"{label}_value": column if kind == own_type else F.lit(None).cast(kind) for kind, label in TYPE_NAMES.items()}
-        fields = {"column_name": F.lit(name), "stored_type": F.lit(TYPE_NAMES[own_type]), **values}
-        return F.struct(*[value.alias(field) for field, value in fields.items()])
+        values = [
+            (column if kind == own_type else F.lit(None).cast(kind)).alias(f"{label}_value")
+            for kind, label in TYPE_NAMES.items()
+        ]
+        return F.struct(F.lit(name).alias("column_name"), F.lit(TYPE_NAMES[own_type]).alias("stored_type"), *values)
 
     types = [kind for _, kind in table.select(*columns.values()).dtypes]
     cells = list(map(described, columns, columns.values(), types))

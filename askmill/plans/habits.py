@@ -26,6 +26,11 @@ def user_posting_habits(spark: SparkSession, data_dir: str) -> DataFrame:
     return habits.posting_habits(*read_tables(spark, data_dir, "questions", "answer_posts"))
 
 
+def local_posting_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each user posts at work, at night and at weekends in their own time zone."""
+    return habits.local_posting_hours(*read_tables(spark, data_dir, "questions", "answer_posts", "user_profiles"))
+
+
 def procrastination_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each user's posting is answering, in working hours, questions far from their own."""
     return habits.procrastination_scores(*read_tables(spark, data_dir, "questions", "answer_posts"))

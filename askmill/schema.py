@@ -31,6 +31,7 @@ TABLE_SCHEMAS = {
         "answer_id bigint, question_id bigint, owner_id bigint, creation_date bigint, score bigint, "
         "is_accepted boolean, landed_at timestamp"
     ),
+    "user_profiles": "user_id bigint, time_zone string",
 }
 
 # The collector's standard settings.

@@ -34,6 +34,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def known_time_zones(spark: SparkSession) -> list[str]:
+    """The IANA names of the time zones that Spark can convert to."""
+    names = getattr(spark._jvm, "java.time.ZoneId").getAvailableZoneIds()
+    return sorted(getattr(spark._jvm, "java.lang.String").join(" ", names).split())
+
+
 def map_concurrently(spark: SparkSession, work: Callable, items: Iterable) -> list:
     """Run independent Spark jobs side by side, in the caller's job group and scheduler pool."""
     with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:

@@ -67,7 +67,8 @@ def _shared_records(pieces: DataFrame) -> DataFrame:
 
     line, opens, stays_open = F.col("line"), F.col("opens"), F.col("stays_open")
     effects = {"opens": ends_in_quotes(line, False).cast("int"), "stays_open": ends_in_quotes(line, True).cast("int")}
-    flipped = files.annotate(files.split(lines).withColumns(effects), flips=sum_before((opens > stays_open).cast("int")))
+    blocks = files.split(lines).withColumns(effects)
+    flipped = files.annotate(blocks, flips=sum_before((opens > stays_open).cast("int")))
     settled = files.annotate(flipped, settled=previous(F.when(opens == stays_open, opens + F.col("flips"))))
     starts = 1 - (F.zeroifnull("settled") + F.col("flips")) % 2
     filled = settled.where((starts == 0) | ~line.isin("\n", "\r\n", "\r"))

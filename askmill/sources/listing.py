@@ -92,5 +92,5 @@ def _read_task(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Re
 
 
 def with_text(pieces: DataFrame, column: str) -> DataFrame:
-    """Add the whole lines that begin from byte ``start`` to before ``end`` of each ``file_path`` of a given ``size``."""
+    """Add the whole lines that begin from byte ``start`` to before ``end`` in each ``file_path`` of some ``size``."""
     return pieces.mapInArrow(partial(_read_task, column=column), f"{pieces.schema.toDDL()}, {column} string")

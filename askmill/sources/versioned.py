@@ -96,7 +96,8 @@ class VersionedTable:
         with storage.temporary_table(rows.to(self.schema)) as changes:
             touched = self._touched(files, changes)
             unchanged = self._scan(touched).join(changes, self.keys, "left_anti")
-            return self._commit(unchanged.unionByName(changes), version, [file for file in files if file not in touched])
+            kept = [file for file in files if file not in touched]
+            return self._commit(unchanged.unionByName(changes), version, kept)
 
     def superseded_folders(self) -> list[str]:
         """The folders that neither a reader nor a replay of the last step needs.

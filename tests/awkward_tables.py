@@ -48,6 +48,7 @@ class AwkwardTables:
             "snapshot_rows",
             "questions",
             "answer_posts",
+            "user_profiles",
         ):
             rows = getattr(self, name)()
             self.random.shuffle(rows)
@@ -112,6 +113,10 @@ class AwkwardTables:
 
         return self.with_repeats([answer(answer_id, self.skewed(330)) for answer_id in range(500)])
 
+    def user_profiles(self) -> list[tuple]:
+        zones = ["Europe/Berlin", " asia/KATHMANDU ", "Australia/Adelaide", "UTC", "Atlantis/Town", "", None]
+        return [(user_id, zones[user_id % len(zones)]) for user_id in range(50)]
+
     def snapshot_manifest(self) -> list[dict]:
         return [
             {

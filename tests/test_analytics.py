@@ -56,6 +56,16 @@ def test_streaks_count_calendar_days_and_work_ends_at_six(spark):
     assert tuples(found) == [(7, 4, 3, 2, 2 * DAY + 17 * 3600, 17, 0.5), (8, 1, 1, 1, None, 0, 0.0)]
 
 
+def test_local_working_hours_follow_daylight_saving(spark):
+    before, after = seconds("2026-03-27 07:00"), seconds("2026-03-30 07:00")
+    questions = asked(spark, (before, None, 7), (after, None, 7), (after, None, 8))
+    profiles = table(spark, "user_profiles", [(7, " europe/berlin"), (8, "Europe/Berln")])
+    assert tuples(habits.local_posting_hours(questions, answers(spark), profiles)) == [
+        (7, "Europe/Berlin", 2, 0.0, 0.5, 0.0, 0.0),
+        (8, None, 1, 0.0, None, None, None),
+    ]
+
+
 def test_a_request_exactly_a_minute_earlier_is_not_part_of_the_load(spark):
     times = ["01 23:59:30", "01 23:59:30.000001", "02 00:00:30", "02 00:00:30"]
     pages = [response("a", page, (429, ""), fetched_at=instant(f"2026-01-{at}")) for page, at in enumerate(times, 1)]
@@ -80,8 +90,10 @@ def test_a_tag_is_recent_from_one_second_to_exactly_a_week_earlier(spark):
 
 def test_exactly_three_deviations_above_the_mean_is_no_burst(spark):
     # Two questions on every second day give a mean of 1 and a deviation of 1; four give 2 and 2.
-    history_rows = [(day * DAY, tags) for day in range(0, 28, 2) for tags in ["['low', 'at', 'over']"] * 2 + ["['at', 'over']"] * 2]
-    last_day = [(28 * DAY, f"['{tag}']") for tag, n in (("low", 4), ("at", 8), ("over", 9), ("few", 4)) for _ in range(n)]
+    busy_day = ["['low', 'at', 'over']", "['at', 'over']"] * 2
+    history_rows = [(day * DAY, tags) for day in range(0, 28, 2) for tags in busy_day]
+    counts = {"low": 4, "at": 8, "over": 9, "few": 4}
+    last_day = [(28 * DAY, f"['{tag}']") for tag, n in counts.items() for _ in range(n)]
     too_early = [(27 * DAY, "['early']")] * 50
     found = tag_trends.bursts(asked(spark, *history_rows, *last_day, *too_early))
     assert tuples(found) == [("over", date(1970, 1, 29), 9, 2.0, 2.0)]
@@ -125,7 +137,8 @@ def test_snapshots_that_share_an_endpoint_leave_no_gap(spark):
 
 def test_an_answer_in_the_same_second_counts_and_an_earlier_one_does_not(spark):
     questions = asked(spark, (100, "['a']", 7), (100, "['a']"), (100, "['a', 'b']"), (None, "['a']"))
-    given = answers(spark, (1, 1, 99, 8, True), (3, 1, 100, 8), (2, 1, 100, 7), (4, 1, 130, 8, True), (5, 2, 200), (6, 4, 9))
+    to_the_first = [(1, 1, 99, 8, True), (3, 1, 100, 8), (2, 1, 100, 7), (4, 1, 130, 8, True)]
+    given = answers(spark, *to_the_first, (5, 2, 200), (6, 4, 9))
     assert tuples(response_times.first_answer_times(questions, given)) == [
         (1, 3, 1, 2, 0, True, 30),
         (2, 1, 0, 5, 100, False, None),

@@ -44,7 +44,8 @@ def test_loads_add_only_new_snapshots_and_survive_a_stop(spark, tmp_path, monkey
         (2, 1, "raw_0_20260231_0900.csv", None, instant(LANDED)),
         (3, 1, "raw_parts.csv", None, instant(LANDED)),
     ]
-    assert tuples(archive.rows.read(), "snapshot_id", "row_pos", "fetched_at", "question_id", "last_activity_date", "owner_id") == [
+    columns = "snapshot_id", "row_pos", "fetched_at", "question_id", "last_activity_date", "owner_id"
+    assert tuples(archive.rows.read(), *columns) == [
         (1, 1, SAVED, 1, None, 7),
         (1, 3, SAVED, 1, None, None),
         (3, 1, instant(LANDED), None, 5, None),

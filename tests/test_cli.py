@@ -23,7 +23,8 @@ def test_collect_merge_load_and_publish(tmp_path, capsys):
         main([word.replace("@", f"{tmp_path}/") for word in command.split()])
         return capsys.readouterr().out
 
-    collected = output_of("collect --pages @api_responses --runs @collect_runs --input-format json --output @snapshots")
+    collect = "collect --pages @api_responses --runs @collect_runs --input-format json"
+    collected = output_of(f"{collect} --output @snapshots")
     assert "a~raw_3_20260102_1200.csv" in collected
     merged = output_of("merge --roots @snapshots --dataset @all.csv --single-file")
     assert "2 files, 5 records, 3 unique questions" in merged
@@ -32,10 +33,11 @@ def test_collect_merge_load_and_publish(tmp_path, capsys):
     assert "1970-01" in output_of("publish --dataset @all.csv --output @published")
     assert "2 snapshots, 5 rows" in output_of("archive --roots @snapshots --output @archive")
 
-    renamed = output_of("collect --pages @api_responses --runs @collect_runs --input-format json --output @o --prefix my_so")
+    renamed = output_of(f"{collect} --output @o --prefix my_so")
     assert "a~my_so_3_20260102_1200.csv" in renamed
     (tmp_path / "o" / "raw_1.csv").write_text("question_id,title,is_answered\n1,NA,True\n")
-    assert "is_answered: boolean" in output_of("merge --roots @o --dataset @typed.csv --infer-types --na-in-text --single-file")
+    typed = output_of("merge --roots @o --dataset @typed.csv --infer-types --na-in-text --single-file")
+    assert "is_answered: boolean" in typed
     assert pd.read_csv(tmp_path / "typed.csv", keep_default_na=False).title.tolist() == [""]
     assert "is_answered: boolean" in output_of("load --dataset @typed.csv --infer-types")
 

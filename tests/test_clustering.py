@@ -104,7 +104,8 @@ def test_fits_that_are_cut_short_say_so(spark, tmp_path, monkeypatch, caplog):
     questions = read_table(spark, data_dir("sf0.001"), "questions")
     topics.question_topics(questions, str(tmp_path))
     subjects.cluster_questions(questions, str(tmp_path))
-    assert [record.name for record in caplog.records if record.levelname == "WARNING"] == [topics.__name__, subjects.__name__]
+    warned = [record.name for record in caplog.records if record.levelname == "WARNING"]
+    assert warned == [topics.__name__, subjects.__name__]
 
 
 @pytest.mark.parametrize("n_ordinary", [0, 3])

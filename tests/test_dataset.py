@@ -51,13 +51,14 @@ def test_a_dataset_replaces_an_earlier_one_but_no_other_folder(spark, tmp_path):
 
 def test_either_form_replaces_either_and_a_failed_write_replaces_nothing(spark, tmp_path):
     path = tmp_path / "final.csv"
+    failing = spark.range(1).selectExpr("id AS question_id", "bigint(raise_error('stopped midway')) AS creation_date")
     for question_id, single_file in enumerate([False, True, True, False]):
         questions = table(spark, "question_id bigint, creation_date bigint", [(question_id, None)])
         write_dataset(questions, str(path), single_file=single_file)
         with pytest.raises(Exception, match="stopped midway"):
-            failing = spark.range(1).selectExpr("id AS question_id", "bigint(raise_error('stopped midway')) AS creation_date")
             write_dataset(failing, str(path), single_file=not single_file)
-        assert path.is_file() == single_file and tuples(read_dataset(spark, str(path)), "question_id") == [(question_id,)]
+        assert path.is_file() == single_file
+        assert tuples(read_dataset(spark, str(path)), "question_id") == [(question_id,)]
     assert len(list(tmp_path.glob("_replaced/final.csv-*"))) == 3
 
 
@@ -105,7 +106,8 @@ def test_records_become_columns_in_first_seen_order(spark):
 
 def test_colliding_keys_and_huge_integers_keep_their_values(spark):
     item = f'{{"tags": ["a"], "Tags": "b", "page": 9, "big": {10**30 + 1}}}'
-    columns = tabular.records_to_table(table(spark, "page int, item string", [(1, item), (2, '{"big": 1}')]), order=["page"])
+    records = table(spark, "page int, item string", [(1, item), (2, '{"big": 1}')])
+    columns = tabular.records_to_table(records, order=["page"])
     assert columns.columns == ["page", "tags", "Tags_1", "page_1", "big"]
     assert tuples(columns) == [(1, ["a"], "b", 9, 10**30 + 1), (2, None, None, None, 1)]
 

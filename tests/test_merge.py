@@ -132,7 +132,7 @@ def test_a_file_shared_by_many_tasks_gives_the_same_records(spark, tmp_path, tin
 
 @settings(max_examples=2)
 @given(st.randoms(use_true_random=True))
-def test_malformed_quotes_are_read_like_a_standard_parser_by_one_task_or_many(spark, tmp_path_factory, tiny_blocks, rng):
+def test_one_task_or_many_read_stray_quotes_like_a_standard_parser(spark, tmp_path_factory, tiny_blocks, rng):
     fragments = ["a", "é", ",", ",", '"', '"', '""', "\n", "\n", "\r\n"]
     files = {f"raw_{n}.csv": "".join(rng.choices(fragments, k=rng.randrange(80))) for n in range(60)}
     files["raw_stray.csv"] = 'id,title\n1,5" disk\n2,next\n3,"never closed\n4\n'
@@ -167,7 +167,7 @@ def test_undocumented_columns_are_typed_on_request_by_all_copies(spark, tmp_path
 @pytest.mark.parametrize("query", [snapshots.read_snapshots, snapshots.union_snapshots, snapshots.coerce_types])
 def test_every_record_of_the_sample_is_returned_or_quarantined(spark, tmp_path, query):
     statement = "-- uses: file_records\nSELECT file_path, record_no FROM file_records WHERE record_no > 0"
-    expected = [tuple(row.values()) for row in run_sql(data_dir("sf0.01"), sql.with_dependencies(statement)).to_pylist()]
+    expected = zip(*run_sql(data_dir("sf0.01"), sql.with_dependencies(statement)).to_pydict().values())
     with setting(spark, OUTPUT_SETTING, tmp_path):
         returned = tuples(query(spark, data_dir("sf0.01")), "file_path", "record_no")
     (quarantine,) = tmp_path.glob("*/overlong")

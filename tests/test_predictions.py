@@ -104,8 +104,9 @@ def test_a_tag_s_expert_comes_first_unless_they_ask_and_later_answers_teach_noth
     given = [(1, 7, 9)] * 3 + [(2, 8, 9)] * 4 + [(1, None, 9), (3, 8, CUTOFF), (3, 9, CUTOFF)]
     site = table(spark, "question_id bigint, creation_date bigint, tags string, owner_id bigint", past + later)
     schema = "answer_id bigint, question_id bigint, owner_id bigint, creation_date bigint"
-    rows = recommend_answerers(site, table(spark, schema, [(n, *row) for n, row in enumerate(given)]), str(tmp_path)).rows
-    assert tuples(rows.drop("affinity")) == [(3, 1, 7, False), (3, 2, 8, True), (4, 1, 8, False), (5, 1, 8, False), (5, 2, 7, False)]
+    answers = table(spark, schema, [(n, *row) for n, row in enumerate(given)])
+    rows = tuples(recommend_answerers(site, answers, str(tmp_path)).rows.drop("affinity"))
+    assert rows == [(3, 1, 7, False), (3, 2, 8, True), (4, 1, 8, False), (5, 1, 8, False), (5, 2, 7, False)]
 
 
 def test_the_backtest_reports_what_its_written_predictions_show(tmp_path, questions):
