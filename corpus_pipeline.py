@@ -6,6 +6,9 @@ other columns pass through whatever their names, and an empty table stays empty.
 
 from __future__ import annotations
 
+import argparse
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,8 @@ from askmill.llm.language_id import fit_language_model, keep_languages
 from askmill.llm.mixing import MixTarget, mix_sources, word_count
 from askmill.llm.queries import read_corpus_table, read_documents, store_tokens
 from askmill.llm.simhash import drop_near_duplicates
-from askmill.sources.storage import frees_scratch
+from askmill.session import build_session
+from askmill.sources.storage import OUTPUT_SETTING, frees_scratch
 
 # One epoch at most, so that mixing does not bring back the repetition that was just removed.
 MIX = MixTarget(entropy=0.99, max_epochs=1, budget_share=0.8)
@@ -66,3 +70,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = frees_scratch(stage)(spark, docs, sf_dir)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and mix a corpus, and store its token ids.")
+    parser.add_argument("--data", required=True, help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("--output", required=True, help="folder in which a new token store is made")
+    args = parser.parse_args()
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("askmill").setLevel(logging.INFO)
+    stored = run(build_session(settings={OUTPUT_SETTING: args.output}), args.data)
+    print("{} documents, {} tokens".format(*stored.agg(F.count("*"), F.zeroifnull(F.sum("n_tokens"))).first()))
+
+
+if __name__ == "__main__":
+    main()
