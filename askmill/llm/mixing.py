@@ -128,8 +128,8 @@ def mix_sources(
 
     blocks = in_blocks(sizes).groupBy(*sources.columns, "block").agg(F.sum("n_tokens").alias("block_tokens"))
     within_block = Window.partitionBy("origin", "block").orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
-    end = F.sum("n_tokens").over(within_block)
-    placed = in_blocks(rows).select("row", "origin", "block", (end - F.col("n_tokens")).alias("start"), end.alias("end"))
+    end = F.sum("n_tokens").over(within_block).alias("end")
+    placed = in_blocks(rows).select("row", "origin", "block", (end - F.col("n_tokens")).alias("start"), end)
     drawn = placed.join(_block_visits(blocks, seed), ["origin", "block"]).where("start < least(end, budget - spent)")
     return unpack(
         drawn,

@@ -36,7 +36,8 @@ _FOUND_TYPE = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end
 def _training_regions(text: str, spans: list[Span]) -> Iterator[dict]:
     """The regions of a text whose spans are all candidates and do not overlap, with those candidates labelled."""
     for region in regions(text):
-        inside = sorted((s.start, s.end, s.kind) for s in spans if s.start < region.ends[-1] and s.end > region.starts[0])
+        low, high = region.starts[0], region.ends[-1]
+        inside = sorted((start, end, kind) for kind, start, end in spans if start < high and end > low)
         overlapping = any(earlier[1] > later[0] for earlier, later in zip(inside, inside[1:]))
         if overlapping or len(region) > MAX_TRAINING_REGION_TOKENS:
             continue

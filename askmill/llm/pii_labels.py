@@ -36,7 +36,7 @@ _SURROGATES = [
     ("email", ["", "", "mail "], ["~ [at] ~ [dot] ~", "~.~ (at) ~ (dot) ~", "~ at ~ dot ~", "~.~ at ~ dot ~ dot ~"]),
     ("email", ["", "", "write to "], ["~.~ [at] ~ [dot] ~", "~ (at) ~ (dot) ~", "~.~ at ~ dot ~"]),
     ("ip", ["", "", "host ", "from "], ["%.%.%.%"]),
-    ("card", ["", "", "card "], ["################", "#### #### #### ####", "####-####-####-####", "#### ###### #####"]),
+    ("card", ["", "", "card "], ["#" * 16, "#### #### #### ####", "####-####-####-####", "#### ###### #####"]),
     ("phone", ["", "", "call "], ["+# (###) ###-####", "+## ## #### ####", "+## ### #######", "+#-###-###-####"]),
     ("phone", ["", "", "call ", "phone: "], ["(###) ###-####", "###-###-####", "###.###.####", "+###########"]),
     ("phone", ["call ", "phone: ", "tel. ", "fax ", "mobile "], ["### #######", "#### ### ####", "## ## ## ## ##"]),
@@ -44,7 +44,7 @@ _SURROGATES = [
     ("name", ["Mr. ", "Mrs. ", "Ms. ", "Dr. ", "Prof. ", "my name is ", "signed by ", "dear "], ["^ ^", "^ ^ ^"]),
     (None, ["", "", "on ", "at "], ["####-##-##", "##.##.####", "##/##/####", "##:##:##", "####-####", "####"]),
     (None, ["", "", "version "], ["#.#", "#.##.#", "v#.#.#", "#", "##", "###", "#,###.##", "## ### ###", "# ## ## #"]),
-    (None, ["", "", "order "], ["################", "#### #### #### ####", "########", "###-#-##-######-#"]),
+    (None, ["", "", "order "], ["#" * 16, "#### #### #### ####", "########", "###-#-##-######-#"]),
     (None, ["", "commit ", "checksum ", "build "], ["*", "&.%.%.&", "%.&.%.%", "@~", "~#"]),
     (None, ["", "", "the ", "in ", "of ", "is ", "by "], ["^ ^", "^ ^ ^"]),
     (None, [""], ["~. ^ ^", "~. ^ ^", "~. ^ ^ ^", "~.\n^ ^", "~, ^ ^"]),

@@ -34,13 +34,14 @@ def test_viterbi_finds_the_best_of_all_labellings():
     for start, stop in pairwise(np.unique(offsets)):
         paths = np.array(list(product(range(3), repeat=stop - start)))
         totals = prior[paths[:, 0]] + scores[np.arange(start, stop), paths].sum(axis=1)
-        assert labels[start:stop].tolist() == paths[(totals - 0.8 * (np.diff(paths) != 0).sum(axis=1)).argmax()].tolist()
+        totals -= 0.8 * (np.diff(paths) != 0).sum(axis=1)
+        assert labels[start:stop].tolist() == paths[totals.argmax()].tolist()
 
 
 def test_held_out_documents_of_the_sample(spark):
     truth = dict(sample_rows("documents", "doc_id", "lang"))
     rows = tuples(queries.document_languages(spark, data_dir("sf0.01")))
-    assert [row[:2] for row in rows] == [(doc_id, zlib.crc32(str(doc_id).encode()) % 3 == 1) for doc_id in sorted(truth)]
+    assert [row[:2] for row in rows] == [(n, zlib.crc32(str(n).encode()) % 3 == 1) for n in sorted(truth)]
     assert all(0 <= score <= 1 for *_, score in rows)
     assert np.mean([lang == truth[doc_id] for doc_id, held_out, lang, _ in rows if held_out]) >= 0.97
 

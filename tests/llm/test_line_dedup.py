@@ -66,7 +66,7 @@ def test_the_sample_matches_its_statement(spark):
 
 def test_odd_rows(spark):
     nine, ten = "é" * 9, "🙂" * 10
-    more = [(20, f"{nine}\n{ten}\n{ten}", None, None), (21, f"{ten}\r\n\n {nine} ", None, None), (22, LONG_TEXT, None, None)]
+    more = [(20, f"{nine}\n{ten}\n{ten}"), (21, f"{ten}\r\n\n {nine} "), (22, LONG_TEXT)]
     docs = odd_documents(spark, more)
     cleaned = drop_repeated_lines(docs)
     assert cleaned.columns == [*docs.columns, "n_dropped"]

@@ -24,7 +24,8 @@ def plain_spans(text):
         return [int(char) for char in match if char.isdigit()]
 
     def luhn(match):
-        return sum(sum(divmod(digit * (1 + place % 2), 10)) for place, digit in enumerate(digits(match)[::-1])) % 10 == 0
+        weighted = [digit * (1 + place % 2) for place, digit in enumerate(digits(match)[::-1])]
+        return sum(sum(divmod(value, 10)) for value in weighted) % 10 == 0
 
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
@@ -32,7 +33,8 @@ def plain_spans(text):
         "card": (r"[0-9]([\x20-]?[0-9])+", lambda match: 12 <= len(digits(match)) <= 19 and luhn(match)),
         "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda match: 9 <= len(digits(match)) <= 15),
     }
-    found = [(kind, *m.span()) for kind, (pattern, check) in rules.items() for m in re.finditer(pattern, text) if check(m[0])]
+    matches = [(kind, match) for kind, (pattern, _) in rules.items() for match in re.finditer(pattern, text)]
+    found = [(kind, *match.span()) for kind, match in matches if rules[kind][1](match[0])]
     return sorted(found, key=lambda span: span[1])
 
 
@@ -85,11 +87,12 @@ def test_dynamic_programs_agree_with_enumerating_all_segmentations(seed):
 
     labels = {(start, end): label for start, end, label in truth}
     candidates = [{"start": s[0], "end": s[1], "label": labels.get(s, 0), "features": [str(s)]} for s in spans]
-    loss, *gradients = Lattice(pa.Table.from_pylist([{"n_tokens": 7, "candidates": candidates}] * 2), 3).loss(weights, transitions)
+    examples = pa.Table.from_pylist([{"n_tokens": 7, "candidates": candidates}] * 2)
+    loss, *gradients = Lattice(examples, 3).loss(weights, transitions)
     nudges = [1e-6 * rng.normal(size=gradient.shape) for gradient in gradients]
     change = plain_loss(weights + nudges[0], transitions + nudges[1]) - plain_loss(weights, transitions)
     assert loss == pytest.approx(2 * plain_loss(weights, transitions))
-    assert sum((gradient * nudge).sum() for gradient, nudge in zip(gradients, nudges)) == pytest.approx(2 * change, rel=1e-3)
+    assert sum(map(np.vdot, gradients, nudges)) == pytest.approx(2 * change, rel=1e-3)
 
 
 def test_held_out_surrogates_are_segmented_exactly(model):
@@ -127,5 +130,6 @@ def test_odd_rows(spark, model):
 
 def test_a_model_learned_from_nothing_leaves_the_rules(spark):
     untrained = pii.fit_pii_model(weak_labels(documents(spark, [])))
-    assert tuples(pii.find_personal_data(numbered(spark, ["1.2.3.4 555-123-4567"]), untrained), "spans.kind") == [(["ip"],)]
+    found = pii.find_personal_data(numbered(spark, ["1.2.3.4 555-123-4567"]), untrained)
+    assert tuples(found, "spans.kind") == [(["ip"],)]
     assert tuples(pii.find_personal_data(documents(spark, []), untrained)) == []

@@ -47,7 +47,8 @@ def test_each_stage_removes_its_own_cases_and_no_clean_document(spark, folder):
         assert ids[name] == sorted(left)
     mixed = ids["source_mixing"]
     assert set(range(60, 100)) < set(mixed) < left and len(set(mixed)) == len(mixed)
-    assert ids["token_output"] == mixed == [doc_id for (doc_id,) in tuples(corpus_pipeline.run(spark, folder), "doc_id")]
+    assert ids["token_output"] == mixed
+    assert mixed == [doc_id for (doc_id,) in tuples(corpus_pipeline.run(spark, folder), "doc_id")]
 
 
 def test_odd_rows(spark, folder):

@@ -71,7 +71,8 @@ def test_the_scores_of_the_sample(spark):
 
 
 def test_odd_rows_when_few_keys_are_broadcast(spark, as_if_huge):
-    training = [text for _, text, *_ in ODD_ROWS[:5]] + ["the end END line of one very long and repetitive document\n"] * 9
+    training = [text for _, text, *_ in ODD_ROWS[:5]]
+    training += ["the end END line of one very long and repetitive document\n"] * 9
     models = [unigram_model(count_tokens(numbered(spark, training)))]
     models.append(ppm.ppm_model(ppm.count_byte_grams(numbered(spark, training), 2), 2))
     by_bytes, (by_words, _) = plain_ppm(training, 2), plain_unigram(training)
@@ -83,8 +84,9 @@ def test_odd_rows_when_few_keys_are_broadcast(spark, as_if_huge):
 @pytest.mark.parametrize("order", [1, 3, 5])
 def test_the_probabilities_after_any_context_add_up_to_one(spark, order):
     model = ppm.ppm_model(ppm.count_byte_grams(numbered(spark, ["abracadabra", "cadabras", "bar"]), order), order)
-    contexts = [sum(byte << 9 * back for back, byte in enumerate(text[: -order - 1 : -1])) for text in (b"dabra", b"zzzar")]
-    grams = table(spark, "key bigint", [(context << 9 | symbol,) for context in (*contexts, 0) for symbol in range(257)])
+    endings = [text[-order:] for text in (b"dabra", b"zzzar", b"?????")]
+    contexts = [sum(byte << 9 * back for back, byte in enumerate(ending[::-1])) for ending in endings]
+    grams = table(spark, "key bigint", [(context << 9 | symbol,) for context in contexts for symbol in range(257)])
     totals = Counter()
     for gram, value in tuples(model.values_of(grams)):
         totals[gram >> 9] += 10**value

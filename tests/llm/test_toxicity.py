@@ -26,7 +26,8 @@ def test_four_ordered_grades_are_recovered_from_a_bounded_sample(spark):
     model = fit_severity_model(docs, table(spark, LABELS, list(enumerate(grades))[:900]), max_examples_per_grade=150)
     assert model.grades.tolist() == [0, 1, 2, 5] and (np.diff(model.thresholds) > 0).all()
 
-    held_out = tuples(score_severity(docs.where("doc_id >= 900"), model), "doc_id", "grade", "toxic", "expected_severity")
+    scored = score_severity(docs.where("doc_id >= 900"), model)
+    held_out = tuples(scored, "doc_id", "grade", "toxic", "expected_severity")
     assert [row[1:3] for row in held_out] == [(grade, grade > 0) for grade in grades[900:]]
     assert [row[3] for row in held_out] == pytest.approx(grades[900:], abs=0.5)
 
