@@ -13,12 +13,14 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from askmill.llm.batches import Memo, cut_texts, is_space
+from askmill.llm.batches import Memo, cut_texts, is_space, text_bytes
 
 REMEMBERED_PIECES = 600_000
 
-_TEXTS_AT_ONCE = 2048
+_TEXTS_AT_ONCE = 256
+_PIECES_PER_TEXT = 64
 _STOPS = b",."
 _IS_STOP = np.array([byte in _STOPS for byte in range(256)])
 _IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
@@ -39,14 +41,16 @@ def _sure_boundaries(data: np.ndarray) -> np.ndarray:
 
 
 def _splits_at_sure_boundaries(definition: dict) -> bool:
-    """Whether the ids of a text are those of its pieces, one after the other."""
-    splitter = definition["pre_tokenizer"] or {}
+    """Whether the ids of a text are those of its pieces, one after the other, and spell out all its bytes."""
+    splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     return (
         definition["normalizer"] is None
         and splitter.get("type") == "ByteLevel"
         and splitter["use_regex"]
         and not splitter["add_prefix_space"]
-        and not definition["model"].get("dropout")
+        and model["type"] == "BPE"
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and model["vocab"].keys() >= set(ByteLevel.alphabet())
         and not any(map(_may_span_a_boundary, definition["added_tokens"]))
     )
 
@@ -66,6 +70,28 @@ def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     return pa.concat_arrays(parts)
 
 
+def _token_sizes(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes each id stands for. A byte-level token has one character per byte."""
+    vocabulary = tokenizer.get_vocab()
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+    for token_id, added in tokenizer.get_added_tokens_decoder().items():
+        sizes[token_id] = len(added.content.encode())
+    return sizes
+
+
+def _encode_pieces(tokenizer: Tokenizer, token_sizes: np.ndarray, pieces: pa.Array) -> pa.ListArray:
+    """Like ``_encode``, but faster: pieces that meet at sure boundaries go through the tokenizer as one text."""
+    data, offsets = text_bytes(pieces)
+    begins = np.zeros(len(data), bool)
+    begins[offsets[:-1]] = ~_sure_boundaries(data)[offsets[:-1]]
+    begins[offsets[:-1:_PIECES_PER_TEXT]] = True
+    cuts = np.append(np.flatnonzero(begins), len(data)).astype(np.int32)
+    joined = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    ids = _encode(tokenizer, joined).flatten()
+    return pa.ListArray.from_arrays(np.searchsorted(token_sizes[ids].cumsum(), offsets, "right").astype(np.int32), ids)
+
+
 @dataclass(frozen=True)
 class Encoder:
     """A tokenizer's definition, which travels with the tasks, and the id that ends each document."""
@@ -91,14 +117,14 @@ class Encoder:
             return
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encode = partial(_encode, Tokenizer.from_str(self.definition))
-        encode_pieces = Memo(encode, REMEMBERED_PIECES)
+        tokenizer = Tokenizer.from_str(self.definition)
+        encode_pieces = Memo(partial(_encode_pieces, tokenizer, _token_sizes(tokenizer)), REMEMBERED_PIECES)
         for texts in chain([first], chunks):
             if self.by_piece:
                 pieces, ranges = cut_texts(texts, _sure_boundaries)
                 lists = encode_pieces(pieces)
             else:
-                lists, ranges = encode(texts), np.arange(len(texts) + 1)
+                lists, ranges = _encode(tokenizer, texts), np.arange(len(texts) + 1)
             ids, bounds = lists.flatten().to_numpy().astype(self.id_type), lists.offsets.to_numpy()[ranges].tolist()
             end = np.array(self.end_id, self.id_type).tobytes()
             yield [ids[start:stop].tobytes() + end for start, stop in zip(bounds, bounds[1:])]
