@@ -41,6 +41,8 @@ _DICTIONARY, _INDEX, _MANIFEST = "dictionary.zstd", "index", "manifest.json"
 _INDEX_SCHEMA = "doc_id long, shard int, offset long, n_bytes long, tokens_before long, n_tokens long"
 _TEXT_BYTES_AT_ONCE = 4 << 20
 _TOKENS_PER_READ = 1 << 20
+# A frame is about as large as this many ordinary rows.
+_ROWS_PER_FRAME = 8
 
 
 def shard_name(shard: int) -> str:
@@ -114,7 +116,8 @@ def write_token_store(
     frames = docs.select(document_key().alias("key"), frame.alias("frame")).select("key.*", "frame")
     order = ["no_id", "doc_id", "text_hash"]
     # Any hash serves to choose the shards' bounds, so the texts need not be read for it.
-    ranges = OrderedGroups([], order, frames.withColumn("text_hash", F.xxhash64(F.monotonically_increasing_id())))
+    look_alike = frames.withColumn("text_hash", F.xxhash64(F.monotonically_increasing_id()))
+    ranges = OrderedGroups([], order, look_alike, row_weight=_ROWS_PER_FRAME)
     shards = ranges.split(frames).withColumn("shard", F.col(BLOCK) - 1).repartitionById(ranges.n_blocks, "shard")
     write = partial(_write_shard, folder=folder, id_bytes=np.dtype(encoder.id_type).itemsize)
     index = shards.sortWithinPartitions(*order).select("doc_id", "shard", "frame").mapInArrow(write, _INDEX_SCHEMA)
