@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askmill.analytics.snapshot_files import snapshot_counts
@@ -88,10 +88,11 @@ def merge_snapshots(
         cells = [typed_cell(name, na_in_text, types.get(name, "string")) for name in names]
         with storage.temporary_table(winners.select(*cells, *lineage.values()).toDF(*stored_names.values())) as table:
             write_dataset(table, output, file_format, single_file)
-            keys, (n_questions,) = _kept_with_totals(table.select(*REQUIRED_COLUMNS), F.count("*"))
-        counts = snapshot_counts(snapshots.manifest(), records)
-        files, (n_files, n_records) = _kept_with_totals(counts, F.count("*"), F.sum("n_records"))
+            keys = storage.materialize(table.select(*REQUIRED_COLUMNS))
+        files = storage.checkpoint(snapshot_counts(snapshots.manifest(), records))
 
+    n_files, n_records = files.agg(F.count("*"), F.zeroifnull(F.sum("n_records"))).first()
+    n_questions = keys.count()
     log.info("merged %d records of %d files into %d questions at %s", n_records, n_files, n_questions, output)
     dataset = read_stored_dataset(spark, output, file_format, infer_types)
     columns = {name: stored_names[name] for name in in_headers}
@@ -104,13 +105,6 @@ def _inferred_types(copies: DataFrame, names: Sequence[str]) -> dict[str, str]:
     return {name: kind or "double" for name, kind in zip(undocumented, fitted)}
 
 
-def _kept_with_totals(rows: DataFrame, *totals: Column) -> tuple[DataFrame, list[int]]:
-    """The rows materialized, and some aggregates that were taken while writing them."""
-    seen = Observation()
-    kept = storage.materialize(rows.observe(seen, *[total.alias(str(number)) for number, total in enumerate(totals)]))
-    return kept, [seen.get[str(number)] or 0 for number in range(len(totals))]
-
-
 def _check_apart(path: str, roots: Sequence[str], pattern: str) -> None:
     """Refuse an output that the next merge would read, or whose overwriting would destroy snapshots."""
     for root in roots:
