@@ -18,10 +18,12 @@ def sort_newest_first(questions: DataFrame) -> DataFrame:
     return questions.orderBy(*newest_first())
 
 
-def number_newest_first(questions: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
+def number_newest_first(
+    questions: DataFrame, sample_from: DataFrame | None = None, known_size: int | None = None
+) -> DataFrame:
     """Add ``sort_pos``, which counts all questions from 1."""
     order = [*descending("creation_date"), *descending("question_id")]
-    return with_position(questions, "sort_pos", order, sample_from=sample_from)
+    return with_position(questions, "sort_pos", order, sample_from=sample_from, known_size=known_size)
 
 
 def paginate(questions: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -40,5 +42,5 @@ def newest_page(questions: DataFrame, page: int = 1, page_size: int = PAGE_SIZE)
 
 def preview(questions: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` newest questions, numbered in ``sort_pos``."""
-    newest = number_newest_first(sort_newest_first(questions).limit(n), sample_from=questions.limit(0))
+    newest = number_newest_first(sort_newest_first(questions).limit(n), known_size=n)
     return newest.select(F.col("sort_pos").cast("int"), *map(named, questions.columns))

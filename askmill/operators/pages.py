@@ -62,13 +62,17 @@ def long_runs(pages: DataFrame) -> HotKeys:
     return HotKeys(pages, ["run_id"], row_weight=PAGE_SIZE)
 
 
-def page_progress(outcomes: DataFrame, sample_from: DataFrame | None = None) -> DataFrame:
-    """Add ``rows_before``, the items on a run's lower pages, and ``reached``: whether those are all there and ok."""
+def page_progress(outcomes: DataFrame, sample_from: DataFrame | None = None, all_short: bool = False) -> DataFrame:
+    """Add ``rows_before``, the items on a run's lower pages, and ``reached``: whether those are all there and ok.
+
+    ``all_short`` says that no run is long enough to be split, which saves looking for one.
+    """
     progress = with_running(
         outcomes.where(F.col("page") >= 1),
         ["run_id"],
         ["page"],
         sample_from,
+        known_size=0 if all_short else None,
         rows_before=sum_before("n_items"),
         good_before=sum_before((F.col("page_class") == "ok").cast("int")),
     )
@@ -100,7 +104,7 @@ def requested_pages(
     hot = hot or long_runs(sample_from)
     budgets = runs.select("run_id", row_budget().alias("budget"))
     outcomes = hot.join(classify_pages(pages), budgets, ["run_id"], spread_by=["page"])
-    progress = page_progress(outcomes, sample_from if hot.hashes else sample_from.limit(0))
+    progress = page_progress(outcomes, sample_from, all_short=not hot.hashes)
     return take_row_budget(progress, F.col("budget")).where("reached").drop("budget")
 
 

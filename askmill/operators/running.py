@@ -104,10 +104,10 @@ class OrderedGroups:
 
     ``sample_from`` supplies the cut points. Any table with these columns gives the same results, so it
     can be a cheap scan that merely resembles the rows. Several ``annotate`` steps on the result of one
-    ``split`` share its shuffle. ``row_weight`` says how many ordinary rows one row is worth.
+    ``split`` share its shuffle. ``sampling`` takes the options of ``sample_blocks``.
     """
 
-    def __init__(self, keys: Sequence[str], order: Sequence[ColumnOrName], sample_from: DataFrame, row_weight: int = 1):
+    def __init__(self, keys: Sequence[str], order: Sequence[ColumnOrName], sample_from: DataFrame, **sampling: int):
         self._keys = list(keys)
         self._order = list(order)
         self._group = sort_key(*keys) if keys else F.lit(0)
@@ -115,7 +115,7 @@ class OrderedGroups:
         self._point = F.struct(self._group.alias("group"), self._place.alias("place"))
         point_type = sample_from.select(self._point).schema[0].dataType.toNullable()
 
-        cuts = _choose_cuts(sample_from, self._point, row_weight)
+        cuts = _choose_cuts(sample_from, self._point, **sampling)
         self.n_blocks = len(cuts) + 1
         # The first block starts at the point of nulls, which comes before every row.
         as_json = F.lit("[" + ",".join(["{}", *(cut.point for cut in cuts)]) + "]")
@@ -163,9 +163,9 @@ class OrderedGroups:
         return summaries.select(sort_key(*self._keys, BLOCK).alias("_carried_to"), across.alias("_carried"))
 
 
-def _choose_cuts(rows: DataFrame, point: Column, row_weight: int) -> list[Row]:
+def _choose_cuts(rows: DataFrame, point: Column, **sampling: int) -> list[Row]:
     """Evenly spaced sampled points within each group that needs several blocks, as JSON, with their group's hash."""
-    sample = sample_blocks(rows, point, row_weight)
+    sample = sample_blocks(rows, point, **sampling)
     if sample is None:
         return []
     points = sample.select(F.to_json("value", _EXACT_JSON), F.xxhash64("value.group")).toDF("point", "group_hash")
@@ -178,10 +178,11 @@ def with_running(
     keys: Sequence[str],
     order: Sequence[ColumnOrName],
     sample_from: DataFrame | None = None,
+    known_size: int | None = None,
     **measures: Measure,
 ) -> DataFrame:
     """Add one column per measure, computed along ``order`` within each group of ``keys``."""
-    groups = OrderedGroups(keys, order, rows if sample_from is None else sample_from)
+    groups = OrderedGroups(keys, order, rows if sample_from is None else sample_from, known_size=known_size)
     return groups.annotate(groups.split(rows), **measures).drop(BLOCK)
 
 
@@ -191,6 +192,8 @@ def with_position(
     order: Sequence[ColumnOrName],
     keys: Sequence[str] = (),
     sample_from: DataFrame | None = None,
+    known_size: int | None = None,
 ) -> DataFrame:
     """Number the rows from 1 without gaps, within each group of ``keys`` or over the whole table."""
-    return with_running(rows, keys, order, sample_from, **{name: count_before()}).withColumn(name, F.col(name) + 1)
+    counted = with_running(rows, keys, order, sample_from, known_size, **{name: count_before()})
+    return counted.withColumn(name, F.col(name) + 1)

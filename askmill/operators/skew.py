@@ -22,15 +22,18 @@ SAMPLES_PER_BLOCK = 16
 _SALT = "_salt"
 
 
-def sample_blocks(rows: DataFrame, value: Column, row_weight: int = 1) -> DataFrame | None:
+def sample_blocks(
+    rows: DataFrame, value: Column, row_weight: int = 1, known_size: int | None = None
+) -> DataFrame | None:
     """A sorted sample, in column ``value``, with about ``SAMPLES_PER_BLOCK`` rows per block of the input.
 
     A block is the amount of work that one task should get from one key: a fraction of a shuffle
     partition, but at least ``spark.askmill.minBlockRows`` rows. Inputs below two blocks give None.
     ``row_weight`` says how many ordinary rows one row stands for, as a page does for its items.
+    ``known_size`` saves counting the rows.
     """
     spark = rows.sparkSession
-    n_rows = rows.count()
+    n_rows = rows.count() if known_size is None else known_size
     min_block_rows = int(spark.conf.get(MIN_BLOCK_ROWS_SETTING, str(MIN_BLOCK_ROWS)))
     n_blocks = min(n_rows * row_weight // min_block_rows, BLOCKS_PER_PARTITION * shuffle_partitions(spark), MAX_BLOCKS)
     if n_blocks < 2:

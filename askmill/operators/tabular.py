@@ -40,7 +40,7 @@ def first_seen_names(rows: DataFrame, names: ColumnOrName, order: Sequence[Colum
     lists = rows.select(as_column(names).alias("names"), sort_key(*order).alias("row"))
     first_lists = lists.groupBy("names").agg(F.min("row").alias("row"))
     places = first_lists.select("row", F.posexplode("names").alias("pos", "name"))
-    first_places = places.groupBy("name").agg(F.min(F.struct("row", "pos")).alias("place"))
+    first_places = places.groupBy("name").agg(F.min(F.struct("row", "pos")).alias("place")).coalesce(1)
     return first_places.agg(F.sort_array(F.collect_list(F.struct("place", "name")))["name"]).first()[0]
 
 

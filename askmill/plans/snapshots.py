@@ -36,7 +36,8 @@ def merge_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the snapshot files into the final CSV dataset, and return it as read back, numbered newest first."""
     roots = standard_roots(_restore_folder(spark, data_dir))
     report = merge.merge_snapshots(spark, roots, output=f"{output_folder(spark, 'merge')}/dataset.csv")
-    return feed.number_newest_first(report.dataset, report.keys).select("sort_pos", *QUESTION_COLUMNS)
+    numbered = feed.number_newest_first(report.dataset, report.keys, report.n_questions)
+    return numbered.select("sort_pos", *QUESTION_COLUMNS)
 
 
 def merge_typed_dataset(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from askmill.functions.cells import PARSERS, ends_in_quotes, is_missing, split_cells, split_records
@@ -92,14 +92,21 @@ def text_records(files: DataFrame) -> DataFrame:
     return _whole_records(files.where(~large)).unionByName(shared)
 
 
-def file_records(files: DataFrame) -> DataFrame:
+def measure_files(files: DataFrame) -> Row:
+    """``n_files``, ``n_bytes`` and the ``largest`` size of a list of files."""
+    sizes = "zeroifnull(sum(size)) AS n_bytes", "zeroifnull(max(size)) AS largest"
+    return files.selectExpr("count(*) AS n_files", *sizes).first()
+
+
+def file_records(files: DataFrame, measured: Row | None = None) -> DataFrame:
     """The record table of a stored list of files with ``file_path`` and ``size``. Other columns are carried along.
 
     Files up to ``spark.askmill.maxWholeFileBytes`` are parsed where they are read. Larger ones are read in
     pieces of that size by many tasks, and give the same records.
     """
     spark, limit, size = files.sparkSession, _whole_file_bytes(files.sparkSession), F.col("size")
-    cost, largest = files.agg(F.zeroifnull(F.sum(size + OPEN_COST_BYTES)), F.zeroifnull(F.max(size))).first()
+    n_files, n_bytes, largest = measured or measure_files(files)
+    cost = n_bytes + n_files * OPEN_COST_BYTES
     n_tasks = max(spark.sparkContext.defaultParallelism, ceil(cost / (2 * WHOLE_FILE_BYTES)))
 
     def read(chosen: Column) -> DataFrame:

@@ -21,7 +21,7 @@ from askmill.operators.skew import spread_if_small
 from askmill.operators.tabular import first_seen_names
 from askmill.schema import SNAPSHOT_PATTERN, SNAPSHOT_PREFIX
 from askmill.sources import storage
-from askmill.sources.csv_records import cell, file_records, is_header, is_usable, text_records
+from askmill.sources.csv_records import cell, file_records, is_header, is_usable, measure_files, text_records
 from askmill.sources.dataset import write_csv
 from askmill.sources.listing import list_files
 
@@ -51,19 +51,21 @@ class SnapshotSet:
         self.spark = spark
         self.roots = list(dict.fromkeys(storage.qualified(spark, root) for root in roots))
         self.files = storage.checkpoint(list_files(spark, self.roots, pattern))
+        self._measured = measure_files(self.files)
 
     def is_empty(self) -> bool:
-        return self.files.isEmpty()
+        return not self._measured.n_files
 
     def manifest(self) -> DataFrame:
         """One row per snapshot, blank ones included: ``root_rank``, ``snapshot``, ``file_path`` and ``file_rank``."""
         path = F.concat_ws("/", F.get(F.lit(self.roots), "root_rank"), "snapshot")
         snapshots = self.files.select("root_rank", "snapshot", path.alias("file_path")).distinct()
-        return with_position(snapshots, "file_rank", merge_order(), sample_from=self.files)
+        n_files = self._measured.n_files
+        return with_position(snapshots, "file_rank", merge_order(), sample_from=self.files, known_size=n_files)
 
     def records(self) -> DataFrame:
         """The record table of all snapshots, with each record's ``root_rank`` and ``snapshot``."""
-        return file_records(self.files.drop("landed_at"))
+        return file_records(self.files.drop("landed_at"), self._measured)
 
 
 def with_logged_landings(files: DataFrame, landing_log: DataFrame | None, top_folder: str) -> DataFrame:
