@@ -19,14 +19,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from askmill.session import setting
 from askmill.sources import storage
 from askmill.sources.tables import empty_table
 
-# Files below this size are merged once there are more of them than this.
-SMALL_FILE_BYTES = 16 << 20
+# Once there are too many small files, they are merged by tasks that each get at least so many bytes.
+SMALL_FILE_BYTES = 8 << 20
 MAX_SMALL_FILES = 32
+MERGED_TASK_BYTES = 128 << 20
 ROWS_PER_FILE = 1_000_000
 
+_MIN_TASK_SETTING = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+
 
 class _File(NamedTuple):
     path: str
@@ -174,8 +178,11 @@ class VersionedTable:
         rows, small = rows.to(self.schema), {file for file in kept if file.size < SMALL_FILE_BYTES}
         if len(small) > MAX_SMALL_FILES:
             rows, kept = rows.unionByName(self._scan(small)), [file for file in kept if file not in small]
-            rows = rows if self._order else rows.hint("rebalance")
-        files = [*kept, *self._write(rows, version)]
+            with setting(rows.sparkSession, _MIN_TASK_SETTING, MERGED_TASK_BYTES):
+                written = self._write(rows if self._order else rows.hint("rebalance"), version)
+        else:
+            written = self._write(rows, version)
+        files = [*kept, *written]
         storage.write_json(self.spark, self._slot_path(1 - state.slot), {"version": version, "files": files})
         for name in self._own_folders.keys() - self._needed_folders():
             self._own_folders.pop(name).remove()
