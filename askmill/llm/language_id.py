@@ -16,8 +16,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askmill.llm import batches
-from askmill.llm.batches import Memo, as_lists, as_struct, cut_texts, is_space, over_texts, owners, run_starts
+from askmill.llm.batches import (
+    Memo,
+    as_lists,
+    as_struct,
+    chunks,
+    cut_texts,
+    is_space,
+    over_texts,
+    owners,
+    run_starts,
+    text_bytes,
+)
 from askmill.llm.frames import sample_per_class, whole_text, with_fields
 
 UNDETERMINED = "und"
@@ -93,7 +103,7 @@ class _Spellings:
     def __init__(self, words: pa.Array, script_table: np.ndarray):
         padded = pc.binary_join_element_wise("", pc.utf8_lower(words), "", " ")
         spelled = pc.replace_substring_regex(padded, r"[\pP\pS\pN\pZ\pC]+", " ")
-        self.points = np.frombuffer(batches.text_bytes(spelled)[0].tobytes().decode().encode("utf-32-le"), "<u4")
+        self.points = np.frombuffer(text_bytes(spelled)[0].tobytes().decode().encode("utf-32-le"), "<u4")
         offsets = np.append(0, pc.utf8_length(spelled).to_numpy().cumsum())
         self.starts, self.word_of = offsets[:-1], owners(offsets)
         scripts = script_table[self.points]
@@ -182,10 +192,10 @@ class LanguageModel:
             spans=as_lists(span_text[lettered], spans.filter(lettered), len(texts)),
         )
 
-    def predict(self, chunks: Iterator[pa.Array], penalty: float = SWITCH_PENALTY) -> Iterator[pa.StructArray]:
+    def predict(self, batches: Iterator[pa.Array], penalty: float = SWITCH_PENALTY) -> Iterator[pa.StructArray]:
         table = _script_table()
         score_words = Memo(lambda words: self._score_words(words, table), _REMEMBERED_SCORES // len(self.languages))
-        return (self._predict_chunk(texts, score_words, penalty) for texts in chunks)
+        return (self._predict_chunk(texts, score_words, penalty) for texts in batches)
 
 
 def _count_features(examples: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,7 +205,7 @@ def _count_features(examples: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         script_table = _script_table() if script_table is None else script_table
         for lang in batch["lang"].unique():
             grams, scripts = np.zeros(_N_FEATURES + 1), np.zeros(_N_SCRIPTS)
-            for texts in batches.chunks([batch["text"].filter(pc.equal(batch["lang"], lang))]):
+            for texts in chunks([batch["text"].filter(pc.equal(batch["lang"], lang))]):
                 words, counts = cut_texts(texts, _word_starts)[0].value_counts().flatten()
                 spellings, counts = _Spellings(words, script_table), counts.to_numpy()
                 scripts += np.bincount(spellings.scripts, counts, _N_SCRIPTS)
@@ -235,7 +245,7 @@ def fit_language_model(docs: DataFrame, max_examples_per_language: int = MAX_EXA
 
 def _prediction(model: LanguageModel, switch_penalty: float) -> Column:
     chunk_bytes = _TEXT_BYTES_AT_ONCE // max(4, len(model.languages))
-    return over_texts(lambda chunks: model.predict(chunks, switch_penalty), _PREDICTION, chunk_bytes)
+    return over_texts(lambda batches: model.predict(batches, switch_penalty), _PREDICTION, chunk_bytes)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: float = SWITCH_PENALTY) -> DataFrame:
