@@ -3,17 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from askmill.operators.skew import lookup_join
+from askmill.session import setting
 
 MAX_BROADCAST_SETTING = "spark.askmill.maxBroadcastBytes"
 MAX_BROADCAST_BYTES = 10 << 20
 MAX_CLASSES = 256
+SMALL_BATCH_BYTES = 7_800_000
 
 _DRAWS = 1 << 52
+_MAX_SLICES, _ROWS_PER_SLICE = 100, 50
 
 
 def whole_text(column: str = "text") -> Column:
@@ -43,6 +48,11 @@ def with_fields(docs: DataFrame, struct: Column) -> DataFrame:
     return docs.withColumns({name: struct[name] for name in docs.select(struct).schema[0].dataType.names})
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep the batches that go to Python small while a pass runs whose tasks need their memory for other things."""
+    return setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", SMALL_BATCH_BYTES)
+
+
 def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
     return n_bytes <= int(spark.conf.get(MAX_BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
 
@@ -59,7 +69,7 @@ def sample_per_class(rows: DataFrame, label: str, limit: int, draw_by: Sequence[
     """At most ``limit`` rows for each non-null value of ``label``, and how many rows each value has in all.
 
     The rows with the lowest hash of ``draw_by`` are taken, so the sample does not depend on the layout.
-    Nearly all others are discarded before the shuffle.
+    Nearly all others are discarded before the shuffle, and the rest are counted off in several slices.
     """
     sizes = dict(rows.dropna(subset=[label]).groupBy(label).count().limit(MAX_CLASSES + 1).collect())
     if len(sizes) > MAX_CLASSES:
@@ -68,9 +78,11 @@ def sample_per_class(rows: DataFrame, label: str, limit: int, draw_by: Sequence[
     cutoff = F.when(F.col(label).isNull(), 0)
     for value, size in sizes.items():
         cutoff = cutoff.when(F.col(label) == value, int(_DRAWS * min(1.0, (1.2 * limit + 50) / size)))
-    place = F.row_number().over(Window.partitionBy(label).orderBy(draw))
+    n_slices = min(_MAX_SLICES, ceil(limit / _ROWS_PER_SLICE))
+    place = F.row_number().over(Window.partitionBy(label, draw % n_slices).orderBy(draw))
+    taken = (F.col("_place") <= limit // n_slices) | F.col(label).isin([v for v in sizes if sizes[v] <= limit])
     ranked = rows.where(draw < cutoff).withColumn("_place", place)
-    return ranked.where(F.col("_place") <= limit).drop("_place"), dict(sorted(sizes.items()))
+    return ranked.where(taken).drop("_place"), dict(sorted(sizes.items()))
 
 
 def sample_texts(docs: DataFrame, limit: int) -> DataFrame:

@@ -17,16 +17,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askmill.llm.batches import as_lists, as_struct, over_texts, run_starts, split_words
-from askmill.llm.frames import sample_per_class, with_fields
+from askmill.llm.frames import sample_per_class, small_batches, with_fields
 from askmill.llm.optimize import minimize
 from askmill.sources.storage import temporary_table
 
 MAX_EXAMPLES_PER_GRADE = 10_000
 STEM_LENGTHS = (3, 5, 7)
-# A feature is used if this many examples have it and their share above some threshold is this many standard
-# errors from that of all examples.
+# A term is used if this many examples have it, and if its rates on the two sides of some threshold differ by
+# this many standard errors and by this factor.
 MIN_EXAMPLES = 2
 MIN_DEVIATION = 3.0
+MIN_RATIO = 1.5
 PRIOR_WIDTH = 2.0
 # A word is taken to be abusive if it is this many times as common in the worse examples as in the others.
 ABUSIVE_RATIO = 30
@@ -89,7 +90,7 @@ class SeverityModel:
 
 
 def _informative_terms(examples: DataFrame, ranks: np.ndarray) -> pa.Table:
-    """Each ``term`` that tells some grades apart, with its ``examples`` and a ``log_ratio``.
+    """Each ``term`` that tells some grades apart, with its ``log_ratio``.
 
     That is the smoothed ratio of the term's rates above and below the threshold that it tells most about. It
     scales the prior of its weight, so that everyday words stay near zero in long texts (Wang and Manning, 2012).
@@ -105,12 +106,26 @@ def _informative_terms(examples: DataFrame, ranks: np.ndarray) -> pa.Table:
 
     clearest = F.array_max(F.array(*map(at_threshold, range(ranks.max()))))
     terms = (
-        examples.select("example", "rank", F.explode("terms").alias("term"))
+        examples.select("rank", F.explode("terms").alias("term"))
         .groupBy("term")
-        .agg(clearest.alias("clearest"), F.collect_list("example").alias("examples"))
-        .where((F.size("examples") >= MIN_EXAMPLES) & (F.col("clearest.deviation") >= MIN_DEVIATION))
+        .agg(clearest.alias("clearest"), n.alias("n"))
+        .select("term", "n", "clearest.*")
+        .where(f"n >= {MIN_EXAMPLES} AND deviation >= {MIN_DEVIATION} AND abs(log_ratio) >= ln({MIN_RATIO})")
     )
-    return terms.select("term", "clearest.log_ratio", "examples").toArrow().sort_by("term")
+    return terms.select("term", "log_ratio").toArrow().sort_by("term")
+
+
+def _design_matrix(examples: DataFrame, terms: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Which example, in order of id, has which of the terms."""
+
+    def number(lists: pa.Array) -> pa.Array:
+        places = pc.index_in(lists.flatten(), terms)
+        return as_lists(pc.list_parent_indices(lists).filter(places.is_valid()), places.drop_null(), len(lists))
+
+    with small_batches(examples.sparkSession):
+        numbered = examples.select("example", F.arrow_udf(number, "array<int>")("terms").alias("numbers")).toArrow()
+    numbers = numbered.sort_by("example")["numbers"].combine_chunks()
+    return pc.list_parent_indices(numbers).to_numpy(), numbers.flatten().to_numpy().astype(np.intp)
 
 
 def _fit_cumulative_link(
@@ -161,9 +176,9 @@ def fit_severity_model(
     chosen, sizes = sample_per_class(graded, "grade", max_examples_per_grade, ["doc_id"])
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     texts = texts.groupBy("doc_id", "grade").agg(F.max("text").alias("text"))
-    terms = over_texts(partial(map, _term_lists), "array<string>")
+    term_lists = over_texts(partial(map, _term_lists), "array<string>").alias("terms")
 
-    with temporary_table(texts.select(F.col("doc_id").alias("example"), "grade", terms.alias("terms"))) as examples:
+    with temporary_table(texts.select(F.col("doc_id").alias("example"), "grade", term_lists)) as examples:
         known = examples.select("example", "grade").toArrow().sort_by("example")
         grades, ranks, n_sampled = np.unique(known["grade"].to_numpy(), return_inverse=True, return_counts=True)
         if len(grades) < 2:
@@ -171,12 +186,11 @@ def fit_severity_model(
             return SeverityModel(pa.array([], pa.string()), np.empty(0), only, np.empty(0))
         rank = F.array_position(F.lit(grades.tolist()).cast("array<long>"), F.col("grade")) - 1
         used = _informative_terms(examples.withColumn("rank", rank), ranks)
+        terms, log_ratios = used["term"].combine_chunks(), used["log_ratio"].to_numpy()
+        rows, columns = _design_matrix(examples, terms)
 
-    holders = used["examples"].combine_chunks()
-    rows = np.searchsorted(known["example"].to_numpy(), holders.flatten().to_numpy(zero_copy_only=False))
     stands_for = np.array([max(1.0, sizes[grade] / max_examples_per_grade) for grade in grades])
     importance = (stands_for * len(ranks) / (stands_for @ n_sampled))[ranks]
-    columns, log_ratios = pc.list_parent_indices(holders).to_numpy(), used["log_ratio"].to_numpy()
 
     abusive = (log_ratios >= np.log(ABUSIVE_RATIO)) & ~pc.ends_with(used["term"], "*").to_numpy()
     extent = np.searchsorted(sorted(escalate_at), np.bincount(rows, abusive[columns], len(ranks)), "right")
@@ -184,7 +198,7 @@ def fit_severity_model(
 
     scales = PRIOR_WIDTH * np.abs(log_ratios)
     weights, thresholds = _fit_cumulative_link(rows, columns, scales, ranks, importance)
-    return SeverityModel(used["term"].combine_chunks(), weights, grades, thresholds)
+    return SeverityModel(terms, weights, grades, thresholds)
 
 
 def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
