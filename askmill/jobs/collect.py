@@ -83,7 +83,7 @@ def save_snapshots(
     spark = pages.sparkSession
     stored = list_files(spark, [storage.qualified(spark, output)], "*~*.csv")
     stored = stored.groupBy(run_in_name("snapshot").alias("run_id")).agg(F.min("snapshot").alias("saved_before"))
-    with storage.cached(parsed), storage.staging_folder(spark, output) as staging:
+    with storage.temporary_table(parsed) as parsed, storage.staging_folder(spark, output) as staging:
         layouts = storage.checkpoint(_layouts(parsed, runs, prefix).join(stored, "run_id", "left"))
         placed = hot.join(parsed, layouts.where("saved_before IS NULL"), ["run_id"], spread_by=["rows_before"])
         files = write_files(_csv_pieces(placed, rows_per_file), staging)

@@ -10,6 +10,7 @@ from askmill.operators.feed import sort_newest_first
 from askmill.operators.tabular import coerce_types, encode_nested, require_columns
 from askmill.schema import QUESTION_TYPES
 from askmill.sources import storage
+from askmill.sources.named_files import open_location
 
 # Multi-line CSV files cannot be split, so their size is what bounds a reading task.
 ROWS_PER_CSV_PART = 200_000
@@ -63,7 +64,9 @@ def write_dataset(questions: DataFrame, path: str, file_format: str = "csv", sin
         if single_file:
             _write_parts(ordered.coalesce(1), f"{staged}.parts", file_format, rows_per_csv_part=0)
             (part,) = [name for name in storage.list_folder(spark, f"{staged}.parts") if name.startswith("part-")]
-            storage.rename(spark, f"{staged}.parts/{part}", staged)
+            # Hadoop would take its checksum file along, and then refuse to read the dataset after any edit.
+            file_system, target = open_location(staged)
+            file_system.move(f"{target}.parts/{part}", target)
         else:
             _write_parts(ordered, staged, file_format, ROWS_PER_CSV_PART)
 
