@@ -7,14 +7,18 @@ capitalised in a row. All other text can only be outside, so the regions can be
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import regex
 
 from askmill.llm.pii_rules import has_only_octets, is_card_number
 from askmill.llm.semi_crf import Candidate
 
+# The bounds on an entity.
 MAX_ENTITY_TOKENS = 16
+MAX_CAPITALISED_WORDS = 4
 
 # Every text with a region or a rule match has this. It is written for Arrow, which tests a whole batch at once.
 MAY_HOLD_ENTITY = r"[0-9@]| [\[(]?dot[\])]? |\p{Lu}\p{Ll}+ \p{Lu}\p{Ll}"
@@ -60,8 +64,10 @@ class Region:
     def candidates(self) -> Iterator[list[Candidate]]:
         """For each token the segments that end with it. They end in a word, and begin with one or ``+`` or ``(``."""
         opens = [token.isalnum() or token in "+(" for token in self._tokens]
+        n_capitalised = list(accumulate((shape == "Aa" for shape in self._fine), initial=0))
         for stop, token in enumerate(self._tokens, 1):
-            firsts = range(max(0, stop - MAX_ENTITY_TOKENS), stop) if token.isalnum() else ()
+            earliest = bisect_left(n_capitalised, n_capitalised[stop] - MAX_CAPITALISED_WORDS)
+            firsts = range(max(earliest, stop - MAX_ENTITY_TOKENS), stop) if token.isalnum() else ()
             yield [(first, self._features(first, stop)) for first in firsts if opens[first]]
 
     def _cue(self, position: int) -> list[str]:
