@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askmill.llm.batches import as_lists, as_struct, chunks, over_texts
-from askmill.llm.frames import whole_text
+from askmill.llm.frames import small_batches, whole_text
 from askmill.operators.skew import lookup_join
 from askmill.sources.storage import materialize
 
@@ -61,7 +61,8 @@ def count_keys(docs: DataFrame, keys_of: KeysOf, key_type: str) -> DataFrame:
     """The exact ``count`` of each ``key`` over all texts. Tasks add up their own counts in bounded memory first."""
     texts = docs.select(whole_text().alias("text"))
     counts = texts.mapInArrow(partial(_count_in_task, keys_of=keys_of), f"key {key_type}, count long")
-    return materialize(counts.groupBy("key").agg(F.sum("count").alias("count")))
+    with small_batches(docs.sparkSession):
+        return materialize(counts.groupBy("key").agg(F.sum("count").alias("count")))
 
 
 def _frequent_keys(counts: DataFrame, limit: int) -> DataFrame:
@@ -113,8 +114,9 @@ def score_texts(docs: DataFrame, models: Sequence[AdditiveModel], broadcast_keys
     """
     parts = {f"model_{number}": model for number, model in enumerate(models)}
     sums = docs.select("doc_id", _partial_sums(parts, broadcast_keys).alias("sums")).select("doc_id", "sums.*")
-    # The row numbers are stored before anything refers to them, so repeated tasks cannot mix them up.
-    stored = materialize(sums.withColumn("row", F.monotonically_increasing_id()))
+    with small_batches(docs.sparkSession):
+        # The row numbers are stored before anything refers to them, so repeated tasks cannot mix them up.
+        stored = materialize(sums.withColumn("row", F.monotonically_increasing_id()))
 
     scored, totals = stored, []
     for part, model in parts.items():
