@@ -4,8 +4,8 @@ A symbol is coded in the longest context that has seen it. Each longer context f
 count is its number of different symbols (method C), and the symbols that it knew are excluded from then on.
 Below the empty context, all symbols that are left are equally likely.
 
-The context trie grows with the corpus and is never pruned. Its top levels are broadcast, and the subtrees
-below them, of at most 257 ** 3 leaves each, are dealt into shards that are built inside tasks.
+The context trie grows with the corpus and is never pruned. Its three top levels are broadcast, and the
+subtrees below them are dealt into shards that are built inside tasks. Neither can exceed 257 ** 3 leaves.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from askmill.session import shuffle_partitions
 
 ORDER = 4
 MAX_ORDER = 5
+TOP_LEVELS = 3
 GRAMS_PER_SHARD = 500_000
 
 # A gram packs a symbol into the lowest bits and its context above it, the most recent byte first.
@@ -134,7 +135,7 @@ def ppm_model(counts: DataFrame, order: int = ORDER) -> AdditiveModel:
     ``order`` must be that of the counts. A null or empty text costs its end symbol. Without any counts
     each symbol has the probability 1/257.
     """
-    spark, n_top = counts.sparkSession, max(1, order - 2)
+    spark, n_top = counts.sparkSession, min(order, TOP_LEVELS)
     short = counts.groupBy(F.col("key").bitwiseAND(_mask(n_top)).alias("key")).agg(F.sum("count").alias("count"))
     top = spark.sparkContext.broadcast([tuple(level) for level in _grow([], short.toArrow(), n_top - 1)])
     n_shards = max(4 * shuffle_partitions(spark), ceil(counts.count() / GRAMS_PER_SHARD))
