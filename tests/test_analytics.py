@@ -4,7 +4,18 @@ from datetime import date, timedelta
 
 import pytest
 
-from askmill.analytics import archive, collection, habits, history, profile, response_times, tag_graph, tag_trends
+from askmill.analytics import (
+    archive,
+    audits,
+    collection,
+    community,
+    habits,
+    history,
+    profile,
+    response_times,
+    tag_graph,
+    tag_trends,
+)
 from askmill.ml.features import posting_time_features
 from tests.responses import NOON, response
 from tests.support import instant, seconds, table, tuples
@@ -25,8 +36,8 @@ def answers(spark, *rows):
 
 
 def copies(spark, *rows):
-    """Archive rows, each given as its snapshot, hours after noon, question, and optionally its date and views."""
-    names = ("question_id", "creation_date", "view_count")
+    """Archive rows, each as its snapshot, hours after noon, question, and optionally its date, views and tags."""
+    names = ("question_id", "creation_date", "view_count", "tags")
     located = [
         dict(zip(names, values), snapshot_id=snapshot_id, row_pos=row_pos, fetched_at=NOON + timedelta(hours=hours))
         for row_pos, (snapshot_id, hours, *values) in enumerate(rows, 1)
@@ -166,3 +177,85 @@ def test_the_profile_counts_empty_text_as_a_value_and_measures_code_points(spark
     rows = [{"question_id": n, "title": title} for n, title in enumerate(["", "🙂é", "NA", "NA", None])]
     found = {row[0]: row[1:] for row in tuples(profile.dataset_profile(table(spark, "questions", rows)))}
     assert (found["title"], found["score"]) == ((1, 3, 0, 2, 1.5), (5, 0, None, None, None))
+
+
+def test_a_week_starts_on_monday_and_a_quiet_week_leaves_no_previous_rank(spark):
+    rows = [(MONDAY - 1, "['a', 'b']"), (MONDAY, "['b']"), (MONDAY + 14 * DAY, "['b']")]
+    assert tuples(tag_trends.top_tags_weekly(asked(spark, *rows), k=1)) == [
+        (date(2025, 12, 29), 1, "a", 1, None),
+        (date(2026, 1, 5), 1, "b", 1, 2),
+        (date(2026, 1, 19), 1, "b", 1, None),
+    ]
+
+
+def test_a_slope_counts_unused_months_as_zero_and_skips_months_without_questions(spark):
+    # The shares are 0, 1 and 1 in the months 0, 1 and 3.
+    rows = [(seconds("2026-01-09"), "[]"), (seconds("2026-02-09"), "['a']"), (seconds("2026-04-09"), "['a']")]
+    ((*numbers, peak_month),) = tuples(tag_trends.trend_slopes(asked(spark, *rows)))
+    assert (numbers, peak_month) == (pytest.approx(["a", 2, 2 / 3, 2 / 7]), date(2026, 2, 1))
+
+
+def test_a_waiting_question_is_at_risk_only_for_as_long_as_it_was_watched(spark):
+    questions = asked(spark, (0,), (0,), (0,), (3600,))
+    found = response_times.answer_survival(questions, answers(spark, (1, 1, 3599), (2, 2, 7200)))
+    assert [row[1:] for row in tuples(found)] == [pytest.approx((0, 4, 1, 0.75)), pytest.approx((2, 2, 1, 0.375))]
+
+
+def test_simultaneous_answers_are_ordered_by_id(spark):
+    given = answers(spark, (2, 1, 10, None, True), (1, 1, 10), (3, 2, 30, None, True), (4, 2, -1, None, True))
+    found = response_times.acceptance_by_answer_order(asked(spark, (0,), (0,)), given)
+    assert tuples(found) == [(1, 2, 0.5, None, 20.0), (2, 1, 1.0, None, 10.0)]
+
+
+def test_views_grow_between_the_last_copies_of_consecutive_fetches(spark):
+    created = int(NOON.timestamp())
+    sightings = [(1, -1, 900), (2, 0, 500), (3, 0, 10), (4, 12, 40), (5, 24, 35), (6, 72, 45)]
+    rows = copies(spark, *[(snapshot_id, hours, 1, created, views) for snapshot_id, hours, views in sightings])
+    assert tuples(history.view_growth_by_age(rows)) == [(0, 2, 1, 25, 25.0), (1, 1, 0, 10, 5.0)]
+
+
+def test_reordered_or_unreadable_tags_are_no_edit(spark):
+    lists = ["['a', 'b']", '["b","a"]', "['a", "['a', 'c']", "['a']"]
+    rows = copies(spark, *[(hours, hours, 1, None, None, tags) for hours, tags in enumerate(lists)])
+    assert tuples(history.tag_edits(rows)) == [("b", 0, 1), ("c", 1, 1)]
+
+
+def test_a_snapshot_that_wins_no_question_is_redundant(spark):
+    rows = copies(spark, (9, 0, 1), (9, 0, 1), (9, 0, None), (8, 0, None), (8, 0, 2), (7, 0, 1), (99, 0, 2))
+    assert tuples(archive.snapshot_contribution(rows, manifest(spark, 9, 8, 7, 6))) == [
+        (6, 0, 0, 0, 0, True),
+        (7, 1, 1, 0, 0, True),
+        (8, 2, 2, 1, 1, False),
+        (9, 3, 2, 2, 0, False),
+    ]
+
+
+def test_tied_values_share_their_mean_rank_and_a_constant_has_no_correlation(spark):
+    rows = [{"score": score, "view_count": views, "answer_count": 1} for score, views in ((1, 0), (2, 0), (9, 6))]
+    found = {row[:2]: row[2:] for row in tuples(profile.metric_correlations(table(spark, "questions", rows)))}
+    assert found["score", "view_count"] == pytest.approx((3, 30 / (38 * 24) ** 0.5, 3**0.5 / 2))
+    assert found["answer_count", "score"] == (3, None, None)
+
+
+def test_an_answer_after_exactly_a_day_welcomes_an_asker_and_their_own_earns_nothing(spark):
+    february = seconds("1970-02-01")
+    questions = asked(spark, (0, "['a']", 7), (0, "['a']", 8), (0, "['a']", 9), (february, "['a']", 8))
+    given = answers(spark, (1, 1, DAY, 5), (2, 2, DAY + 1, 5), (3, 4, february, 6, True), (4, 4, february, 8, True))
+    assert [row[1:] for row in tuples(community.asker_retention(questions, given))] == [
+        (False, 0, 2, 1.0),
+        (False, 1, 1, 0.5),
+        (True, 0, 1, 1.0),
+    ]
+    assert tuples(community.top_answerers(questions, given)) == [("a", 1, 6, 1, 1), ("a", 2, 5, 0, 2)]
+
+
+def test_holes_and_surplus_in_the_export_do_not_cancel_out(spark):
+    questions = table(spark, "questions", [{"question_id": n, "answer_count": n} for n in range(3)])
+    found = audits.reconcile_answer_counts(questions, answers(spark, (1, 0), (2, 1), (2, 1)))
+    assert tuples(found) == [("undated", 3, 1, 2, 1)]
+
+
+def test_a_delay_of_exactly_a_day_is_not_over_a_day(spark):
+    rows = [(n, 0, "raw.csv", NOON, NOON + timedelta(seconds=delay)) for n, delay in enumerate((0, DAY, DAY + 100))]
+    ((feed, _, *numbers),) = tuples(audits.landing_delays(table(spark, "snapshot_manifest", rows), answers(spark)))
+    assert (feed, numbers) == ("snapshots", pytest.approx([3, 1, DAY, DAY + 98, DAY + 100]))
