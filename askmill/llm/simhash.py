@@ -95,5 +95,7 @@ def drop_near_duplicates(
     """
     firsts = _with_first_of_group(docs, shingle_words, max_distance).where("key = first").select("key").distinct()
     place = F.row_number().over(Window.partitionBy("key").orderBy(F.xxhash64(F.col("row").cast("string"))))
-    once = pack(docs, key=document_key()).withColumn("place", place).where("place = 1")
-    return unpack(once.join(firsts, "key", "left_semi"))
+    # The window and an inner join share one shuffle of the texts, provided that the keys' types match exactly.
+    key = document_key().cast(firsts.schema["key"].dataType)
+    once = pack(docs, key=key).withColumn("place", place).where("place = 1")
+    return unpack(once.join(firsts, "key"))

@@ -113,5 +113,10 @@ def test_one_unchanged_row_of_each_group_stays(spark):
     assert [doc_id for (doc_id,) in tuples(kept, "doc_id")] == [None, -7, 1, 1, 2, 6, 2**40]
 
 
+def test_texts_are_shuffled_only_once(spark, as_if_huge, capsys):
+    drop_near_duplicates(queries.read_corpus_table(spark, data_dir("sf0.001"), "documents")).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*\b(row|text)#", capsys.readouterr().out)) == 1
+
+
 def test_an_empty_table(spark):
     assert tuples(near_duplicate_groups(documents(spark, []))) == []
