@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from askmill.llm.batches import over_texts, run_starts, text_bytes
-from askmill.llm.frames import document_key, sample_texts
+from askmill.llm.frames import document_key, sample_texts, small_batches
 from askmill.llm.tokenizing import Encoder
 from askmill.operators.running import BLOCK, OrderedGroups
 from askmill.sources import storage
@@ -121,7 +121,8 @@ def write_token_store(
     shards = ranges.split(frames).withColumn("shard", F.col(BLOCK) - 1).repartitionById(ranges.n_blocks, "shard")
     write = partial(_write_shard, folder=folder, id_bytes=np.dtype(encoder.id_type).itemsize)
     index = shards.sortWithinPartitions(*order).select("doc_id", "shard", "frame").mapInArrow(write, _INDEX_SCHEMA)
-    index.write.parquet(f"{folder}/{_INDEX}")
+    with small_batches(spark):
+        index.write.parquet(f"{folder}/{_INDEX}")
 
     sizes = dict(read_index(spark, folder).groupBy("shard").sum("n_tokens").collect())
     manifest = {
