@@ -68,12 +68,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` that has an edge, with its component's smallest node as ``group``, and the ``group_size``.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): every node takes the name of its neighbour
-    with the lowest hash, which shrinks even a long chain by a constant factor in each pass.
+    with the lowest hash, which shrinks even a long chain by a constant factor in each pass. A node
+    counts as its own neighbour only in every second pass, so that in the others all leaves of a hub fall together.
     """
 
     def choose_moves(graph: DataFrame, _: HotKeys, number: int) -> DataFrame:
         own, neighbour = (F.struct(F.xxhash64(end, F.lit(number)), F.col(end).alias("node")) for end in ("src", "dst"))
-        return graph.groupBy(F.col("src").alias("node")).agg(F.min(F.least(own, neighbour))["node"].alias("target"))
+        choices = F.least(own, neighbour) if number % 2 else F.when(F.col("src") != F.col("dst"), neighbour)
+        return graph.groupBy("src").agg(F.coalesce(F.min(choices)["node"], "src")).toDF("node", "target")
 
     members, _ = _merge_until_stable(edges, choose_moves)
     return _named_groups(members)

@@ -69,6 +69,19 @@ def test_components_follow_long_chains_and_large_stars(spark, tiny_blocks):
     assert tuples(graph.connected_components(edges_of(spark, pairs))) == expected
 
 
+@pytest.fixture
+def passes(monkeypatch):
+    """Gains an entry for every pass in which the graph shrinks."""
+    made, shrink = [], graph._contract
+    monkeypatch.setattr(graph, "_contract", lambda *arguments: made.append(1) or shrink(*arguments))
+    return made
+
+
+def test_a_star_of_any_size_falls_together_in_two_passes(spark, passes):
+    star = edges_of(spark, [("hub", f"leaf{n}", 1) for n in range(5000)])
+    assert tuples(graph.connected_components(star).drop("node").distinct()) == [("hub", 5001)] and len(passes) == 2
+
+
 def test_graphs_without_edges(spark):
     edges = edges_of(spark, [])
     assert tuples(graph.connected_components(edges)) == tuples(graph.communities(edges)) == []
@@ -84,9 +97,7 @@ def test_communities_separate_cliques_joined_by_weak_edges(spark):
     assert "".join(group for _, group, _ in rows) == "aaaaeeeeiii"
 
 
-def test_a_long_chain_is_cut_into_good_communities_in_few_passes(spark, monkeypatch):
-    passes, contract = [], graph._contract
-    monkeypatch.setattr(graph, "_contract", lambda *arguments: passes.append(1) or contract(*arguments))
+def test_a_long_chain_is_cut_into_good_communities_in_few_passes(spark, passes):
     pairs = [(a, b, 1) for a, b in pairwise(f"t{n:03}" for n in range(300))]
     rows = tuples(graph.communities(edges_of(spark, pairs)), "node", "group", "modularity")
     assert check_communities(pairs, rows) >= 0.85 and len(passes) <= 16
