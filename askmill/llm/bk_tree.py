@@ -3,6 +3,9 @@
 If a fingerprint is cut into more bands than bits may differ, two close ones agree in all the remaining
 bands. Each choice of so many bands, with their bits, is the key of one BK-tree. Trees are dealt into
 shards of bounded size, built on the executors, and searched by the fingerprints that have their keys.
+
+A crowd of near copies shares its keys. The same argument then cuts the bits outside such a key into bands
+again, until every tree is small, so the work for one fingerprint does not grow with the size of its crowd.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askmill.llm.batches import run_starts
@@ -26,6 +29,8 @@ BITS = 64
 SHARD_NODES = 8192
 # Keys are made longer until unrelated fingerprints would fill a tree with no more nodes than this.
 EXPECTED_TREE_NODES = 256
+# A tree gets longer keys once it fills this many shards for each key that would replace its own.
+CROWDED_SHARDS = 2
 PROBES_PER_SEARCH = 128
 
 _DISTANCES = BITS + 1
@@ -117,11 +122,53 @@ def _build_shard(entries: pa.Table) -> pa.Table:
     return pa.table({"shard": entries["shard"][:1], "part": entries["part"][:1], **arrays})
 
 
-def _shard_trees(fingerprints: DataFrame, masks: list[int], n_nodes: int, shard_nodes: int) -> DataFrame:
-    """One ``Forest`` per ``shard`` and ``part``. Only a shard that a crowd of near copies overfills has many parts."""
-    n_shards = max(ceil(2 * n_nodes / shard_nodes), shuffle_partitions(fingerprints.sparkSession))
-    keys = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks]
-    entries = fingerprints.select("fingerprint", F.explode(F.array(*keys)).alias("key"))
+def _entries(fingerprints: DataFrame, masks: Column) -> DataFrame:
+    """Each ``fingerprint`` once for each ``mask``, with the ``key`` of the tree that this puts it in."""
+    entries = fingerprints.select("fingerprint", F.explode(masks).alias("mask"))
+    return entries.withColumn("key", F.xxhash64("mask", F.col("fingerprint").bitwiseAND(F.col("mask"))))
+
+
+def _longer_masks(radius: int) -> Column:
+    """``mask`` with each of ``radius + 1`` bands of the bits outside it. Close fingerprints agree in one of those."""
+    bits = F.expr(f"transform(sequence(0, {BITS - 1}), place -> shiftleft(1L, place))")
+    free = F.filter(bits, lambda bit: bit.bitwiseAND(F.col("mask")) == 0)
+
+    def with_band(band: int) -> Column:
+        return F.aggregate(F.filter(free, lambda _, n: n % (radius + 1) == band), "mask", lambda a, b: a.bitwiseOR(b))
+
+    return F.array(*map(with_band, range(radius + 1)))
+
+
+def _crowded_keys(entries: DataFrame, max_nodes: int) -> DataFrame:
+    """The ``key`` and ``mask`` of each tree above ``max_nodes``. Coarse counts spare most keys the shuffle."""
+    entries = entries.withColumn("bucket", F.pmod("key", F.lit(2 * entries.count() // max_nodes + 1)))
+    full = materialize(entries.groupBy("bucket").count().where(F.col("count") > max_nodes).select("bucket"))
+    suspects = entries.limit(0) if full.isEmpty() else attach(entries, full, "bucket", "fingerprint", "left_semi")
+    return suspects.groupBy("key", "mask").count().where(F.col("count") > max_nodes)
+
+
+def tree_entries(fingerprints: DataFrame, radius: int, max_nodes: int) -> DataFrame:
+    """Each ``fingerprint`` with the ``key`` of every tree that it is in. Any two within ``radius`` share a tree.
+
+    No tree has more than ``max_nodes``, or ``2 ** radius`` if that is more. Every pass takes a fixed share
+    of the bits that are left into the crowded keys, so the number of passes does not depend on the data's size.
+    """
+    masks = F.lit(band_masks(fingerprints.count(), radius)).cast("array<long>")
+    entries = _entries(fingerprints, masks)
+    settled = entries.limit(0)
+    while True:
+        crowded = _crowded_keys(entries, max_nodes).where(BITS - F.bit_count("mask") > radius)
+        if crowded.isEmpty():
+            return settled.unionByName(entries).drop("mask")
+        crowded = materialize(crowded.select("key", _longer_masks(radius).alias("masks")))
+        marked = materialize(attach(entries, crowded, "key", "fingerprint", "left"))
+        settled = settled.unionByName(marked.where("masks IS NULL").drop("masks"))
+        entries = materialize(_entries(marked, F.col("masks")).distinct())
+
+
+def _shard_trees(entries: DataFrame, n_nodes: int, shard_nodes: int) -> DataFrame:
+    """One ``Forest`` per ``shard`` and ``part``. Only a shard with one of the largest trees has several parts."""
+    n_shards = max(ceil(2 * n_nodes / shard_nodes), shuffle_partitions(entries.sparkSession))
     entries = entries.withColumn("shard", F.pmod("key", F.lit(n_shards)))
     sizes = entries.groupBy("shard").agg(F.ceil(F.count("*") / shard_nodes).alias("n_parts"))
     entries = attach(entries, materialize(sizes.where("n_parts > 1")), "shard", "fingerprint", "left")
@@ -138,10 +185,9 @@ def hamming_links(fingerprints: DataFrame, radius: int, shard_nodes: int = SHARD
     """
     if not 0 <= radius < BITS:
         raise ValueError(f"the radius must be from 0 to {BITS - 1}")
-    n_fingerprints = fingerprints.count()
-    masks = band_masks(n_fingerprints, radius)
-    n_nodes = n_fingerprints * len(masks)
-    trees = _shard_trees(fingerprints, masks, n_nodes, shard_nodes)
+    entries = tree_entries(fingerprints, radius, CROWDED_SHARDS * (radius + 1) * shard_nodes)
+    n_nodes = entries.count()
+    trees = _shard_trees(entries, n_nodes, shard_nodes)
     # Distance is symmetric, so the members of a part search only that part and the earlier ones.
     probes = trees.selectExpr("shard", "explode(sequence(0L, part)) AS part", "keys AS probe_keys", "nodes AS probes")
     small = fits_broadcast(fingerprints.sparkSession, n_nodes * _BYTES_PER_NODE)

@@ -2,6 +2,8 @@
 
 import random
 import re
+from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -82,6 +84,21 @@ def test_overfull_shards_are_split_without_losing_a_link(spark, as_if_huge):
     assert components(values, lambda *pair: pair in links or pair[::-1] in links) == components(values, within(3))
 
 
+def test_crowded_trees_get_longer_keys_that_every_close_pair_still_shares(spark):
+    rng = random.Random(0)
+    varying = [63, *rng.sample(range(63), 15)]
+    crowd = {sum(1 << bit for bit in varying if rng.random() < 0.25) for _ in range(1500)}
+    values = np.array(list(crowd), np.uint64).view(np.int64).tolist()
+    fingerprints = table(spark, "fingerprint bigint", [(value,) for value in values])
+    entries = tuples(bk_tree.tree_entries(fingerprints, radius=3, max_nodes=150), "fingerprint", "key")
+
+    keys = defaultdict(set)
+    for value, key in entries:
+        keys[value].add(key)
+    assert len(entries) > 4 * len(values) and max(Counter(key for _, key in entries).values()) <= 150
+    assert all(keys[left] & keys[right] for left, right in combinations(values, 2) if within(3)(left, right))
+
+
 def test_the_groups_of_the_sample(spark):
     expected = plain_groups(sample_rows("documents", "doc_id", "text"))
     found = tuples(queries.simhash_groups(spark, data_dir("sf0.01")))
