@@ -3,6 +3,8 @@
 Both sides are normalised alike: A to Z are lower-cased, and every run of ASCII characters other than
 letters and digits becomes one space. The automaton holds every window of every item, so a document is
 scanned once however many items there are, and nothing is shuffled.
+
+A benchmark too large for one automaton takes a pass per part. Only the hits are stored between passes.
 """
 
 from __future__ import annotations
@@ -10,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from functools import reduce
 from math import ceil
 
 import ahocorasick
@@ -19,8 +22,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askmill.llm.frames import pack, unpack, whole_text
-from askmill.sources.storage import materialize
+from askmill.llm.frames import attach, pack, unpack, whole_text
+from askmill.sources.storage import frees_scratch, materialize
 
 WINDOW_WORDS = 10
 # An automaton takes about 400 bytes of memory for each byte of benchmark text, in every Python worker.
@@ -55,18 +58,17 @@ def build_automaton(items: Iterable[tuple[str | None, str]], window_words: int)
     return automaton if holders else None
 
 
-def _scan(automaton: ahocorasick.Automaton | None, text: bytes, earlier: dict | None) -> dict:
+def _scan(automaton: ahocorasick.Automaton | None, text: bytes, earlier: Sequence[dict]) -> dict:
     """A text's findings, together with those that earlier automata made."""
     words = _normal_words(text)
     normal = _spaced(words)
-    findings = earlier or {"n_words": len(words), "n_hit": 0, "item_ids": [], "spans": []}
     matches = list(automaton.iter(normal)) if automaton else []
-    if not matches:
-        return findings
+    if not matches and not earlier:
+        return {"n_words": len(words), "n_hit": 0, "item_ids": [], "spans": []}
 
     starts, ends = np.array([word.span() for word in _WORD.finditer(text.decode())]).T
-    hit, item_ids = np.zeros(len(words), bool), set(findings["item_ids"])
-    for span in findings["spans"]:
+    hit, item_ids = np.zeros(len(words), bool), {item_id for findings in earlier for item_id in findings["item_ids"]}
+    for span in (span for findings in earlier for span in findings["spans"]):
         hit[np.searchsorted(starts, span["start"]) : np.searchsorted(starts, span["end"])] = True
     n_passed, position = 0, 0
     for closing_space, (n_window_words, holders) in matches:
@@ -81,9 +83,22 @@ def _scan(automaton: ahocorasick.Automaton | None, text: bytes, earlier: dict |
 def _scanned(automaton: Broadcast) -> Column:
     def scan(texts: pa.Array, earlier: pa.Array) -> pa.Array:
         rows = zip(texts, earlier.to_pylist())
-        return pa.array([_scan(automaton.value, text.as_py(), findings) for text, findings in rows], earlier.type)
+        findings = [_scan(automaton.value, text.as_py(), known or ()) for text, known in rows]
+        return pa.array(findings, earlier.type.value_type)
+
+    return F.arrow_udf(scan, _FINDINGS)(whole_text("row.text").cast("binary"), "earlier").alias("findings")
 
-    return F.arrow_udf(scan, _FINDINGS)(whole_text("row.text").cast("binary"), "findings")
+
+@frees_scratch
+def _hits_by_digest(rows: DataFrame, automata: Iterable[Broadcast]) -> DataFrame:
+    """For the ``digest`` of each text that some automaton hits, the ``earlier`` findings: at most one per automaton."""
+    hits = []
+    for automaton in automata:
+        if_hit = F.filter(F.array("findings"), lambda findings: findings["n_hit"] > 0)
+        scanned = rows.select("digest", _scanned(automaton))
+        hits.append(materialize(scanned.select("digest", F.explode(if_hit).alias("findings"))))
+        automaton.destroy()
+    return reduce(DataFrame.union, hits).groupBy("digest").agg(F.collect_set("findings").alias("earlier"))
 
 
 def _with_findings(
@@ -98,15 +113,18 @@ def _with_findings(
     texts = F.explode(F.array(*map(whole_text, text_columns))).alias("text")
     items = benchmark.select(F.col("item_id").cast("string"), texts).distinct()
     n_parts = ceil((items.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1) / max_automaton_text_bytes)
-    rows = pack(docs, findings=F.lit(None).cast(f"struct<{_FINDINGS}>"))
-    for part in range(n_parts):
+
+    def automaton_of(part: int) -> Broadcast:
         own_items = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part).collect()
-        automaton = docs.sparkSession.sparkContext.broadcast(build_automaton(own_items, window_words))
-        rows = rows.withColumn("findings", _scanned(automaton))
-        if part < n_parts - 1:
-            rows = materialize(rows)
-            automaton.destroy()
-    return rows
+        return docs.sparkSession.sparkContext.broadcast(build_automaton(own_items, window_words))
+
+    rows = pack(docs, earlier=F.lit(None).cast(f"array<struct<{_FINDINGS}>>"))
+    if n_parts > 1:
+        spread = F.xxhash64(F.col("row").cast("string"))
+        rows = rows.withColumns({"digest": F.sha2(whole_text("row.text"), 256), "spread": spread})
+        hits = _hits_by_digest(rows, map(automaton_of, range(1, n_parts)))
+        rows = attach(rows.drop("earlier"), hits, "digest", "spread", "left")
+    return rows.select("row", _scanned(automaton_of(0)))
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from askmill.llm import queries
@@ -62,11 +63,22 @@ def test_overlapping_windows_in_one_automaton_or_several(spark):
     assert tuples(in_parts, *RESULT, F.to_json("spans")) == tuples(whole, *RESULT, F.to_json("spans"))
 
 
-def test_odd_rows_and_items(spark):
+def test_a_benchmark_in_parts_makes_no_copy_of_the_corpus(spark):
+    folder = data_dir("sf0.01")
+    docs, benchmark = (queries.read_corpus_table(spark, folder, name) for name in ("documents", "benchmark"))
+    a_third = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] // 3
+    in_parts = find_contamination(docs, benchmark, max_automaton_text_bytes=a_third)
+    assert tuples(in_parts, *RESULT) == tuples(find_contamination(docs, benchmark), *RESULT)
+    stored = spark.read.parquet(*set(in_parts.inputFiles()) - set(docs.inputFiles()))
+    assert 0 < stored.count() <= in_parts.where("contaminated").count() < docs.count()
+
+
+@pytest.mark.parametrize("options", [{}, {"max_automaton_text_bytes": 15}])
+def test_odd_rows_and_items(spark, as_if_huge, options):
     items = [(10, "lazy dog"), (10, "lazy dog"), (9, "The LAZY dog."), (None, "line 7 of"), (1, None), (2, "?!")]
     docs, benchmark = odd_documents(spark), table(spark, ITEMS, items)
-    assert tuples(find_contamination(docs, benchmark), *RESULT) == plain_findings(ODD_ROWS, items, 10)
-    assert tuples(drop_contaminated(docs, benchmark)) == tuples(docs.where("doc_id IN (-7, 2, 3, 4, 6)"))
+    assert tuples(find_contamination(docs, benchmark, **options), *RESULT) == plain_findings(ODD_ROWS, items, 10)
+    assert tuples(drop_contaminated(docs, benchmark, **options)) == tuples(docs.where("doc_id IN (-7, 2, 3, 4, 6)"))
 
 
 def test_empty_tables(spark):
