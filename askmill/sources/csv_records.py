@@ -18,7 +18,7 @@ from askmill.functions.cells import PARSERS, ends_in_quotes, is_missing, split_c
 from askmill.operators.running import OrderedGroups, previous, sum_before
 from askmill.operators.skew import lookup_join
 from askmill.schema import QUESTION_TYPES
-from askmill.sources.listing import with_text
+from askmill.sources.listing import is_compressed, with_text
 from askmill.sources.storage import frees_scratch, materialize, save_table
 
 WHOLE_FILE_SETTING = "spark.askmill.maxWholeFileBytes"
@@ -92,30 +92,36 @@ def text_records(files: DataFrame) -> DataFrame:
     return _whole_records(files.where(~large)).unionByName(shared)
 
 
+def _may_be_large(spark: SparkSession) -> Column:
+    return (F.col("size") > _whole_file_bytes(spark)) | is_compressed()
+
+
 def measure_files(files: DataFrame) -> Row:
-    """``n_files``, ``n_bytes`` and the ``largest`` size of a list of files."""
-    sizes = "zeroifnull(sum(size)) AS n_bytes", "zeroifnull(max(size)) AS largest"
-    return files.selectExpr("count(*) AS n_files", *sizes).first()
+    """``n_files`` and ``n_bytes`` of a list of files, and the ``n_large`` whose text may be too much for one task."""
+    n_bytes, n_large = F.zeroifnull(F.sum("size")), F.count_if(_may_be_large(files.sparkSession))
+    return files.agg(F.count("*").alias("n_files"), n_bytes.alias("n_bytes"), n_large.alias("n_large")).first()
 
 
 def file_records(files: DataFrame, measured: Row | None = None) -> DataFrame:
     """The record table of a stored list of files with ``file_path`` and ``size``. Other columns are carried along.
 
     Files up to ``spark.askmill.maxWholeFileBytes`` are parsed where they are read. Larger ones are read in
-    pieces of that size by many tasks, and give the same records.
+    pieces of that size by many tasks, and give the same records. A compressed file, whose true size is
+    unknown, is unpacked into such pieces by one task and then parsed by many.
     """
     spark, limit, size = files.sparkSession, _whole_file_bytes(files.sparkSession), F.col("size")
-    n_files, n_bytes, largest = measured or measure_files(files)
+    n_files, n_bytes, n_large = measured or measure_files(files)
     cost = n_bytes + n_files * OPEN_COST_BYTES
     n_tasks = max(spark.sparkContext.defaultParallelism, ceil(cost / (2 * WHOLE_FILE_BYTES)))
 
     def read(chosen: Column) -> DataFrame:
-        pieces = files.where(chosen).withColumn("start", F.explode(F.sequence(F.lit(0), size - 1, F.lit(limit))))
+        starts = F.sequence(F.lit(0), F.when(is_compressed(), 0).otherwise(size - 1), F.lit(limit))
+        pieces = files.where(chosen & (size > 0)).withColumn("start", F.explode(starts))
         pieces = pieces.withColumn("end", F.col("start") + limit).repartition(n_tasks, "file_path", "start")
         return with_text(pieces, "file_text").drop("size", "end")
 
-    records = _whole_records(read(size.between(1, limit)).drop("start"))
-    return records if largest <= limit else records.unionByName(_shared_records(read(size > limit)))
+    records = _whole_records(read(~_may_be_large(spark)).drop("start"))
+    return records.unionByName(_shared_records(read(_may_be_large(spark)))) if n_large else records
 
 
 def is_header() -> Column:

@@ -7,6 +7,7 @@ is in it: the name matches the pattern.
 
 from __future__ import annotations
 
+import io
 import sys
 from collections.abc import Iterator, Sequence
 from fnmatch import fnmatchcase
@@ -15,7 +16,8 @@ from functools import partial
 import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from askmill.sources.named_files import UNFINISHED_SUFFIX, open_location
 
@@ -23,6 +25,8 @@ from askmill.sources.named_files import UNFINISHED_SUFFIX, open_location
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FILE_SCHEMA = "root_rank int, snapshot string, file_path string, size bigint, landed_at timestamp"
+# The extensions of compressed files, with their codecs.
+CODECS = {"gz": "gzip", "bz2": "bz2", "zst": "zstd"}
 
 _FILE_FIELDS = {
     "root_rank": pa.int32(),
@@ -77,6 +81,22 @@ def _line_start(file: pa.NativeFile, position: int, size: int) -> int:
     return min(position, size)
 
 
+def is_compressed() -> Column:
+    return F.substring_index("file_path", ".", -1).isin(*CODECS)
+
+
+def _stretches(file: pa.NativeFile, piece: dict) -> Iterator[tuple[int, bytes]]:
+    """The whole lines of a piece, with its start. A compressed file gives all its pieces, one after the other."""
+    if codec := CODECS.get(piece["file_path"].rpartition(".")[2]):
+        stream, start = io.BufferedReader(pa.CompressedInputStream(file, codec)), 0
+        while lines := stream.read(piece["end"] - piece["start"]) + stream.readline():
+            yield start, lines
+            start += len(lines)
+    else:
+        start, end = (_line_start(file, piece[bound], piece["size"]) for bound in ("start", "end"))
+        yield piece["start"], file.read_at(end - start, start)
+
+
 def _read_task(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     open_folder = {}
     for batch in batches:
@@ -86,11 +106,14 @@ def _read_task(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Re
                 open_folder = {folder: open_location(folder)}
             file_system, parent = open_folder[folder]
             with file_system.open_input_file(f"{parent}/{name}") as file:
-                start, end = (_line_start(file, piece[bound], piece["size"]) for bound in ("start", "end"))
-                text = file.read_at(end - start, start).decode(errors="replace")
-            yield batch.slice(row, 1).append_column(column, pa.array([text]))
+                for start, lines in _stretches(file, piece):
+                    placed = batch.slice(row, 1).set_column(batch.schema.get_field_index("start"), "start", [start])
+                    yield placed.append_column(column, pa.array([lines.decode(errors="replace")]))
 
 
 def with_text(pieces: DataFrame, column: str) -> DataFrame:
-    """Add the whole lines that begin from byte ``start`` to before ``end`` in each ``file_path`` of some ``size``."""
+    """Add the whole lines that begin from byte ``start`` to before ``end`` in each ``file_path`` of some ``size``.
+
+    A compressed file cannot be entered in the middle. Its first piece stands for all, and becomes a row for each.
+    """
     return pieces.mapInArrow(partial(_read_task, column=column), f"{pieces.schema.toDDL()}, {column} string")

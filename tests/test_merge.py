@@ -8,6 +8,7 @@ from collections import defaultdict
 from contextlib import suppress
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -63,6 +64,20 @@ def test_the_first_whole_copy_wins_and_the_dataset_is_newest_first(spark, tmp_pa
     assert [row.question_id for row in report.first_rows.collect()] == [4, 2, 3, 1, 5]
 
 
+def test_compressed_snapshots_give_the_records_of_plain_ones(spark, tmp_path):
+    text = "\N{BYTE ORDER MARK}" + OVERLAPPING["raw_4_20260102_0900.csv"] + '6,"ünï\n\ncode",[],1,1,1'
+    names = ["raw_1.csv", "raw_2.csv.gz", "raw_3.csv.bz2", "raw_4.csv.zst"]
+    for name in names:
+        with pa.output_stream(tmp_path / name) as stream:
+            stream.write(text.encode())
+    (tmp_path / "raw_blank.csv.gz").touch()
+
+    with setting(spark, WHOLE_FILE_SETTING, 7):
+        records = tuples(SnapshotSet(spark, [str(tmp_path)], "raw_*").records(), "snapshot", "record_no", "cells")
+    plain = [record[1:] for record in records if record[0] == names[0]]
+    assert len(plain) == 6 and records == [(name, *record) for name in names for record in plain]
+
+
 def test_missing_markers_erase_text_only_on_request(spark, tmp_path):
     report = merged(spark, tmp_path, OVERLAPPING, na_in_text=True, file_format="parquet")
     assert tuples(report.dataset.where("title IS NULL"), "question_id") == [(3,)]
