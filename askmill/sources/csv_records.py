@@ -92,14 +92,10 @@ def text_records(files: DataFrame) -> DataFrame:
     return _whole_records(files.where(~large)).unionByName(shared)
 
 
-def _may_be_large(spark: SparkSession) -> Column:
-    return (F.col("size") > _whole_file_bytes(spark)) | is_compressed()
-
-
 def measure_files(files: DataFrame) -> Row:
-    """``n_files`` and ``n_bytes`` of a list of files, and the ``n_large`` whose text may be too much for one task."""
-    n_bytes, n_large = F.zeroifnull(F.sum("size")), F.count_if(_may_be_large(files.sparkSession))
-    return files.agg(F.count("*").alias("n_files"), n_bytes.alias("n_bytes"), n_large.alias("n_large")).first()
+    """``n_files``, ``n_bytes``, the ``largest`` size and ``n_compressed`` of a list of files."""
+    sizes = F.expr("zeroifnull(sum(size)) AS n_bytes"), F.expr("zeroifnull(max(size)) AS largest")
+    return files.agg(F.count("*").alias("n_files"), *sizes, F.count_if(is_compressed()).alias("n_compressed")).first()
 
 
 def file_records(files: DataFrame, measured: Row | None = None) -> DataFrame:
@@ -110,7 +106,7 @@ def file_records(files: DataFrame, measured: Row | None = None) -> DataFrame:
     unknown, is unpacked into such pieces by one task and then parsed by many.
     """
     spark, limit, size = files.sparkSession, _whole_file_bytes(files.sparkSession), F.col("size")
-    n_files, n_bytes, n_large = measured or measure_files(files)
+    n_files, n_bytes, largest, n_compressed = measured or measure_files(files)
     cost = n_bytes + n_files * OPEN_COST_BYTES
     n_tasks = max(spark.sparkContext.defaultParallelism, ceil(cost / (2 * WHOLE_FILE_BYTES)))
 
@@ -120,8 +116,9 @@ def file_records(files: DataFrame, measured: Row | None = None) -> DataFrame:
         pieces = pieces.withColumn("end", F.col("start") + limit).repartition(n_tasks, "file_path", "start")
         return with_text(pieces, "file_text").drop("size", "end")
 
-    records = _whole_records(read(~_may_be_large(spark)).drop("start"))
-    return records.unionByName(_shared_records(read(_may_be_large(spark)))) if n_large else records
+    shared = (size > limit) | is_compressed()
+    records = _whole_records(read(~shared).drop("start"))
+    return records.unionByName(_shared_records(read(shared))) if largest > limit or n_compressed else records
 
 
 def is_header() -> Column:
