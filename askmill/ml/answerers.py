@@ -1,13 +1,14 @@
 """Routing new questions to the users most likely to answer them.
 
-A question's *cues* are its tags and the part of the day in which it was asked. The model is a table of each
-cue's most active answerers with their share of its answers. It is learned and applied with joins, so it can
-have any number of tags and users.
+A question's *cues* are its tags and the part of the day in which it was asked. The model is a table of every
+answerer's share of each cue's answers. It is learned and applied with joins, so it can have any number of
+tags and users.
 """
 
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,11 +19,13 @@ from askmill.functions.text import prefixed
 from askmill.functions.times import utc_hour
 from askmill.ml.predictions import CUTOFF, Predictions, reported, split_at
 from askmill.operators.dedupe import top_per_key
-from askmill.operators.skew import lookup_join
-from askmill.sources.storage import materialize, save_table
+from askmill.operators.skew import HotKeys, lookup_join
+from askmill.sources.storage import frees_scratch, materialize, save_table
 
 N_RECOMMENDATIONS = 5
-EXPERTS_PER_CUE = 30
+# How far down each cue's list the search starts, and how fast it goes deeper. Neither affects the result.
+FIRST_DEPTH = 30
+DEPTH_GROWTH = 4
 HOURS_PER_DAY_PART = 4
 # Imagined answers by nobody, which keep the few answerers of a rare tag from looking like sure bets.
 SMOOTHING = 500
@@ -36,26 +39,61 @@ def _cues() -> Column:
 
 
 def learn_experts(questions: DataFrame, answers: DataFrame) -> DataFrame:
-    """For each ``cue`` the users who answer it most, with the smoothed ``share`` of its answers that each wrote."""
+    """For each ``cue`` all users who answered it, with the smoothed ``share`` of its answers that each wrote."""
     given = answers.select("answer_id", "question_id", F.col("owner_id").alias("user_id")).dropna().distinct()
     asked = questions.select("question_id", _cues())
     given = lookup_join(given, asked, ["question_id"], spread_by=["answer_id"], how="left", sample_from=answers)
     uses = given.select(F.explode(F.coalesce("cues", F.lit([ANY_QUESTION]))).alias("cue"), "user_id")
     counts = materialize(uses.groupBy("cue", "user_id").count())
-    experts = top_per_key(counts, ["cue"], [F.desc("count"), F.asc("user_id")], EXPERTS_PER_CUE, "place")
     totals = counts.groupBy("cue").agg(F.sum("count").alias("total"))
-    return experts.join(totals, "cue").selectExpr("cue", "user_id", f"count / (total + {SMOOTHING}) AS share")
+    shares = lookup_join(counts, totals, ["cue"], spread_by=["user_id"])
+    return shares.selectExpr("cue", "user_id", f"count / (total + {SMOOTHING}) AS share")
 
 
-def route(questions: DataFrame, experts: DataFrame) -> DataFrame:
-    """The best users for each dated question, never its asker, by their mean share of its cues' answers."""
-    uses = questions.select("question_id", "owner_id", _cues())
-    uses = uses.selectExpr("question_id", "owner_id", "size(cues) AS n_cues", "explode(cues) AS cue")
-    candidates = lookup_join(uses, experts, ["cue"], spread_by=["question_id"]).where("NOT user_id <=> owner_id")
-    affinity = F.round(F.sum(F.col("share") / F.col("n_cues")), 12).alias("affinity")
-    scores = candidates.groupBy("question_id", "user_id").agg(affinity)
+def _best_of_leaders(asked: DataFrame, experts: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
+    """The best among the first ``depth`` users of each question's cues, and the questions where others may be better.
+
+    A user outside these lists has at most the shares of the users next in line. To equal them all, that
+    user must stand at or behind each of them, and so cannot have a smaller id than any.
+    """
+    leaders = materialize(top_per_key(experts, ["cue"], [F.desc("share"), F.asc("user_id")], depth + 1, "place"))
+    uses = asked.withColumn("cue", F.explode("cues"))
+    hot_cues = HotKeys(uses, ["cue"])
+    affinity = F.round(F.sum(F.col("share") / F.col("n_cues")), 12)
+
+    def listed(places: Column) -> DataFrame:
+        return hot_cues.join(uses, leaders.where(places), ["cue"], spread_by=["question_id"])
+
+    candidates = listed(F.col("place") <= depth).where("NOT user_id <=> owner_id")
+    candidates = materialize(candidates.select("question_id", "user_id", "n_cues", "cues").distinct())
+    wanted = candidates.select("question_id", "user_id", "n_cues", F.explode("cues").alias("cue"))
+    shares = lookup_join(wanted, experts, ["cue", "user_id"], spread_by=["question_id"])
+    scores = shares.groupBy("question_id", "user_id").agg(affinity.alias("affinity"))
     best = top_per_key(scores, ["question_id"], [F.desc("affinity"), F.asc("user_id")], N_RECOMMENDATIONS, "place")
-    return best.select("question_id", "place", "user_id", "affinity")
+    best = materialize(best.select("question_id", "place", "user_id", "affinity"))
+
+    next_in_line = listed(F.col("place") > depth).groupBy("question_id")
+    bounds = next_in_line.agg(affinity.alias("bound"), F.max("user_id").alias("bound_id"))
+    last = bounds.join(best.where(F.col("place") == N_RECOMMENDATIONS), "question_id", "left")
+    unsure = last.where("(affinity > bound OR affinity = bound AND user_id <= bound_id) IS NOT TRUE")
+    return best, materialize(asked.join(unsure, "question_id", "left_semi"))
+
+
+@frees_scratch
+def route(questions: DataFrame, experts: DataFrame) -> DataFrame:
+    """The best users for each dated question, never its asker, by their mean share of its cues' answers.
+
+    The result is that of scoring every user. The leaders of a question's cues are scored with all their
+    shares, and its lists are deepened until nobody further down could be among the best.
+    """
+    asked = materialize(questions.select("question_id", "owner_id", _cues()).withColumn("n_cues", F.size("cues")))
+    settled, depth = [], FIRST_DEPTH
+    while True:
+        best, asked = _best_of_leaders(asked, experts, depth)
+        settled.append(best.join(asked, "question_id", "left_anti"))
+        if asked.isEmpty():
+            return reduce(DataFrame.unionByName, settled)
+        depth *= DEPTH_GROWTH
 
 
 def recommend_answerers(questions: DataFrame, answers: DataFrame, folder: str, cutoff: date = CUTOFF) -> Predictions:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from askmill.functions.times import WEEK, epoch_seconds
 from askmill.ml import forecast, posting_model, predictions
-from askmill.ml.answerers import recommend_answerers
+from askmill.ml.answerers import learn_experts, recommend_answerers, route
 from askmill.ml.tag_suggestions import suggest_tags
 from askmill.plans import sql
 from askmill.sources.tables import read_table
@@ -109,6 +109,33 @@ def test_a_tag_s_expert_comes_first_unless_they_ask_and_later_answers_teach_noth
     assert rows == [(3, 1, 7, False), (3, 2, 8, True), (4, 1, 8, False), (5, 1, 8, False), (5, 2, 7, False)]
 
 
+def test_a_user_who_leads_no_cue_wins_by_being_good_at_all(spark):
+    tags = ["a", "b", "c"]
+    given = [(n, 100 * n + user) for n in range(3) for user in range(40) for _ in range(4)]
+    given += [(3, user) for _, user in set(given) for _ in range(6)] + [(n, 999) for n in range(3)] * 3
+    past = [(n, 0, str([tag]), None) for n, tag in enumerate([*tags, "other"])]
+    schema = "question_id bigint, creation_date bigint, tags string, owner_id bigint"
+    given = [(n, *row) for n, row in enumerate(given)]
+    answers = table(spark, "answer_id bigint, question_id bigint, owner_id bigint", given)
+    experts = learn_experts(table(spark, schema, past), answers)
+    routes = route(table(spark, schema, [(9, CUTOFF, str(tags), 1)]), experts)
+    assert tuples(routes, "place", "user_id") == [(1, 999), (2, 0), (3, 2), (4, 3), (5, 4)]
+
+
+def test_routes_equal_scoring_every_user_even_among_ties(spark, tiny_blocks):
+    counts = np.random.default_rng(0).integers(1, 5, size=(4, 300))
+    cues = ["any", "tag:t1", "tag:t2", "tag:t3"]
+    shares = [(cues[cue], user, int(count) / 1024) for (cue, user), count in np.ndenumerate(counts)]
+    asked, expected = [], []
+    for n, tags in enumerate([[], [1], [2, 3], [1, 2, 3]] * 2):
+        ranking = np.argsort(-counts[[0, *tags]].sum(axis=0), kind="stable").tolist()
+        asked.append((n, CUTOFF, str([f"t{tag}" for tag in tags]), ranking.pop(0) if n < 4 else None))
+        expected += [(n, place, user) for place, user in enumerate(ranking[:5], 1)]
+    site = table(spark, "question_id bigint, creation_date bigint, tags string, owner_id bigint", asked)
+    routes = route(site, table(spark, "cue string, user_id bigint, share double", shares))
+    assert tuples(routes, "question_id", "place", "user_id") == expected
+
+
 def test_the_backtest_reports_what_its_written_predictions_show(tmp_path, questions):
     months = predictions.backtest_answered(questions, str(tmp_path)).toPandas().set_index("month").sort_index()
     labels = sample("""-- uses: timed_questions
