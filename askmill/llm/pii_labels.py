@@ -29,24 +29,31 @@ MIN_SURROGATES = 2000
 
 _ASSIGNED_SECRET = re.compile(r"(?i)(?:token|secret|key|password)[\"']? ?[=:] ?[\"']?((?=[a-z]*+[0-9])[a-z0-9]{16,})")
 
+_NAME_CUES = ["Mr. ", "Mrs. ", "Ms. ", "Dr. ", "Prof. ", "my name is ", "signed by ", "dear "]
+_RARER_NAMES = ["^ O'^", "^ Mc^", "^ ^-^", "^-^ ^", "^ J. ^", "! !", "^ ^ ^ ^", "^ ^ ^ ^ ^"]
+
 # For each kind the words that may lead up to a value, and its formats. In a format, # is a digit, ~ a word,
-# ^ a capitalised word, % a number up to 255, & a greater one and * a long key. None marks harmless values.
+# ^ a capitalised word, ! one in capitals, % a number up to 255, & a greater one and * a long key. None marks
+# harmless values.
 _SURROGATES = [
     ("email", ["", "", "mail ", "write to "], ["~@~.~", "~.~@~.~", "~_~##@~.~.~", "~.##@~#.~.~", "~-~@~-~.~"]),
     ("email", ["", "", "mail "], ["~ [at] ~ [dot] ~", "~.~ (at) ~ (dot) ~", "~ at ~ dot ~", "~.~ at ~ dot ~ dot ~"]),
     ("email", ["", "", "write to "], ["~.~ [at] ~ [dot] ~", "~ (at) ~ (dot) ~", "~.~ at ~ dot ~"]),
+    ("email", ["", "", "mail "], ["~[at]~[dot]~", "~.~[at]~[dot]~", "~(at)~(dot)~", "~[at]~.~", "~ [at] ~.~"]),
     ("ip", ["", "", "host ", "from "], ["%.%.%.%"]),
     ("card", ["", "", "card "], ["#" * 16, "#### #### #### ####", "####-####-####-####", "#### ###### #####"]),
     ("phone", ["", "", "call "], ["+# (###) ###-####", "+## ## #### ####", "+## ### #######", "+#-###-###-####"]),
     ("phone", ["", "", "call ", "phone: "], ["(###) ###-####", "###-###-####", "###.###.####", "+###########"]),
     ("phone", ["call ", "phone: ", "tel. ", "fax ", "mobile "], ["### #######", "#### ### ####", "## ## ## ## ##"]),
     ("secret", ['token = "', "api_key=", "secret: ", "password ", "Bearer ", "key '"], ["*"]),
-    ("name", ["Mr. ", "Mrs. ", "Ms. ", "Dr. ", "Prof. ", "my name is ", "signed by ", "dear "], ["^ ^", "^ ^ ^"]),
+    ("name", _NAME_CUES, ["^", "^ ^", "^ ^ ^"]),
+    ("name", _NAME_CUES, _RARER_NAMES),
     (None, ["", "", "on ", "at "], ["####-##-##", "##.##.####", "##/##/####", "##:##:##", "####-####", "####"]),
     (None, ["", "", "version "], ["#.#", "#.##.#", "v#.#.#", "#", "##", "###", "#,###.##", "## ### ###", "# ## ## #"]),
     (None, ["", "", "order "], ["#" * 16, "#### #### #### ####", "########", "###-#-##-######-#"]),
     (None, ["", "commit ", "checksum ", "build "], ["*", "&.%.%.&", "%.&.%.%", "@~", "~#"]),
     (None, ["", "", "the ", "in ", "of ", "is ", "by "], ["^ ^", "^ ^ ^"]),
+    (None, ["", "", "the ", "in ", "of ", "is ", "by "], _RARER_NAMES),
     (None, [""], ["~. ^ ^", "~. ^ ^", "~. ^ ^ ^", "~.\n^ ^", "~, ^ ^"]),
 ]
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})

@@ -1,43 +1,53 @@
 """The candidate segments for personal data in a text, and the features of each whole segment.
 
-An entity lies within a *region*: a run of words that hold digits or ``@``, spell out an address, or are
-capitalised in a row. All other text can only be outside, so the regions can be decoded one by one.
+An entity lies within a *region*: a run of whole words that hold digits or ``@``, spell out an address, or are
+capitalised, either in a row or after a title or greeting. All other text can only be outside, so the regions
+can be decoded one by one.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
 from collections.abc import Iterator
-from itertools import accumulate
 
 import regex
 
 from askmill.llm.pii_rules import has_only_octets, is_card_number
 from askmill.llm.semi_crf import Candidate
 
-# The bounds on an entity.
+# The bound on an entity.
 MAX_ENTITY_TOKENS = 16
-MAX_CAPITALISED_WORDS = 4
+
+_NAME_CUE = r"(?i:(?:mrs?|ms|mx|dr|prof)\.?|miss|sir|doctor|professor|dear|name is|signed by) "
+_BRACKETED_MARK = r"[\[(](?i:at|dot)[\])]"
+_SPACED_DOT = r" [\[(]?(?:dot|DOT)[\])]? "
+_CAPITALISED = r"\p{Lu}(?:\.(?= \p{Lu})|[\p{L}\p{M}'’-]*+)"
 
 # Every text with a region or a rule match has this. It is written for Arrow, which tests a whole batch at once.
-MAY_HOLD_ENTITY = r"[0-9@]| [\[(]?dot[\])]? |\p{Lu}\p{Ll}+ \p{Lu}\p{Ll}"
+MAY_HOLD_ENTITY = "|".join(
+    ["[0-9@]", _BRACKETED_MARK, _SPACED_DOT, r"\p{Lu}(?:\.|[\p{L}\p{M}'’-]*) \p{Lu}", _NAME_CUE + r"\p{Lu}"]
+)
 
 _REGION_PARTS = [
     regex.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"),
-    regex.compile(r"(?<!\S)\S++ [\[(]?at[\])]? \S++(?: [\[(]?dot[\])]? \S++)++"),
-    regex.compile(r"(?<!\p{L})\p{Lu}\p{Ll}++(?: \p{Lu}\p{Ll}++)++"),
+    regex.compile(rf"(?<!\S)\S++ [\[(]?(?:at|AT)[\])]? \S++(?:{_SPACED_DOT}\S++)++"),
+    # Skipping a word that stands alone keeps the time linear, however many capitals it has.
+    regex.compile(rf"{_CAPITALISED}(*SKIP)(?: {_CAPITALISED})++"),
+    regex.compile(rf"\p{{Lu}}(?<=\b{_NAME_CUE}.)[\p{{L}}\p{{M}}'’-]*+"),
 ]
+_MARK = re.compile(_BRACKETED_MARK)
+_WORD_AT_MARK = regex.compile(rf"(?<!\S)(?:(?<={_BRACKETED_MARK} )|(?=\S*? ?{_BRACKETED_MARK}))\S++")
+_WORD_START = regex.compile(r"(?r)\p{L}[\p{L}\p{M}'’-]*")
 _TOKEN = re.compile(r"[^\W_]+|\S")
 _LETTERS = re.compile(r"[^\W\d_]+")
-_SPELLED_MARKS = ("at", "dot")
+_SPELLED_MARKS = ("at", "dot", "AT", "DOT")
 _CUE_CHARS = 32
 
 
 def _shapes(token: str) -> tuple[str, str]:
     """A finer and a coarser description of a token."""
     if not token.isalnum() or token in _SPELLED_MARKS:
-        return token, token
+        return token.lower(), token.lower()
     if token.isascii() and token.isdigit():
         return f"9{{{min(len(token), 20)}}}", "9"
     if token.isalpha():
@@ -64,10 +74,8 @@ class Region:
     def candidates(self) -> Iterator[list[Candidate]]:
         """For each token the segments that end with it. They end in a word, and begin with one or ``+`` or ``(``."""
         opens = [token.isalnum() or token in "+(" for token in self._tokens]
-        n_capitalised = list(accumulate((shape == "Aa" for shape in self._fine), initial=0))
         for stop, token in enumerate(self._tokens, 1):
-            earliest = bisect_left(n_capitalised, n_capitalised[stop] - MAX_CAPITALISED_WORDS)
-            firsts = range(max(earliest, stop - MAX_ENTITY_TOKENS), stop) if token.isalnum() else ()
+            firsts = range(max(0, stop - MAX_ENTITY_TOKENS), stop) if token.isalnum() else ()
             yield [(first, self._features(first, stop)) for first in firsts if opens[first]]
 
     def _cue(self, position: int) -> list[str]:
@@ -105,10 +113,17 @@ class Region:
         ]
 
 
+def _parts(text: str) -> Iterator[tuple[int, int]]:
+    """The stretches that may hold an entity. One that begins inside a word, as in ``al-Amin``, takes in all of it."""
+    for pattern in [*_REGION_PARTS, _WORD_AT_MARK] if _MARK.search(text) else _REGION_PARTS:
+        for part in pattern.finditer(text):
+            yield (_WORD_START.match(text, 0, part.start()) or part).start(), part.end()
+
+
 def regions(text: str) -> Iterator[Region]:
     """The regions of a text, in order. Parts that overlap or are one space apart form one region."""
     merged = []
-    for start, end in sorted(part.span() for pattern in _REGION_PARTS for part in pattern.finditer(text)):
+    for start, end in sorted(_parts(text)):
         if merged and text[merged[-1][1] : start] in ("", " "):
             merged[-1][1] = max(merged[-1][1], end)
         else:

@@ -14,6 +14,7 @@ import pytest
 from askmill.llm import pii, queries
 from askmill.llm.pii_labels import surrogate, weak_labels
 from askmill.llm.pii_rules import rule_spans
+from askmill.llm.pii_segments import regions
 from askmill.llm.semi_crf import Lattice, SemiCrf
 from tests.llm.corpus import ODD_ROWS, documents, numbered, odd_documents, sample_rows
 from tests.support import data_dir, tuples
@@ -112,6 +113,27 @@ def test_the_model_adds_what_rules_miss_and_leaves_harmless_values(spark, model)
     assert [text for _, text in masked] == [expected or text for text, expected in texts.items()]
 
 
+def test_names_and_addresses_of_other_shapes_are_masked_whole(spark, model):
+    # These names and addresses are made up for the test.
+    texts = {
+        "ask Dr. Okafor today": "ask Dr. [NAME] today",
+        "ask Mr. Sean O'Brien today": "ask Mr. [NAME] today",
+        "signed by JOHN SMITH today": "signed by [NAME] today",
+        "ask Mr. John McDonald today": "ask Mr. [NAME] today",
+        "ask Prof. Ana Maria Luisa Ortega Ruiz today": "ask Prof. [NAME] today",
+        "mail jane[at]example[dot]org today": "mail [EMAIL] today",
+    }
+    masked = tuples(pii.mask_personal_data(numbered(spark, list(texts)), model), "doc_id", "text")
+    assert [text for _, text in masked] == list(texts.values())
+
+
+def test_regions_hold_whole_words_and_take_no_quadratic_time():
+    # These names and addresses are made up for the test.
+    for text in ["JOHN SMITH", "John McDonald", "al-Amin O’Neil", "Ida B. Roe", "jane (AT)example[dot] org"]:
+        assert [(region.starts[0], region.ends[-1]) for region in regions(text)] == [(0, len(text))]
+    assert not list(regions(f"{'A' * 10**5} and {'A-' * 10**5}"))
+
+
 def test_the_sample_keeps_its_rule_spans_and_clean_documents_stay_clean(spark):
     texts = dict(sample_rows("documents", "doc_id", "text"))
     rows = tuples(queries.personal_data(spark, data_dir("sf0.01")))
