@@ -31,12 +31,14 @@ class MixTarget:
     The exponent is lowered from 1 until the weights have ``entropy``, as a share of the most that is
     possible, or until a source would be repeated more than ``max_epochs`` times. The budget is
     ``token_budget`` if that is given, else ``budget_share`` of all tokens. It yields to ``max_epochs``.
+    With ``grow_budget`` it is only a minimum, raised to the most that the weights allow within ``max_epochs``.
     """
 
     entropy: float = 0.99
     max_epochs: float = 4.0
     budget_share: float = 1.0
     token_budget: int | None = None
+    grow_budget: bool = False
 
     def __post_init__(self) -> None:
         if not 0 <= self.entropy <= 1 or min(self.max_epochs, self.budget_share, self.token_budget or 0) < 0:
@@ -77,7 +79,12 @@ def _solve(sources: DataFrame, target: MixTarget) -> DataFrame:
 
     bounds = F.aggregate(F.sequence(F.lit(1), F.lit(BISECTION_STEPS)), F.lit([0.0, 1.0]), halve)
     solved = summary.withColumns({"budget": budget, "exponent": bounds[1]})
-    return solved.select("all_tokens", "budget", "exponent", norm(F.col("exponent")).alias("norm"))
+    solved = solved.withColumn("norm", norm(F.col("exponent")))
+    if target.grow_budget:
+        # The smallest source is the first to run out.
+        its_weight = (smallest / all_tokens) ** F.col("exponent") / F.col("norm")
+        solved = solved.withColumn("budget", F.greatest("budget", smallest * float(target.max_epochs) / its_weight))
+    return solved.select("all_tokens", "budget", "exponent", "norm")
 
 
 def source_weights(sources: DataFrame, target: MixTarget) -> DataFrame:

@@ -88,10 +88,10 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The draws of a nearly even mix of the sources, with four fifths of the corpus's words and up to four epochs."""
+    """The draws of a nearly even mix of the sources, with as many words as the corpus and up to four epochs."""
     docs = read_corpus_table(spark, data_dir, "documents")
     sizes = materialize(docs.select("doc_id", "source", word_count().alias("n_tokens")))
-    return mix_sources(sizes, MixTarget(entropy=0.99, max_epochs=4, budget_share=0.8), tokens=F.col("n_tokens"))
+    return mix_sources(sizes, MixTarget(entropy=0.99, max_epochs=4), tokens=F.col("n_tokens"))
 
 
 def store_tokens(docs: DataFrame, path: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:

@@ -22,7 +22,9 @@ from askmill.session import build_session
 from askmill.sources.storage import OUTPUT_SETTING, frees_scratch
 
 # One epoch at most, so that mixing does not bring back the repetition that was just removed.
-MIX = MixTarget(entropy=0.99, max_epochs=1, budget_share=0.8)
+# Documents go only where the weights require it, so sources that are even enough stay whole. The share is the
+# least that is kept: without it, evening out one tiny source would discard nearly all of the others.
+MIX = MixTarget(entropy=0.99, max_epochs=1, budget_share=0.8, grow_budget=True)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

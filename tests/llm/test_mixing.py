@@ -45,6 +45,15 @@ def test_a_mix_that_needs_no_change_or_allows_none_stays_natural(spark):
     assert exponent == 1 and budgets.tolist() == (2 * SIZES).tolist()
 
 
+def test_a_growing_budget_is_the_largest_that_keeps_the_weights(spark):
+    target, sizes = MixTarget(max_epochs=1, budget_share=0.8, grow_budget=True), np.array([10_000, 14_000])
+    _, weights, budgets = solved(spark, target, sizes)
+    assert evenness(weights) == pytest.approx(0.99) and budgets[0] == sizes[0]
+    assert budgets / budgets.sum() == pytest.approx(weights, abs=1e-4)
+    _, _, budgets = solved(spark, target)
+    assert budgets[0] == SIZES[0] and budgets.sum() == pytest.approx(80_000, abs=2)
+
+
 def test_draws_fill_each_budget_epoch_by_epoch_in_permuted_blocks(spark, as_if_huge):
     rng = random.Random(0)
     rows = [(n, rng.choices(["hot", "small", None], [20, 1, 3])[0], rng.randint(1, 30)) for n in range(2000)]
@@ -83,6 +92,6 @@ def test_nothing_to_draw(spark):
 def test_the_query_spends_its_budget_without_python(spark, capsys):
     mixed = queries.source_mix(spark, data_dir("sf0.01"))
     n_words = sum(len(text.split()) for (text,) in sample_rows("documents", "text"))
-    assert 0.8 <= mixed.agg(F.sum("n_tokens")).first()[0] / n_words <= 0.87
+    assert 1 <= mixed.agg(F.sum("n_tokens")).first()[0] / n_words <= 1.07
     mixed.explain()
     assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop|RDD", capsys.readouterr().out)

@@ -51,6 +51,12 @@ def test_each_stage_removes_its_own_cases_and_no_clean_document(spark, folder):
     assert mixed == [doc_id for (doc_id,) in tuples(corpus_pipeline.run(spark, folder), "doc_id")]
 
 
+@pytest.mark.parametrize("n_sources", [1, 3])
+def test_sources_that_need_no_balancing_lose_no_document(spark, folder, n_sources):
+    docs = documents(spark, [(n, text, lang, f"source {n % n_sources}") for n, text, lang, _ in CLEAN])
+    assert tuples(corpus_pipeline.balance_sources(spark, docs, folder), "doc_id") == tuples(docs, "doc_id")
+
+
 def test_odd_rows(spark, folder):
     ids = through_stages(spark, odd_documents(spark), folder)
     assert ids["language_id"] == [None, -7, 1, 5, 6, 6, 2**40]
