@@ -35,7 +35,9 @@ MAX_WORD_SHARE = 0.2
 # Imagined uses of every topic in each question, and of every word in each topic.
 TOPIC_SMOOTHING = 0.1
 WORD_SMOOTHING = 0.01
-MIXTURE_STEPS = 12
+# A question's mixture has settled when a step changes none of its weights by this much.
+MIXTURE_TOLERANCE = 1e-6
+MAX_MIXTURE_STEPS = 10_000
 # The fit has settled when a pass gains less than this, in nats per word.
 TOLERANCE = 2e-3
 MAX_PASSES = 200
@@ -43,17 +45,25 @@ MAX_PASSES = 200
 _QUESTIONS_AT_ONCE = 500
 
 
-def _mixtures(numbered: pa.ListArray, topics: np.ndarray) -> np.ndarray:
-    """The topic weights of questions given as lists of word numbers. ``topics`` has a row per word."""
+def _mixtures(numbered: pa.ListArray, topics: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The topic weights of questions given as lists of word numbers, and which of them did not settle.
+
+    ``topics`` has a row per word. Each question stops on its own, so its neighbours make no difference.
+    """
     lengths = pc.list_value_length(numbered).to_numpy()
-    filled, chances = lengths > 0, topics[numbered.flatten().to_numpy()]
-    starts = (lengths.cumsum() - lengths)[filled]
-    weights = np.ones((len(numbered), topics.shape[1]))
-    for _ in range(MIXTURE_STEPS):
-        own = weights[filled]
-        totals = np.einsum("ij,ij->i", own.repeat(lengths[filled], axis=0), chances)
-        weights[filled] = own * np.add.reduceat(chances / totals[:, None], starts) + TOPIC_SMOOTHING
-    return weights / weights.sum(axis=1, keepdims=True)
+    moving, chances = lengths > 0, topics[numbered.flatten().to_numpy()]
+    weights = np.full((len(numbered), topics.shape[1]), 1 / topics.shape[1])
+    for _ in range(MAX_MIXTURE_STEPS):
+        if not moving.any():
+            break
+        own, sizes = weights[moving], lengths[moving]
+        totals = np.einsum("ij,ij->i", own.repeat(sizes, axis=0), chances)
+        uses = own * np.add.reduceat(chances / totals[:, None], sizes.cumsum() - sizes) + TOPIC_SMOOTHING
+        weights[moving] = updated = uses / uses.sum(axis=1, keepdims=True)
+        goes_on = np.abs(updated - own).max(axis=1) >= MIXTURE_TOLERANCE
+        if not goes_on.all():
+            moving[np.flatnonzero(moving)], chances = goes_on, chances[goes_on.repeat(sizes)]
+    return weights, moving
 
 
 def _slices(questions: pa.Array) -> Iterator[pa.Array]:
@@ -64,15 +74,18 @@ def _as_lists(matrix: np.ndarray) -> pa.Array:
     return pa.FixedSizeListArray.from_arrays(matrix.ravel(), matrix.shape[1]).cast(pa.list_(pa.float64()))
 
 
-def _expected_uses(documents: DataFrame, topics: Broadcast) -> tuple[np.ndarray, float]:
-    """How often each topic is expected to have produced each word, and the log likelihood of all words."""
+def _expected_uses(documents: DataFrame, topics: Broadcast) -> tuple[np.ndarray, float, int]:
+    """Each word's expected uses by each topic, the log likelihood of all words, and the unsettled mixtures' count."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((topics.value.shape[1] + 1, len(topics.value)))
+        sums = np.zeros((topics.value.shape[1] + 2, len(topics.value)))
         for numbered in (some for batch in batches for some in _slices(batch["numbered"])):
             numbers, lengths = numbered.flatten().to_numpy(), pc.list_value_length(numbered).to_numpy()
-            joint = _mixtures(numbered, topics.value).repeat(lengths, axis=0) * topics.value[numbers]
+            weights, unsettled = _mixtures(numbered, topics.value)
+            joint = weights.repeat(lengths, axis=0) * topics.value[numbers]
             totals = joint.sum(axis=1)
+            # An unsettled question is counted under its first word.
+            np.add.at(sums[-1], numbers[(lengths.cumsum() - lengths)[unsettled]], 1)
             for row, values in zip(sums, [*(joint.T / totals), np.log(totals)]):
                 np.add.at(row, numbers, values)
         used = np.flatnonzero(sums.any(axis=0))
@@ -80,26 +93,27 @@ def _expected_uses(documents: DataFrame, topics: Broadcast) -> tuple[np.ndarray,
 
     n_words, n_topics = topics.value.shape
     partial_sums = documents.select("numbered").mapInArrow(add_up, "word long, sums array<double>")
-    totals = F.expr(f"array({', '.join(f'sum(sums[{column}])' for column in range(n_topics + 1))}) AS sums")
+    totals = F.expr(f"array({', '.join(f'sum(sums[{column}])' for column in range(n_topics + 2))}) AS sums")
     table = partial_sums.groupBy("word").agg(totals).toArrow().sort_by("word")
-    sums = pc.list_flatten(table["sums"]).to_numpy().reshape(n_words, n_topics + 1)
-    return sums[:, :-1], sums[:, -1].sum()
+    sums = pc.list_flatten(table["sums"]).to_numpy().reshape(n_words, n_topics + 2)
+    return sums[:, :-2], sums[:, -2].sum(), int(sums[:, -1].sum())
 
 
 def _fit(documents: DataFrame, frequencies: np.ndarray, n_topics: int) -> tuple[np.ndarray, dict]:
     """Each word's probability in each topic, and how the fit went."""
     uses = frequencies[:, None] * np.random.default_rng(SEED).exponential(size=(len(frequencies), n_topics))
-    fit = {"passes": 0, "converged": False, "log_likelihood_per_word": -np.inf}
+    fit = {"passes": 0, "converged": False, "log_likelihood_per_word": -np.inf, "unsettled_in_training": 0}
     while True:
         topics = (uses + WORD_SMOOTHING) / (uses + WORD_SMOOTHING).sum(axis=0)
         if fit["converged"] or fit["passes"] == MAX_PASSES:
             return topics, fit
         shared = documents.sparkSession.sparkContext.broadcast(topics)
-        uses, log_likelihood = _expected_uses(documents, shared)
+        uses, log_likelihood, n_unsettled = _expected_uses(documents, shared)
         shared.destroy()
         per_word = float(log_likelihood / uses.sum())
         converged = per_word - fit["log_likelihood_per_word"] < TOLERANCE
-        fit = {"passes": fit["passes"] + 1, "converged": converged, "log_likelihood_per_word": per_word}
+        fit |= {"passes": fit["passes"] + 1, "converged": converged, "log_likelihood_per_word": per_word}
+        fit["unsettled_in_training"] += n_unsettled
 
 
 @frees_scratch
@@ -108,7 +122,7 @@ def question_topics(questions: DataFrame, folder: str, n_topics: int = N_TOPICS)
 
     A word counts if at least three questions and one in 100,000 have it, but no more than a fifth. A
     question with only other words gets even weights. Writes each topic's leading words to ``<folder>/topics``,
-    and to ``fit.json`` how many passes were made and whether they converged.
+    and to ``fit.json`` how many passes were made and whether they and all the mixtures converged.
     """
     questions = spread_if_small(questions, "question_id")
     documents = materialize(questions.select("question_id", words(plain_text(), LETTERS).alias("words")))
@@ -129,14 +143,18 @@ def question_topics(questions: DataFrame, folder: str, n_topics: int = N_TOPICS)
     documents = materialize(documents.select("question_id", numbered))
     with cached(documents):
         topics, fit = _fit(documents, counted["count"].to_numpy(), n_topics)
-    log.log(logging.INFO if fit["converged"] else logging.WARNING, "fitted the topics in %s: %s", folder, fit)
-    write_json(questions.sparkSession, f"{folder}/fit.json", fit)
     leading = [vocabulary.take(np.argsort(-topic, kind="stable")[:N_LEADING_WORDS]).to_pylist() for topic in topics.T]
     described = pa.table({"topic_id": np.arange(n_topics, dtype=np.int32), "leading_words": leading})
     save_table(questions.sparkSession.createDataFrame(described), f"{folder}/topics")
 
     def weigh(lists: pa.Array) -> pa.Array:
-        return _as_lists(np.vstack([_mixtures(some, topics) for some in _slices(lists)]))
+        weights, unsettled = map(np.concatenate, zip(*(_mixtures(some, topics) for some in _slices(lists))))
+        return pa.StructArray.from_arrays([_as_lists(weights), pa.array(unsettled)], ["weights", "unsettled"])
 
-    weights = F.arrow_udf(weigh, "array<double>")("numbered")
-    return documents.select("question_id", F.posexplode(weights).alias("topic_id", "weight"))
+    mixture = F.arrow_udf(weigh, "struct<weights: array<double>, unsettled: boolean>")("numbered")
+    mixtures = materialize(documents.select("question_id", mixture.alias("mixture")))
+    fit["unsettled_in_result"] = mixtures.where("mixture.unsettled").count()
+    fit["converged"] &= fit["unsettled_in_training"] == fit["unsettled_in_result"] == 0
+    log.log(logging.INFO if fit["converged"] else logging.WARNING, "fitted the topics in %s: %s", folder, fit)
+    write_json(questions.sparkSession, f"{folder}/fit.json", fit)
+    return mixtures.select("question_id", F.posexplode("mixture.weights").alias("topic_id", "weight"))

@@ -4,6 +4,7 @@ import json
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml import PipelineModel
 
@@ -108,6 +109,26 @@ def test_fits_that_are_cut_short_say_so(spark, tmp_path, monkeypatch, caplog):
     assert warned == [topics.__name__, subjects.__name__]
 
 
+def test_a_mixture_of_similar_topics_is_followed_to_its_fixed_point():
+    chances, numbers = np.array([[0.55, 0.45], [0.45, 0.55]]), [0] * 540 + [1] * 460
+    expected = np.full(2, 0.5)
+    for _ in range(5000):
+        joint = expected * chances[numbers]
+        uses = (joint / joint.sum(axis=1, keepdims=True)).sum(axis=0) + topics.TOPIC_SMOOTHING
+        expected = uses / uses.sum()
+    weights, unsettled = topics._mixtures(pa.array([[0, 1], numbers, []]), chances)
+    assert np.allclose(weights, [[0.5, 0.5], expected, [0.5, 0.5]], atol=1e-3) and not unsettled.any()
+
+
+def test_mixtures_that_are_cut_short_say_so(spark, tmp_path, monkeypatch, caplog):
+    monkeypatch.setattr(topics, "MAX_MIXTURE_STEPS", 1)
+    rows = [(n, ["apple", "brick", "cloud", "dream", "eagle"][n % 5], None) for n in range(20)]
+    topics.question_topics(table(spark, "question_id bigint, title string, body string", rows), str(tmp_path))
+    fit = json.loads((tmp_path / "fit.json").read_text())
+    assert not fit["converged"] and fit["unsettled_in_result"] == 20 == fit["unsettled_in_training"] / fit["passes"]
+    assert [record.name for record in caplog.records if record.levelname == "WARNING"] == [topics.__name__]
+
+
 @pytest.mark.parametrize("n_ordinary", [0, 3])
 def test_every_question_with_a_word_gets_a_mixture(spark, tmp_path, n_ordinary):
     rows = [(1, "rare", None), (2, None, "<p>once</p>"), (3, "42", "<only markup>"), (4, None, None)]
