@@ -3,13 +3,17 @@
 A text is a sequence of keys, such as words or byte n-grams, and its score is the sum of their values.
 The most frequent keys, a bounded number, are looked up where the text is read. Only occurrences of
 the other keys are shuffled to the model. So no key is dropped, and the frequent ones cause no skew.
+
+The more varied a corpus is, the more occurrences take that way. They travel as arrays, one for each shard
+of the model, so that Spark never has to sort, join or group them one by one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -17,14 +21,20 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askmill.llm.batches import as_lists, as_struct, chunks, over_texts
+from askmill.llm.batches import as_lists, as_struct, chunks, over_texts, run_starts, text_bytes
 from askmill.llm.frames import small_batches, whole_text
-from askmill.operators.skew import lookup_join
+from askmill.session import shuffle_partitions
 from askmill.sources.storage import materialize
 
 BROADCAST_KEYS = 1 << 18
 
 _KEYS_PER_TASK = 1 << 19
+_KEYS_PER_SHARD = 500_000
+_TEXTS_PER_BLOCK = 2048
+_SAMPLED_TEXTS = 20_000
+_SLOT_BITS = 20
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+_BYTE_WEIGHTS = np.cumprod(np.full(256, _MIXER))
 
 # From texts to stretches of their keys, each key with the number of its text. The numbers ascend.
 KeysOf = Callable[[pa.Array], Iterator[tuple[np.ndarray, pa.Array]]]
@@ -32,11 +42,108 @@ KeysOf = Callable[[pa.Array], Iterator[tuple[np.ndarray, pa.Array]]]
 
 @dataclass(frozen=True)
 class AdditiveModel:
-    """``counts`` has each training ``key`` and its ``count``. ``values_of`` adds numeric columns to distinct keys."""
+    """``counts`` has each training ``key`` and its ``count``.
+
+    ``evaluate`` gives some keys' values, an array for each of ``names``. It receives one shard of the counts,
+    which holds all keys for which ``family_of`` gives the same as for any of them.
+    """
 
     keys_of: KeysOf
     counts: DataFrame
-    values_of: Callable[[DataFrame], DataFrame]
+    names: Sequence[str]
+    evaluate: Callable[[pa.Array, pa.Table], Sequence[np.ndarray]]
+    family_of: Callable[[pa.Array], pa.Array]
+
+    @cached_property
+    def n_keys(self) -> int:
+        return self.counts.count()
+
+    @property
+    def key_type(self) -> str:
+        return self.counts.schema["key"].dataType.simpleString()
+
+    def values_of(self, keys: DataFrame) -> DataFrame:
+        """Each ``key`` with its values."""
+        names, evaluate, n_shards = self.names, self.evaluate, _n_shards(self, 0)
+
+        def look_up(wanted: pa.Table, counted: pa.Table) -> pa.Table:
+            found = _unpacked(wanted, "key")["key"].combine_chunks()
+            return pa.table([found, *evaluate(found, _unpacked(counted, "key", "count"))], ["key", *names])
+
+        wanted, counted = (_by_shard(self, rows, n_shards) for rows in (keys.select("key"), self.counts))
+        shards = wanted.groupBy("shard").cogroup(counted.groupBy("shard"))
+        return shards.applyInArrow(look_up, f"key {self.key_type}, {_typed(names, 'double')}")
+
+
+def _typed(names: Sequence[str], kind: str) -> str:
+    return ", ".join(f"{name} {kind}" for name in names)
+
+
+def _hashes(keys: pa.Array, n_bits: int) -> np.ndarray:
+    """Hashes of longs or strings, the same in every process."""
+    if pa.types.is_integer(keys.type):
+        numbers = keys.to_numpy().view(np.uint64)
+    else:
+        data, offsets = text_bytes(keys)
+        places = np.arange(len(data), dtype=np.int32).astype(np.uint8)
+        terms = _BYTE_WEIGHTS[places - offsets[:-1].astype(np.uint8).repeat(np.diff(offsets))]
+        terms *= data
+        numbers, filled = np.zeros(len(keys), np.uint64), np.flatnonzero(np.diff(offsets))
+        numbers[filled] = np.add.reduceat(terms, offsets[filled])
+        numbers ^= numbers >> 32
+    mixed = numbers * _MIXER
+    mixed >>= 64 - n_bits
+    return mixed.view(np.int64)
+
+
+def _packed(rows: pa.Table, shards: np.ndarray) -> pa.Table:
+    """One row per ``shard``, with a list for each column. The rows of a shard keep their order."""
+    order = np.argsort(shards, kind="stable")
+    starts = np.flatnonzero(run_starts(shards[order]))
+    offsets = np.append(starts, len(order)).astype(np.int32)
+    lists = [pa.ListArray.from_arrays(offsets, column.combine_chunks().take(order)) for column in rows.columns]
+    return pa.table([shards[order[starts]].astype(np.int64), *lists], ["shard", *rows.column_names])
+
+
+def _unpacked(packed: pa.Table, *names: str) -> pa.Table:
+    return pa.table({name: packed[name].combine_chunks().flatten() for name in names})
+
+
+def _gathered(batches: Iterable[pa.RecordBatch], n_rows: int) -> Iterator[pa.Table]:
+    """The same rows in tables of ``n_rows``, and what is left."""
+    held = []
+    for batch in filter(len, batches):
+        held.append(batch)
+        while sum(map(len, held)) > n_rows:
+            rows = pa.Table.from_batches(held)
+            yield rows[:n_rows]
+            held = rows[n_rows:].to_batches()
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _one_key_a_row(batch: pa.RecordBatch) -> pa.RecordBatch:
+    if not pa.types.is_list(batch["key"].type):
+        return batch
+    parents, keys = pc.list_parent_indices(batch["key"]), batch["key"].flatten()
+    return pa.record_batch({name: keys if name == "key" else batch[name].take(parents) for name in batch.schema.names})
+
+
+def _n_shards(model: AdditiveModel, n_wanted: int) -> int:
+    return max(shuffle_partitions(model.counts.sparkSession), ceil((model.n_keys + n_wanted) / _KEYS_PER_SHARD))
+
+
+def _by_shard(model: AdditiveModel, rows: DataFrame, n_shards: int) -> DataFrame:
+    """Rows with a ``key`` or a list of them, packed into bounded arrays for each ``shard`` of the model."""
+    family_of, shard_type = model.family_of, np.min_scalar_type(n_shards)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for some in _gathered(map(_one_key_a_row, batches), _KEYS_PER_TASK):
+            shards = _hashes(family_of(some["key"].combine_chunks()), 32) % n_shards
+            yield from _packed(some, shards.astype(shard_type)).to_batches()
+
+    kinds = dict(rows.dtypes) | {"key": model.key_type}
+    return rows.mapInArrow(deal, "shard long, " + ", ".join(f"{name} array<{kind}>" for name, kind in kinds.items()))
 
 
 def _add_up(tables: list[pa.Table]) -> pa.Table:
@@ -44,15 +151,30 @@ def _add_up(tables: list[pa.Table]) -> pa.Table:
     return pa.table({"key": sums["key"], "count": sums["count_sum"]})
 
 
+def _tallies(stretches: Iterable[pa.Array]) -> Iterator[pa.Table]:
+    """Partial counts of the keys. A long that has taken a free slot of a hash table is counted there from then on."""
+    holders, counts = np.zeros((2, 1 << _SLOT_BITS), np.int64)
+    for keys in stretches:
+        if pa.types.is_integer(keys.type):
+            numbers, slots = keys.to_numpy(), _hashes(keys, _SLOT_BITS)
+            others = np.flatnonzero(holders.take(slots) != numbers)
+            np.add.at(counts, slots, 1)
+            np.subtract.at(counts, slots[others], 1)
+            newcomers = others[counts[slots[others]] == 0]
+            holders[slots[newcomers]], keys = numbers[newcomers], keys.take(others)
+        yield pa.table(keys.value_counts().flatten(), ["key", "count"])
+    if counts.any():
+        yield pa.table({"key": holders[counts > 0], "count": counts[counts > 0]})
+
+
 def _count_in_task(batches: Iterator[pa.RecordBatch], keys_of: KeysOf) -> Iterator[pa.RecordBatch]:
     held = []
-    for texts in chunks(batch["text"] for batch in batches):
-        for _, keys in keys_of(texts):
-            held.append(pa.table(keys.value_counts().flatten(), ["key", "count"]))
-            if sum(map(len, held)) > _KEYS_PER_TASK:
-                held = [_add_up(held)]
-                if 3 * len(held[0]) > 2 * _KEYS_PER_TASK:
-                    yield from held.pop().to_batches()
+    for counted in _tallies(keys for texts in chunks(batch["text"] for batch in batches) for _, keys in keys_of(texts)):
+        held.append(counted)
+        if sum(map(len, held)) > _KEYS_PER_TASK:
+            held = [_add_up(held)]
+            if 3 * len(held[0]) > 2 * _KEYS_PER_TASK:
+                yield from held.pop().to_batches()
     if held:
         yield from _add_up(held).to_batches()
 
@@ -71,22 +193,49 @@ def _frequent_keys(counts: DataFrame, limit: int) -> DataFrame:
     n_keys = 0
     for value, size in sorted(counts.groupBy(band).count().collect(), reverse=True):
         if (n_keys := n_keys + size) > limit:
-            return counts.where(band > value).select("key")
-    return counts.select("key")
+            return counts.where(band > value)
+    return counts
+
+
+class _FrequentValues:
+    """The broadcast values behind a hash table, which a task builds once for all its texts.
+
+    Keys that find their slot taken go to a second table. The few that lose there too are treated as rare.
+    """
+
+    def __init__(self, values: pa.Table):
+        self._keys = values["key"].combine_chunks()
+        self._columns = {name: np.append(values[name].to_numpy(), 0.0) for name in values.column_names[1:]}
+        self._slots = np.full((2, 1 << _SLOT_BITS), -1, np.int32)
+        left = np.arange(len(self._keys))
+        for attempt, slots in enumerate(self._slots):
+            wanted = self._slots_of(self._keys.take(left), attempt)
+            taken, first = np.unique(wanted, return_index=True)
+            slots[taken] = left[first]
+            left = np.delete(left, first)
+
+    @staticmethod
+    def _slots_of(keys: pa.Array, attempt: int) -> np.ndarray:
+        return _hashes(keys, 2 * _SLOT_BITS) % (1 << _SLOT_BITS) if attempt else _hashes(keys, _SLOT_BITS)
 
+    def _places(self, keys: pa.Array, attempt: int = 0) -> np.ndarray:
+        if attempt == len(self._slots) or not len(self._keys):
+            return np.full(len(keys), -1)
+        places = self._slots[attempt].take(self._slots_of(keys, attempt))
+        others = pc.indices_nonzero(pc.not_equal(self._keys.take(np.maximum(places, 0)), keys))
+        places[others.to_numpy()] = self._places(keys.take(others), attempt + 1)
+        return places
 
-def _sum_frequent(texts: pa.Array, keys_of: KeysOf, values: pa.Table) -> pa.StructArray:
-    known = values["key"].combine_chunks()
-    columns = {name: np.append(values[name].to_numpy(), 0.0) for name in values.column_names if name != "key"}
-    sums, rare_rows, rare_keys = {name: np.zeros(len(texts)) for name in columns}, [], []
-    for rows, keys in keys_of(texts):
-        places = pc.index_in(keys, known).fill_null(-1).to_numpy()
-        for name, column in columns.items():
-            sums[name] += np.bincount(rows, column[places], len(texts))
-        rare = np.flatnonzero(places < 0)
-        rare_rows.append(rows[rare])
-        rare_keys.append(keys.take(rare))
-    return as_struct(**sums, rare=as_lists(np.concatenate(rare_rows), pa.concat_arrays(rare_keys), len(texts)))
+    def add_up(self, texts: pa.Array, keys_of: KeysOf) -> pa.StructArray:
+        sums, rare_rows, rare_keys = {name: np.zeros(len(texts)) for name in self._columns}, [], []
+        for rows, keys in keys_of(texts):
+            places, starts = self._places(keys), np.flatnonzero(run_starts(rows))
+            for name, column in self._columns.items():
+                sums[name][rows[starts]] += np.add.reduceat(column[places], starts)
+            rare = np.flatnonzero(places < 0)
+            rare_rows.append(rows[rare])
+            rare_keys.append(keys.take(rare))
+        return as_struct(**sums, rare=as_lists(np.concatenate(rare_rows), pa.concat_arrays(rare_keys), len(texts)))
 
 
 def _partial_sums(models: dict[str, AdditiveModel], broadcast_keys: int) -> Column:
@@ -96,15 +245,57 @@ def _partial_sums(models: dict[str, AdditiveModel], broadcast_keys: int) -> Colu
     """
     scorers, returns = {}, []
     for part, model in models.items():
-        values = model.values_of(_frequent_keys(model.counts, broadcast_keys))
-        scorers[part] = model.keys_of, values.sparkSession.sparkContext.broadcast(values.toArrow())
-        sums = "".join(f"{name}: double, " for name in values.columns if name != "key")
-        returns.append(f"{part} struct<{sums}rare: array<{values.schema['key'].dataType.simpleString()}>>")
+        frequent = materialize(_frequent_keys(model.counts, broadcast_keys))
+        # The commonest keys come first, so that they get their slots.
+        values = model.values_of(frequent).toArrow().join(frequent.toArrow(), "key")
+        values = values.sort_by([("count", "descending"), ("key", "ascending")]).select(["key", *model.names])
+        scorers[part] = model.keys_of, frequent.sparkSession.sparkContext.broadcast(values)
+        returns.append(f"{part} struct<{_typed(model.names, 'double')}, rare array<{model.key_type}>>")
+
+    def score(pieces: Iterator[pa.Array]) -> Iterator[pa.StructArray]:
+        tables = {part: (keys_of, _FrequentValues(shared.value)) for part, (keys_of, shared) in scorers.items()}
+        for texts in pieces:
+            yield as_struct(**{part: table.add_up(texts, keys_of) for part, (keys_of, table) in tables.items()})
+
+    return over_texts(score, ", ".join(returns))
+
 
-    def score(texts: pa.Array) -> pa.StructArray:
-        return as_struct(**{part: _sum_frequent(texts, keys, shared.value) for part, (keys, shared) in scorers.items()})
+def _lanes(model: AdditiveModel, rare: DataFrame, n_texts: int, n_shards: int) -> Column:
+    """Into how many groups a ``shard`` is cut. A key that was rare in training may be common in the scored texts."""
+    fraction = min(1.0, _SAMPLED_TEXTS / max(1, n_texts))
+    sample = _by_shard(model, rare.sample(fraction, seed=0).select("key"), n_shards)
+    sizes = sample.groupBy("shard").agg(F.floor(F.sum(F.size("key")) / (fraction * _KEYS_PER_SHARD)).alias("lanes"))
+    crowded = [F.lit(number).cast("long") for row in sizes.where("lanes > 1").collect() for number in row]
+    return F.coalesce(F.try_element_at(F.create_map(*crowded), F.col("shard")), F.lit(1)) if crowded else F.lit(1)
 
-    return over_texts(partial(map, score), ", ".join(returns))
+
+def _rare_sums(model: AdditiveModel, rare: DataFrame, n_texts: int, n_rare: int) -> DataFrame:
+    """The sums of the values for each ``row``, whose list of rare keys is in ``key``."""
+    names, evaluate, n_shards = model.names, model.evaluate, _n_shards(model, n_rare)
+
+    def look_up(wanted: pa.Table, counted: pa.Table) -> pa.Table:
+        wanted = _unpacked(wanted, "row", "key")
+        rows, keys = wanted["row"].to_numpy(), wanted["key"].combine_chunks().dictionary_encode()
+        values = evaluate(keys.dictionary, _unpacked(counted, "key", "count"))
+        starts = np.flatnonzero(run_starts(rows))
+        sums = [np.add.reduceat(column[keys.indices.to_numpy()], starts) for column in values]
+        return _packed(pa.table([rows[starts], *sums], ["row", *names]), rows[starts] // _TEXTS_PER_BLOCK)
+
+    def add_up(block: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((len(names), _TEXTS_PER_BLOCK))
+        for batch in batches:
+            places = batch["row"].flatten().to_numpy() % _TEXTS_PER_BLOCK
+            sums += [np.bincount(places, batch[name].flatten().to_numpy(), _TEXTS_PER_BLOCK) for name in names]
+        rows = block[0].as_py() * _TEXTS_PER_BLOCK + np.arange(_TEXTS_PER_BLOCK)
+        yield pa.record_batch([rows, *sums], ["row", *names]).filter(sums.any(axis=0))
+
+    lanes = _lanes(model, rare, n_texts, n_shards) if n_rare >= 2 * _KEYS_PER_SHARD else F.lit(1)
+    wanted = _by_shard(model, rare, n_shards).withColumn("lane", F.pmod(F.hash(F.get("row", 0)), lanes.cast("int")))
+    counted = _by_shard(model, model.counts, n_shards)
+    counted = counted.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes.cast("int") - 1)))
+    shards = wanted.groupBy("shard", "lane").cogroup(counted.groupBy("shard", "lane"))
+    by_block = shards.applyInArrow(look_up, f"shard long, row array<long>, {_typed(names, 'array<double>')}")
+    return by_block.groupBy("shard").applyInArrow(add_up, f"row long, {_typed(names, 'double')}")
 
 
 def score_texts(docs: DataFrame, models: Sequence[AdditiveModel], broadcast_keys: int = BROADCAST_KEYS) -> DataFrame:
@@ -114,16 +305,15 @@ def score_texts(docs: DataFrame, models: Sequence[AdditiveModel], broadcast_keys
     """
     parts = {f"model_{number}": model for number, model in enumerate(models)}
     sums = docs.select("doc_id", _partial_sums(parts, broadcast_keys).alias("sums")).select("doc_id", "sums.*")
+    sizes = {f"n_rare_{part}": F.size(f"{part}.rare") for part in parts}
     with small_batches(docs.sparkSession):
         # The row numbers are stored before anything refers to them, so repeated tasks cannot mix them up.
-        stored = materialize(sums.withColumn("row", F.monotonically_increasing_id()))
-
-    scored, totals = stored, []
-    for part, model in parts.items():
-        rare = stored.select("row", F.explode(f"{part}.rare").alias("key"))
-        values = model.values_of(rare.select("key").distinct())
-        names = [name for name in values.columns if name != "key"]
-        rest = lookup_join(rare, values, ["key"], ["row"]).groupBy("row")
-        scored = scored.join(rest.agg(*[F.sum(name).alias(name) for name in names]), "row", "left")
-        totals += [(F.col(part)[name] + F.zeroifnull(name)).alias(name) for name in names]
+        stored = materialize(sums.withColumns({"row": F.monotonically_increasing_id(), **sizes}))
+        n_texts, *n_rare = stored.agg(F.count("*"), *[F.zeroifnull(F.sum(size)) for size in sizes]).first()
+
+        scored, totals = stored, []
+        for (part, model), n_keys in zip(parts.items(), n_rare):
+            rare = stored.select("row", F.col(f"{part}.rare").alias("key"))
+            scored = scored.join(materialize(_rare_sums(model, rare, n_texts, n_keys)), "row", "left")
+            totals += [(F.col(part)[name] + F.zeroifnull(name)).alias(name) for name in model.names]
     return scored.select("doc_id", *totals)

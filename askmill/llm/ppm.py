@@ -11,7 +11,6 @@ subtrees below them are dealt into shards that are built inside tasks. Neither c
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -22,12 +21,10 @@ from pyspark.sql import functions as F
 
 from askmill.llm.additive import AdditiveModel, KeysOf, count_keys
 from askmill.llm.batches import owners, run_starts, text_bytes
-from askmill.session import shuffle_partitions
 
 ORDER = 4
 MAX_ORDER = 5
 TOP_LEVELS = 3
-GRAMS_PER_SHARD = 500_000
 
 # A gram packs a symbol into the lowest bits and its context above it, the most recent byte first.
 SYMBOL_BITS = 9
@@ -36,12 +33,26 @@ BOUNDARY = 256
 N_SYMBOLS = 257
 
 _GRAMS_AT_ONCE = 1_100_000
+_GRAMS_IN_CACHE = 32_768
 
 
 def _mask(n_symbols: int) -> int:
     return (1 << SYMBOL_BITS * n_symbols) - 1
 
 
+def _pack_grams(symbols: np.ndarray, order: int) -> np.ndarray:
+    """The gram of every symbol that has ``order`` others before it."""
+    grams = np.empty(len(symbols) - order, np.int64)
+    for start in range(0, len(grams), _GRAMS_IN_CACHE):
+        some = grams[start : start + _GRAMS_IN_CACHE]
+        wide = symbols[start : start + len(some) + order].astype(np.int64)
+        some[:] = wide[: len(some)]
+        for shift in range(1, order + 1):
+            some <<= SYMBOL_BITS
+            some |= wide[shift : shift + len(some)]
+    return grams
+
+
 def _grams_of(order: int) -> KeysOf:
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be from 1 to {MAX_ORDER}")
@@ -53,10 +64,7 @@ def _grams_of(order: int) -> KeysOf:
         no_context = sum(BOUNDARY << SYMBOL_BITS * back for back in range(order + 1))
         for start in range(0, bounds[-1], _GRAMS_AT_ONCE):
             stop = min(start + _GRAMS_AT_ONCE, bounds[-1])
-            grams = np.zeros(stop - start, np.int64)
-            for shift in range(order + 1):
-                grams <<= SYMBOL_BITS
-                grams |= symbols[start + shift : stop + shift]
+            grams = _pack_grams(symbols[start : stop + order], order)
             # The first contexts of a text must not reach into the text before it.
             for n_seen in range(order):
                 early = bounds[:-1] + n_seen
@@ -138,18 +146,12 @@ def ppm_model(counts: DataFrame, order: int = ORDER) -> AdditiveModel:
     spark, n_top = counts.sparkSession, min(order, TOP_LEVELS)
     short = counts.groupBy(F.col("key").bitwiseAND(_mask(n_top)).alias("key")).agg(F.sum("count").alias("count"))
     top = spark.sparkContext.broadcast([tuple(level) for level in _grow([], short.toArrow(), n_top - 1)])
-    n_shards = max(4 * shuffle_partitions(spark), ceil(counts.count() / GRAMS_PER_SHARD))
-
-    def by_shard(grams: DataFrame):
-        subtree = F.shiftright("key", SYMBOL_BITS).bitwiseAND(_mask(n_top))
-        shard = F.pmod(F.xxhash64(subtree), F.lit(n_shards))
-        return grams.toDF(*grams.columns).withColumn("shard", shard).groupBy("shard")
 
-    def code(wanted: pa.Table, leaves: pa.Table) -> pa.Table:
-        levels = _grow([_Level(*level) for level in top.value], leaves, order) if len(wanted) else []
-        return pa.table({"key": wanted["key"], "ppm_log10": _log10_probabilities(levels, wanted["key"].to_numpy())})
+    def subtree_of(grams: pa.Array) -> pa.Array:
+        return pa.array(grams.to_numpy() >> SYMBOL_BITS & _mask(n_top))
 
-    def values_of(keys: DataFrame) -> DataFrame:
-        return by_shard(keys).cogroup(by_shard(counts)).applyInArrow(code, "key long, ppm_log10 double")
+    def code(grams: pa.Array, leaves: pa.Table) -> list[np.ndarray]:
+        levels = _grow([_Level(*level) for level in top.value], leaves, order) if len(grams) else []
+        return [_log10_probabilities(levels, grams.to_numpy())]
 
-    return AdditiveModel(_grams_of(order), counts, values_of)
+    return AdditiveModel(_grams_of(order), counts, ["ppm_log10"], code, subtree_of)

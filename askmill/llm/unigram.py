@@ -30,13 +30,8 @@ def unigram_model(counts: DataFrame) -> AdditiveModel:
     """Scores ``n_tokens``, the ``n_known`` of them that were counted, and their ``unigram_log10`` probability."""
     n_tokens, n_distinct = counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
 
-    def values_of(keys: DataFrame) -> DataFrame:
-        count = F.zeroifnull("count")
-        return keys.join(counts, "key", "left").select(
-            "key",
-            F.lit(1).alias("n_tokens"),
-            (count > 0).cast("int").alias("n_known"),
-            F.log10((count + 1) / (n_tokens + n_distinct + 1)).alias("unigram_log10"),
-        )
-
-    return AdditiveModel(_tokens, counts, values_of)
+    def evaluate(keys: pa.Array, counted: pa.Table) -> list[np.ndarray]:
+        count = counted["count"].take(pc.index_in(keys, counted["key"].combine_chunks())).fill_null(0).to_numpy()
+        return [np.ones(len(keys)), (count > 0).astype(float), np.log10((count + 1) / (n_tokens + n_distinct + 1))]
+
+    return AdditiveModel(_tokens, counts, ["n_tokens", "n_known", "unigram_log10"], evaluate, lambda keys: keys)

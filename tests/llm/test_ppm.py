@@ -1,17 +1,19 @@
 """PPM and unigram scores against a textbook coder that walks through each text symbol by symbol."""
 
 import math
+import random
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
 
 import pytest
 
-from askmill.llm import ppm, queries
+from askmill.llm import additive, ppm, queries
 from askmill.llm.additive import score_texts
 from askmill.llm.unigram import count_tokens, unigram_model
+from askmill.session import setting
 from tests.llm.corpus import ODD_ROWS, ascii_lower, documents, in_order, numbered, odd_documents, sample_rows
-from tests.support import data_dir, table, tuples
+from tests.support import data_dir, shuffled_rows, table, tuples
 
 END = 256
 
@@ -81,6 +83,38 @@ def test_odd_rows_when_few_keys_are_broadcast(spark, as_if_huge):
     assert found == [pytest.approx(row) for row in expected]
 
 
+def test_occurrences_of_rare_keys_are_not_shuffled_one_by_one(spark):
+    texts = ["".join(random.Random(n).choices("abcd ", k=5000)) for n in range(40)]
+    docs, by_bytes, found = numbered(spark, texts), plain_ppm(texts, 3), []
+    model = ppm.ppm_model(ppm.count_byte_grams(docs, 3), 3)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        n_shuffled = shuffled_rows(spark, lambda: found.extend(tuples(score_texts(docs, [model], broadcast_keys=0))))
+    assert found == [pytest.approx((n, by_bytes(text))) for n, text in enumerate(texts)]
+    assert 0 < n_shuffled < sum(map(len, texts)) / 50
+
+
+def test_a_key_that_only_the_scored_texts_are_full_of_is_spread_over_groups(spark, monkeypatch):
+    monkeypatch.setattr(additive, "_KEYS_PER_SHARD", 100)
+    monkeypatch.setattr(additive, "_KEYS_PER_TASK", 70)
+    training, texts = ["a b b c", "c d"], [f"{'new ' * 30}b word{n}" for n in range(20)]
+    model, (by_words, _) = unigram_model(count_tokens(numbered(spark, training))), plain_unigram(training)
+    rare = table(spark, "key array<string>", [(text.split(),) for text in texts])
+    lanes = tuples(spark.range(8).toDF("shard").select(additive._lanes(model, rare, len(texts), 8)))
+    assert lanes == [(1,)] * 7 + [(6,)]
+    found = tuples(score_texts(numbered(spark, texts), [model], broadcast_keys=0))
+    assert found == [pytest.approx((n, *by_words(text))) for n, text in enumerate(texts)]
+
+
+def test_keys_that_compete_for_a_slot_are_all_counted_and_scored(spark, monkeypatch):
+    monkeypatch.setattr(additive, "_SLOT_BITS", 2)
+    monkeypatch.setattr(ppm, "_GRAMS_AT_ONCE", 50)
+    texts = ["".join(random.Random(n).choices("ab\0é ", k=300)) for n in range(4)]
+    docs, by_bytes, (by_words, _) = numbered(spark, texts), plain_ppm(texts, 2), plain_unigram(texts)
+    models = [unigram_model(count_tokens(docs)), ppm.ppm_model(ppm.count_byte_grams(docs, 2), 2)]
+    found = tuples(score_texts(docs, models))
+    assert found == [pytest.approx((n, *by_words(text), by_bytes(text))) for n, text in enumerate(texts)]
+
+
 @pytest.mark.parametrize("order", [1, 3, 5])
 def test_the_probabilities_after_any_context_add_up_to_one(spark, order):
     model = ppm.ppm_model(ppm.count_byte_grams(numbered(spark, ["abracadabra", "cadabras", "bar"]), order), order)
