@@ -1,15 +1,21 @@
 """Routing new questions to the users most likely to answer them.
 
 A question's *cues* are its tags and the part of the day in which it was asked. The model is a table of every
-answerer's share of each cue's answers. It is learned and applied with joins, so it can have any number of
-tags and users.
+answerer's share of each cue's answers. It is learned with joins and applied in shards of users, so it can
+have any number of tags and users.
 """
 
 from __future__ import annotations
 
+import sys
 from datetime import date
-from functools import reduce
+from math import ceil
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,18 +25,27 @@ from askmill.functions.text import prefixed
 from askmill.functions.times import utc_hour
 from askmill.ml.predictions import CUTOFF, Predictions, reported, split_at
 from askmill.operators.dedupe import top_per_key
-from askmill.operators.skew import HotKeys, lookup_join
+from askmill.operators.skew import lookup_join
 from askmill.sources.storage import frees_scratch, materialize, save_table
 
+# Tasks receive this module's code with their work, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 N_RECOMMENDATIONS = 5
-# How far down each cue's list the search starts, and how fast it goes deeper. Neither affects the result.
-FIRST_DEPTH = 30
-DEPTH_GROWTH = 4
 HOURS_PER_DAY_PART = 4
 # Imagined answers by nobody, which keep the few answerers of a rare tag from looking like sure bets.
 SMOOTHING = 500
 # Every question has this cue, so the site's most active answerers are always candidates.
 ANY_QUESTION = "any"
+AFFINITY_DIGITS = 12
+
+# One more than is recommended, since the asker may be among them.
+_N_BEST = N_RECOMMENDATIONS + 1
+# What one task holds at a time. None of these affects the result.
+_SHARES_PER_SHARD = 3_000_000
+_USERS_PER_SHARD = 250_000
+_SETS_PER_BLOCK = 200_000
+_LOOKUPS_AT_ONCE = 500_000
 
 
 def _cues() -> Column:
@@ -50,50 +65,155 @@ def learn_experts(questions: DataFrame, answers: DataFrame) -> DataFrame:
     return shares.selectExpr("cue", "user_id", f"count / (total + {SMOOTHING}) AS share")
 
 
-def _best_of_leaders(asked: DataFrame, experts: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
-    """The best among the first ``depth`` users of each question's cues, and the questions where others may be better.
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers of several ranges, end to end."""
+    return np.arange(sizes.sum()) + (starts - sizes.cumsum() + sizes).repeat(sizes)
+
+
+def _rounded(affinities: np.ndarray) -> np.ndarray:
+    return np.floor(affinities * 10**AFFINITY_DIGITS + 0.5) / 10**AFFINITY_DIGITS
+
+
+class _Search:
+    """Finds the best users of one shard for sets of ``cues``, by the threshold algorithm (Fagin and others, 2003).
 
-    A user outside these lists has at most the shares of the users next in line. To equal them all, that
-    user must stand at or behind each of them, and so cannot have a smaller id than any.
+    ``lists`` has each cue's users by falling share and rising id. The leaders of a set's lists are scored with
+    all their shares, and the lists are read on until nobody further down could be among the best.
     """
-    leaders = materialize(top_per_key(experts, ["cue"], [F.desc("share"), F.asc("user_id")], depth + 1, "place"))
-    uses = asked.withColumn("cue", F.explode("cues"))
-    hot_cues = HotKeys(uses, ["cue"])
-    affinity = F.round(F.sum(F.col("share") / F.col("n_cues")), 12)
 
-    def listed(places: Column) -> DataFrame:
-        return hot_cues.join(uses, leaders.where(places), ["cue"], spread_by=["question_id"])
+    def __init__(self, cues: pa.ListArray, lists: pa.Table):
+        ranked, sizes = lists["ranked"].combine_chunks().flatten(), pc.list_value_length(lists["ranked"]).to_numpy()
+        self.ids, self.users = np.unique(ranked.field("user_id").to_numpy(), return_inverse=True)
+        self.shares = np.append(-ranked.field("minus_share").to_numpy(), 0.0)
+        self.pairs = pd.Index(np.arange(len(lists)).repeat(sizes) * len(self.ids) + self.users)
+
+        # A use is a cue of a set that has a list in this shard.
+        found = pc.index_in(cues.flatten(), lists["cue"].combine_chunks(), skip_nulls=True)
+        self.list_of = found.drop_null().to_numpy().astype(np.int64)
+        self.set_of = pc.list_parent_indices(cues).filter(found.is_valid()).to_numpy()
+        self.starts, self.sizes = (sizes.cumsum() - sizes)[self.list_of], sizes[self.list_of].astype(np.int64)
+        self.n_cues, self.n_uses = pc.list_value_length(cues).to_numpy(), np.bincount(self.set_of, minlength=len(cues))
+        self.first_use = self.n_uses.cumsum() - self.n_uses
+
+        self.floors = np.zeros(len(cues))
+        np.maximum.at(self.floors, self.set_of, lists["floor"].to_numpy()[self.list_of])
+        self.floors = _rounded(self.floors / self.n_cues)
+        self.best, self.affinities = np.full((len(cues), _N_BEST), -1), np.full((len(cues), _N_BEST), -1.0)
+
+    def _uses(self, sets: np.ndarray) -> np.ndarray:
+        return _ranges(self.first_use[sets], self.n_uses[sets])
+
+    def _per_set(self, combine: np.ufunc, sets: np.ndarray, of_uses: np.ndarray) -> np.ndarray:
+        return combine.reduceat(of_uses, self.n_uses[sets].cumsum() - self.n_uses[sets])
+
+    def _affinities(self, sets: np.ndarray, places: np.ndarray) -> np.ndarray:
+        return _rounded(self._per_set(np.add, sets, self.shares[places] / self.n_cues[sets].repeat(self.n_uses[sets])))
+
+    def _would_enter(self, sets: np.ndarray, users: np.ndarray, affinities: np.ndarray) -> np.ndarray:
+        last = self.affinities[sets, -1]
+        ahead = (affinities > last) | (affinities == last) & (users < self.best[sets, -1])
+        return ahead & (affinities >= self.floors[sets])
+
+    def _enter(self, sets: np.ndarray, users: np.ndarray, affinities: np.ndarray) -> None:
+        changed = np.unique(sets)
+        sets, users = np.append(sets, changed.repeat(_N_BEST)), np.append(users, self.best[changed])
+        affinities = np.append(affinities, self.affinities[changed])
+        order = np.unique(sets * (len(self.ids) + 1) + users, return_index=True)[1]
+        order = order[np.lexsort([-affinities[order], sets[order]])]
+        places = np.arange(len(order)) - np.searchsorted(sets[order], sets[order])
+        order, places = order[places < _N_BEST], places[places < _N_BEST]
+        self.best[sets[order], places], self.affinities[sets[order], places] = users[order], affinities[order]
+
+    def _read(self, sets: np.ndarray, start: int, stop: int) -> None:
+        uses = self._uses(sets)
+        sizes = self.sizes[uses].clip(start, stop) - start
+        sets, users = self.set_of[uses].repeat(sizes), self.users[_ranges(self.starts[uses] + start, sizes)]
+        wanted = self.list_of[self._uses(sets)] * len(self.ids) + users.repeat(self.n_uses[sets])
+        affinities = self._affinities(sets, self.pairs.get_indexer(wanted))
+        enter = self._would_enter(sets, users, affinities)
+        self._enter(sets[enter], users[enter], affinities[enter])
+
+    def _unsure(self, sets: np.ndarray, depth: int) -> np.ndarray:
+        """The sets for which a user below ``depth`` in every list may be among the best.
+
+        Such a user has at most the shares of the users next in line. To equal them all, that user must
+        stand at or behind each of them, and so cannot have a smaller id than any.
+        """
+        uses = self._uses(sets)
+        next_in_line = np.where(self.sizes[uses] > depth, self.starts[uses] + depth, -1)
+        users = self._per_set(np.maximum, sets, np.where(next_in_line < 0, -1, self.users[next_in_line]))
+        return sets[(users >= 0) & self._would_enter(sets, users, self._affinities(sets, next_in_line))]
+
+    def run(self) -> pa.ListArray:
+        """Each set's best users, as far as they reach its floor."""
+        sets, start, stop = np.flatnonzero(self.n_uses), 0, _N_BEST
+        while len(sets):
+            turns = (self.n_uses[sets] ** 2 * (stop - start)).cumsum() // _LOOKUPS_AT_ONCE
+            for some in np.split(sets, np.flatnonzero(np.diff(turns)) + 1):
+                self._read(some, start, stop)
+            sets, start, stop = self._unsure(sets, stop), stop, 2 * stop
+        filled = self.best >= 0
+        columns = [-self.affinities[filled], self.ids[self.best[filled]]]
+        offsets = np.append(0, filled.sum(axis=1).cumsum()).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, ["minus_affinity", "user_id"]))
+
+
+def _best_in_shard(sets: pa.Table, lists: pa.Table) -> pa.Table:
+    best = _Search(sets["cues"].combine_chunks(), lists).run()
+    return pa.table({"cues": sets["cues"], "best": best}).filter(pc.list_value_length(best).to_numpy() > 0)
+
+
+def _sharded_lists(experts: DataFrame) -> tuple[DataFrame, int]:
+    """Each cue's ``ranked`` users in each ``shard``, which has all shares of its users, and the number of shards.
+
+    Enough users of all shards together have a cue's ``floor`` share to outdo anybody whose shares add up to less.
+    """
+    sizes = experts.groupBy("cue").count().agg(F.sum("count"), F.max("count")).first()
+    n_shards = max(ceil((size or 1) / limit) for size, limit in zip(sizes, [_SHARES_PER_SHARD, _USERS_PER_SHARD]))
+    ranked = F.sort_array(F.collect_list(F.struct((-F.col("share")).alias("minus_share"), "user_id")))
+    shard = F.pmod(F.xxhash64("user_id"), F.lit(n_shards)).cast("int").alias("shard")
+    lists = experts.groupBy("cue", shard).agg(ranked.alias("ranked"))
+    leaders = top_per_key(experts, ["cue"], [F.desc("share")], _N_BEST, "place")
+    floors = leaders.where(F.col("place") == _N_BEST).select("cue", F.col("share").alias("floor"))
+    floors = floors.withColumn("shard", _each_of(n_shards))
+    return lists.join(floors, ["cue", "shard"], "left").fillna({"floor": 0.0}), n_shards
+
+
+def _each_of(n_parts: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1)))
+
+
+def _best_users(sets: DataFrame, experts: DataFrame) -> DataFrame:
+    """The ``best`` users for each set of ``cues``. Every block of sets meets every shard of the model once."""
+    (lists, n_shards), n_sets = _sharded_lists(experts), sets.count()
+    n_blocks = max(ceil(n_sets / _SETS_PER_BLOCK), ceil(sets.sparkSession.sparkContext.defaultParallelism / n_shards))
 
-    candidates = listed(F.col("place") <= depth).where("NOT user_id <=> owner_id")
-    candidates = materialize(candidates.select("question_id", "user_id", "n_cues", "cues").distinct())
-    wanted = candidates.select("question_id", "user_id", "n_cues", F.explode("cues").alias("cue"))
-    shares = lookup_join(wanted, experts, ["cue", "user_id"], spread_by=["question_id"])
-    scores = shares.groupBy("question_id", "user_id").agg(affinity.alias("affinity"))
-    best = top_per_key(scores, ["question_id"], [F.desc("affinity"), F.asc("user_id")], N_RECOMMENDATIONS, "place")
-    best = materialize(best.select("question_id", "place", "user_id", "affinity"))
+    def by_tile(rows: DataFrame):
+        # A tile is much work for few bytes, so Spark must not merge their partitions by size.
+        tiled = rows.withColumn("tile", F.col("block") * n_shards + F.col("shard")).drop("block", "shard")
+        return tiled.repartition(4 * n_blocks * n_shards, "tile").groupBy("tile")
 
-    next_in_line = listed(F.col("place") > depth).groupBy("question_id")
-    bounds = next_in_line.agg(affinity.alias("bound"), F.max("user_id").alias("bound_id"))
-    last = bounds.join(best.where(F.col("place") == N_RECOMMENDATIONS), "question_id", "left")
-    unsure = last.where("(affinity > bound OR affinity = bound AND user_id <= bound_id) IS NOT TRUE")
-    return best, materialize(asked.join(unsure, "question_id", "left_semi"))
+    sets = sets.withColumn("block", F.pmod(F.hash("cues"), F.lit(n_blocks))).withColumn("shard", _each_of(n_shards))
+    tiles = by_tile(sets).cogroup(by_tile(lists.withColumn("block", _each_of(n_blocks))))
+    returns = "cues array<string>, best array<struct<minus_affinity: double, user_id: {user_id}>>"
+    found = tiles.applyInArrow(_best_in_shard, returns.format(**dict(experts.dtypes)))
+    return found.groupBy("cues").agg(F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, _N_BEST).alias("best"))
 
 
 @frees_scratch
 def route(questions: DataFrame, experts: DataFrame) -> DataFrame:
     """The best users for each dated question, never its asker, by their mean share of its cues' answers.
 
-    The result is that of scoring every user. The leaders of a question's cues are scored with all their
-    shares, and its lists are deepened until nobody further down could be among the best.
+    The result is that of scoring every user. Questions with the same cues share one search, whose
+    candidates never leave their task.
     """
-    asked = materialize(questions.select("question_id", "owner_id", _cues()).withColumn("n_cues", F.size("cues")))
-    settled, depth = [], FIRST_DEPTH
-    while True:
-        best, asked = _best_of_leaders(asked, experts, depth)
-        settled.append(best.join(asked, "question_id", "left_anti"))
-        if asked.isEmpty():
-            return reduce(DataFrame.unionByName, settled)
-        depth *= DEPTH_GROWTH
+    asked = materialize(questions.select("question_id", "owner_id", F.sort_array(_cues()).alias("cues")))
+    best = _best_users(materialize(asked.select("cues").distinct()), experts)
+    offers = lookup_join(asked, best, ["cues"], spread_by=["question_id"]).drop("cues").repartition("question_id")
+    offers = offers.select("question_id", "owner_id", F.inline("best")).where("NOT user_id <=> owner_id")
+    scores = offers.groupBy("question_id", "user_id").agg(F.max(-F.col("minus_affinity")).alias("affinity"))
+    routes = top_per_key(scores, ["question_id"], [F.desc("affinity"), F.asc("user_id")], N_RECOMMENDATIONS, "place")
+    return routes.select("question_id", "place", "user_id", "affinity")
 
 
 def recommend_answerers(questions: DataFrame, answers: DataFrame, folder: str, cutoff: date = CUTOFF) -> Predictions:

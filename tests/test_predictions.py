@@ -10,12 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from askmill.functions.times import WEEK, epoch_seconds
-from askmill.ml import forecast, posting_model, predictions
+from askmill.ml import answerers, forecast, posting_model, predictions
 from askmill.ml.answerers import learn_experts, recommend_answerers, route
 from askmill.ml.tag_suggestions import suggest_tags
 from askmill.plans import sql
 from askmill.sources.tables import read_table
-from tests.support import data_dir, run_sql, table, tuples
+from tests.support import data_dir, run_sql, shuffled_rows, table, tuples
 
 CUTOFF = epoch_seconds(predictions.CUTOFF)
 
@@ -136,6 +136,42 @@ def test_routes_equal_scoring_every_user_even_among_ties(spark, tiny_blocks):
     assert tuples(routes, "question_id", "place", "user_id") == expected
 
 
+def test_a_search_deep_down_the_lists_shuffles_no_candidates(spark):
+    shares = [("tag:a", user, user / 1024) for user in range(400)]
+    shares += [("tag:b", user, (400 - user + (user == 200)) / 1024) for user in range(400)]
+    experts, found = table(spark, "cue string, user_id bigint, share double", shares), []
+    asked = [(n, CUTOFF, str(["a", "b", f"own{n}"]), 0) for n in range(200)]
+    site = table(spark, "question_id bigint, creation_date bigint, tags string, owner_id bigint", asked)
+    n_shuffled = shuffled_rows(spark, lambda: found.extend(tuples(route(site, experts).drop("affinity"))))
+    assert found == [(n, place, user) for n in range(200) for place, user in enumerate([200, 1, 2, 3, 4], 1)]
+    assert 0 < n_shuffled < 10 * (len(asked) + len(shares))
+
+
+@pytest.mark.parametrize("users_per_shard", [5, 40])
+def test_routes_are_the_same_from_any_number_of_shards(spark, monkeypatch, users_per_shard):
+    monkeypatch.setattr(answerers, "_USERS_PER_SHARD", users_per_shard)
+    monkeypatch.setattr(answerers, "_LOOKUPS_AT_ONCE", 500)
+    random = np.random.default_rng(1)
+    counts = random.integers(1, 4, size=(9, 100)) * (random.random((9, 100)) < 0.6 ** np.arange(9)[:, None])
+    cues = ["any", *[f"tag:t{tag}" for tag in range(1, 9)]]
+    shares = [(cues[cue], user, int(count) / 1024) for (cue, user), count in np.ndenumerate(counts) if count]
+    asked, expected = [], []
+    for n in range(60):
+        tags = random.permutation(8)[: n % 5] + 1
+        ranking = np.argsort(-counts[[0, *tags]].sum(axis=0), kind="stable").tolist()
+        asked.append((n, CUTOFF, str([f"t{tag}" for tag in tags]), ranking.pop(n % 7)))
+        expected += [(n, place, user) for place, user in enumerate(ranking[:5], 1)]
+    site = table(spark, "question_id bigint, creation_date bigint, tags string, owner_id bigint", asked + asked[:9])
+    routes = route(site, table(spark, "cue string, user_id bigint, share double", shares))
+    assert tuples(routes.drop("affinity")) == expected
+
+
+def test_there_are_no_routes_without_questions_or_answerers(spark):
+    site = table(spark, "questions", [{"question_id": 1, "creation_date": CUTOFF}])
+    experts = table(spark, "cue string, user_id bigint, share double", [("any", 3, 0.5)])
+    assert tuples(route(site.limit(0), experts)) == tuples(route(site, experts.limit(0))) == []
+
+
 def test_the_backtest_reports_what_its_written_predictions_show(tmp_path, questions):
     months = predictions.backtest_answered(questions, str(tmp_path)).toPandas().set_index("month").sort_index()
     labels = sample("""-- uses: timed_questions
