@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import logging
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +43,26 @@ MAX_MIXTURE_STEPS = 10_000
 TOLERANCE = 2e-3
 MAX_PASSES = 200
 
-_QUESTIONS_AT_ONCE = 500
+_WORDS_AT_ONCE = 500_000
+# Questions take their steps together in groups of about this many words, which a processor's cache can hold.
+_WORDS_IN_STEP = 10_000
+
+
+def _bags(numbered: pa.ListArray, n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The different words of each question end to end, their repeats, and how many of them each question has."""
+    questions = pc.list_parent_indices(numbered).to_numpy().astype(np.int64)
+    pairs, repeats = np.unique(questions * n_words + numbered.flatten().to_numpy(), return_counts=True)
+    questions, numbers = np.divmod(pairs, n_words)
+    return numbers, repeats.astype(float), np.bincount(questions, minlength=len(numbered))
+
+
+def _step(weights: np.ndarray, chances: np.ndarray, repeats: np.ndarray) -> np.ndarray:
+    """One update of ``weights[topic, question]``, from ``chances[word, topic, question]`` and the words' repeats."""
+    uses = np.einsum("wtq,wq->tq", chances, repeats / np.einsum("wtq,tq->wq", chances, weights))
+    uses *= weights
+    uses += TOPIC_SMOOTHING
+    uses *= 1 / uses.sum(axis=0)
+    return uses
 
 
 def _mixtures(numbered: pa.ListArray, topics: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -50,24 +70,54 @@ def _mixtures(numbered: pa.ListArray, topics: np.ndarray) -> tuple[np.ndarray, n
 
     ``topics`` has a row per word. Each question stops on its own, so its neighbours make no difference.
     """
-    lengths = pc.list_value_length(numbered).to_numpy()
-    moving, chances = lengths > 0, topics[numbered.flatten().to_numpy()]
-    weights = np.full((len(numbered), topics.shape[1]), 1 / topics.shape[1])
-    for _ in range(MAX_MIXTURE_STEPS):
-        if not moving.any():
-            break
-        own, sizes = weights[moving], lengths[moving]
-        totals = np.einsum("ij,ij->i", own.repeat(sizes, axis=0), chances)
-        uses = own * np.add.reduceat(chances / totals[:, None], sizes.cumsum() - sizes) + TOPIC_SMOOTHING
-        weights[moving] = updated = uses / uses.sum(axis=1, keepdims=True)
-        goes_on = np.abs(updated - own).max(axis=1) >= MIXTURE_TOLERANCE
-        if not goes_on.all():
-            moving[np.flatnonzero(moving)], chances = goes_on, chances[goes_on.repeat(sizes)]
+    return _settle(*_bags(numbered, len(topics)), topics)
+
+
+def _settle(
+    numbers: np.ndarray, repeats: np.ndarray, lengths: np.ndarray, topics: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ``_mixtures`` of ``_bags``.
+
+    Questions of similar length are padded to one dense array. Once most have settled, the others join the next
+    group, so that no step is spent on a few slow questions alone.
+    """
+    starts, steps_left = lengths.cumsum() - lengths, np.full(len(lengths), MAX_MIXTURE_STEPS)
+    weights, moving = np.full((len(lengths), topics.shape[1]), 1 / topics.shape[1]), lengths > 0
+    waiting = np.argsort(lengths, kind="stable")[np.count_nonzero(~moving) :]
+    while len(waiting):
+        widths = lengths[waiting[:_WORDS_IN_STEP]]
+        size = max(1, np.searchsorted(widths * np.arange(1, len(widths) + 1), _WORDS_IN_STEP, "right"))
+        group, places = waiting[:size], np.arange(widths[size - 1])[:, None]
+        cells = starts[group] + np.minimum(places, lengths[group] - 1)
+        chances = np.ascontiguousarray(topics.take(numbers[cells], axis=0).transpose(0, 2, 1))
+        counts = np.where(places < lengths[group], repeats[cells], 0.0)
+        own, goes_on = np.ascontiguousarray(weights[group].T), np.ones(size, bool)
+        for n_steps in range(1, steps_left[group].min() + 1):
+            before, own = own, _step(own, chances, counts)
+            settled = np.flatnonzero(goes_on & (np.abs(own - before).max(axis=0) < MIXTURE_TOLERANCE))
+            if len(settled):
+                weights[group[settled]], goes_on[settled] = own.T[settled], False
+                if 2 * np.count_nonzero(goes_on) < size:
+                    break
+        weights[group[goes_on]], moving[group] = own.T[goes_on], goes_on
+        steps_left[group] -= n_steps
+        again = group[goes_on & (steps_left[group] > 0)]
+        waiting = waiting[size - len(again) :]
+        waiting[: len(again)] = again
     return weights, moving
 
 
-def _slices(questions: pa.Array) -> Iterator[pa.Array]:
-    return (questions[start : start + _QUESTIONS_AT_ONCE] for start in range(0, len(questions), _QUESTIONS_AT_ONCE))
+def _slices(batches: Iterable[pa.ListArray]) -> Iterator[pa.ListArray]:
+    """The same questions in runs that end as soon as they have ``_WORDS_AT_ONCE`` words. No word counts as one."""
+    held = pa.array([], pa.list_(pa.int32()))
+    for questions in batches:
+        held = pa.concat_arrays([held, questions.cast(held.type)])
+        while (sizes := np.maximum(1, pc.list_value_length(held).to_numpy())).sum() >= _WORDS_AT_ONCE:
+            stop = np.searchsorted(sizes.cumsum(), _WORDS_AT_ONCE) + 1
+            yield held[:stop]
+            held = held[stop:]
+    if len(held):
+        yield held
 
 
 def _as_lists(matrix: np.ndarray) -> pa.Array:
@@ -79,15 +129,18 @@ def _expected_uses(documents: DataFrame, topics: Broadcast) -> tuple[np.ndarray,
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros((topics.value.shape[1] + 2, len(topics.value)))
-        for numbered in (some for batch in batches for some in _slices(batch["numbered"])):
-            numbers, lengths = numbered.flatten().to_numpy(), pc.list_value_length(numbered).to_numpy()
-            weights, unsettled = _mixtures(numbered, topics.value)
-            joint = weights.repeat(lengths, axis=0) * topics.value[numbers]
-            totals = joint.sum(axis=1)
-            # An unsettled question is counted under its first word.
+        by_topic = np.ascontiguousarray(topics.value.T)
+        for numbered in _slices(batch["numbered"] for batch in batches):
+            numbers, repeats, lengths = _bags(numbered, n_words)
+            weights, unsettled = _settle(numbers, repeats, lengths, topics.value)
+            joint = [own.repeat(lengths) * chances[numbers] for own, chances in zip(weights.T, by_topic)]
+            totals = sum(joint)
+            # An unsettled question is counted under one of its words.
             np.add.at(sums[-1], numbers[(lengths.cumsum() - lengths)[unsettled]], 1)
-            for row, values in zip(sums, [*(joint.T / totals), np.log(totals)]):
-                np.add.at(row, numbers, values)
+            np.add.at(sums[-2], numbers, repeats * np.log(totals))
+            scales = repeats / totals
+            for row, values in zip(sums, joint):
+                np.add.at(row, numbers, values * scales)
         used = np.flatnonzero(sums.any(axis=0))
         yield pa.record_batch({"word": used, "sums": _as_lists(sums.T[used])})
 
@@ -116,6 +169,12 @@ def _fit(documents: DataFrame, frequencies: np.ndarray, n_topics: int) -> tuple[
         fit["unsettled_in_training"] += n_unsettled
 
 
+def _in_even_waves(documents: DataFrame) -> DataFrame:
+    """Equal partitions, as many for each core, since every pass waits for its last task."""
+    n_cores = documents.sparkSession.sparkContext.defaultParallelism
+    return documents.select("numbered").repartition(n_cores * max(1, ceil(documents.rdd.getNumPartitions() / n_cores)))
+
+
 @frees_scratch
 def question_topics(questions: DataFrame, folder: str, n_topics: int = N_TOPICS) -> DataFrame:
     """Each question's ``weight`` for each topic, from its whole title and body.
@@ -141,14 +200,14 @@ def question_topics(questions: DataFrame, folder: str, n_topics: int = N_TOPICS)
 
     numbered = F.array_compact(F.arrow_udf(number, "array<int>")("words")).alias("numbered")
     documents = materialize(documents.select("question_id", numbered))
-    with cached(documents):
-        topics, fit = _fit(documents, counted["count"].to_numpy(), n_topics)
+    with cached(_in_even_waves(documents)) as dealt:
+        topics, fit = _fit(dealt, counted["count"].to_numpy(), n_topics)
     leading = [vocabulary.take(np.argsort(-topic, kind="stable")[:N_LEADING_WORDS]).to_pylist() for topic in topics.T]
     described = pa.table({"topic_id": np.arange(n_topics, dtype=np.int32), "leading_words": leading})
     save_table(questions.sparkSession.createDataFrame(described), f"{folder}/topics")
 
     def weigh(lists: pa.Array) -> pa.Array:
-        weights, unsettled = map(np.concatenate, zip(*(_mixtures(some, topics) for some in _slices(lists))))
+        weights, unsettled = map(np.concatenate, zip(*(_mixtures(some, topics) for some in _slices([lists]))))
         return pa.StructArray.from_arrays([_as_lists(weights), pa.array(unsettled)], ["weights", "unsettled"])
 
     mixture = F.arrow_udf(weigh, "struct<weights: array<double>, unsettled: boolean>")("numbered")

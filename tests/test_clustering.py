@@ -1,6 +1,7 @@
 """Clusterings and topics: exact checks against NumPy, and their quality on the sample tables."""
 
 import json
+import tracemalloc
 
 import numpy as np
 import pandas as pd
@@ -120,6 +121,37 @@ def test_a_mixture_of_similar_topics_is_followed_to_its_fixed_point():
     assert np.allclose(weights, [[0.5, 0.5], expected, [0.5, 0.5]], atol=1e-3) and not unsettled.any()
 
 
+def plain_mixture(chances):
+    weights, change = np.full(chances.shape[1], 1 / chances.shape[1]), 1
+    while change >= topics.MIXTURE_TOLERANCE:
+        uses = (weights * chances / (chances @ weights)[:, None]).sum(axis=0) + topics.TOPIC_SMOOTHING
+        weights, change = uses / uses.sum(), np.abs(uses / uses.sum() - weights).max()
+    return weights
+
+
+def test_questions_that_step_together_get_the_mixtures_that_they_get_alone(monkeypatch):
+    monkeypatch.setattr(topics, "_WORDS_AT_ONCE", 1000)
+    monkeypatch.setattr(topics, "_WORDS_IN_STEP", 60)
+    random = np.random.default_rng(0)
+    chances = random.dirichlet(np.ones(90), 4).T
+    lists = [random.integers(90, size=size).tolist() for size in [0, 2000, *random.integers(30, size=150), 0]]
+    slices = topics._slices([pa.array(lists[:40]), pa.array(lists[40:])])
+    weights = np.concatenate([topics._mixtures(some, chances)[0] for some in slices])
+    np.testing.assert_allclose(weights, [plain_mixture(chances[numbers]) for numbers in lists], rtol=0, atol=1e-12)
+
+
+def test_the_repeats_of_a_word_are_weighed_only_once():
+    chances, numbers = np.random.default_rng(0).dirichlet(np.ones(3), 12).T, [0, 1, 2] * 5000
+    numbered = pa.array([numbers])
+    tracemalloc.start()
+    try:
+        topics._mixtures(numbered, chances)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < chances[numbers].nbytes
+
+
 def test_mixtures_that_are_cut_short_say_so(spark, tmp_path, monkeypatch, caplog):
     monkeypatch.setattr(topics, "MAX_MIXTURE_STEPS", 1)
     rows = [(n, ["apple", "brick", "cloud", "dream", "eagle"][n % 5], None) for n in range(20)]
