@@ -15,10 +15,21 @@ from askmill.sources.snapshots import merge_order
 from askmill.sources.storage import checkpoint
 
 
-def snapshot_counts(manifest: DataFrame, records: DataFrame) -> DataFrame:
-    """Every snapshot of a manifest with its real row count beside the one that its name claims."""
+def summarise_files(records: DataFrame) -> DataFrame:
+    """One row per file that is not blank: its ``header``, its ``n_records``, and the ``n_overlong`` among them."""
+    return records.groupBy("root_rank", "snapshot", "file_path", "header").agg(
+        F.count_if(~is_header()).alias("n_records"), F.count_if(is_overlong()).alias("n_overlong")
+    )
+
+
+def snapshot_counts(manifest: DataFrame, records: DataFrame, summarised: bool = False) -> DataFrame:
+    """Every snapshot of a manifest with its real row count beside the one that its name claims.
+
+    ``summarised`` says that the records went through ``summarise_files`` already.
+    """
+    n_records = F.sum("n_records") if summarised else F.count_if(~is_header())
     counts = records.groupBy("root_rank", "snapshot").agg(
-        F.max(F.size("header")).alias("n_columns"), F.count_if(~is_header()).alias("n_records")
+        F.max(F.size("header")).alias("n_columns"), n_records.alias("n_records")
     )
     return (
         manifest.join(counts, ["root_rank", "snapshot"], "left")

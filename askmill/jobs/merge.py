@@ -10,7 +10,7 @@ from fnmatch import fnmatchcase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from askmill.analytics.snapshot_files import snapshot_counts
+from askmill.analytics.snapshot_files import snapshot_counts, summarise_files
 from askmill.functions.cells import fitting_type
 from askmill.functions.columns import distinguishable
 from askmill.operators.dedupe import dedupe_by_key
@@ -18,7 +18,7 @@ from askmill.operators.feed import preview
 from askmill.operators.tabular import first_seen_names
 from askmill.schema import QUESTION_COLUMNS, REQUIRED_COLUMNS, SNAPSHOT_PATTERN
 from askmill.sources import storage
-from askmill.sources.csv_records import cell, is_header, is_usable, set_overlong_aside, typed_cell
+from askmill.sources.csv_records import cell, is_usable, set_overlong_aside, typed_cell
 from askmill.sources.dataset import read_stored_dataset, write_dataset
 from askmill.sources.snapshots import SnapshotSet, merge_order
 
@@ -30,7 +30,7 @@ class MergeReport:
     """What a merge read and wrote.
 
     ``files`` lists the snapshots in merge order with their row counts. ``columns`` has the dataset's name for
-    every header name, and ``keys`` only the dataset's ids and dates, which are much cheaper to scan.
+    every header name, and ``keys`` only the dataset's ids and dates, which are much cheaper to scan once copied.
     """
 
     n_files: int
@@ -57,6 +57,7 @@ def merge_snapshots(
     infer_types: bool = False,
     order: Sequence[Column] | None = None,
     lineage: Mapping[str, Column] | None = None,
+    copy_keys: bool = True,
 ) -> MergeReport:
     """Keep the first whole record of each question among the snapshots, and overwrite ``output`` with them.
 
@@ -66,6 +67,7 @@ def merge_snapshots(
     expressions over ``root_rank``, ``snapshot`` and ``file_path``. With ``na_in_text``, markers such as
     ``NA`` become null in text columns too. With ``infer_types``, an undocumented column gets the first of
     boolean, integer, float and text that fits its cells in all copies, and one without values is a float.
+    Without ``copy_keys`` a pass is saved, and the report's ``keys`` read the dataset itself.
     """
     snapshots = SnapshotSet(spark, roots, pattern)
     quarantine = quarantine or f"{storage.qualified(spark, output)}.quarantine"
@@ -74,11 +76,15 @@ def merge_snapshots(
     if snapshots.is_empty():
         raise FileNotFoundError(f"no snapshot matches {pattern!r} in {', '.join(snapshots.roots)}")
 
-    precedence = [*(merge_order() if order is None else order), "file_path", "record_no"]
+    file_order = [*(merge_order() if order is None else order), "file_path"]
+    precedence = [*file_order, "record_no"]
     lineage = lineage or {}
     with storage.temporary_table(snapshots.records()) as records:
-        quarantined = set_overlong_aside(records, quarantine)
-        in_headers = first_seen_names(records.where(is_header()), "header", precedence)
+        summaries = storage.checkpoint(summarise_files(records))
+        all_fit = summaries.where(F.col("n_overlong") > 0).isEmpty()
+        # An empty quarantine is written too, so that it replaces the one of an earlier merge.
+        quarantined = set_overlong_aside(records.limit(0) if all_fit else records, quarantine)
+        in_headers = first_seen_names(summaries, "header", file_order)
         names = [name for name in dict.fromkeys([*in_headers, *QUESTION_COLUMNS]) if name not in lineage]
         stored_names = dict(zip([*names, *lineage], distinguishable([*names, *lineage])))
         copies = records.where(is_usable())
@@ -88,13 +94,14 @@ def merge_snapshots(
         cells = [typed_cell(name, na_in_text, types.get(name, "string")) for name in names]
         with storage.temporary_table(winners.select(*cells, *lineage.values()).toDF(*stored_names.values())) as table:
             write_dataset(table, output, file_format, single_file)
-            keys = storage.materialize(table.select(*REQUIRED_COLUMNS))
-        files = storage.checkpoint(snapshot_counts(snapshots.manifest(), records))
+            n_questions = table.count()
+            copied_keys = storage.materialize(table.select(*REQUIRED_COLUMNS)) if copy_keys else None
 
+    files = storage.checkpoint(snapshot_counts(snapshots.manifest(), summaries, summarised=True))
     n_files, n_records = files.agg(F.count("*"), F.zeroifnull(F.sum("n_records"))).first()
-    n_questions = keys.count()
     log.info("merged %d records of %d files into %d questions at %s", n_records, n_files, n_questions, output)
     dataset = read_stored_dataset(spark, output, file_format, infer_types)
+    keys = copied_keys if copy_keys else dataset.select(*REQUIRED_COLUMNS)
     columns = {name: stored_names[name] for name in in_headers}
     return MergeReport(n_files, n_records, n_questions, files, dataset, preview(dataset), quarantined, columns, keys)
 

@@ -37,6 +37,10 @@ class Rebuild:
     questions: DataFrame
     stages: tuple[Stage, ...]
 
+    @property
+    def n_questions(self) -> int:
+        return self.stages[-1].rows_out
+
 
 def rebuild_dataset(pages: DataFrame, runs: DataFrame, folder: str, site: str = MAIN_SITE) -> Rebuild:
     """Collect into ``<folder>/snapshots``, merge into ``<folder>/dataset.csv`` and load the result.
@@ -48,8 +52,9 @@ def rebuild_dataset(pages: DataFrame, runs: DataFrame, folder: str, site: str =
     snapshots, dataset = f"{folder}/snapshots", f"{folder}/dataset.csv"
 
     def collect() -> tuple[int, int]:
-        report = collect_snapshots(pages, runs, snapshots, site)
-        return filter_site(pages, site).count(), report.agg(F.zeroifnull(F.sum("n_rows"))).first()[0]
+        landed = storage.checkpoint(filter_site(pages, site).groupBy("run_id").count())
+        report = collect_snapshots(pages, runs, snapshots, site, landed=landed)
+        return _total(landed, "count"), _total(report, "n_rows")
 
     def merge() -> tuple[int, int]:
         if not collected.rows_out:
@@ -57,7 +62,8 @@ def rebuild_dataset(pages: DataFrame, runs: DataFrame, folder: str, site: str =
             return 0, 0
         run_id = run_in_name("snapshot")
         order = [name_stamp("snapshot"), name_without_run("snapshot"), run_id]
-        report = merge_snapshots(spark, [snapshots], output=dataset, order=order, lineage={"run_id": run_id})
+        lineage = {"run_id": run_id}
+        report = merge_snapshots(spark, [snapshots], output=dataset, order=order, lineage=lineage, copy_keys=False)
         return report.n_records, report.n_questions
 
     collected = _run_once(spark, folder, "collect", collect)
@@ -69,6 +75,10 @@ def rebuild_dataset(pages: DataFrame, runs: DataFrame, folder: str, site: str =
     return Rebuild(loaded.questions, stages)
 
 
+def _total(rows: DataFrame, column: str) -> int:
+    return rows.agg(F.zeroifnull(F.sum(column))).first()[0]
+
+
 def _run_once(spark: SparkSession, folder: str, name: str, work: Callable[[], tuple[int, int]]) -> Stage:
     """Do a stage's work, unless its receipt shows that it was finished before."""
     receipt = f"{folder}/stages/{name}.json"

@@ -30,8 +30,9 @@ def build_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebuild_dataset_from_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect, merge and load in one go, and return the dataset with each question's position and run."""
     responses, runs = read_tables(spark, data_dir, "api_responses", "collect_runs")
-    loaded = rebuild.rebuild_dataset(responses, runs, output_folder(spark, "rebuild")).questions
-    return feed.number_newest_first(tabular.encode_nested(loaded)).select("sort_pos", "run_id", *QUESTION_COLUMNS)
+    rebuilt = rebuild.rebuild_dataset(responses, runs, output_folder(spark, "rebuild"))
+    numbered = feed.number_newest_first(tabular.encode_nested(rebuilt.questions), known_size=rebuilt.n_questions)
+    return numbered.select("sort_pos", "run_id", *QUESTION_COLUMNS)
 
 
 def classify_pages(spark: SparkSession, data_dir: str) -> DataFrame:

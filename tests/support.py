@@ -62,8 +62,7 @@ def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
     return _sorted_rows((frame.select(*columns) if columns else frame).toArrow())
 
 
-def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
-    """How many rows the jobs of ``work`` write to shuffles."""
+def _stage_metrics(spark: SparkSession, work: Callable[[], object]) -> list:
     context, tag = spark.sparkContext, uuid.uuid4().hex
     context.addJobTag(tag)
     try:
@@ -74,7 +73,17 @@ def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
     inner.listenerBus().waitUntilEmpty()
     jobs = map(context.statusTracker().getJobInfo, inner.statusTracker().getJobIdsForTag(tag))
     stages = {stage for job in jobs for stage in job.stageIds if context.statusTracker().getStageInfo(stage)}
-    return sum(inner.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    return [inner.statusStore().lastStageAttempt(stage) for stage in stages]
+
+
+def shuffled_rows(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows the jobs of ``work`` write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stage_metrics(spark, work))
+
+
+def scanned_rows(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows the jobs of ``work`` read from files, scratch tables included."""
+    return sum(stage.inputRecords() for stage in _stage_metrics(spark, work))
 
 
 def run_sql(folder: str, statement: str) -> pa.Table:

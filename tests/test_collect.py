@@ -4,6 +4,7 @@ import csv
 import json
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
 from askmill.analytics.collection import ingest_summary
@@ -14,7 +15,7 @@ from askmill.plans import collection, sql
 from askmill.sources import named_files
 from askmill.sources.versioned import VersionedTable
 from tests.responses import NOON, response, responses, run
-from tests.support import data_dir, interrupt, run_sql, table, tuples
+from tests.support import arrow_table, data_dir, interrupt, run_sql, scanned_rows, table, tuples
 
 GATEWAY_ERROR = (502, "<html>")
 STOPS = {
@@ -175,6 +176,22 @@ def test_a_rebuild_goes_on_after_its_last_finished_stage(spark, tmp_path, monkey
     assert found == [(1, "sooner", "winner", None), (2, "later", None, ["a"])]
 
 
+def test_a_rebuild_makes_few_passes_over_its_questions(spark, tmp_path):
+    pq.write_table(arrow_table("api_responses", responses("a", *[100] * 10)), tmp_path / "api_responses.parquet")
+    pq.write_table(arrow_table("collect_runs", [run("a")]), tmp_path / "collect_runs.parquet")
+    n_read = scanned_rows(spark, lambda: collection.rebuild_dataset_from_responses(spark, str(tmp_path)).collect())
+    # Two passes over the records, three to sort and count the winners, and two to load and number them.
+    assert 1000 < n_read < 8 * 1000
+
+
+def test_a_rebuild_counts_repeated_and_stray_pages_and_keeps_one_question_without_an_id(spark, tmp_path):
+    kept = responses("a", [{"title": "first"}, {"question_id": 1, "title": ""}, {}, {"question_id": 1}], (200, None))
+    pages = [*kept, *kept, response("unknown", 1, 2), response(None, 1, 2), response("b", 1, 2, site="meta")]
+    result = rebuild.rebuild_dataset(*inputs(spark, pages, [run("a"), run("b")]), str(tmp_path))
+    assert [(stage.rows_in, stage.rows_out) for stage in result.stages] == [(6, 4), (4, 2), (2, 2)]
+    assert tuples(result.questions, "question_id", "title") == [(None, "first"), (1, None)]
+
+
 def test_a_rebuild_without_any_kept_item_gives_an_empty_dataset(spark, tmp_path):
     result = rebuild.rebuild_dataset(*inputs(spark, responses("a", GATEWAY_ERROR), [run("a")]), str(tmp_path))
     assert result.questions.count() == 0 and "run_id" in result.questions.columns

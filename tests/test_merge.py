@@ -104,6 +104,14 @@ def test_ragged_records_blank_files_and_odd_columns(spark, tmp_path):
     assert tuples(report.files, "file_rank", "n_columns", "n_records") == [(1, 4, 5), (2, 0, 0), (3, 2, 0), (4, 2, 2)]
 
 
+def test_a_merge_without_overlong_records_empties_the_quarantine(spark, tmp_path):
+    before = merged(spark, tmp_path, {"raw_a.csv": "question_id\n1\n2,long\n"}).quarantined
+    assert before.count() == 1
+    merged(spark, tmp_path, {"raw_a.csv": "question_id\n1\n2\n"})
+    after = spark.read.parquet(str(tmp_path / "data" / "final.csv.quarantine"))
+    assert after.isEmpty() and after.dtypes == before.dtypes
+
+
 def test_a_merge_without_snapshots_fails_clearly(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="no snapshot matches"):
         merged(spark, tmp_path, {"Raw_1.csv": "question_id\n1\n"})
