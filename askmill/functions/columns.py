Read the dataset and the responses less often in rebuild_dataset_from_responses

Symptom: A rebuild parsed its final CSV four times and scanned the responses five times.
Evidence: Numbering took one CSV pass to sample cut points and one to count blocks, though the files are already in order. Counting and sampling long runs rescanned the responses. On the ten-times tables: 1,249,185 rows read, 22 file scans, 67 stages.
Fix: Later steps reuse what the first pass over each table found. Loading counts the rows of each part, and numbering starts each part from those counts. Long runs are looked for in the run ids listed at the start.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 719 -> 748 s, shuffle 2.01 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 2.39 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 352 -> 319 MB; at 6 GB of input CPU 2206 -> 2118 s, shuffle 12.22 -> 12.26 GB, spill 0.00 -> 0.00 GB, read 21.53 -> 14.30 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 671 -> 638 MB; with hot keys, at 1 GB of input CPU 729 -> 762 s, shuffle 1.99 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 3.59 -> 2.39 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 352 -> 352 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from askmill.schema import QUESTION_TYPES
@@ -21,6 +21,11 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def source_file(stored: DataFrame) -> Column:
+    """The path of the file that a row was read from."""
+    return stored.metadataColumn("_metadata")["file_path"]
+
+
 def floor_div(value: ColumnOrName, divisor: Column | int) -> Column:
     """Integer division rounded down, exact for all 64-bit values."""
     value, divisor = as_column(value), F.lit(divisor)

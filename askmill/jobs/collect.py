@@ -51,13 +51,14 @@ def collect_snapshots(
     Returns a report with one row per run that has a response of the site: its ``snapshot`` (null if it
     kept nothing), ``n_rows``, ``n_columns`` and ``stop_reason``. A run is saved only once, so after late
     pages its snapshot lacks ``n_unsaved`` of its rows; ``resume_collection`` waits for such pages instead.
-    ``landed`` has every ``run_id`` among the site's pages, for callers that have listed them already.
+    ``landed`` has the ``run_id`` of each of the site's pages, for callers that have listed them already.
     """
     pages = filter_site(pages, site)
-    hot = long_runs(pages)
+    landed = pages if landed is None else landed
+    hot = long_runs(landed)
     requested = storage.checkpoint(requested_pages(pages, runs, hot=hot))
     saved = save_snapshots(pages, requested, runs, hot, output, prefix, rows_per_file)
-    reported = runs_with_pages(runs, pages if landed is None else landed)
+    reported = runs_with_pages(runs, landed)
     report = summarise_runs(requested, reported).join(saved, "run_id", "left").fillna(0)
     return report.selectExpr(
         "run_id", "snapshot", "n_rows", "n_columns", "stop_reason", "greatest(rows_collected - n_rows, 0) AS n_unsaved"

@@ -7,22 +7,24 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from askmill.sources.dataset import read_stored_dataset, with_analysis_types
+from askmill.sources.dataset import part_sizes, read_stored_dataset, with_analysis_types
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class LoadedDataset:
-    """The typed questions, and the rows and columns of the dataset as stored."""
+    """The typed questions, and the rows and columns of the dataset as stored. ``parts`` are its ``part_sizes``."""
 
     questions: DataFrame
     n_rows: int
     n_columns: int
+    parts: dict[str, int]
 
 
 def load_dataset(spark: SparkSession, path: str, file_format: str = "csv", infer_types: bool = False) -> LoadedDataset:
     stored = read_stored_dataset(spark, path, file_format, infer_types)
-    loaded = LoadedDataset(with_analysis_types(stored), stored.count(), len(stored.columns))
+    parts = part_sizes(stored)
+    loaded = LoadedDataset(with_analysis_types(stored), sum(parts.values()), len(stored.columns), parts)
     log.info("loaded %d rows and %d columns from %s", loaded.n_rows, loaded.n_columns, path)
     return loaded

@@ -34,8 +34,11 @@ class Stage:
 
 @dataclass(frozen=True)
 class Rebuild:
+    """The dataset as loaded, what each stage did, and the ``part_sizes`` of the dataset's files."""
+
     questions: DataFrame
     stages: tuple[Stage, ...]
+    parts: dict[str, int]
 
     @property
     def n_questions(self) -> int:
@@ -52,9 +55,9 @@ def rebuild_dataset(pages: DataFrame, runs: DataFrame, folder: str, site: str =
     snapshots, dataset = f"{folder}/snapshots", f"{folder}/dataset.csv"
 
     def collect() -> tuple[int, int]:
-        landed = storage.checkpoint(filter_site(pages, site).groupBy("run_id").count())
+        landed = storage.checkpoint(filter_site(pages, site).select("run_id"))
         report = collect_snapshots(pages, runs, snapshots, site, landed=landed)
-        return _total(landed, "count"), _total(report, "n_rows")
+        return landed.count(), _total(report, "n_rows")
 
     def merge() -> tuple[int, int]:
         if not collected.rows_out:
@@ -72,7 +75,7 @@ def rebuild_dataset(pages: DataFrame, runs: DataFrame, folder: str, site: str =
     stages = (collected, merged, Stage("load", merged.rows_out, loaded.n_rows))
     for stage in stages:
         log.info("%s: %d rows in, %d rows out", stage.name, stage.rows_in, stage.rows_out)
-    return Rebuild(loaded.questions, stages)
+    return Rebuild(loaded.questions, stages, loaded.parts)
 
 
 def _total(rows: DataFrame, column: str) -> int:

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from itertools import accumulate
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from askmill.functions.columns import descending, floor_div, named
+from askmill.functions.columns import descending, distinguishable, floor_div, named, source_file
 from askmill.operators.running import with_position
 from askmill.schema import PAGE_SIZE
 
@@ -19,11 +23,26 @@ def sort_newest_first(questions: DataFrame) -> DataFrame:
 
 
 def number_newest_first(
-    questions: DataFrame, sample_from: DataFrame | None = None, known_size: int | None = None
+    questions: DataFrame,
+    sample_from: DataFrame | None = None,
+    known_size: int | None = None,
+    parts: Mapping[str, int] | None = None,
 ) -> DataFrame:
-    """Add ``sort_pos``, which counts all questions from 1."""
+    """Add ``sort_pos``, which counts all questions from 1.
+
+    ``parts`` are the ``part_sizes`` of a dataset that was written newest first and is read whole. Its files
+    are consecutive stretches of the feed, so one task numbers each and no pass is spent on finding cuts.
+    """
     order = [*descending("creation_date"), *descending("question_id")]
-    return with_position(questions, "sort_pos", order, sample_from=sample_from, known_size=known_size)
+    if not parts:
+        return with_position(questions, "sort_pos", order, sample_from=sample_from, known_size=known_size)
+    file, part, before = distinguishable([*questions.columns, "_file", "_part", "_rows_before"])[-3:]
+    offsets = list(accumulate(parts.values(), initial=0))[:-1]
+    starts = pa.table({file: list(parts), part: pa.array(range(len(parts)), "int32"), before: offsets})
+    placed = questions.withColumn(file, source_file(questions))
+    placed = placed.join(questions.sparkSession.createDataFrame(starts), file).repartitionById(len(parts), part)
+    numbered = with_position(placed, "sort_pos", order, keys=[part], known_size=0)
+    return numbered.withColumn("sort_pos", F.col(before) + F.col("sort_pos")).drop(file, part, before)
 
 
 def paginate(questions: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:

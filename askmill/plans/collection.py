@@ -31,7 +31,8 @@ def rebuild_dataset_from_responses(spark: SparkSession, data_dir: str) -> DataFr
     """Collect, merge and load in one go, and return the dataset with each question's position and run."""
     responses, runs = read_tables(spark, data_dir, "api_responses", "collect_runs")
     rebuilt = rebuild.rebuild_dataset(responses, runs, output_folder(spark, "rebuild"))
-    numbered = feed.number_newest_first(tabular.encode_nested(rebuilt.questions), known_size=rebuilt.n_questions)
+    questions = tabular.encode_nested(rebuilt.questions)
+    numbered = feed.number_newest_first(questions, known_size=rebuilt.n_questions, parts=rebuilt.parts)
     return numbered.select("sort_pos", "run_id", *QUESTION_COLUMNS)
 
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
+from askmill.functions.columns import source_file
 from askmill.functions.tags import parse_tags
 from askmill.functions.times import creation_timestamp
 from askmill.operators.feed import sort_newest_first
@@ -89,6 +92,14 @@ def read_stored_dataset(
     return table
 
 
+def part_sizes(stored: DataFrame) -> dict[str, int]:
+    """The number of rows in each file of a stored dataset that has any, by path and in the order of the parts."""
+    sizes = dict(stored.groupBy(source_file(stored)).count().collect())
+    # Part numbers can outgrow the width to which they are padded, so they are compared as numbers.
+    paths = sorted(sizes, key=lambda path: [int(digits) for digits in re.findall("[0-9]+", path)])
+    return {path: sizes[path] for path in paths}
+
+
 def with_analysis_types(questions: DataFrame) -> DataFrame:
     """Turn ``tags`` into a list and add ``created_at``, the creation time as a timestamp."""
     if ("tags", "string") in questions.dtypes:

@@ -11,8 +11,10 @@ from askmill.analytics.collection import ingest_summary
 from askmill.jobs import collect, rebuild
 from askmill.jobs.resume import resume_collection
 from askmill.operators.pages import classify_pages
+from askmill.operators.skew import MIN_BLOCK_ROWS_SETTING
 from askmill.plans import collection, sql
-from askmill.sources import named_files
+from askmill.session import setting
+from askmill.sources import dataset, named_files
 from askmill.sources.versioned import VersionedTable
 from tests.responses import NOON, response, responses, run
 from tests.support import arrow_table, data_dir, interrupt, run_sql, scanned_rows, table, tuples
@@ -184,6 +186,32 @@ def test_a_rebuild_makes_few_passes_over_its_questions(spark, tmp_path):
     assert 1000 < n_read < 8 * 1000
 
 
+def test_a_large_rebuild_reads_its_dataset_only_to_load_and_to_return_it(spark, tmp_path):
+    pq.write_table(arrow_table("api_responses", responses("a", *[100] * 10)), tmp_path / "api_responses.parquet")
+    pq.write_table(arrow_table("collect_runs", [run("a")]), tmp_path / "collect_runs.parquet")
+    with setting(spark, MIN_BLOCK_ROWS_SETTING, 100):
+        n_read = scanned_rows(spark, lambda: collection.rebuild_dataset_from_responses(spark, str(tmp_path)).collect())
+    # Questions that fill many blocks take no more passes than those that fit in one.
+    assert 1000 < n_read < 8 * 1000
+
+
+def test_a_rebuild_numbers_odd_questions_across_the_parts_of_its_dataset(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(dataset, "ROWS_PER_CSV_PART", 2)
+    keys = [(5, 9), (5, 8), (5, 7), (5, None), (0, 6), (-3, 5), (None, 4), (None, -1), (None, -2)]
+    odd_fields = {"_metadata": "x", "_part": 1, "body": "a\nb"}
+    items = [{"creation_date": date, "question_id": key, **odd_fields} for date, key in keys]
+    pages = responses("a", items[::-2], [*items, {}]) * 2
+    pq.write_table(arrow_table("api_responses", pages), tmp_path / "api_responses.parquet")
+    pq.write_table(arrow_table("collect_runs", [run("a")]), tmp_path / "collect_runs.parquet")
+    numbered = collection.rebuild_dataset_from_responses(spark, str(tmp_path))
+    assert len(numbered.inputFiles()) >= 5
+    assert tuples(numbered, "sort_pos", "creation_date", "question_id") == [(n, *key) for n, key in enumerate(keys, 1)]
+
+    pq.write_table(arrow_table("api_responses", responses("a", GATEWAY_ERROR)), tmp_path / "api_responses.parquet")
+    empty = collection.rebuild_dataset_from_responses(spark, str(tmp_path))
+    assert empty.dtypes == numbered.dtypes and empty.isEmpty()
+
+
 def test_a_rebuild_counts_repeated_and_stray_pages_and_keeps_one_question_without_an_id(spark, tmp_path):
     kept = responses("a", [{"title": "first"}, {"question_id": 1, "title": ""}, {}, {"question_id": 1}], (200, None))
     pages = [*kept, *kept, response("unknown", 1, 2), response(None, 1, 2), response("b", 1, 2, site="meta")]

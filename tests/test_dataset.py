@@ -78,6 +78,15 @@ def test_loading_types_columns_by_name_and_passes_others_through(spark, tmp_path
     assert read_dataset(spark, str(path), infer_types=True).first().code == 7
 
 
+def test_loading_lists_the_parts_in_the_order_of_their_numbers(spark, tmp_path):
+    parts = {"part-00000-c999.csv": 2, "part-00000-c1000.csv": 1, "part-99999-c000.csv": 3, "part-100000-c000.csv": 1}
+    for name, n_rows in {**parts, "part-00001-c000.csv": 0}.items():
+        (tmp_path / name).write_text("question_id,creation_date\n" + "1,\n" * n_rows)
+    loaded = load_dataset(spark, str(tmp_path))
+    assert [(path.rpartition("/")[2], n_rows) for path, n_rows in loaded.parts.items()] == list(parts.items())
+    assert loaded.n_rows == 7
+
+
 def test_loading_fails_clearly_without_a_required_column(spark, tmp_path):
     (tmp_path / "final.csv").write_text("question_id,title\n1,a\n")
     with pytest.raises(ValueError, match="absent from the dataset .*: creation_date"):
