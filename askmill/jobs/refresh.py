@@ -12,7 +12,7 @@ from askmill.analytics.archive import COPY_KEY, FETCH_ORDER, copies_at, first_pl
 from askmill.operators.dedupe import latest_by_key
 from askmill.operators.skew import lookup_join
 from askmill.schema import TABLE_SCHEMAS
-from askmill.sources.storage import materialize, save_table, temporary_table
+from askmill.sources.storage import materialize, save_table, stored_bytes, temporary_table
 from askmill.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -80,13 +80,14 @@ def upsert_fresher(store: VersionedTable, rows: DataFrame, quarantine: str) -> R
     candidates = latest_by_key(rows.where(has_id), ["question_id"], ["last_activity_date", *FETCH_ORDER])
     # Inside a struct, a null date compares as earlier than every date.
     activity = F.struct("last_activity_date")
-    stored = store.near(rows).select("question_id", activity.alias("stored_activity"))
+    stored = store.near(rows, known_bytes=stored_bytes(rows)).select("question_id", activity.alias("stored_activity"))
     action = F.when(F.col("stored_activity").isNull(), "inserted").when(activity > F.col("stored_activity"), "updated")
     changes = candidates.join(stored, "question_id", "left").withColumn("action", action).where(action.isNotNull())
-    version, n_stored = store.next_version(), store.read().count()
+    version, n_stored = store.next_version(), store.count()
     with temporary_table(changes.withColumnRenamed("snapshot_id", "source_snapshot_id")) as changes:
         counts = {"inserted": 0, "updated": 0} | dict(changes.groupBy("action").count().collect())
-        store.add(changes.withColumn("last_change", F.struct("action", F.lit(version).alias("version"))), version)
+        last_change = F.struct("action", F.lit(version).alias("version"))
+        store.add(changes.withColumn("last_change", last_change), version, staged=True)
 
     counts["kept"] = n_stored - counts["updated"]
     log.info("upserted into %s: %s", store.path, counts)

@@ -59,6 +59,12 @@ def list_folder(spark: SparkSession, path: str) -> dict[str, int]:
     return {status.getPath().getName(): status.getLen() for status in statuses}
 
 
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of a table that is read whole from files. For any other Spark can only guess, so it counts as 0."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    return int(str(plan.stats().sizeInBytes())) if plan.nodeName() == "LogicalRelation" else 0
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder to a path that must be free."""
     file_system, source_location = _locate(spark, source)

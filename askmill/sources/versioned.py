@@ -12,7 +12,7 @@ import json
 import posixpath
 from bisect import bisect_left
 from collections.abc import Collection, Sequence
-from contextlib import suppress
+from contextlib import nullcontext, suppress
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +37,7 @@ class _File(NamedTuple):
     size: int
     low: int | str | None
     high: int | str | None
+    n_rows: int | None = None
 
 
 class _State(NamedTuple):
@@ -76,9 +77,22 @@ class VersionedTable:
         """The table now, or as it was before its last version."""
         return self._scan(self._state(before).files)
 
-    def near(self, rows: DataFrame, before: int | None = None, reach: int = 0) -> DataFrame:
-        """A part of the table that has every row within ``reach`` of one of the given rows in the table's order."""
-        return self._scan(self._touched(self._state(before).files, rows, reach))
+    def count(self) -> int:
+        """The number of rows, from the list of files. Only files listed without their number are read."""
+        files = self._state().files
+        uncounted = [file for file in files if file.n_rows is None]
+        return sum(file.n_rows or 0 for file in files) + (self._scan(uncounted).count() if uncounted else 0)
+
+    def near(self, rows: DataFrame, before: int | None = None, reach: int = 0, known_bytes: int = 0) -> DataFrame:
+        """A part of the table that has every row within ``reach`` of one of the given rows in the table's order.
+
+        Choosing files takes a pass over the rows. If their ``known_bytes`` are half the table's or more, that
+        would cost about as much as it could save, so the whole table is returned.
+        """
+        files = self._state(before).files
+        if 2 * known_bytes >= sum(file.size for file in files):
+            return self._scan(files)
+        return self._scan(self._touched(files, rows, reach))
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The rows of a keyed table whose key occurs in ``wanted``."""
@@ -92,12 +106,16 @@ class VersionedTable:
         """Add rows whose keys, if any, are new. No stored file is read unless small ones are due to be merged."""
         return self._commit(rows, version, self._state().files)
 
-    def add(self, rows: DataFrame, version: int | None = None) -> int:
-        """Append the rows, or upsert them into a keyed table, and return the step's version."""
+    def add(self, rows: DataFrame, version: int | None = None, staged: bool = False) -> int:
+        """Append the rows, or upsert them into a keyed table, and return the step's version.
+
+        An upsert reads the rows several times, so it copies them first unless they are ``staged`` in files already.
+        """
         files = self._state().files
         if not self.keys or not files or version is not None and version < self.next_version():
             return self.append(rows, version)
-        with storage.temporary_table(rows.to(self.schema)) as changes:
+        rows = rows.to(self.schema)
+        with nullcontext(rows) if staged else storage.temporary_table(rows) as changes:
             touched = self._touched(files, changes)
             unchanged = self._scan(touched).join(changes, self.keys, "left_anti")
             kept = [file for file in files if file not in touched]
@@ -163,12 +181,12 @@ class VersionedTable:
             rows = rows.orderBy(F.expr(self._order), F.xxhash64(*(self.keys or rows.columns)))
         rows.write.mode("append").option("maxRecordsPerFile", ROWS_PER_FILE).parquet(folder.path)
         sizes = storage.list_folder(self.spark, folder.path)
-        ranges = [(part, None, None) for part in sizes if part.startswith("part-")]
+        ranges = [(part, None, None, None) for part in sizes if part.startswith("part-")]
         if self._order:
             written = self.spark.read.schema(self.schema).parquet(storage.escape_glob(folder.path))
             extremes = F.min(F.expr(self._order)), F.max(F.expr(self._order))
-            ranges = written.groupBy("_metadata.file_name").agg(*extremes).collect()
-        return [_File(f"{name}/{part}", sizes[part], low, high) for part, low, high in ranges]
+            ranges = written.groupBy("_metadata.file_name").agg(*extremes, F.count("*")).collect()
+        return [_File(f"{name}/{part}", sizes[part], low, high, n_rows) for part, low, high, n_rows in ranges]
 
     def _commit(self, rows: DataFrame, version: int | None, kept: Sequence[_File]) -> int:
         state = self._state()

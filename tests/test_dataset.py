@@ -12,9 +12,10 @@ from askmill.jobs import publish, refresh
 from askmill.jobs.load import load_dataset
 from askmill.operators import feed, tabular
 from askmill.session import setting
+from askmill.sources import storage, versioned
 from askmill.sources.dataset import read_dataset, write_dataset
 from askmill.sources.snapshots import write_snapshot
-from tests.support import instant, interrupt, seconds, table, tuples
+from tests.support import instant, interrupt, scanned_rows, seconds, table, tuples
 
 AT = instant("2026-01-02 09:00")
 
@@ -161,6 +162,31 @@ def test_upserting_twice_changes_values_once(spark, tmp_path, store):
         assert result.quarantined.count() == 1
 
 
+def test_an_upsert_reads_a_large_archive_once_and_spares_the_store_for_a_small_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "ROWS_PER_FILE", 500)
+    questions = table(spark, "questions", [{"question_id": n, "title": str(n)} for n in range(1000)])
+    store = refresh.create_store(questions, str(tmp_path / "dataset"))
+
+    def n_read(rows):
+        return scanned_rows(spark, lambda: refresh.upsert_fresher(store, rows, str(tmp_path / "quarantine")))
+
+    archive = storage.materialize(table(spark, "snapshot_rows", [copy(n, n % 1000) for n in range(3000)]))
+    assert n_read(archive) == 3000 + 1000
+    assert n_read(table(spark, "snapshot_rows", [copy(1, 7)])) == 500
+
+
+def test_an_upsert_from_files_keeps_its_rules_for_null_and_repeated_copies(spark, tmp_path, store):
+    copies = [copy(1, 1, last_activity_date=6), copy(2, 2, title="undated"), copy(3, 3), copy(4, None), copy(5, None)]
+    archive = storage.materialize(table(spark, "snapshot_rows", copies * 2))
+    result = refresh.upsert_fresher(store, archive, str(tmp_path / "quarantine"))
+    found = tuples(result.questions, "question_id", "title", "action")
+    assert found == [(1, None, "updated"), (2, "old", "kept"), (3, None, "inserted")]
+    assert result.counts == {"inserted": 1, "updated": 1, "kept": 1}
+    assert tuples(result.quarantined, "row_pos") == [(4,), (5,)]
+    emptied = refresh.upsert_fresher(store, archive.limit(0), str(tmp_path / "quarantine"))
+    assert emptied.counts == {"inserted": 0, "updated": 0, "kept": 3}
+
+
 def test_a_question_can_be_looked_up_as_of_any_time(spark):
     days = [instant(f"2026-01-0{day}") for day in range(1, 6)]
     copies = [copy(n, 1, fetched_at=day, title=title) for n, (day, title) in enumerate(zip(days[1:], "aaba"))]

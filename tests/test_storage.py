@@ -1,5 +1,6 @@
 """Working storage and versioned tables."""
 
+import json
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from askmill.session import setting
 from askmill.sources import storage, versioned
-from tests.support import table, tuples
+from tests.support import scanned_rows, table, tuples
 
 SCHEMA = "key int, value string"
 
@@ -53,6 +54,18 @@ def test_later_rows_replace_earlier_ones_of_their_key(spark, keyed):
     assert tuples(keyed.lookup(table(spark, "key int", [(2,), (2,), (9,)]))) == [(2, "b")]
 
 
+def test_rows_are_counted_from_the_file_list_unless_it_lacks_their_number(spark, keyed):
+    assert keyed.count() == 0
+    keyed.add(table(spark, SCHEMA, [(1, "a"), (2, None)]))
+    assert keyed.count() == 2 and scanned_rows(spark, keyed.count) == 0
+
+    slot = Path(keyed.path, "files-0.json")
+    state = json.loads(slot.read_text())
+    storage.write_json(spark, str(slot), state | {"files": [file[:4] for file in state["files"]]})
+    keyed.append(table(spark, SCHEMA, [(3, "b")]))
+    assert keyed.count() == 3 and scanned_rows(spark, keyed.count) == 2
+
+
 def test_writing_a_version_again_does_nothing(spark, tmp_path):
     log = versioned.VersionedTable(spark, str(tmp_path), SCHEMA)
     for version in (0, 4, 4):
