Shuffle shapes instead of payloads and field rows in discover_record_fields

Symptom: Finding the fields of 20 MB of responses shuffled 99 MB.
Evidence: On the ten-times tables, 44 MB were whole payloads dealt out before their values were blanked. 45 MB were a distinct over 1,052,787 rows, one for each run, shape and field, each with the text of its shape.
Fix: Reduce to shapes before shuffling. Pages are blanked first, each different shape is walked once and joined back to its runs without a broadcast, and a run's fields are added up before they move.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 402 -> 283 s, shuffle 1.10 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.21 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 386 -> 103 MB; at 6 GB of input CPU 1603 -> 766 s, shuffle 3.78 -> 0.86 GB, spill 1.34 -> 0.00 GB, read 1.38 -> 1.29 GB, longest task 30 -> 29 s, peak JVM execution memory of a task 805 -> 524 MB; with hot keys, at 1 GB of input CPU 438 -> 268 s, shuffle 1.10 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.21 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 386 -> 103 MB.

@@ -9,7 +9,7 @@ from askmill.functions.columns import floor_div
 from askmill.functions.times import MICROS_PER_SECOND, utc_day
 from askmill.operators.pages import PAGE_KEY, check_pages, request_failed, requested_pages, summarise_runs
 from askmill.operators.running import previous, sum_before, with_running
-from askmill.operators.skew import spread_if_small
+from askmill.operators.skew import lookup_join, spread_if_small
 from askmill.sources.storage import materialize
 
 DAILY_QUOTA = 30000
@@ -40,39 +40,48 @@ def _blank_values(json: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(json, _KEY_OR_STRING, "$1$2$3"), _UP_TO_DIGITS, "${skipped}0")
 
 
-def discover_record_fields(pages: DataFrame) -> DataFrame:
-    """Every field path and JSON type in the items of good pages, with how many items and runs have it.
-
-    Items are reduced to their shapes and counted first. Only those few shapes are walked level by level.
-    """
-    blanked = F.when(F.col("page_class") == "ok", _blank_values(F.col("payload")))
-    shapes = materialize(
-        check_pages(spread_if_small(pages, *PAGE_KEY))
-        .select(*PAGE_KEY, blanked.alias("payload"))
-        .dropDuplicates(PAGE_KEY)
-        .select("run_id", F.explode(F.from_json("payload", "items array<string>")["items"]).alias("shape"))
-        .groupBy("run_id", "shape")
-        .count()
-    )
+def _fields_of(shapes: DataFrame) -> DataFrame:
+    """Each ``shape`` that has any with its ``fields``: the set of its paths and types, found level by level."""
     level = shapes.withColumns({"field_path": F.lit(None).cast("string"), "value": F.try_parse_json("shape")})
     found = None
     while found is None or not level.isEmpty():
         members = F.explode(F.try_variant_get("value", "$", "map<string, variant>")).alias("key", "value")
-        fields = level.select(*shapes.columns, "field_path", members).select(
-            *shapes.columns,
+        fields = level.select("shape", "field_path", members).select(
+            "shape",
             F.concat_ws(".", "field_path", "key").alias("field_path"),
             F.regexp_extract(F.schema_of_variant("value"), "[A-Z]+", 0).alias("json_type"),
             "value",
         )
         found = fields if found is None else found.unionByName(fields)
         level = fields.where(F.col("json_type") == "OBJECT")
+    typed = found.drop("value").replace(_JSON_TYPES, subset=["json_type"])
+    return typed.groupBy("shape").agg(F.collect_set(F.struct("field_path", "json_type")).alias("fields"))
+
+
+def discover_record_fields(pages: DataFrame) -> DataFrame:
+    """Every field path and JSON type in the items of good pages, with how many items and runs have it.
+
+    Pages are reduced to their shapes before any shuffle, and each different shape of an item is walked once.
+    """
+    blanked = F.when(F.col("page_class") == "ok", _blank_values(F.col("payload")))
+    counts = materialize(
+        spread_if_small(check_pages(pages).select(*PAGE_KEY, blanked.alias("payload")), *PAGE_KEY)
+        .dropDuplicates(PAGE_KEY)
+        .select("run_id", F.explode(F.from_json("payload", "items array<string>")["items"]).alias("shape"))
+        .groupBy("run_id", "shape")
+        .count()
+    )
+    # Shapes are not bounded in number and compress too well for a size estimate, so they are never broadcast.
+    fields = _fields_of(materialize(counts.select("shape").distinct())).hint("merge")
+    joined = lookup_join(counts, fields, ["shape"], spread_by=["run_id"])
+    # With a run's shapes side by side, the fields that they share are added up before the next shuffle.
+    # Rows dealt by a hash of the run, unlike by the run itself, can still be split if one run is very large.
+    by_run = joined.withColumn("run_hash", F.hash("run_id")).hint("rebalance", "run_hash")
     return (
-        found.drop("value")
-        .replace(_JSON_TYPES, subset=["json_type"])
-        .distinct()
+        by_run.select("run_id", "count", F.inline("fields"))
         .groupBy("field_path", "json_type")
         .agg(F.sum("count").alias("n_records"), F.count_distinct("run_id").alias("n_runs"))
-        .withColumn("share", F.col("n_records") / shapes.agg(F.sum("count")).scalar())
+        .withColumn("share", F.col("n_records") / counts.agg(F.sum("count")).scalar())
         .select("field_path", "json_type", "n_records", "share", "n_runs")
     )
 
